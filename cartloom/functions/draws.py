@@ -1,0 +1,14 @@
+"""Random numbers that depend on a row's key alone."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def uniform_draw(seed: int, *keys: Column | str) -> Column:
+    """A number in [0, 1) for each key, uniform and independent across keys and seeds.
+
+    Unlike ``rand`` it is the same for any row order, partitioning or retry of a task.
+    """
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
