@@ -70,11 +70,11 @@ class FactorSettings:
 
 @dataclass(frozen=True)
 class EvaluationSettings:
-    """List lengths to score, the assumed share of accepted offers, and an optional user sample."""
+    """List lengths to score, the share of offers taken, and how many users to sample (0: all)."""
 
     cutoffs: tuple[int, ...] = (5, 10)
     acceptance_rate: float = 0.10
-    sample_users: int | None = None
+    sample_users: int = 0
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:

@@ -32,7 +32,16 @@ def ingest_lines(file_lines: DataFrame, workspace: Workspace) -> DataFrame:
     return accepted.unionByName(outcomes, allowMissingColumns=True)
 
 
-def merge_lines(file_lines: DataFrame, initial_orders: DataFrame, workspace: Workspace) -> DataFrame:
+def merge_lines(
+    file_lines: DataFrame, initial_orders: DataFrame, workspace: Workspace
+) -> DataFrame:
+    """Parse delivered lines and upsert the accepted ones; see :func:`merge_parsed`."""
+    # Cached so that the filter on the status is not pushed down, which would parse lines twice.
+    with cached(parse_order_lines(file_lines).drop("line")) as parsed:
+        return merge_parsed(parsed, initial_orders, workspace)
+
+
+def merge_parsed(parsed: DataFrame, initial_orders: DataFrame, workspace: Workspace) -> DataFrame:
     """Upsert the accepted lines into the stored order table, and return that table.
 
     The table starts as a copy of ``initial_orders``, which is never written to. Each merge commits
@@ -40,5 +49,4 @@ def merge_lines(file_lines: DataFrame, initial_orders: DataFrame, workspace: Wor
     """
     if not workspace.orders.exists():
         workspace.orders.write(with_no_origin(initial_orders))
-    with cached(parse_order_lines(file_lines).drop("line")) as parsed:
-        return workspace.orders.write(upsert_orders(workspace.orders.read(), parsed))
+    return workspace.orders.write(upsert_orders(workspace.orders.read(), parsed))

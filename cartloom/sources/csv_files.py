@@ -13,6 +13,7 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+STRICT_READING = {**CSV_OPTIONS, "mode": "FAILFAST", "enforceSchema": "false"}
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
@@ -22,10 +23,10 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     fields are null. Text may hold line breaks, which ties each file of such a table to one task;
     the line tables, by far the largest, hold only numbers and are split freely.
     """
-    options = {**CSV_OPTIONS, "mode": "FAILFAST", "multiLine": "string" in table.columns.values()}
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
     schema = ", ".join(f"`{name}` {table.columns.get(name, 'string')}" for name in header)
-    return spark.read.options(**options, enforceSchema=False).schema(schema).csv(path)
+    has_text = "string" in table.columns.values()
+    return spark.read.options(**STRICT_READING, multiLine=has_text).schema(schema).csv(path)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

@@ -16,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_empty_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there and holds nothing."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and not system.listStatusIterator(location).hasNext()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     system, location = _locate(spark, pattern)

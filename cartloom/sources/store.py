@@ -18,12 +18,15 @@ from cartloom.errors import MissingDataError
 from cartloom.sources import filesystem
 
 COMMIT_MARKER = "_COMMITTED"
+PATTERN_CHARACTERS = "*?[]{}"
 
 
 class StoredTable:
     """A table, model or report whose newest committed version is its content."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        if set(path) & set(PATTERN_CHARACTERS):
+            raise ValueError(f"Spark would read {path} as a pattern; avoid {PATTERN_CHARACTERS}")
         self.spark = spark
         self.path = path.rstrip("/")
 

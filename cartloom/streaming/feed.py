@@ -13,22 +13,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.sources.csv_files import CSV_OPTIONS
+from cartloom.sources import filesystem
+from cartloom.sources.csv_files import STRICT_READING
 from cartloom.sources.schemas import LIVE_LINES
 from cartloom.sources.tables import SourceTables
 
 
 def read_feed(source: SourceTables, files_per_batch: int) -> DataFrame:
-    """Stream the feed's files; fails at once if the feed or a required column is missing."""
-    declared = source.read(LIVE_LINES).schema
-    reader = source.spark.readStream.format(source.file_format)
-    reader = reader.schema(source.as_delivered(LIVE_LINES).schema)
+    """Stream the feed with its declared schema; fails at once if it or a column is missing."""
+    path = source.path(LIVE_LINES)
+    if not filesystem.is_empty_folder(source.spark, path):
+        source.read(LIVE_LINES)
+    reader = source.spark.readStream.format(source.file_format).schema(LIVE_LINES.schema)
     if source.file_format == "csv":
-        reader = reader.options(**CSV_OPTIONS, mode="FAILFAST")
+        reader = reader.options(**STRICT_READING)
     # Written as a pattern, the path may be a single file as well as a folder.
-    folder, _, name = source.path(LIVE_LINES).rpartition("/")
-    stream = reader.option("maxFilesPerTrigger", files_per_batch).load(f"{folder}/{{{name}}}")
-    return stream.select([F.col(field.name).cast(field.dataType) for field in declared])
+    folder, _, name = path.rpartition("/")
+    return reader.option("maxFilesPerTrigger", files_per_batch).load(f"{folder}/{{{name}}}")
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

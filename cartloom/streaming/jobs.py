@@ -202,7 +202,11 @@ class DailyDrift(FeedJob):
         return self.table.follow(stream, moves, self.settings, after_batch=store_verdicts)
 
     def read(self) -> DataFrame:
-        return self.workspace.report("daily_drift").read()
+        verdicts = self.workspace.report("daily_drift")
+        if verdicts.exists():
+            return verdicts.read()
+        no_baskets = self.table.read().limit(0)
+        return size_drift(no_baskets, no_baskets, by=["order_date"])
 
 
 def _summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
