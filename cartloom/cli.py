@@ -64,7 +64,7 @@ class Commands:
     def train_rules(self) -> DataFrame:
         """Mine and store the association rules from the prepared tables."""
         table = self.workspace.mining_sample if self.options.sample else self.workspace.clean_lines
-        stored = train.train_rules(table.read(), self.workspace, self.config.rules)
+        stored = train.train_rules(train.stored_baskets(table), self.workspace, self.config.rules)
         return rules.rule_summary(stored, self.source.products)
 
     def train_als(self) -> DataFrame:

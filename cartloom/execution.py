@@ -47,6 +47,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_spread(frame: DataFrame) -> DataFrame:
+    """Materialize a frame in at least one partition per core, for rows that are small but costly.
+
+    Spark sizes partitions by their bytes, which would leave such work to very few tasks.
+    """
+    frame, cores = materialize(frame), frame.sparkSession.sparkContext.defaultParallelism
+    return frame if frame.rdd.getNumPartitions() >= cores else materialize(frame.repartition(cores))
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Lost blocks are recomputed from its lineage."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.execution import materialize
 from cartloom.operators import baskets, catalog, cleaning, evaluation
 from cartloom.operators.baskets import MIN_PRODUCTS
 from cartloom.sources.schemas import HISTORY
@@ -32,9 +33,16 @@ def clean_master(source: SourceTables, min_products: int = MIN_PRODUCTS) -> Data
 
 
 def history_baskets(source: SourceTables, min_products: int = MIN_PRODUCTS) -> DataFrame:
-    """The validated, cleaned history for work that needs no more of a line than its product."""
+    """The basket table of the validated history, checkpointed for work that makes several passes."""
     cleaning.validate_columns(source.orders, source.prior_lines)
-    return baskets.history_baskets(source.orders, source.prior_lines, min_products)
+    return materialize(baskets.history_baskets(source.orders, source.prior_lines, min_products))
+
+
+def purchases(source: SourceTables) -> DataFrame:
+    """The validated, cleaned history for work that needs only order, user and product of a line."""
+    cleaning.validate_columns(source.orders, source.prior_lines)
+    lines = baskets.basket_lines(baskets.history_baskets(source.orders, source.prior_lines))
+    return lines.select("order_id", "user_id", "product_id")
 
 
 def history_sizes(source: SourceTables) -> DataFrame:
@@ -54,7 +62,7 @@ def live_sizes(source: SourceTables) -> DataFrame:
 
 def user_product_counts(source: SourceTables) -> DataFrame:
     """How many of each user's history baskets hold each product."""
-    return baskets.user_product_counts(history_baskets(source))
+    return baskets.user_product_counts(purchases(source))
 
 
 def truth(source: SourceTables) -> DataFrame:

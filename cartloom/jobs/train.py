@@ -1,19 +1,16 @@
-"""Train, store and load the two models.
-
-Both learn from cleaned lines with one row per order and product: the stored cleaned table, or
-:func:`cartloom.jobs.datasets.history_baskets` straight from a source folder.
-"""
+"""Train, store and load the two models."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from cartloom.config import FactorSettings, RuleSettings
-from cartloom.execution import cached, materialize, run_together
-from cartloom.operators.baskets import user_product_counts
+from cartloom.execution import materialize, run_together
+from cartloom.operators.baskets import basket_lines, build_baskets, user_product_counts
 from cartloom.operators.factors import FactorModel, fit_factors
 from cartloom.operators.matrices import user_product_matrix
 from cartloom.operators.rules import mine_rules
+from cartloom.sources.store import StoredTable
 from cartloom.sources.workspace import Workspace
 
 
@@ -23,11 +20,11 @@ def train_rules(
     settings: RuleSettings = RuleSettings(),
     require_itemsets: bool = True,
 ) -> DataFrame:
-    """Mine the rules, store them in place of older ones, and return them as stored.
+    """Mine a basket table, store the rules in place of older ones, and return them as stored.
 
     Unless told otherwise, it fails and keeps the older rules if no itemset reaches the support.
     """
-    workspace.rules.write(mine_rules(baskets, settings, require_itemsets=require_itemsets))
+    workspace.rules.write(mine_rules(baskets, settings, require_itemsets))
     return load_rules(workspace)
 
 
@@ -37,7 +34,7 @@ def load_rules(workspace: Workspace) -> DataFrame:
 
 
 def train_factors(
-    baskets: DataFrame, workspace: Workspace, settings: FactorSettings = FactorSettings()
+    clean_lines: DataFrame, workspace: Workspace, settings: FactorSettings = FactorSettings()
 ) -> FactorModel:
     """Fit the factor model, store it in place of an older one, and return it as stored.
 
@@ -45,10 +42,9 @@ def train_factors(
     what a user has bought without going back to the history.
     """
     with workspace.factors.new_version() as folder:
-        counts = user_product_counts(baskets)
-        counts.write.parquet(f"{folder}/purchases")
-        counts = workspace.spark.read.schema(counts.schema).parquet(f"{folder}/purchases")
-        model = fit_factors(user_product_matrix(counts), settings)
+        user_product_counts(clean_lines).write.parquet(f"{folder}/purchases")
+        purchases = workspace.spark.read.parquet(f"{folder}/purchases")
+        model = fit_factors(user_product_matrix(purchases), settings)
         model.users.write.parquet(f"{folder}/users")
         model.products.write.parquet(f"{folder}/products")
     return load_factors(workspace)
@@ -56,21 +52,20 @@ def train_factors(
 
 def load_factors(workspace: Workspace) -> FactorModel:
     """The stored factor model; fails if there is none."""
-    folder, read = workspace.factors.current(), workspace.spark.read
-    return FactorModel(*(read.parquet(f"{folder}/{part}") for part in ("users", "products", "purchases")))
+    folder = workspace.factors.current()
+    parts = ("users", "products", "purchases")
+    return FactorModel(*(workspace.spark.read.parquet(f"{folder}/{part}") for part in parts))
 
 
 def train_both(baskets: DataFrame, workspace: Workspace) -> None:
-    """Train and store both models with their default settings, cleaning the history only once."""
-    with cached(baskets.select("order_id", "user_id", "product_id")) as lines:
-        trainings = (
-            lambda: train_factors(lines, workspace),
-            lambda: train_rules(lines, workspace, require_itemsets=False),
-        )
-        run_together(workspace.spark, trainings)
-
-
-def rules_and_counts(baskets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The default rules and the user-product counts, checkpointed, from one cleaning pass."""
-    with cached(baskets.select("order_id", "user_id", "product_id")) as lines:
-        return mine_rules(lines), materialize(user_product_counts(lines))
+    """Train and store both models side by side, with their default settings."""
+    trainings = (
+        lambda: train_factors(basket_lines(baskets), workspace),
+        lambda: train_rules(baskets, workspace, require_itemsets=False),
+    )
+    run_together(workspace.spark, trainings)
+
+
+def stored_baskets(prepared: StoredTable) -> DataFrame:
+    """The basket table of a prepared table of lines, whose small baskets are already gone."""
+    return materialize(build_baskets(prepared.read(), min_products=1))

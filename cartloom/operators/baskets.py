@@ -1,32 +1,37 @@
-"""Baskets: the distinct products of each order.
+"""Baskets: the distinct products of each order, as one sorted array.
 
-An ordinary order is folded into its product set before the shuffle, so the history is shuffled
-once, compactly, and stays partitioned by order for the join with the order table. That is safe
-because hot orders are probed for first: their lines are spread over the cluster by product.
+An order's lines are folded into their product set before the shuffle, so the history is shuffled
+once, at a fraction of its size. No set is collected blindly: hot orders are probed for first, their
+lines are spread over the cluster by product, and a huge basket is kept as several rows.
+
+A basket table has the columns ``order_id``, ``basket_size``, ``items`` and ``is_head``. The rows
+of one basket share out its items, and exactly one of them is its head.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.config import CleaningSettings
 from cartloom.errors import require_columns
-from cartloom.execution import hot_key_filter
+from cartloom.execution import broadcast_if_small, hot_key_filter
+from cartloom.functions.hashing import bucket_of
 from cartloom.operators.catalog import orders_of
 from cartloom.operators.ranking import top_rows
 from cartloom.sources.schemas import LINE_KEY
 
 HOT_ORDER_LINES = 100_000
+MAX_LISTED_ITEMS = 5_000
 MIN_PRODUCTS = CleaningSettings.min_products
 
 Step = Callable[[DataFrame], DataFrame]
 
 
 def per_order(lines: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
-    """Run a step in its one-task-per-order form, except on hot orders, which take the other."""
+    """Run a step in a form that gathers each order in one task, and on hot orders in another."""
     require_columns(lines.columns, LINE_KEY, "the order lines")
     is_hot = hot_key_filter(lines, "order_id", HOT_ORDER_LINES)
     if is_hot is None:
@@ -37,7 +42,7 @@ def per_order(lines: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
 def basket_sizes(lines: DataFrame) -> DataFrame:
     """``order_id, basket_size, n_lines``: every order's distinct products and its lines."""
 
-    def sized_by(size) -> Step:
+    def sized_by(size: Column) -> Step:
         counts = (size.cast("bigint").alias("basket_size"), F.count("*").alias("n_lines"))
         return lambda part: part.groupBy("order_id").agg(*counts)
 
@@ -48,39 +53,38 @@ def basket_sizes(lines: DataFrame) -> DataFrame:
     )
 
 
-def basket_lines(
-    lines: DataFrame, orders: DataFrame | None = None, min_products: int = MIN_PRODUCTS
-) -> DataFrame:
-    """One row per product of every basket: ``order_id, basket_size, product_id``.
+def build_baskets(lines: DataFrame, min_products: int = MIN_PRODUCTS) -> DataFrame:
+    """The basket table of the orders with at least ``min_products`` distinct products.
 
-    Orders with fewer than ``min_products`` distinct products say nothing about what sells
-    together and are left out. Given ``orders``, only those count, and their columns are added.
+    Smaller orders say nothing about what sells together.
     """
 
-    def qualifying(baskets: DataFrame) -> DataFrame:
-        baskets = baskets.where(F.col("basket_size") >= min_products)
-        return baskets if orders is None else baskets.join(orders, "order_id")
-
-    def ordinary(part: DataFrame) -> DataFrame:
-        products = F.collect_set("product_id")
-        sets = part.groupBy("order_id").agg(
-            F.size(products).cast("bigint").alias("basket_size"), products.alias("product_id")
-        )
-        return qualifying(sets).withColumn("product_id", F.explode("product_id"))
-
     def hot(part: DataFrame) -> DataFrame:
         pairs = part.select(*LINE_KEY).distinct()
-        sizes = pairs.groupBy("order_id").agg(F.count("*").alias("basket_size"))
-        return pairs.join(qualifying(sizes), "order_id")
+        sizes = pairs.groupBy("order_id").agg(
+            F.count("*").alias("basket_size"), F.min("product_id").alias("lowest")
+        )
+        share = bucket_of("product_id", F.ceil(F.col("basket_size") / HOT_ORDER_LINES))
+        return (
+            pairs.join(sizes, "order_id")
+            .groupBy("order_id", "basket_size", share.alias("share"))
+            .agg(
+                F.sort_array(F.collect_list("product_id")).alias("items"),
+                F.bool_or(F.col("product_id") == F.col("lowest")).alias("is_head"),
+            )
+            .drop("share")
+        )
 
-    return per_order(lines, ordinary, hot)
+    baskets = per_order(lines, lambda part: _whole_baskets(part, "product_id"), hot)
+    return baskets.where(F.col("basket_size") >= min_products)
 
 
 def history_baskets(
     orders: DataFrame, lines: DataFrame, min_products: int = MIN_PRODUCTS
 ) -> DataFrame:
-    """The basket lines of the history orders: what every model learns from."""
-    return basket_lines(lines, orders_of(orders), min_products)
+    """The baskets of the history orders, with their ``user_id``: what every model learns from."""
+    owners = orders_of(orders).select("order_id", "user_id")
+    return build_baskets(lines, min_products).join(owners, "order_id")
 
 
 def history_sizes(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -88,16 +92,62 @@ def history_sizes(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return basket_sizes(lines).join(orders_of(orders), "order_id", "left_semi")
 
 
-def user_product_counts(baskets: DataFrame) -> DataFrame:
+def aisle_baskets(baskets: DataFrame, products: DataFrame) -> DataFrame:
+    """The same baskets with aisles for items. One left without any aisle stays, empty."""
+    placed = basket_lines(baskets).join(products, "product_id", "left")
+    return _whole_baskets(placed, "aisle_id")
+
+
+def basket_lines(baskets: DataFrame) -> DataFrame:
+    """A basket table with one row per order and ``product_id``."""
+    return baskets.withColumn("product_id", F.explode("items")).drop("items", "is_head")
+
+
+def is_whole() -> Column:
+    """Whether a row of a basket table holds its entire basket."""
+    return F.size("items") == F.col("basket_size")
+
+
+def narrow_baskets(baskets: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row of ``items`` per basket, reduced to those in a one-column frame.
+
+    Baskets left with fewer than two items hold no pair and are omitted. A short list of items is
+    applied to each array in place; a long one, and any basket in several rows, takes a join.
+    """
+    listed = [row[0] for row in kept.take(MAX_LISTED_ITEMS + 1)]
+
+    def joined(part: DataFrame, wanted: DataFrame) -> DataFrame:
+        held = basket_lines(part).join(wanted.toDF("product_id"), "product_id", "left_semi")
+        return _whole_baskets(held, "product_id").select("items")
+
+    if len(listed) > MAX_LISTED_ITEMS:
+        narrowed = joined(baskets, kept)
+    else:
+        in_place = F.filter("items", lambda item: item.isin(listed)).alias("items")
+        split = joined(baskets.where(~is_whole()), broadcast_if_small(kept, len(listed)))
+        narrowed = baskets.where(is_whole()).select(in_place).union(split)
+    return narrowed.where(F.size("items") > 1)
+
+
+def user_product_counts(lines: DataFrame) -> DataFrame:
     """``user_id, product_id, frequency``: how many of a user's baskets hold a product."""
-    return baskets.groupBy("user_id", "product_id").agg(F.count("*").alias("frequency"))
+    return lines.groupBy("user_id", "product_id").agg(F.count("*").alias("frequency"))
 
 
-def product_basket_counts(baskets: DataFrame) -> DataFrame:
+def product_basket_counts(lines: DataFrame) -> DataFrame:
     """``product_id, n_baskets``: how many baskets hold a product."""
-    return baskets.groupBy("product_id").agg(F.count("*").alias("n_baskets"))
+    return lines.groupBy("product_id").agg(F.count("*").alias("n_baskets"))
 
 
 def leading_products(basket_counts: DataFrame, k: int) -> DataFrame:
     """The k products in most baskets, with their ``pos``; ties go to the lower id."""
     return top_rows(basket_counts, [F.desc("n_baskets"), "product_id"], k)
+
+
+def _whole_baskets(lines: DataFrame, item: str) -> DataFrame:
+    items = F.collect_set(item)
+    return lines.groupBy("order_id").agg(
+        F.size(items).cast("bigint").alias("basket_size"),
+        F.sort_array(items).alias("items"),
+        F.lit(True).alias("is_head"),
+    )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.errors import require_columns
@@ -34,22 +34,25 @@ def validate_columns(*frames: DataFrame) -> None:
 
 def drop_repeated_products(lines: DataFrame) -> DataFrame:
     """Keep one line per order and product: the first in the cart, then the lowest ``reordered``."""
-    preference = [name for name in ("add_to_cart_order", "reordered") if name in lines.columns]
-    if not preference:
-        return lines.dropDuplicates(list(LINE_KEY))
-    return first_per_group(lines, LINE_KEY, [F.asc_nulls_last(name) for name in preference])
+    return first_per_group(lines, LINE_KEY, _kept_line_first(lines))
 
 
 def tidy_baskets(lines: DataFrame, min_products: int = MIN_PRODUCTS) -> DataFrame:
     """Drop repeated products, then the orders left with fewer than ``min_products`` lines.
 
-    For ordinary orders both steps share one shuffle by order, which a later join reuses.
+    For ordinary orders both steps share one shuffle and one sort, which a later join reuses.
     """
 
     def ordinary(part: DataFrame) -> DataFrame:
-        unique = drop_repeated_products(part.repartition("order_id"))
-        sized = unique.withColumn("_size", F.count("*").over(Window.partitionBy("order_id")))
-        return sized.where(F.col("_size") >= min_products).drop("_size")
+        order = Window.partitionBy("order_id")
+        previous = F.lag("product_id").over(order.orderBy(*_kept_line_first(lines)))
+        return (
+            part.withColumn("_repeat", previous.eqNullSafe(F.col("product_id")))
+            .where(~F.col("_repeat"))
+            .withColumn("_size", F.count("*").over(order))
+            .where(F.col("_size") >= min_products)
+            .drop("_repeat", "_size")
+        )
 
     def hot(part: DataFrame) -> DataFrame:
         unique = drop_repeated_products(part)
@@ -117,3 +120,8 @@ def cleaning_audit(sizes: DataFrame, min_products: int = MIN_PRODUCTS) -> DataFr
 def added_columns(before: DataFrame, after: DataFrame) -> list[str]:
     """The columns that a step added."""
     return [name for name in after.columns if name not in before.columns]
+
+
+def _kept_line_first(lines: DataFrame) -> list[Column]:
+    preference = ("product_id", "add_to_cart_order", "reordered")
+    return [F.asc_nulls_last(name) for name in preference if name in lines.columns]

@@ -8,61 +8,33 @@ before it shuffles, and is indifferent to a product that sits in most baskets.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
+from itertools import count, islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.config import RuleSettings
-from cartloom.execution import broadcast_if_small, cached, materialize
+from cartloom.execution import broadcast_if_small, materialize, materialize_spread
 from cartloom.functions.ratios import exact
+from cartloom.operators.baskets import narrow_baskets
 
 
 def frequent_itemsets(
     baskets: DataFrame,
     min_support: float = RuleSettings.min_support,
     max_length: int | None = RuleSettings.max_length,
-    item: str = "product_id",
 ) -> DataFrame:
-    """``items, n_baskets, total_baskets, support`` for every set held by enough baskets.
+    """``items, n_baskets, total_baskets, support`` for every set that enough baskets hold.
 
-    ``baskets`` has one row per order and item. A null item holds nothing, but its order still
-    counts as a basket. Items are listed ascending.
+    The basket table is read three times, so pass it stored or checkpointed.
     """
-    with cached(baskets.select("order_id", F.col(item).alias("item_1"))) as lines:
-        total_baskets = lines.select("order_id").distinct().count()
-        enough = F.col("n_baskets") >= math.ceil(exact(min_support) * total_baskets)
-        singles = lines.dropna().groupBy("item_1").agg(F.count("*").alias("n_baskets"))
-        levels = [materialize(singles.where(enough))]
-        found = levels[0].count()
-        # Baskets shrink to their frequent items, of which there are at most the mean basket size
-        # over min_support, and equal ones merge into one weighted row.
-        reduced = materialize(
-            lines.join(broadcast_if_small(levels[0], found), "item_1", "left_semi")
-            .groupBy("order_id")
-            .agg(F.sort_array(F.collect_list("item_1")).alias("rest"))
-            .where(F.size("rest") > 1)
-            .groupBy("rest")
-            .agg(F.count("*").alias("weight"))
-        )
-
-    occurrences = _extend(reduced, "item_1")
-    # A frequent set of n + 1 items needs n + 1 frequent subsets of n items.
-    while found > len(levels) and len(levels) < (max_length or math.inf):
-        items = [f"item_{place}" for place in range(1, len(levels) + 2)]
-        frequent = broadcast_if_small(levels[-1].drop("n_baskets"), found)
-        if len(levels) == 1:
-            occurrences = _extend(occurrences, items[-1])
-        else:
-            # Grow only frequent sets, and keep a result only if its tail is frequent too.
-            grown = _extend(occurrences.join(frequent, items[:-1], "left_semi"), items[-1])
-            occurrences = grown.join(frequent.toDF(*items[1:]), items[1:], "left_semi")
-        counts = occurrences.groupBy(*items).agg(F.sum("weight").alias("n_baskets"))
-        levels.append(materialize(counts.where(enough)))
-        found = levels[-1].count()
-
+    total_baskets = baskets.where("is_head").count()
+    enough = F.col("n_baskets") >= math.ceil(exact(min_support) * total_baskets)
     listed = (
-        level.select(F.array(level.columns[:-1]).alias("items"), "n_baskets") for level in levels
+        level.select(F.array(level.columns[:-1]).alias("items"), "n_baskets")
+        for level in islice(_levels(baskets, enough), max_length or None)
     )
     total = F.lit(total_baskets).cast("bigint")
     return reduce(DataFrame.union, listed).withColumns(
@@ -70,6 +42,32 @@ def frequent_itemsets(
     )
 
 
+def _levels(baskets: DataFrame, enough: Column) -> Iterator[DataFrame]:
+    """The frequent sets of one item, of two, and so on: ``item_1`` to ``item_n``, ``n_baskets``."""
+    singles = baskets.select(F.explode("items").alias("item_1")).groupBy("item_1")
+    level = materialize(singles.agg(F.count("*").alias("n_baskets")).where(enough))
+    yield level
+
+    # Baskets shrink to their frequent items, of which there are at most the mean basket size
+    # over the minimum support, and equal ones merge into one weighted row.
+    narrowed = narrow_baskets(baskets, level.select("item_1")).toDF("rest")
+    weighted = materialize_spread(narrowed.groupBy("rest").agg(F.count("*").alias("weight")))
+    occurrences = _extend(_extend(weighted, "item_1"), "item_2")
+    for length in count(2):
+        *items, next_item = (f"item_{place}" for place in range(1, length + 2))
+        counts = occurrences.groupBy(*items).agg(F.sum("weight").alias("n_baskets"))
+        level = materialize(counts.where(enough))
+        yield level
+
+        # A longer set is frequent only if all its length + 1 subsets of this length are.
+        found = level.count()
+        if found <= length:
+            return
+        frequent, tail = broadcast_if_small(level.select(items), found), [*items[1:], next_item]
+        grown = _extend(occurrences.join(frequent, items, "left_semi"), next_item)
+        occurrences = grown.join(frequent.toDF(*tail), tail, "left_semi")
+
+
 def _extend(occurrences: DataFrame, item: str) -> DataFrame:
     """Add each item of ``rest`` to a set in turn; ``rest`` keeps the items after it."""
     return (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartloom.config import FactorSettings
 from cartloom.execution import broadcast_if_small, materialize, run_together
+from cartloom.operators.baskets import basket_lines
 from cartloom.operators.ranking import with_index
 from cartloom.operators.reshape import labelled_rows
 
@@ -68,9 +69,10 @@ def confidence(frequency: Column, alpha: float = FactorSettings.alpha) -> Column
 
 def transactions(baskets: DataFrame) -> DataFrame:
     """One row per basket: its product ids and the matching columns of the binary matrix."""
-    columns = Axis.of(baskets, "product")
+    lines = basket_lines(baskets)
+    columns = Axis.of(lines, "product")
     return (
-        baskets.join(columns.lookup(), "product_id")
+        lines.join(columns.lookup(), "product_id")
         .groupBy("order_id")
         .agg(
             F.sort_array(F.collect_list("product_id")).alias("product_ids"),

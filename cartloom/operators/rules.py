@@ -24,13 +24,10 @@ SIDE_SEPARATOR = "  →  "
 
 
 def mine_rules(
-    baskets: DataFrame,
-    settings: RuleSettings = RuleSettings(),
-    item: str = "product_id",
-    require_itemsets: bool = False,
+    baskets: DataFrame, settings: RuleSettings = RuleSettings(), require_itemsets: bool = False
 ) -> DataFrame:
-    """Mine the rules of a table with one row per order and item; the result is checkpointed."""
-    itemsets = frequent_itemsets(baskets, settings.min_support, settings.max_length, item)
+    """Mine the rules of a stored or checkpointed basket table; the result is checkpointed too."""
+    itemsets = frequent_itemsets(baskets, settings.min_support, settings.max_length)
     if require_itemsets and itemsets.isEmpty():
         raise NoFrequentItemsError(
             f"No itemset reaches a support of {settings.min_support}; lower min_support"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions import calendar
-from cartloom.operators.baskets import user_product_counts
+from cartloom.operators.baskets import basket_lines, user_product_counts
 from cartloom.operators.cleaning import with_time_features
 from cartloom.operators.distributions import capped, describe, histogram, median
 from cartloom.operators.reshape import labelled_rows, stack
@@ -74,8 +74,8 @@ def favourite_products(counts: DataFrame) -> DataFrame:
 
 def purchase_profile(baskets: DataFrame) -> DataFrame:
     """Per user: their number of baskets, their distinct products and their favourite."""
-    visits = baskets.groupBy("user_id").agg(F.count_distinct("order_id").alias("n_baskets"))
-    return visits.join(favourite_products(user_product_counts(baskets)), "user_id")
+    visits = baskets.groupBy("user_id").agg(F.count_if("is_head").alias("n_baskets"))
+    return visits.join(favourite_products(user_product_counts(basket_lines(baskets))), "user_id")
 
 
 def orders_by_time(orders: DataFrame) -> DataFrame:

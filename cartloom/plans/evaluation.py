@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from cartloom.config import LIST_LENGTH, FactorSettings
 from cartloom.execution import materialize
 from cartloom.jobs import datasets, evaluate, train
-from cartloom.operators import evaluation, impact, recommend, sampling
+from cartloom.operators import evaluation, impact, sampling
 from cartloom.operators.matrices import user_product_matrix
-from cartloom.operators.reshape import stack
 from cartloom.sources import schemas
 from cartloom.sources.tables import SourceTables
 from cartloom.sources.workspace import Workspace
@@ -40,16 +39,7 @@ def ranking_metrics_by_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rules_versus_baseline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether the rules' lists beat the ten most popular products on held-out orders."""
-    source = SourceTables(spark, source_dir)
-    rules, counts = train.rules_and_counts(datasets.history_baskets(source))
-    truth = materialize(datasets.truth(source))
-    users = truth.select("user_id").distinct()
-    lists = {
-        evaluate.RULE_MODEL: recommend.rules_for_users(rules, counts.join(users, "user_id", "semi")),
-        evaluate.POPULAR_MODEL: recommend.same_list_for_all(users, recommend.popular_products(counts)),
-    }
-    entries = {name: listed.select("user_id", "pos", "product_id") for name, listed in lists.items()}
-    return evaluation.compare_models(materialize(stack("model", entries)), truth, source.products)
+    return evaluate.compare_rules_with_popularity(SourceTables(spark, source_dir))
 
 
 def evaluate_models(

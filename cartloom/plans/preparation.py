@@ -84,7 +84,7 @@ def sample_whole_orders(
         share = math.ceil(exact(SAMPLE_SHARE) * population.count())
         n_orders = min(share, CleaningSettings.sample_orders)
     lines = sampling.keep_sampled(source.prior_lines, population, n_orders, seed)
-    return baskets.history_baskets(source.orders, materialize(lines)).select(
+    return baskets.basket_lines(baskets.history_baskets(source.orders, materialize(lines))).select(
         "order_id", "product_id", "user_id", F.col("basket_size").cast("int")
     )
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.config import CleaningSettings, RuleSettings
-from cartloom.execution import cached
+from cartloom.execution import materialize
 from cartloom.jobs import datasets, train
-from cartloom.operators import itemsets, recommend, rules, sampling
+from cartloom.operators import baskets, itemsets, recommend, rules, sampling
 from cartloom.operators.catalog import with_product_name
 from cartloom.operators.rules import METRICS, SIDES
 from cartloom.sources.tables import SourceTables
@@ -33,33 +33,34 @@ def train_association_rules(
     settings: RuleSettings = RuleSettings(),
 ) -> DataFrame:
     """Mine the rules of all cleaned baskets, store them as the rule model and read them back."""
-    baskets = datasets.history_baskets(SourceTables(spark, source_dir))
-    stored = train.train_rules(baskets, Workspace.under(spark, output_dir), settings)
+    history = datasets.history_baskets(SourceTables(spark, source_dir))
+    stored = train.train_rules(history, Workspace.under(spark, output_dir), settings)
     return stored.select(*SIDES, *METRICS, "leverage", "conviction", "n_antecedents", "n_consequents")
 
 
 def association_rules_any_length(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rules with no limit on their length, which reveal whole bundles."""
-    baskets = datasets.history_baskets(SourceTables(spark, source_dir))
+    history = datasets.history_baskets(SourceTables(spark, source_dir))
     length = (F.col("n_antecedents") + F.col("n_consequents")).alias("n_products")
-    return rules.mine_rules(baskets, RuleSettings(max_length=None)).select(*SIDES, length, *METRICS)
+    return rules.mine_rules(history, RuleSettings(max_length=None)).select(*SIDES, length, *METRICS)
 
 
 def aisle_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rules between aisles, in which rarely sold products count too."""
     source = SourceTables(spark, source_dir)
-    placed = datasets.history_baskets(source).join(source.products, "product_id", "left")
-    baskets = placed.select("order_id", "aisle_id").distinct()
-    return rules.mine_rules(baskets, item="aisle_id").select(*SIDES, *METRICS)
+    by_product = baskets.history_baskets(source.orders, source.prior_lines)
+    by_aisle = materialize(baskets.aisle_baskets(by_product, source.products))
+    return rules.mine_rules(by_aisle).select(*SIDES, *METRICS)
 
 
 def sampled_association_rules(
     spark: SparkSession, source_dir: str, settings: CleaningSettings = CleaningSettings()
 ) -> DataFrame:
     """The rules as estimated from a random sample of 200,000 whole baskets."""
-    baskets = datasets.history_baskets(SourceTables(spark, source_dir), settings.min_products)
-    with cached(baskets.select("order_id", "product_id")) as lines:
-        mined = rules.mine_rules(sampling.sample_orders(lines, settings.sample_orders, settings.seed))
+    history = datasets.history_baskets(SourceTables(spark, source_dir), settings.min_products)
+    orders = history.where("is_head").select("order_id")
+    sample = sampling.keep_sampled(history, orders, settings.sample_orders, settings.seed)
+    mined = rules.mine_rules(materialize(sample))
     return mined.select(*SIDES, *METRICS, F.col("total_baskets").alias("n_sampled"))
 
 
@@ -76,8 +77,9 @@ def rule_recs_by_product(
 
 def rule_recs_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every user, what the rules suggest with the product that they buy most."""
-    baskets = datasets.history_baskets(SourceTables(spark, source_dir))
-    return recommend.rules_for_users(*train.rules_and_counts(baskets))
+    history = datasets.history_baskets(SourceTables(spark, source_dir))
+    counts = baskets.user_product_counts(baskets.basket_lines(history))
+    return recommend.rules_for_users(rules.mine_rules(history), counts)
 
 
 def popular_baseline_recs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,8 +11,12 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Order lines compress to a few bytes each, so even a small file is worth several tasks.
+    # Join by hashing instead of sorting where the measured build partitions are small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Order lines compress to a few bytes each, so few bytes are already worth a task of their own.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartloom.execution import broadcast_if_small, materialize
+from cartloom.execution import materialize
 from cartloom.functions.status import ERROR, OK
 from cartloom.functions.validity import in_range
 from cartloom.jobs import datasets
@@ -20,7 +20,7 @@ from cartloom.operators.cleaning import with_time_features
 from cartloom.operators.drift import size_drift
 from cartloom.operators.matrices import confidence
 from cartloom.operators.ranking import first_per_group
-from cartloom.operators.recommend import rule_candidates, rules_for_carts
+from cartloom.operators.recommend import cart_offers, rules_for_carts
 from cartloom.sources.tables import SourceTables
 from cartloom.sources.workspace import Workspace
 from cartloom.streaming.feed import first_deliveries, growing_baskets, read_feed
@@ -124,13 +124,12 @@ class CartSuggestions(FeedJob):
 
     def start(self) -> StreamingQuery:
         stream = growing_baskets(self._feed(), ["order_id"])
-        candidates = materialize(rule_candidates(load_rules(self.workspace)))
-        candidates = broadcast_if_small(candidates, candidates.count())
+        offers = cart_offers(load_rules(self.workspace))
 
         def new_lists(carts: DataFrame, number: int) -> DataFrame:
-            contents = carts.select("order_id", F.explode("after").alias("product_id"))
+            contents = carts.select("order_id", F.col("after").alias("items"))
             entries = F.collect_list(F.struct("pos", "product_id", "lift")).alias("entries")
-            lists = rules_for_carts(candidates, contents).groupBy("order_id").agg(entries)
+            lists = rules_for_carts(offers, contents).groupBy("order_id").agg(entries)
             return carts.select("order_id", F.lit(number).alias("batch")).join(lists, "order_id", "left")
 
         return self.table.follow(stream, new_lists, self.settings)

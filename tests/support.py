@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -12,8 +13,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from cartloom.cli import named_queries
 from cartloom.sources import schemas
 
+QUERIES = named_queries()
+STATEMENTS = {
+    name: sql
+    for name, query in QUERIES.items()
+    if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 TABLES = [table for table in vars(schemas).values() if isinstance(table, schemas.Table)]
 ARROW_TYPES = {
     "bigint": pa.int64(),

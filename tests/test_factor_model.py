@@ -181,7 +181,7 @@ def test_hidden_pairs_are_found_again(spark, small_dir):
 
 
 def test_extreme_ids_survive_training_and_short_catalogs_give_short_lists(odd, workspace):
-    model = train.train_factors(datasets.history_baskets(odd), workspace, FactorSettings(4, 2))
+    model = train.train_factors(datasets.purchases(odd), workspace, FactorSettings(4, 2))
     lists = lists_of(rows_of(factors.factors_for_users(model)))
     assert {entry[0] for entry in lists[odd_shop.HIGHEST_ID]} == {101, 102, 103, 104, 106, 999}
     assert len(lists_of(rows_of(factors.similar_products(model)))[odd_shop.LOWEST_ID]) == 8

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from cartloom import execution
 from cartloom.operators import baskets
-from cartloom.plans import features, features_sql, preparation, preparation_sql, rules, rules_sql
-from tests.support import assert_matches_sql, rows_of
+from tests.support import QUERIES, STATEMENTS, assert_matches_sql, rows_of
 
 
 def test_probe_finds_a_key_with_a_third_of_the_rows_and_no_other(spark):
@@ -17,19 +16,41 @@ def test_probe_finds_a_key_with_a_third_of_the_rows_and_no_other(spark):
     assert execution.hot_key_filter(rows.where("key >= 0"), "key", 100_000) is None
 
 
-@pytest.mark.parametrize("listed", [1_000, 1], ids=["hot orders listed", "too many to list"])
 @pytest.mark.parametrize(
-    "query, sql",
+    "name",
     [
-        (preparation.clean_order_lines, preparation_sql.CLEAN_ORDER_LINES),
-        (preparation.cleaning_audit, preparation_sql.CLEANING_AUDIT),
-        (features.user_item_matrix, features_sql.USER_ITEM_MATRIX),
-        (rules.frequent_itemsets, rules_sql.FREQUENT_ITEMSETS),
-        (rules.aisle_association_rules, rules_sql.AISLE_ASSOCIATION_RULES),
+        "clean_order_lines",
+        "cleaning_audit",
+        "user_purchase_profile",
+        "basket_transactions",
+        "cooccurrence_matrix",
+        "bought_together",
+        "frequent_itemsets",
+        "aisle_association_rules",
     ],
-    ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_hot_orders_give_the_same_rows(spark, odd_dir, monkeypatch, listed, query, sql):
+def test_split_orders_give_the_same_rows(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(baskets, "HOT_ORDER_LINES", 3)
-    monkeypatch.setattr(execution, "MAX_LISTED_HOT_KEYS", listed)
-    assert_matches_sql(query(spark, odd_dir), odd_dir, sql)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
+
+
+def test_huge_basket_is_kept_in_several_rows_with_one_head(spark):
+    lines = spark.range(350_000).selectExpr("7L AS order_id", "id AS product_id")
+    shares = baskets.build_baskets(lines).select("basket_size", F.size("items"), "is_head").collect()
+    assert len(shares) == 4 and sum(share.is_head for share in shares) == 1
+    assert sum(share[1] for share in shares) == shares[0].basket_size == 350_000
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["clean_order_lines", "user_item_matrix", "rule_recs_by_user", "merge_order_files"],
+)
+def test_same_rows_when_nothing_is_small_enough_to_list_or_broadcast(
+    spark, odd_dir, monkeypatch, settings, name
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(baskets, "HOT_ORDER_LINES", 2)
+    monkeypatch.setattr(baskets, "MAX_LISTED_ITEMS", 1)
+    monkeypatch.setattr(execution, "MAX_LISTED_HOT_KEYS", 1)
+    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 0)
+    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, STATEMENTS[name])

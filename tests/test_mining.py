@@ -10,8 +10,9 @@ from pyspark.ml.fpm import FPGrowth
 
 from cartloom.config import RuleSettings
 from cartloom.errors import NoFrequentItemsError
+from cartloom.execution import materialize
 from cartloom.operators import cooccurrence, recommend
-from cartloom.operators.baskets import basket_lines
+from cartloom.operators.baskets import build_baskets
 from cartloom.operators.itemsets import frequent_itemsets
 from cartloom.operators.rules import METRICS, SIDES, mine_rules
 from tests.support import assert_rows, rows_of
@@ -19,7 +20,8 @@ from tests.support import assert_rows, rows_of
 
 def as_baskets(spark, sets):
     lines = [(order, product) for order, products in enumerate(sets) for product in products]
-    return basket_lines(spark.createDataFrame(lines, "order_id bigint, product_id bigint"))
+    frame = spark.createDataFrame(lines, "order_id bigint, product_id bigint")
+    return materialize(build_baskets(frame))
 
 
 def random_sets(seed, n=80, products=12):
@@ -102,7 +104,7 @@ def test_partners_are_exact_wherever_the_line_to_wide_baskets_is_drawn(spark, wi
 def test_basket_of_a_hundred_thousand_products_is_not_paired_out(spark):
     giant = spark.range(100_000).selectExpr("0L AS order_id", "id AS product_id")
     lines = giant.union(spark.createDataFrame([(1, 500), (1, 77_777)], giant.schema))
-    partners = cooccurrence.bought_together(basket_lines(lines), k=2).cache()
+    partners = cooccurrence.bought_together(build_baskets(lines), k=2).cache()
     assert partners.count() == 200_000
     assert_rows(
         partners.where("product_id IN (0, 500)"),

@@ -1,19 +1,9 @@
 """Every named query that SQL can state gives the same rows as that statement does in DuckDB."""
 
-import importlib
-
 import pytest
 
-from cartloom.cli import named_queries
 from cartloom.execution import run_together
-from tests.support import assert_matches_sql
-
-QUERIES = named_queries()
-STATEMENTS = {
-    name: sql
-    for name, query in QUERIES.items()
-    if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
-}
+from tests.support import QUERIES, STATEMENTS, assert_matches_sql
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
