@@ -79,11 +79,11 @@ def hot_key_filter(frame: DataFrame, key: str, hot_rows: int) -> Column | None:
     keys to list, every key counts as hot. The answer picks a plan and never changes a result.
     """
     rate = min(1.0, PROBE_HITS / hot_rows)
-    probe = frame.select(key).sample(rate, seed=0).groupBy(key).count()
+    probe = frame.select(key).dropna().sample(rate, seed=0).groupBy(key).count()
     hot = probe.where(F.col("count") >= hot_rows * rate).take(MAX_LISTED_HOT_KEYS + 1)
     if len(hot) > MAX_LISTED_HOT_KEYS:
         return F.lit(True)
-    return F.col(key).isin([row[key] for row in hot]) if hot else None
+    return F.isnotnull(key) & F.col(key).isin([row[key] for row in hot]) if hot else None
 
 
 def run_together(

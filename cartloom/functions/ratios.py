@@ -12,6 +12,11 @@ _DIGIT_GROUP = 10**12
 _DIGIT_GROUPS = 5
 
 
+def sum_or_zero(count: Column | str) -> Column:
+    """The sum of counts; 0 instead of null when there are none."""
+    return F.coalesce(F.sum(count), F.lit(0))
+
+
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``; null if the whole is 0."""
     return F.try_divide(part * 100.0, whole)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.execution import materialize, run_together
-from cartloom.functions.ratios import percent
+from cartloom.functions.ratios import percent, sum_or_zero
 from cartloom.jobs import datasets
 from cartloom.operators import basket_stats, products, profiling, shoppers
 from cartloom.operators.baskets import MIN_PRODUCTS, basket_sizes
@@ -49,10 +49,12 @@ def source_nulls(source: SourceTables) -> DataFrame:
     return stack("table_name", profiles)
 
 
-def source_duplicates(source: SourceTables) -> DataFrame:
-    """Size, repeated rows and repeated keys of each history table."""
-    tables = schemas.HISTORY_TABLES
-    return stack("table_name", {t.name: profiling.duplicate_profile(source.read(t), t.key) for t in tables})
+def source_duplicates(
+    source: SourceTables, tables: Sequence[schemas.Table] = schemas.HISTORY_TABLES
+) -> DataFrame:
+    """Size, repeated rows and repeated keys of each table."""
+    profiles = {t.name: profiling.duplicate_profile(source.read(t), t.key) for t in tables}
+    return stack("table_name", profiles)
 
 
 def source_ranges(source: SourceTables) -> DataFrame:
@@ -132,7 +134,7 @@ def _summary(source: SourceTables, sizes: DataFrame, sales: DataFrame, curve: Da
     size = F.col("basket_size")
     leading_share = F.when(F.col("in_leading_percent"), F.col("cumulative_pct")).otherwise(0.0)
     from_sales = sales.agg(
-        F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_lines"),
+        sum_or_zero("n_lines").alias("n_lines"),
         percent(F.sum("reorders"), F.sum("total_purchases")).alias("reorder_pct"),
         F.count_if("high_reorder").alias("n_high_reorder"),
     )

@@ -24,6 +24,12 @@ def with_order(lines: DataFrame, orders: DataFrame, split: str = HISTORY) -> Dat
     return orders_of(orders, split).join(lines, "order_id")
 
 
+def with_history_flag(frame: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add ``in_history``: whether a row's order is a known history order."""
+    history = orders_of(orders).select("order_id", F.lit(True).alias("in_history"))
+    return frame.join(history, "order_id", "left").fillna({"in_history": False})
+
+
 def with_catalog(
     frame: DataFrame, products: DataFrame, aisles: DataFrame, departments: DataFrame
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartloom.errors import require_columns
 from cartloom.functions import calendar
-from cartloom.functions.ratios import percent
+from cartloom.functions.ratios import percent, sum_or_zero
 from cartloom.operators.baskets import MIN_PRODUCTS, per_order
 from cartloom.operators.catalog import with_order
 from cartloom.operators.ranking import first_per_group
@@ -97,7 +97,7 @@ def cleaning_audit(sizes: DataFrame, min_products: int = MIN_PRODUCTS) -> DataFr
     """What each cleaning step leaves of the lines and orders, from the uncleaned basket sizes."""
     size, is_kept = F.col("basket_size"), F.col("basket_size") >= min_products
     master, unique, kept = (
-        F.coalesce(F.sum(lines), F.lit(0)) for lines in ("n_lines", size, F.when(is_kept, size))
+        sum_or_zero(lines) for lines in ("n_lines", size, F.when(is_kept, size))
     )
 
     def stage(before, after, orders):

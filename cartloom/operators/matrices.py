@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartloom.config import FactorSettings
 from cartloom.execution import broadcast_if_small, materialize, run_together
+from cartloom.functions.ratios import sum_or_zero
 from cartloom.operators.baskets import basket_lines
 from cartloom.operators.ranking import with_index
 from cartloom.operators.reshape import labelled_rows
@@ -58,7 +59,7 @@ def user_product_matrix(pairs: DataFrame) -> UserProductMatrix:
 
 def user_product_values(lines: DataFrame, value: str = "purchase_count") -> DataFrame:
     """Sum a column per user and product, or count the lines if there is no such column."""
-    cell = F.coalesce(F.sum(value), F.lit(0)) if value in lines.columns else F.count("*")
+    cell = sum_or_zero(value) if value in lines.columns else F.count("*")
     return lines.groupBy("user_id", "product_id").agg(cell.alias(value))
 
 
@@ -96,7 +97,7 @@ def sparsity(clean_lines: DataFrame) -> DataFrame:
         F.count("*").alias("n_lines"), F.sum("reordered").alias("reorders")
     )
     counts = pairs.agg(
-        F.coalesce(F.sum("n_lines"), F.lit(0)).alias("lines"),
+        sum_or_zero("n_lines").alias("lines"),
         F.count("*").alias("pairs"),
         F.count_if(F.col("reorders") > 0).alias("reordered_pairs"),
         F.count_distinct("user_id").alias("users"),

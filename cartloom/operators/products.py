@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.calendar import DAY_COLUMNS
-from cartloom.functions.ratios import percent
+from cartloom.functions.ratios import percent, sum_or_zero
 from cartloom.functions.validity import in_range
 from cartloom.operators.ranking import top_rows, with_running_totals
 from cartloom.operators.reshape import row_count, total
@@ -22,7 +22,7 @@ def _best_selling_first() -> list:
 
 def product_sales(lines: DataFrame) -> DataFrame:
     """Per product: its lines, those with a reorder flag, their sum and the reorder rate."""
-    purchases, reorders = F.count("reordered"), F.coalesce(F.sum("reordered"), F.lit(0))
+    purchases, reorders = F.count("reordered"), sum_or_zero("reordered")
     rate = F.try_divide(reorders, purchases)
     return lines.groupBy("product_id").agg(
         F.count("*").alias("n_lines"),

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.functions.ratios import percent
+from cartloom.functions.ratios import percent, sum_or_zero
 from cartloom.functions.validity import VALID_RANGES, in_range
 from cartloom.operators.reshape import aggregate_rows, stack
 
@@ -30,7 +30,7 @@ def content_profile(frame: DataFrame) -> DataFrame:
     """``column_name, n_rows, n_null, n_distinct, n_chars``; characters are counted for text only."""
 
     def content(name: str, kind: str):
-        n_chars = F.coalesce(F.sum(F.length(name)), F.lit(0)) if kind == "string" else F.lit(None)
+        n_chars = sum_or_zero(F.length(name)) if kind == "string" else F.lit(None)
         return [
             F.count("*").alias("n_rows"),
             F.count_if(F.isnull(name)).alias("n_null"),
@@ -48,15 +48,17 @@ def null_rate_matrix(tables: Mapping[str, DataFrame]) -> DataFrame:
     return by_column.pivot("heading", list(profiles)).max("null_pct")
 
 
-def duplicate_profile(frame: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row: a table's size, and how many rows repeat an earlier row or an earlier key."""
+def duplicate_profile(frame: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """A table's size, and how many rows repeat an earlier row or key; one row per ``by`` group."""
     rows = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
-    keys = rows.groupBy(*key).agg(F.sum("_copies").alias("_rows"), F.count("*").alias("_variants"))
-    n_rows, n_distinct = (F.coalesce(F.sum(name), F.lit(0)) for name in ("_rows", "_variants"))
-    return keys.agg(
+    keys = rows.groupBy(*by, *key).agg(
+        F.sum("_copies").alias("_rows"), F.count("*").alias("_variants")
+    )
+    n_rows = sum_or_zero("_rows")
+    return keys.groupBy(*by).agg(
         n_rows.alias("n_rows"),
-        F.lit(len(frame.columns)).alias("n_columns"),
-        (n_rows - n_distinct).alias("n_repeated_rows"),
+        F.lit(len(frame.columns) - len(by)).alias("n_columns"),
+        (n_rows - sum_or_zero("_variants")).alias("n_repeated_rows"),
         (n_rows - F.count("*")).alias("n_repeated_keys"),
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions import calendar
+from cartloom.functions.ratios import sum_or_zero
 from cartloom.operators.baskets import basket_lines, user_product_counts
 from cartloom.operators.cleaning import with_time_features
 from cartloom.operators.distributions import capped, describe, histogram, median
@@ -38,7 +39,7 @@ def activity_histograms(activity: DataFrame, bins: int = 30, highest: int = 30)
 
 def purchase_frequency(clean_lines: DataFrame) -> DataFrame:
     """Per user and product: purchases with a reorder flag, their sum, and the reorder rate."""
-    purchases, reorders = F.count("reordered"), F.coalesce(F.sum("reordered"), F.lit(0))
+    purchases, reorders = F.count("reordered"), sum_or_zero("reordered")
     return clean_lines.groupBy("user_id", "product_id").agg(
         purchases.alias("purchase_count"),
         reorders.alias("reorder_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.config import DEFAULT_SEED
-from cartloom.execution import materialize
+from cartloom.execution import broadcast_if_small, materialize
 from cartloom.jobs import datasets, explore
 from cartloom.operators import cooccurrence, products, sampling
 from cartloom.operators.catalog import with_product_name
@@ -86,9 +86,9 @@ def sampled_department_reorder(
     """The reorder rate by department and day, estimated from a random sample of the lines."""
     source = SourceTables(spark, source_dir)
     lines = sampling.sample_stored_rows(source.as_delivered(schemas.PRIOR_LINES), n_lines, seed)
-    cells = products.department_day_reorder(
-        lines.dropna(subset="reordered"), source.orders, datasets.product_departments(source)
-    )
+    flagged = broadcast_if_small(lines.dropna(subset="reordered"), n_lines)
+    departments = datasets.product_departments(source)
+    cells = products.department_day_reorder(flagged, source.orders, departments)
     return cells.withColumnRenamed("n_flagged", "n_sampled")
 
 

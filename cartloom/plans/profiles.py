@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartloom.functions.ratios import sum_or_zero
 from cartloom.jobs import datasets, explore
 from cartloom.operators import profiling
-from cartloom.operators.catalog import orders_of
-from cartloom.operators.reshape import stack
+from cartloom.operators.catalog import with_history_flag
+from cartloom.operators.reshape import aggregate_rows
 from cartloom.sources import schemas
 from cartloom.sources.tables import SourceTables
 from cartloom.sources.workspace import Workspace
@@ -41,14 +42,25 @@ def duplicate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """The size of each source table and the flat history, with their repeated rows and keys.
 
     The other columns of the flat history follow from a line's order and product, so its repeats
-    are counted on the lines alone.
+    are those of the history orders' lines, counted in the same pass as those of all lines.
     """
     source = SourceTables(spark, source_dir)
-    lines = source.prior_lines.join(orders_of(source.orders), "order_id", "left_semi")
-    master = profiling.duplicate_profile(lines, schemas.LINE_KEY).withColumn(
-        "n_columns", F.lit(len(datasets.master(source).columns))
+    lines = with_history_flag(source.prior_lines, source.orders)
+    parts = profiling.duplicate_profile(lines, schemas.LINE_KEY, by=["in_history"])
+
+    def summed(kept: Column, table: DataFrame) -> list[Column]:
+        counts = ("n_rows", "n_repeated_rows", "n_repeated_keys")
+        n_rows, *repeats = (sum_or_zero(F.when(kept, F.col(n))).alias(n) for n in counts)
+        return [n_rows, F.lit(len(table.columns)).alias("n_columns"), *repeats]
+
+    line_tables = {
+        schemas.PRIOR_LINES.name: summed(F.lit(True), source.prior_lines),
+        "master": summed(F.col("in_history"), datasets.master(source)),
+    }
+    others = [table for table in schemas.HISTORY_TABLES if table.name not in line_tables]
+    return explore.source_duplicates(source, others).union(
+        aggregate_rows(parts, "table_name", line_tables)
     )
-    return explore.source_duplicates(source).union(stack("table_name", {"master": master}))
 
 
 def range_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from cartloom.execution import materialize
 from cartloom.jobs import datasets
 from cartloom.operators import basket_stats, shoppers
 from cartloom.operators.baskets import MIN_PRODUCTS, basket_sizes
-from cartloom.operators.catalog import orders_of, with_order
+from cartloom.operators.catalog import orders_of, with_history_flag, with_order
 from cartloom.operators.distributions import histogram
 from cartloom.operators.reshape import stack
 from cartloom.sources.tables import SourceTables
@@ -20,13 +20,12 @@ BREADTH_BINS = 50
 def basket_size_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Basket size over all orders with lines, over the history orders, and after cleaning."""
     source = SourceTables(spark, source_dir)
-    history = orders_of(source.orders).select("order_id", F.lit(True).alias("in_history"))
     stages = {
         "source": F.lit(True),
         "master": F.col("in_history"),
         "clean": F.col("in_history") & (F.col("basket_size") >= MIN_PRODUCTS),
     }
-    sizes = basket_sizes(source.prior_lines).join(history, "order_id", "left")
+    sizes = with_history_flag(basket_sizes(source.prior_lines), source.orders)
     return basket_stats.size_stats(sizes, stages)
 
 

@@ -17,6 +17,8 @@ SESSION_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The jobs share many plan fragments; a kept class is one that the JVM has already optimised.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     # Recording the Python call site of every expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from posixpath import basename, dirname
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,11 +30,14 @@ class StoredTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def versions(self) -> dict[int, str]:
-        """The folders of the committed versions by number, oldest first."""
-        markers = filesystem.glob(self.spark, f"{self.path}/v*/{COMMIT_MARKER}")
-        folders = [dirname(marker) for marker in markers]
-        return {int(basename(folder)[1:].partition("-")[0]): folder for folder in folders}
+    def versions(self, since: int = 0) -> dict[int, str]:
+        """The folders of the committed versions from a number on, oldest first."""
+        committed = {}
+        for folder in filesystem.glob(self.spark, f"{self.path}/v[0-9]*-*"):
+            number = int(basename(folder)[1:].partition("-")[0])
+            if number >= since and filesystem.exists(self.spark, f"{folder}/{COMMIT_MARKER}"):
+                committed[number] = folder
+        return committed
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,9 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+MIN_STATE_PARTITIONS = 8
+
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -29,6 +34,11 @@ class StreamSettings:
     files_per_batch: int = 1_000
     snapshot_every: int = 100
 
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        """The arguments of Spark's trigger."""
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
+
 
 class LiveTable:
     """A snapshot plus the changes of the micro-batches since, which ``merge`` folds into rows.
@@ -54,9 +64,8 @@ class LiveTable:
         snapshots = self.snapshots.versions()
         if not snapshots:
             raise MissingDataError(f"Nothing is stored at {self.path}; start its stream first")
-        base = max(snapshots)
-        later = [folder for number, folder in self.changes.versions().items() if number > base]
-        rows = self.spark.read.parquet(snapshots[base], *later)
+        later = self.changes.versions(since=max(snapshots) + 1)
+        rows = self.spark.read.parquet(snapshots[max(snapshots)], *later.values())
         return self.merge(rows) if self.merge and later else rows
 
     def follow(
@@ -66,34 +75,43 @@ class LiveTable:
         settings: StreamSettings,
         after_batch: Callable[[], object] | None = None,
     ) -> StreamingQuery:
-        """Start or resume the stream, storing ``changes_of(batch, number)`` for each micro-batch."""
-        self.start_from(lambda: changes_of(_no_rows(stream), 0))
+        """Start or resume the stream, storing ``changes_of(batch, number)`` for each batch."""
+        no_rows = self.spark.createDataFrame([], stream.schema).limit(0)
+        self.start_from(lambda: changes_of(no_rows, 0))
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             number = batch_id + 1
             with cached(batch):
                 # Reading the batch in full is what commits its state, in a replay too.
                 batch.count()
-                if number not in self.changes.versions():
+                if number not in self.changes.versions(since=number):
                     self.changes.write(changes_of(batch, number), number)
             if self.merge and number - max(self.snapshots.versions()) >= settings.snapshot_every:
                 self.snapshots.write(self.read(), number)
             if after_batch:
                 after_batch()
 
-        writer = stream.writeStream.outputMode("update").foreachBatch(apply)
-        writer = writer.option("checkpointLocation", f"{self.path}/checkpoint")
-        trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-        # A stream copies the session's settings as it starts; those the user has set are kept.
-        unset = [key for key in STATE_STORE_SETTINGS if self.spark.conf.get(key, None) is None]
+        with _stream_defaults(self.spark):
+            return (
+                stream.writeStream.outputMode("update")
+                .foreachBatch(apply)
+                .option("checkpointLocation", f"{self.path}/checkpoint")
+                .trigger(**settings.trigger)
+                .start()
+            )
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, just while a stream copies them."""
+    partitions = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
+    defaults = {**STATE_STORE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    with _starting:
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            self.spark.conf.set(key, STATE_STORE_SETTINGS[key])
+            spark.conf.set(key, defaults[key])
         try:
-            return writer.trigger(**trigger).start()
+            yield
         finally:
             for key in unset:
-                self.spark.conf.unset(key)
-
-
-def _no_rows(stream: DataFrame) -> DataFrame:
-    return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
+                spark.conf.unset(key)
