@@ -78,11 +78,14 @@ class Commands:
 
     def publish(self) -> DataFrame:
         """Store a list for every product page and home page."""
-        return publish.publish_lists(self.source, self.workspace).groupBy("surface", "source").count()
+        lists = publish.publish_lists(self.source, self.workspace)
+        return lists.groupBy("surface", "source").count()
 
     def monitor(self) -> DataFrame:
         """Check data quality, stored models, drift and metrics, and store the report."""
-        return monitor.monitor_workspace(self.source, self.workspace, self.config.cleaning.min_products)
+        return monitor.monitor_workspace(
+            self.source, self.workspace, self.config.cleaning.min_products
+        )
 
     def ingest_orders(self) -> DataFrame:
         """Parse the delivered order files, quarantine bad lines and upsert the rest."""

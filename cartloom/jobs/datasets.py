@@ -33,7 +33,7 @@ def clean_master(source: SourceTables, min_products: int = MIN_PRODUCTS) -> Data
 
 
 def history_baskets(source: SourceTables, min_products: int = MIN_PRODUCTS) -> DataFrame:
-    """The basket table of the validated history, checkpointed for work that makes several passes."""
+    """The basket table of the validated history, checkpointed for several passes over it."""
     cleaning.validate_columns(source.orders, source.prior_lines)
     return materialize(baskets.history_baskets(source.orders, source.prior_lines, min_products))
 

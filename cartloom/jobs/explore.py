@@ -130,8 +130,11 @@ def explore(source: SourceTables, workspace: Workspace) -> DataFrame:
     return workspace.report("exploration/summary").write(summary)
 
 
-def _summary(source: SourceTables, sizes: DataFrame, sales: DataFrame, curve: DataFrame) -> DataFrame:
+def _summary(
+    source: SourceTables, sizes: DataFrame, sales: DataFrame, curve: DataFrame
+) -> DataFrame:
     size = F.col("basket_size")
+    multi_product = percent(F.count_if(size >= MIN_PRODUCTS), F.count("*"))
     leading_share = F.when(F.col("in_leading_percent"), F.col("cumulative_pct")).otherwise(0.0)
     from_sales = sales.agg(
         sum_or_zero("n_lines").alias("n_lines"),
@@ -148,7 +151,7 @@ def _summary(source: SourceTables, sizes: DataFrame, sales: DataFrame, curve: Da
         "reorder_pct",
         total(sizes, F.avg(size)).alias("basket_mean"),
         total(sizes, F.median(size)).alias("basket_median"),
-        total(sizes, percent(F.count_if(size >= MIN_PRODUCTS), F.count("*"))).alias("multi_product_pct"),
+        total(sizes, multi_product).alias("multi_product_pct"),
         total(curve, F.max(leading_share)).alias("top_share_pct"),
         "n_high_reorder",
     )

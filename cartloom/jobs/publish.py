@@ -27,7 +27,9 @@ def publish_lists(source: SourceTables, workspace: Workspace, k: int = LIST_LENG
     popular = popular_products(factors.purchases, k)
 
     def entries(lists: DataFrame, subject: str, product: str) -> DataFrame:
-        return materialize(lists.select(subject, "pos", product).toDF("subject_id", "pos", "product_id"))
+        return materialize(
+            lists.select(subject, "pos", product).toDF("subject_id", "pos", "product_id")
+        )
 
     product_pages = first_available(
         source.products.select("product_id").toDF("subject_id"),

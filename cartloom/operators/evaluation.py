@@ -45,7 +45,7 @@ def truth_sizes(truth: DataFrame) -> DataFrame:
 def evaluable_users(
     counts: DataFrame, truth: DataFrame, sample_size: int = 2_000, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The users with both history and truth; ``sampled`` marks a random subset of the given size."""
+    """The users with both history and truth; ``sampled`` marks a random few of them."""
     history = counts.groupBy("user_id").agg(F.count("*").alias("n_history"))
     users = materialize(history.join(truth_sizes(truth), "user_id"))
     drawn = sample_exactly(users.select("user_id"), ["user_id"], sample_size, seed)

@@ -71,14 +71,14 @@ def confidence(frequency: Column, alpha: float = FactorSettings.alpha) -> Column
 def transactions(baskets: DataFrame) -> DataFrame:
     """One row per basket: its product ids and the matching columns of the binary matrix."""
     lines = basket_lines(baskets)
-    columns = Axis.of(lines, "product")
+    columns, index = Axis.of(lines, "product"), F.col("product_index").cast("int")
     return (
         lines.join(columns.lookup(), "product_id")
         .groupBy("order_id")
         .agg(
             F.sort_array(F.collect_list("product_id")).alias("product_ids"),
             F.count("*").cast("int").alias("n_products"),
-            F.sort_array(F.collect_list(F.col("product_index").cast("int"))).alias("column_indexes"),
+            F.sort_array(F.collect_list(index)).alias("column_indexes"),
             F.lit(columns.length).alias("n_columns"),
         )
     )

@@ -69,7 +69,9 @@ def upsert_orders(stored: DataFrame, parsed: DataFrame) -> DataFrame:
     accepted = parsed.where(F.col("status") == ACCEPTED).withColumnsRenamed(
         {"file_name": "source_file", "line_no": "source_line"}
     )
-    changes = materialize(first_per_group(accepted.select(stored.columns), ORDERS.key, latest_first))
+    changes = materialize(
+        first_per_group(accepted.select(stored.columns), ORDERS.key, latest_first)
+    )
     changed = broadcast_if_small(changes.select("order_id"), changes.count())
     contested = stored.join(changed, "order_id", "left_semi").unionByName(changes)
     untouched = stored.join(changed, "order_id", "left_anti")

@@ -73,7 +73,7 @@ def product_features(clean_lines: DataFrame) -> DataFrame:
 
 
 def approximate_reach(lines: DataFrame) -> DataFrame:
-    """Per product: exact lines, and estimated distinct orders and users from fixed-size sketches."""
+    """Per product: exact lines, and distinct orders and users estimated by fixed-size sketches."""
     return lines.groupBy("product_id").agg(
         F.count("*").alias("n_lines"),
         F.approx_count_distinct("order_id", REACH_RELATIVE_ERROR).alias("approx_orders"),

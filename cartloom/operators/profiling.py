@@ -27,7 +27,7 @@ def null_profile(frame: DataFrame) -> DataFrame:
 
 
 def content_profile(frame: DataFrame) -> DataFrame:
-    """``column_name, n_rows, n_null, n_distinct, n_chars``; characters are counted for text only."""
+    """``column_name, n_rows, n_null, n_distinct, n_chars``; the last is for text columns only."""
 
     def content(name: str, kind: str):
         n_chars = sum_or_zero(F.length(name)) if kind == "string" else F.lit(None)
@@ -38,7 +38,9 @@ def content_profile(frame: DataFrame) -> DataFrame:
             n_chars.cast("bigint").alias("n_chars"),
         ]
 
-    return aggregate_rows(frame, "column_name", {name: content(name, k) for name, k in frame.dtypes})
+    return aggregate_rows(
+        frame, "column_name", {name: content(name, k) for name, k in frame.dtypes}
+    )
 
 
 def null_rate_matrix(tables: Mapping[str, DataFrame]) -> DataFrame:

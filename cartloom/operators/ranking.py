@@ -41,7 +41,9 @@ def with_running_totals(frame: DataFrame, order: Order, **weights: Column) -> Da
     if tasks are retried. Each range is then summed on its own, starting from the total of the
     ranges before it; one row per range is all that is collected.
     """
-    ranges = materialize(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = materialize(
+        frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     sums = ranges.groupBy("_range").agg(*(F.sum(w).alias(name) for name, w in weights.items()))
     totals = {row["_range"]: row for row in sums.collect()}
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

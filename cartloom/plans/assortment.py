@@ -57,7 +57,8 @@ def product_reach_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cooccurrence_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each two of the fifty most bought products share a basket."""
-    return cooccurrence.cooccurrence_matrix(datasets.history_baskets(SourceTables(spark, source_dir)))
+    history = datasets.history_baskets(SourceTables(spark, source_dir))
+    return cooccurrence.cooccurrence_matrix(history)
 
 
 def bought_together(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def user_item_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def matrix_index_maps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Which user each row of the user-by-product matrix stands for, and which product each column."""
+    """The user of each row and the product of each column of the user-by-product matrix."""
     matrix = _purchase_matrix(spark, source_dir)
     axes = {"user": matrix.users, "product": matrix.products}
     maps = {side: axis.ids.toDF("id", "n_pairs", "matrix_index") for side, axis in axes.items()}
@@ -43,7 +43,7 @@ def matrix_index_maps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def matrix_sparsity(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Shape and sparsity of the basket and user-product matrices, which decide the kind of model."""
+    """Shape and sparsity of the basket and user-product matrices, which decide the model."""
     return matrices.sparsity(datasets.clean_lines(SourceTables(spark, source_dir)))
 
 

@@ -34,7 +34,8 @@ series AS (
     FROM statistics, range(1, 20001) terms(j) GROUP BY period
 ),
 size_tests AS (
-    SELECT * EXCLUDE (p), CASE WHEN ks_statistic = 0 THEN 1 WHEN p < 1e-12 THEN 0 ELSE p END AS p_value,
+    SELECT * EXCLUDE (p),
+           CASE WHEN ks_statistic = 0 THEN 1 WHEN p < 1e-12 THEN 0 ELSE p END AS p_value,
            p_value < 0.05 AS drift_detected
     FROM statistics JOIN series USING (period)
 )"""
@@ -61,7 +62,8 @@ FROM checks
 ARTIFACT_AUDIT = """
 SELECT deployment, artifact, count(path) AS n_files, sum(size_bytes) / 1024 AS size_kb,
        max(modified_at) AS last_modified,
-       floor((epoch_us(TIMESTAMP '2025-03-15') - epoch_us(last_modified)) / 86400e6)::INT AS age_days,
+       floor((epoch_us(TIMESTAMP '2025-03-15') - epoch_us(last_modified)) / 86400e6)::INT
+           AS age_days,
        if(n_files = 0, 1, (size_kb < min_kb)::INT + (age_days > 90)::INT) AS n_issues,
        CASE WHEN n_files = 0 THEN 'error' WHEN n_issues > 0 THEN 'warning' ELSE 'ok' END AS status
 FROM (SELECT DISTINCT deployment FROM model_files)

@@ -57,7 +57,7 @@ def prepare_model_tables(
 def ingest_order_files(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Parse delivered order CSV lines, store the good ones and quarantine the rest with a reason."""
+    """Parse delivered order lines, store the good ones and quarantine the rest with a reason."""
     lines = SourceTables(spark, source_dir).read(schemas.ORDER_FILE_LINES)
     return ingest.ingest_lines(lines, Workspace.under(spark, output_dir))
 
@@ -92,8 +92,8 @@ def sample_whole_orders(
 def temporal_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split orders into history and each user's last order, for data without usable labels."""
     source = SourceTables(spark, source_dir)
-    prior, train = (source.lines(split).select(*schemas.LINE_KEY) for split in schemas.LINES_OF_SPLIT)
-    return sampling.temporal_split(source.orders, prior.union(train))
+    lines = source.prior_lines.unionByName(source.train_lines, allowMissingColumns=True)
+    return sampling.temporal_split(source.orders, lines)
 
 
 def random_split(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ DUPLICATE_PROFILE = f"WITH {_MASTER}" + " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, count(*) AS n_rows, {width} AS n_columns,
            count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS n_repeated_rows,
-           count(*) - count(DISTINCT {_KEYS.get(table, "(order_id, product_id)")}) AS n_repeated_keys
+           count(*) - count(DISTINCT {_KEYS.get(table, "(order_id, product_id)")})
+               AS n_repeated_keys
     FROM {table}"""
     for table, width in zip([*_KEYS, "master"], [7, 4, 4, 2, 2, 15])
 )

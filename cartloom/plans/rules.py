@@ -35,7 +35,9 @@ def train_association_rules(
     """Mine the rules of all cleaned baskets, store them as the rule model and read them back."""
     history = datasets.history_baskets(SourceTables(spark, source_dir))
     stored = train.train_rules(history, Workspace.under(spark, output_dir), settings)
-    return stored.select(*SIDES, *METRICS, "leverage", "conviction", "n_antecedents", "n_consequents")
+    return stored.select(
+        *SIDES, *METRICS, "leverage", "conviction", "n_antecedents", "n_consequents"
+    )
 
 
 def association_rules_any_length(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +69,7 @@ def sampled_association_rules(
 def rule_recs_by_product(
     spark: SparkSession, source_dir: str, product_id: int | None = None
 ) -> DataFrame:
-    """For every product, or a given one, the ten products that the rules suggest offering with it."""
+    """For every product, or a given one, the ten products that the rules offer with it."""
     source = SourceTables(spark, source_dir)
     lists = recommend.rules_for_products(_mined(source), product_id=product_id)
     return with_product_name(lists, source.products, "recommended_id", "recommended_name").select(

@@ -73,7 +73,8 @@ TRAIN_ASSOCIATION_RULES = f"""
 WITH RECURSIVE {_RULES}
 SELECT antecedents, consequents, support, confidence, lift,
        support - (n_left / n_all) * (n_right / n_all) AS leverage,
-       if(confidence = 1, 'infinity'::DOUBLE, (1 - n_right / n_all) / (1 - confidence)) AS conviction,
+       if(confidence = 1, 'infinity'::DOUBLE, (1 - n_right / n_all) / (1 - confidence))
+           AS conviction,
        len(antecedents)::INT AS n_antecedents, len(consequents)::INT AS n_consequents
 FROM rules
 """

@@ -36,7 +36,8 @@ def basket_size_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def basket_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """The distribution of basket sizes before and after cleaning."""
-    sizes = materialize(datasets.history_sizes(SourceTables(spark, source_dir)).select("basket_size"))
+    source = SourceTables(spark, source_dir)
+    sizes = materialize(datasets.history_sizes(source).select("basket_size"))
     stages = {"master": sizes, "clean": sizes.where(F.col("basket_size") >= MIN_PRODUCTS)}
     return stack("stage", {name: basket_stats.size_histogram(s) for name, s in stages.items()})
 
@@ -84,6 +85,8 @@ def user_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
     source = SourceTables(spark, source_dir)
     activity = materialize(shoppers.user_activity(orders_of(source.orders)))
     breadth = shoppers.products_per_user(datasets.user_product_counts(source))
-    products = stack("measure", {"n_products": histogram(breadth, F.col("n_products"), BREADTH_BINS)})
+    products = stack(
+        "measure", {"n_products": histogram(breadth, F.col("n_products"), BREADTH_BINS)}
+    )
     histograms = shoppers.activity_histograms(activity).union(products)
     return histograms.drop("density").withColumnRenamed("n", "n_users")

@@ -71,7 +71,9 @@ SELECT feature, label, sum(n)::BIGINT AS n_lines FROM cells GROUP BY ALL
 """
 
 ORDER_GAP_HISTOGRAM = f"""
-WITH gaps AS (SELECT days_since_prior_order::DOUBLE AS gap FROM basket_orders WHERE gap IS NOT NULL),
+WITH gaps AS (
+    SELECT days_since_prior_order::DOUBLE AS gap FROM basket_orders WHERE gap IS NOT NULL
+),
 observations(measure, bins, num, den) AS (
     SELECT 'gap', 32, (gap * {_GAP_SCALE})::HUGEINT, {_GAP_SCALE} FROM gaps
 ), {HISTOGRAM}

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Let Spark drop the checkpoints of frames that are no longer in use.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where the measured build partitions are small.

@@ -1,7 +1,7 @@
-"""The production feed as a stream, and the two stateful steps that every streaming job builds on.
+"""The production feed as a stream, and the stateful steps that the streaming jobs build on.
 
 Lines can be late without limit, so no watermark can expire state. It therefore lives in RocksDB,
-on disk, where a micro-batch touches only its own keys. Both steps are aggregations rather than
+on disk, where a micro-batch touches only its own keys. The steps are aggregations rather than
 ``dropDuplicates``, because Spark folds an aggregation's rows before the shuffle: a line delivered
 a million times reaches its state partition once per task.
 """
@@ -34,31 +34,50 @@ def read_feed(source: SourceTables, files_per_batch: int) -> DataFrame:
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the micro-batch that first brings it."""
-    seen = stream.withColumn("_batch", _this_batch()).groupBy(*stream.columns)
-    in_one_batch = F.min("_batch") == F.max("_batch")
-    return seen.agg(in_one_batch.alias("_new")).where("_new").drop("_new")
+    seen = _stamped(stream).groupBy(*stream.columns).agg(_is_new().alias("_new"))
+    return seen.where("_new").drop("_new")
 
 
-def growing_baskets(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The baskets that a micro-batch adds products to, with their sets ``before`` and ``after``.
+def touched_baskets(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The baskets that a micro-batch has lines for, with all their ``items`` so far.
 
-    A basket's state holds its distinct products, so the assortment bounds it, not its lines.
+    A basket's state is its set of products, so the assortment bounds it, not its lines.
     """
-    earlier = F.filter("arrivals", lambda arrival: arrival["batch"] != F.col("batch"))
+    return stream.groupBy(*key).agg(F.collect_set("product_id").alias("items"))
+
+
+def basket_events(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The touched baskets, and one more row for each product ``added`` to one for the first time.
+
+    A stream in update mode may aggregate only once, so both levels share one aggregation; on a
+    basket's own row ``added`` is null. :func:`grown_baskets` puts the rows of a batch together.
+    """
+    both_levels = F.explode(F.array("product_id", F.lit(None)))
+    return (
+        _stamped(stream.withColumn("added", both_levels))
+        .groupBy(*key, "added")
+        .agg(F.collect_set("product_id").alias("items"), _is_new().alias("_new"))
+        .where(F.isnull("added") | F.col("_new"))
+        .drop("_new")
+    )
+
+
+def grown_baskets(events: DataFrame) -> DataFrame:
+    """The baskets that grew in one micro-batch of events, with their sets before and after."""
+    key = events.drop("added", "items").columns
+    after = F.first(F.when(F.isnull("added"), F.col("items")), ignorenulls=True)
     return (
-        stream.withColumn("batch", _this_batch())
-        .groupBy(*key)
-        .agg(F.collect_set(F.struct("product_id", "batch")).alias("arrivals"))
-        .withColumn("batch", _this_batch())
-        .select(
-            *key,
-            F.array_distinct(earlier["product_id"]).alias("before"),
-            F.array_distinct(F.col("arrivals.product_id")).alias("after"),
-        )
+        events.groupBy(*key)
+        .agg(F.array_except(after, F.collect_list("added")).alias("before"), after.alias("after"))
         .where(F.size("after") > F.size("before"))
     )
 
 
-def _this_batch() -> Column:
-    """The start time of the micro-batch. Spark logs it, so a replayed batch gets the same value."""
-    return F.current_timestamp()
+def _stamped(stream: DataFrame) -> DataFrame:
+    """Add the start time of the micro-batch. Spark logs it, so a replay gets the same value."""
+    return stream.withColumn("_batch", F.current_timestamp())
+
+
+def _is_new() -> Column:
+    """Whether a group that this micro-batch updates has had rows in no other."""
+    return F.min("_batch") == F.max("_batch")

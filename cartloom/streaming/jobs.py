@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,17 +24,17 @@ from cartloom.operators.ranking import first_per_group
 from cartloom.operators.recommend import cart_offers, rules_for_carts
 from cartloom.sources.tables import SourceTables
 from cartloom.sources.workspace import Workspace
-from cartloom.streaming.feed import first_deliveries, growing_baskets, read_feed
+from cartloom.streaming import feed
 from cartloom.streaming.sink import LiveTable, StreamSettings
 
 
+@dataclass(frozen=True)
 class FeedJob(ABC):
     """A stream from the source's feed into the workspace; started again, it resumes."""
 
-    def __init__(
-        self, source: SourceTables, workspace: Workspace, settings: StreamSettings = StreamSettings()
-    ) -> None:
-        self.source, self.workspace, self.settings = source, workspace, settings
+    source: SourceTables
+    workspace: Workspace
+    settings: StreamSettings = StreamSettings()
 
     @abstractmethod
     def start(self) -> StreamingQuery:
@@ -48,8 +49,8 @@ class FeedJob(ABC):
         self.start().awaitTermination()
         return self.read()
 
-    def _feed(self) -> DataFrame:
-        return read_feed(self.source, self.settings.files_per_batch)
+    def _lines(self) -> DataFrame:
+        return feed.read_feed(self.source, self.settings.files_per_batch)
 
 
 class EnrichedLines(FeedJob):
@@ -64,7 +65,7 @@ class EnrichedLines(FeedJob):
         def enriched(lines: DataFrame, _: int) -> DataFrame:
             return with_time_features(datasets.with_catalog(lines, self.source))
 
-        return self.table.follow(first_deliveries(self._feed()), enriched, self.settings)
+        return self.table.follow(feed.first_deliveries(self._lines()), enriched, self.settings)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -82,7 +83,7 @@ class UserProductCounts(FeedJob):
         return LiveTable(self.source.spark, path, lambda rows: _summed(rows, self.KEY))
 
     def start(self) -> StreamingQuery:
-        stream = growing_baskets(self._feed(), ["order_id", "user_id"])
+        stream = feed.basket_events(self._lines(), ["order_id", "user_id"])
         nothing = F.lit(0).cast("bigint")
 
         def history() -> DataFrame:
@@ -90,12 +91,13 @@ class UserProductCounts(FeedJob):
                 *self.KEY, F.col("frequency").alias("history_count"), nothing.alias("live_count")
             )
 
-        def increments(baskets: DataFrame, _: int) -> DataFrame:
+        def increments(events: DataFrame, _: int) -> DataFrame:
             # A basket that has just become large enough counts with all its products.
-            counted = F.when(F.size("before") >= MIN_PRODUCTS, F.array_except("after", "before"))
+            added = F.when(F.size("before") >= MIN_PRODUCTS, F.array_except("after", "before"))
             return (
-                baskets.where(F.size("after") >= MIN_PRODUCTS)
-                .select("user_id", F.explode(F.coalesce(counted, "after")).alias("product_id"))
+                feed.grown_baskets(events)
+                .where(F.size("after") >= MIN_PRODUCTS)
+                .select("user_id", F.explode(F.coalesce(added, "after")).alias("product_id"))
                 .groupBy(*self.KEY)
                 .agg(nothing.alias("history_count"), F.count("*").alias("live_count"))
             )
@@ -123,14 +125,14 @@ class CartSuggestions(FeedJob):
         )
 
     def start(self) -> StreamingQuery:
-        stream = growing_baskets(self._feed(), ["order_id"])
+        stream = feed.touched_baskets(self._lines(), ["order_id"])
         offers = cart_offers(load_rules(self.workspace))
 
         def new_lists(carts: DataFrame, number: int) -> DataFrame:
-            contents = carts.select("order_id", F.col("after").alias("items"))
             entries = F.collect_list(F.struct("pos", "product_id", "lift")).alias("entries")
-            lists = rules_for_carts(offers, contents).groupBy("order_id").agg(entries)
-            return carts.select("order_id", F.lit(number).alias("batch")).join(lists, "order_id", "left")
+            lists = rules_for_carts(offers, carts).groupBy("order_id").agg(entries)
+            changed = carts.select("order_id", F.lit(number).alias("batch"))
+            return changed.join(lists, "order_id", "left")
 
         return self.table.follow(stream, new_lists, self.settings)
 
@@ -155,7 +157,7 @@ class DailyQuality(FeedJob):
 
     def start(self) -> StreamingQuery:
         day = F.coalesce(F.col("ordered_at").cast("date").cast("string"), F.lit("unknown"))
-        lines = self._feed().select("line_id", day.alias("order_day"), *self.CHECKS.values())
+        lines = self._lines().select("line_id", day.alias("order_day"), *self.CHECKS.values())
 
         def counts(fresh: DataFrame, _: int) -> DataFrame:
             incomplete = F.greatest(*(F.isnull(name) for name in self.CHECKS.values()))
@@ -165,7 +167,7 @@ class DailyQuality(FeedJob):
                 F.count_if(incomplete).alias("n_incomplete"),
             )
 
-        return self.table.follow(first_deliveries(lines), counts, self.settings)
+        return self.table.follow(feed.first_deliveries(lines), counts, self.settings)
 
     def read(self) -> DataFrame:
         any_bad = F.greatest(*self.CHECKS) > 0
@@ -184,14 +186,15 @@ class DailyDrift(FeedJob):
         return LiveTable(self.source.spark, path, lambda rows: _summed(rows, self.KEY))
 
     def start(self) -> StreamingQuery:
-        dated = self._feed().withColumn("order_date", F.col("ordered_at").cast("date"))
-        stream = growing_baskets(dated.dropna(subset="order_date"), ["order_date", "order_id"])
+        dated = self._lines().withColumn("order_date", F.col("ordered_at").cast("date"))
+        stream = feed.basket_events(dated.dropna(subset="order_date"), ["order_date", "order_id"])
         baseline = materialize(size_counts(datasets.clean_sizes(self.source)))
 
-        def moves(baskets: DataFrame, _: int) -> DataFrame:
+        def moves(events: DataFrame, _: int) -> DataFrame:
             # A growing basket leaves the count of its old size and enters that of its new one.
             move = F.stack(F.lit(2), F.size("before"), F.lit(-1), F.size("after"), F.lit(1))
-            moved = baskets.select("order_date", move.alias("basket_size", "n_orders"))
+            grown = feed.grown_baskets(events)
+            moved = grown.select("order_date", move.alias("basket_size", "n_orders"))
             return _summed(moved.where(F.col("basket_size") >= MIN_PRODUCTS), self.KEY)
 
         def store_verdicts() -> None:

@@ -42,14 +42,18 @@ def data_folder(scale: str) -> str:
 def arrow_table(table: schemas.Table, rows: Iterable[Sequence]) -> pa.Table:
     """Rows in a table's declared types."""
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in table.columns.items()})
-    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [dict(zip(table.columns, row, strict=True)) for row in rows], schema
+    )
 
 
 def write_source(folder: Path, **rows: Iterable[Sequence]) -> str:
     """Write a source folder from rows given by table name; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in TABLES:
-        pq.write_table(arrow_table(table, rows.get(table.name, [])), folder / f"{table.name}.parquet")
+        pq.write_table(
+            arrow_table(table, rows.get(table.name, [])), folder / f"{table.name}.parquet"
+        )
     return str(folder)
 
 

@@ -27,7 +27,9 @@ def flat(spark):
 
 
 def test_missing_required_columns_fail_before_any_work(flat):
-    with pytest.raises(MissingColumnsError, match=r"\['user_id', 'order_dow'\]; available: \['order"):
+    with pytest.raises(
+        MissingColumnsError, match=r"\['user_id', 'order_dow'\]; available: \['order"
+    ):
         cleaning.clean_flat_table(flat.drop("user_id", "order_dow"))
 
 
@@ -64,9 +66,12 @@ def test_time_features_on_every_edge(spark):
 
 
 def test_gap_bucket_needs_the_gap_column(flat):
-    assert cleaning.added_columns(flat, cleaning.clean_flat_table(flat)) == list(cleaning.TIME_FEATURES)
+    def added_to(lines):
+        return cleaning.added_columns(lines, cleaning.clean_flat_table(lines))
+
+    assert added_to(flat) == ["is_weekend", "time_of_day", "days_bucket"]
     bare = flat.drop("days_since_prior_order", "add_to_cart_order")
-    assert cleaning.added_columns(bare, cleaning.clean_flat_table(bare)) == ["is_weekend", "time_of_day"]
+    assert added_to(bare) == ["is_weekend", "time_of_day"]
 
 
 def test_cleaning_before_or_after_the_join_or_twice_is_the_same(odd):

@@ -37,11 +37,11 @@ def test_describe_agrees_with_numpy(spark):
     frame = spark.createDataFrame([(float(value),) for value in values] + [(None,)], "x double")
     x = F.col("x")
     measures = {"all": x, "largest": F.when(x == values.max(), x), "none": F.when(x < 0, x)}
-    top = values.max()
+    top, percentiles = values.max(), np.percentile(values, [0, 1, 50, 95, 100])
     assert_rows(
         describe(frame, measures, (1, 50, 95)),
         [
-            ("all", 999, values.mean(), values.std(ddof=1), *np.percentile(values, [0, 1, 50, 95, 100])),
+            ("all", 999, values.mean(), values.std(ddof=1), *percentiles),
             ("largest", 1, top, None, top, top, top, top, top),
             ("none", 0, *[None] * 7),
         ],
@@ -59,7 +59,9 @@ def test_fractions_on_an_edge_go_to_the_upper_bin(spark, bins):
 
 
 def test_histogram_of_one_value_is_widened(spark):
-    assert_rows(histogram(spark.range(4), F.lit(3), 2), [(0, 2.5, 3.0, 0, 0.0), (1, 3.0, 3.5, 4, 2.0)])
+    assert_rows(
+        histogram(spark.range(4), F.lit(3), 2), [(0, 2.5, 3.0, 0, 0.0), (1, 3.0, 3.5, 4, 2.0)]
+    )
 
 
 def test_ratios_of_huge_counts_compare_exactly(spark):
@@ -68,5 +70,6 @@ def test_ratios_of_huge_counts_compare_exactly(spark):
     rows.append((5, n + 1, n + 1, n, n + 2))
     frame = spark.createDataFrame(rows, "id int, a bigint, b bigint, c bigint, d bigint")
     ratio = wide_product(F.col("a"), F.col("b")), wide_product(F.col("c"), F.col("d"))
-    assert [row.id for row in frame.orderBy(ratio_sort_key(*ratio), "id").collect()] == [2, 3, 4, 5, 1]
+    ascending = frame.orderBy(ratio_sort_key(*ratio), "id").collect()
+    assert [row.id for row in ascending] == [2, 3, 4, 5, 1]
     assert {row.id for row in frame.where(at_least(*ratio, 1.0)).collect()} == {1, 3, 4, 5}

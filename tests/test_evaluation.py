@@ -47,14 +47,18 @@ def test_uplift_follows_the_acceptance_rate(lists, truth):
 
 def test_order_value_lift_is_null_when_refunds_cancel_the_sales(spark, lists):
     rows = [(1, 1, 4.0, 4.0), (2, 2, 8.0, -4.0)]
-    invoices = spark.createDataFrame(rows, "invoice_id int, product_id int, unit_price double, revenue double")
+    invoices = spark.createDataFrame(
+        rows, "invoice_id int, product_id int, unit_price double, revenue double"
+    )
     assert_rows(impact.order_value_lift(invoices, lists), [("m", 0.0, 6.0, 0.6, None)])
 
 
 def test_metric_on_its_floor_passes_despite_rounding(spark):
     rounded_down = nextafter(0.01, 0)
     scores = spark.createDataFrame(
-        [("m", 10, 0.01, rounded_down, 0.009999, 0.05)], ["model", "k", *health.METRIC_COLUMNS.values()]
+        [("m", 10, 0.01, rounded_down, 0.009999, 0.05)], [
+            "model", "k", *health.METRIC_COLUMNS.values()
+        ]
     )
     checked = health.check_metrics(scores.select("model"), scores)
     assert rounded_down < 0.01

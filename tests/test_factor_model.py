@@ -30,12 +30,16 @@ class Trained:
         self.model = train.load_factors(self.workspace)
         users, products = rows_of(self.model.users), rows_of(self.model.products)
         self.user_ids, self.product_ids = ([row[0] for row in side] for side in (users, products))
-        self.users, self.products = (np.array([row[2] for row in side]) for side in (users, products))
+        self.users, self.products = (
+            np.array([row[2] for row in side]) for side in (users, products)
+        )
         self.bought = self.matrix(run_sql(folder, f"WITH {CLEAN_LINES} FROM pairs")[1])
 
     def matrix(self, pairs):
         cells = np.zeros((len(self.user_ids), len(self.product_ids)), bool)
-        row, column = ({v: i for i, v in enumerate(ids)} for ids in (self.user_ids, self.product_ids))
+        row, column = (
+            {v: i for i, v in enumerate(ids)} for ids in (self.user_ids, self.product_ids)
+        )
         for user, product, *_ in pairs:
             if user in row and product in column:
                 cells[row[user], column[product]] = True
@@ -68,8 +72,8 @@ def assert_best_ten(lists, subject_ids, item_ids, scores):
 
 def test_model_tells_bought_from_unbought(trained):
     assert_rows(trained.model.shape(), zip(("user", "product"), trained.bought.shape, (50, 50)))
-    assert [row[1] for row in rows_of(trained.model.users)] == trained.bought.sum(axis=1).tolist()
-    assert [row[1] for row in rows_of(trained.model.products)] == trained.bought.sum(axis=0).tolist()
+    for axis, side in enumerate([trained.model.products, trained.model.users]):
+        assert [row[1] for row in rows_of(side)] == trained.bought.sum(axis).tolist()
     scores = trained.users @ trained.products.T
     assert scores[trained.bought].mean() > 0.8 and scores[~trained.bought].mean() < 0.3
 
@@ -79,7 +83,8 @@ def test_users_get_their_best_unbought_products(trained):
     lists = lists_of(rows_of(factors.factors_for_users(trained.model)))
     assert_best_ten(lists, trained.user_ids, trained.product_ids, scores)
     user = trained.user_ids[3]
-    assert lists_of(rows_of(factors.factors_for_users(trained.model, users=user))) == {user: lists[user]}
+    served = factors.factors_for_users(trained.model, users=user)
+    assert lists_of(rows_of(served)) == {user: lists[user]}
     assert factors.factors_for_users(trained.model, users=404).isEmpty()
 
 
@@ -93,13 +98,18 @@ def test_similar_products_are_the_nearest_by_cosine(trained):
     similarity = {(own, other): value for own, _, other, value in rows}
     assert all(similarity.get((b, a), value) == value <= 1 for (a, b), value in similarity.items())
     one = trained.product_ids[5]
-    assert lists_of(rows_of(factors.similar_products(trained.model, product_id=one))) == {one: lists[one]}
+    served = factors.similar_products(trained.model, product_id=one)
+    assert lists_of(rows_of(served)) == {one: lists[one]}
     assert factors.similar_products(trained.model, product_id=404).isEmpty()
 
 
 def test_product_map_is_the_principal_plane(trained):
-    points = rows_of(factors.product_map(trained.model, datasets.product_departments(trained.source)))
-    left, spread, _ = np.linalg.svd(trained.products - trained.products.mean(axis=0), full_matrices=False)
+    points = rows_of(
+        factors.product_map(trained.model, datasets.product_departments(trained.source))
+    )
+    left, spread, _ = np.linalg.svd(
+        trained.products - trained.products.mean(axis=0), full_matrices=False
+    )
     coordinates = np.array([point[1:3] for point in points])
     np.testing.assert_allclose(abs(coordinates), abs(left[:, :2] * spread[:2]), atol=1e-7)
     np.testing.assert_allclose(points[0][3:5], spread[:2] ** 2 / (spread**2).sum())
@@ -110,16 +120,22 @@ def test_product_map_is_the_principal_plane(trained):
 
 
 def test_evaluation_scores_both_models_and_stores_one_csv(trained, small_dir):
-    evaluate.evaluate_stored_models(trained.source, trained.workspace, EvaluationSettings(sample_users=9))
+    evaluate.evaluate_stored_models(
+        trained.source, trained.workspace, EvaluationSettings(sample_users=9)
+    )
     assert evaluate.load_scores(trained.workspace).where("model = 'ALS'").first().n_users == 9
 
     scores = evaluate.evaluate_stored_models(trained.source, trained.workspace)
-    _, expected = run_sql(small_dir, evaluation_sql.RULES_VERSUS_BASELINE + "WHERE model <> 'Popular'")
+    _, expected = run_sql(
+        small_dir, evaluation_sql.RULES_VERSUS_BASELINE + "WHERE model <> 'Popular'"
+    )
     assert_rows(scores.where("model = 'FP-Growth'"), expected)
 
     _, truth = run_sql(small_dir, f"WITH {TRUTH} FROM truth")
     scored = np.isin(trained.user_ids, [user for user, _ in truth])
-    listed = trained.matrix((row[0], row[2]) for row in rows_of(factors.factors_for_users(trained.model)))
+    listed = trained.matrix(
+        (row[0], row[2]) for row in rows_of(factors.factors_for_users(trained.model))
+    )
     hits = (listed & trained.matrix(truth)).sum(axis=1)[scored]
     als = scores.where("model = 'ALS' AND k = 10").first()
     assert (als.n_users, als.precision_at_k, als.hit_rate_at_k, als.coverage) == pytest.approx(
@@ -139,7 +155,8 @@ def test_evaluation_scores_both_models_and_stores_one_csv(trained, small_dir):
 
 def test_every_page_gets_one_list_from_the_first_model_that_has_one(trained):
     def product_lists(frame):
-        return {key: [entry[0] for entry in entries] for key, entries in lists_of(rows_of(frame)).items()}
+        lists = lists_of(rows_of(frame))
+        return {subject: [entry[0] for entry in lists[subject]] for subject in lists}
 
     rules = recommend.rules_for_products(train.load_rules(trained.workspace))
     by_rules = product_lists(rules.select("product_id", "pos", "recommended_id"))
@@ -160,8 +177,11 @@ def test_every_page_gets_one_list_from_the_first_model_that_has_one(trained):
 
 
 def test_lists_hit_held_out_orders_far_more_often_than_chance(spark, medium_dir):
-    _, truth = run_sql(medium_dir, f"WITH {CLEAN_LINES}, {TRUTH} FROM truth ANTI JOIN pairs USING (user_id, product_id)")
-    [(n_products,)] = run_sql(medium_dir, f"WITH {CLEAN_LINES} SELECT count(DISTINCT product_id) FROM pairs")[1]
+    unbought = "FROM truth ANTI JOIN pairs USING (user_id, product_id)"
+    _, truth = run_sql(medium_dir, f"WITH {CLEAN_LINES}, {TRUTH} {unbought}")
+    _, [(n_products,)] = run_sql(
+        medium_dir, f"WITH {CLEAN_LINES} SELECT count(DISTINCT product_id) FROM pairs"
+    )
     listed = {(row[0], row[2]) for row in rows_of(factor_plans.als_user_recs(spark, medium_dir))}
     assert len(listed & set(truth)) > 20 * len(truth) * 10 / n_products
 
@@ -170,7 +190,9 @@ def test_search_ranks_candidates_by_held_out_accuracy(spark, medium_dir):
     source = SourceTables(spark, medium_dir)
     candidates = [FactorSettings(1, 3, 1.0), FactorSettings(30, 3, 1.0)]
     counts, truth = datasets.user_product_counts(source), datasets.truth(source)
-    best, worst = evaluate.search_factor_settings(counts, truth, candidates).orderBy("pos").collect()
+    best, worst = evaluate.search_factor_settings(counts, truth, candidates).orderBy(
+        "pos"
+    ).collect()
     assert (best.factors, best.chosen, worst.chosen) == (30, True, False)
     assert best.ndcg_at_k > worst.ndcg_at_k and best.n_users == worst.n_users > 500
 

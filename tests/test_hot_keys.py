@@ -36,9 +36,9 @@ def test_split_orders_give_the_same_rows(spark, odd_dir, monkeypatch, name):
 
 def test_huge_basket_is_kept_in_several_rows_with_one_head(spark):
     lines = spark.range(350_000).selectExpr("7L AS order_id", "id AS product_id")
-    shares = baskets.build_baskets(lines).select("basket_size", F.size("items"), "is_head").collect()
+    shares = baskets.build_baskets(lines).withColumn("items", F.size("items")).collect()
     assert len(shares) == 4 and sum(share.is_head for share in shares) == 1
-    assert sum(share[1] for share in shares) == shares[0].basket_size == 350_000
+    assert sum(share["items"] for share in shares) == shares[0].basket_size == 350_000
 
 
 @pytest.mark.parametrize(

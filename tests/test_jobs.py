@@ -52,7 +52,9 @@ def test_preparation_stores_four_tables_and_a_rerun_replaces_them(odd, odd_dir,
     prepare.prepare_tables(odd, workspace, CleaningSettings(sample_orders=4))
     assert_matches_sql(workspace.master.read(), odd_dir, preparation_sql.MASTER_PRIOR)
     assert_matches_sql(workspace.clean_lines.read(), odd_dir, preparation_sql.CLEAN_ORDER_LINES)
-    assert_matches_sql(workspace.purchase_frequency.read(), odd_dir, features_sql.PURCHASE_FREQUENCY)
+    assert_matches_sql(
+        workspace.purchase_frequency.read(), odd_dir, features_sql.PURCHASE_FREQUENCY
+    )
     sample = rows_of(workspace.mining_sample.read())
     drawn = {row[0] for row in sample}
     assert_rows(sample, [row for row in rows_of(workspace.clean_lines.read()) if row[0] in drawn])
@@ -73,7 +75,9 @@ def test_failed_training_keeps_the_older_rules(odd, workspace):
     with pytest.raises(NoFrequentItemsError):
         train.train_rules(baskets, workspace, RuleSettings(min_support=0.9))
     assert rows_of(train.load_rules(workspace)) == stored
-    assert 0 < train.train_rules(baskets, workspace, RuleSettings(max_length=2)).count() < len(stored)
+    assert 0 < train.train_rules(baskets, workspace, RuleSettings(max_length=2)).count() < len(
+        stored
+    )
 
 
 def test_rejected_lines_are_quarantined_with_their_text(odd, workspace):
@@ -122,9 +126,10 @@ def test_stopped_refresh_resumes_without_redoing_stages(spark, odd_dir, tmp_path
 
 
 def test_refresh_stops_on_unusable_sources_before_writing(spark, odd_dir, tmp_path):
+    no_weekday = without_column(tmp_path / "b", odd_dir, "basket_orders", "order_dow")
     cases = [
         (linked_source(tmp_path / "a", odd_dir, ["aisles"]), UnusableSourceError),
-        (without_column(tmp_path / "b", odd_dir, "basket_orders", "order_dow"), UnusableSourceError),
+        (no_weekday, UnusableSourceError),
         (linked_source(tmp_path / "c", odd_dir, ["order_products_train"]), MissingDataError),
     ]
     for folder, error in cases:
@@ -145,11 +150,15 @@ def test_configuration_typos_are_errors(tmp_path, typo):
         load_config(str(tmp_path / "config.toml"))
 
 
-def test_command_line_from_csv_sources_to_a_recommendation(spark, odd, tmp_path, capsys, monkeypatch):
+def test_command_line_from_csv_sources_to_a_recommendation(
+    spark, odd, tmp_path, capsys, monkeypatch
+):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     for table in schemas.DELIVERED_TABLES:
         write_csv(odd.read(table), f"{tmp_path}/raw/{table.name}.csv")
-    folders = "\n".join(f'{key} = "{path}"' for key, path in vars(Folders.under(str(tmp_path))).items())
+    folders = "\n".join(
+        f'{key} = "{path}"' for key, path in vars(Folders.under(str(tmp_path))).items()
+    )
     config = tmp_path / "config.toml"
     config.write_text(f'[source]\nfolder = "{tmp_path}/raw"\nformat = "csv"\n[folders]\n{folders}')
 

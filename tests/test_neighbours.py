@@ -14,7 +14,9 @@ from tests.support import assert_rows, rows_of, run_sql
 
 
 def as_vectors(spark, matrix):
-    return spark.createDataFrame(list(enumerate(matrix.tolist())), "id bigint, vector array<double>")
+    return spark.createDataFrame(
+        list(enumerate(matrix.tolist())), "id bigint, vector array<double>"
+    )
 
 
 def best_of(scores, k, allowed):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartloom.config import CleaningSettings
 from cartloom.jobs import datasets
-from cartloom.operators import evaluation, sampling
+from cartloom.operators import evaluation, products, sampling
 from cartloom.plans import assortment, preparation, rules, rules_sql
 from cartloom.plans.evaluation import evaluation_user_sample
 from cartloom.plans.shared_sql import CATALOG, CLEAN_LINES, MASTER_LINES, TRUTH
@@ -44,7 +44,8 @@ def test_sampled_orders_are_whole_and_typical(spark, small_dir):
     _, everything = run_sql(
         small_dir,
         f"""WITH {CLEAN_LINES}
-        SELECT order_id, product_id, user_id, size FROM clean_lines JOIN clean_sizes USING (order_id)""",
+        SELECT order_id, product_id, user_id, size
+        FROM clean_lines JOIN clean_sizes USING (order_id)""",
     )
     sizes = {order: size for order, _, _, size in everything}
     sample = rows_of(preparation.sample_whole_orders(spark, small_dir))
@@ -58,7 +59,9 @@ def test_sampled_orders_are_whole_and_typical(spark, small_dir):
 
 def test_random_split_holds_out_a_fifth_of_every_large_group(spark, medium_dir):
     split = rows_of(preparation.random_split(spark, medium_dir))
-    assert_rows([row[:3] for row in split], run_sql(medium_dir, f"WITH {CLEAN_LINES} FROM pairs")[1])
+    assert_rows(
+        [row[:3] for row in split], run_sql(medium_dir, f"WITH {CLEAN_LINES} FROM pairs")[1]
+    )
     for group_of in (lambda row: None, lambda row: row[0], lambda row: row[1]):
         sizes = Counter(map(group_of, split))
         held_out = Counter(group_of(row) for row in split if row[3] == "test")
@@ -70,11 +73,14 @@ def test_evaluable_users_are_all_listed_and_some_marked(spark, small_dir):
     _, expected = run_sql(
         small_dir,
         f"""WITH {CLEAN_LINES}, {TRUTH}
-        SELECT user_id, count(*), n_truth FROM pairs JOIN truth_sizes USING (user_id) GROUP BY ALL""",
+        SELECT user_id, count(*), n_truth
+        FROM pairs JOIN truth_sizes USING (user_id) GROUP BY ALL""",
     )
     assert_rows(evaluation_user_sample(spark, small_dir), [(*row, True) for row in expected])
     source = SourceTables(spark, small_dir)
-    users = evaluation.evaluable_users(datasets.user_product_counts(source), datasets.truth(source), 20)
+    users = evaluation.evaluable_users(
+        datasets.user_product_counts(source), datasets.truth(source), 20
+    )
     assert_rows(users.drop("sampled"), expected)
     assert users.where("sampled").count() == 20
 
@@ -91,7 +97,8 @@ def test_department_rates_from_a_sample_of_lines(spark, medium_dir, odd_dir):
     assert_rows(assortment.sampled_department_reorder(spark, odd_dir), everything)
 
     share = 100_000 / SourceTables(spark, medium_dir).prior_lines.count()
-    sampled = {row[:2]: row[2:] for row in rows_of(assortment.sampled_department_reorder(spark, medium_dir))}
+    cells = rows_of(assortment.sampled_department_reorder(spark, medium_dir))
+    sampled = {row[:2]: row[2:] for row in cells}
     for department, day, n, mean, deviation in run_sql(medium_dir, DEPARTMENT_CELLS)[1]:
         if n * share >= 100:
             n_sampled, estimate = sampled[department, day]
@@ -107,7 +114,9 @@ def test_rules_from_a_sample_of_baskets(spark, medium_dir):
     whole = by_sides(rows_of(rules.sampled_association_rules(spark, medium_dir)))
     assert whole == {sides: pytest.approx(measures) for sides, measures in true.items()}
 
-    sample = rules.sampled_association_rules(spark, medium_dir, CleaningSettings(sample_orders=18_000))
+    sample = rules.sampled_association_rules(
+        spark, medium_dir, CleaningSettings(sample_orders=18_000)
+    )
     assert rows_of(sample.select("n_sampled").distinct()) == [(18_000,)]
     estimated = by_sides(rows_of(sample))
     for sides, (support, confidence, lift) in true.items():
@@ -138,7 +147,7 @@ def test_estimated_reach_ignores_repeats_and_layout(spark):
         F.floor(F.col("id") / 60).alias("user_id"),
     )
     once, repeated = (
-        rows_of(assortment.products.approximate_reach(frame).drop("n_lines"))
+        rows_of(products.approximate_reach(frame).drop("n_lines"))
         for frame in (lines, lines.union(lines.where("order_id % 7 = 0")).repartition(3))
     )
     assert once == repeated

@@ -32,8 +32,8 @@ def test_csv_round_trip_changes_nothing_but_empty_text(odd, csv_source):
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, csv_source):
-    texts = ["a\rb", "a\r\nb", "\n", "\r", '"', '""', "\\", '\\"', " ", "\t", ",", "#", "null", "a\0"]
-    texts += ["﻿mark", "x" * 100_000, '" "', "' '", "a b"]
+    spacing = ["a\rb", "a\r\nb", "\n", "\r", " ", "\t", "a\u2028b", "\ufeffmark", "a\0"]
+    texts = [*spacing, '"', '""', '" "', "' '", "\\", '\\"', ",", "#", "null", "x" * 100_000]
     rows = list(enumerate(texts))
     aisles = spark.createDataFrame(rows, schemas.AISLES.schema).coalesce(2)
     write_csv(aisles, csv_source.path(schemas.AISLES))
@@ -41,7 +41,7 @@ def test_csv_round_trip_keeps_awkward_text(spark, csv_source):
 
 
 def test_csv_columns_are_matched_by_header_and_file_names_can_differ(spark, tmp_path):
-    (tmp_path / "rows.csv").write_text("﻿aisle,note,aisle_id\r\nbread,x,7\r\n", "utf-8")
+    (tmp_path / "rows.csv").write_text("\ufeffaisle,note,aisle_id\r\nbread,x,7\r\n", "utf-8")
     source = SourceTables(spark, str(tmp_path), "csv", {"aisles": "rows.csv"})
     assert rows_of(source.aisles) == [(7, "bread")]
 
@@ -61,7 +61,9 @@ def test_missing_source_is_named(csv_source):
 
 def test_missing_column_is_named_with_the_available_ones(csv_source):
     Path(csv_source.path(schemas.AISLES)).write_text("aisle_id,name\n1,x\n")
-    with pytest.raises(MissingColumnsError, match=r"\['aisle'\]; available: \['aisle_id', 'name'\]"):
+    with pytest.raises(
+        MissingColumnsError, match=r"\['aisle'\]; available: \['aisle_id', 'name'\]"
+    ):
         csv_source.read(schemas.AISLES)
 
 
