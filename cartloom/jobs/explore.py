@@ -14,7 +14,7 @@ from cartloom.jobs import datasets
 from cartloom.operators import basket_stats, products, profiling, shoppers
 from cartloom.operators.baskets import MIN_PRODUCTS, basket_sizes
 from cartloom.operators.catalog import orders_of, with_product_name
-from cartloom.operators.distributions import histogram
+from cartloom.operators.distributions import histograms
 from cartloom.operators.reshape import row_count, stack, total
 from cartloom.sources import schemas
 from cartloom.sources.tables import SourceTables
@@ -75,7 +75,7 @@ def best_seller_chart(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def reorder_rate_chart(sales: DataFrame) -> DataFrame:
     """How reorder rates are spread over the products, with their mean in every row."""
-    return histogram(sales, F.col("reorder_rate"), RATE_BINS, span=(0.0, 1.0)).select(
+    return histograms(sales, {"rate": F.col("reorder_rate")}, RATE_BINS, span=(0.0, 1.0)).select(
         "bin",
         "bin_low",
         "bin_high",
@@ -102,13 +102,14 @@ def explore(source: SourceTables, workspace: Workspace) -> DataFrame:
     reduced = (basket_sizes(lines), products.product_sales(lines), shoppers.user_activity(history))
     sizes, sales, activity = run_together(source.spark, [partial(materialize, f) for f in reduced])
 
+    every_order = {"source": F.lit(True)}
     reports: dict[str, Callable[[], DataFrame]] = {
         "nulls": lambda: source_nulls(source),
         "duplicates": lambda: source_duplicates(source),
         "ranges": lambda: source_ranges(source),
         "first_order_gaps": lambda: profiling.first_order_gap_check(source.orders),
-        "basket_size_stats": lambda: basket_stats.size_stats(sizes, {"source": F.lit(True)}),
-        "basket_sizes": lambda: basket_stats.size_histogram(sizes),
+        "basket_size_stats": lambda: basket_stats.size_stats(sizes, every_order),
+        "basket_sizes": lambda: basket_stats.size_histograms(sizes, every_order),
         "best_sellers": lambda: best_seller_chart(sales, source.products),
         "popularity_curve": lambda: products.popularity_curve(sales),
         "reorder_rates": lambda: reorder_rate_chart(sales),

@@ -1,4 +1,7 @@
-"""Exact summary statistics and histograms, computed from value counts instead of raw rows."""
+"""Exact summary statistics and histograms, computed from value counts instead of raw rows.
+
+Both take several named measures of one frame and handle them in a single pass. Nulls are left out.
+"""
 
 from __future__ import annotations
 
@@ -10,29 +13,24 @@ from pyspark.sql import functions as F
 
 from cartloom.execution import materialize
 from cartloom.operators.ranking import with_running_totals
+from cartloom.operators.reshape import labelled_rows
 
 # What a few roundings can move a double by, relative to its size.
 _ROUNDING_SLACK = 8 * sys.float_info.epsilon
 
+Measures = Mapping[str, Column]
+
 
 def describe(
-    frame: DataFrame, measures: Mapping[str, Column], percentiles: Sequence[int] = (25, 50, 75)
+    frame: DataFrame, measures: Measures, percentiles: Sequence[int] = (25, 50, 75)
 ) -> DataFrame:
     """One row per measure: count, mean, sample deviation, extremes and exact percentiles.
 
-    Nulls are left out, and percentiles interpolate linearly. Spark's ``percentile`` holds all
-    distinct values in one task, which a real-valued measure does not allow; here a percentile is
-    read off the distributed running count.
+    Percentiles interpolate linearly. Spark's ``percentile`` holds all distinct values in one task,
+    which a real-valued measure does not allow; here they are read off a distributed running count.
     """
-    named = [(F.lit(name), value.cast("double")) for name, value in measures.items()]
-    pairs = F.create_map(*(column for pair in named for column in pair))
     value, weight, n = F.col("value"), F.col("weight"), F.col("n_values")
-    counts = (
-        frame.select(F.explode(pairs).alias("measure", "value"))
-        .where(value.isNotNull())
-        .groupBy("measure", "value")
-        .agg(F.count("*").alias("weight"))
-    )
+    counts = _value_counts(frame, measures)
     ranked = with_running_totals(counts, ["measure", "value"], through=weight)
     totals = ranked.groupBy("measure").agg(
         F.sum(weight).alias("n_values"),
@@ -59,8 +57,7 @@ def describe(
             F.max(value).alias("max_value"),
         )
     )
-    names = frame.sparkSession.tvf.explode(F.lit(list(measures))).toDF("measure")
-    return names.join(statistics, "measure", "left").fillna({"n_values": 0})
+    return _names(frame, measures).join(statistics, "measure", "left").fillna({"n_values": 0})
 
 
 def median(frame: DataFrame, value: Column) -> Column:
@@ -68,40 +65,45 @@ def median(frame: DataFrame, value: Column) -> Column:
     return describe(frame, {"value": value}, [50]).select("p50").scalar()
 
 
-def histogram(
-    frame: DataFrame, value: Column, bins: int, span: tuple[float, float] | None = None
+def histograms(
+    frame: DataFrame, measures: Measures, bins: int, span: tuple[float, float] | None = None
 ) -> DataFrame:
-    """Count non-null values in equal bins: ``bin, bin_low, bin_high, n, density``.
+    """Count values in equal bins: ``measure, bin, bin_low, bin_high, n, density``.
 
-    The bins cover ``span``, with values outside it in the outer bins, or else minimum to maximum,
-    widened by 0.5 each way if these are equal. Empty bins are listed. A value on an edge goes up,
-    also when it is a ratio such as 1/3 that rounding has left a hair below the edge.
+    The bins cover ``span``, with values outside it in the outer bins, or else a measure's minimum
+    to its maximum, widened by 0.5 each way if these are equal. Empty bins are listed. A value on
+    an edge goes up, also when it is a ratio such as 1/3 that rounding has left a hair below it.
     """
-    counts = materialize(
-        frame.where(value.isNotNull())
-        .groupBy(value.cast("double").alias("value"))
-        .agg(F.count("*").alias("n"))
+    counts = materialize(_value_counts(frame, measures))
+    padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
+    spans = counts.groupBy("measure").agg(
+        (F.min("value") - padding).alias("low"),
+        (F.max("value") + padding).alias("high"),
+        F.sum("weight").alias("total"),
+    )
+    if span:
+        every_measure = _names(frame, measures).join(spans, "measure", "left")
+        spans = every_measure.withColumns({"low": F.lit(span[0]), "high": F.lit(span[1])})
+
+    low, extent = F.col("low"), F.col("high") - F.col("low")
+    slack = _ROUNDING_SLACK * F.greatest(F.abs("low"), F.abs("high"))
+    place = F.floor((F.col("value") - low + slack) * bins / extent)
+    binned = (
+        counts.join(F.broadcast(spans), "measure")  # one row per measure
+        .groupBy("measure", F.greatest(F.least(place, F.lit(bins - 1)), F.lit(0)).alias("bin"))
+        .agg(F.sum("weight").alias("n"))
     )
-    low, high, total = counts.agg(F.min("value"), F.max("value"), F.sum("n")).first()
-    listed = bins if span or total else 0
-    low, high = span or ((low, high) if total else (0.0, 1.0))
-    if low == high:
-        low, high = low - 0.5, high + 0.5
-
-    extent = F.lit(high - low)
-    slack = _ROUNDING_SLACK * max(abs(low), abs(high))
-    place = F.floor(F.try_divide((F.col("value") - low + slack) * bins, extent))
-    binned = counts.groupBy(F.greatest(F.least(place, F.lit(bins - 1)), F.lit(0)).alias("id"))
-    n = F.coalesce("n", F.lit(0))
     return (
-        frame.sparkSession.range(0, listed, numPartitions=1)
-        .join(binned.agg(F.sum("n").alias("n")), "id", "left")
+        spans.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+        .join(binned, ["measure", "bin"], "left")
+        .fillna({"n": 0})
         .select(
-            F.col("id").cast("int").alias("bin"),
-            (low + extent * F.col("id") / bins).alias("bin_low"),
-            (low + extent * (F.col("id") + 1) / bins).alias("bin_high"),
-            n.alias("n"),
-            F.try_divide(n, extent / bins * (total or 0)).alias("density"),
+            "measure",
+            "bin",
+            (low + extent * F.col("bin") / bins).alias("bin_low"),
+            (low + extent * (F.col("bin") + 1) / bins).alias("bin_high"),
+            "n",
+            (F.col("n") / F.col("total") * bins / extent).alias("density"),
         )
     )
 
@@ -109,3 +111,13 @@ def histogram(
 def capped(value: Column, highest: float) -> Column:
     """Count values above a limit as the limit, so a long tail does not flatten a chart."""
     return F.when(value > highest, highest).otherwise(value)
+
+
+def _value_counts(frame: DataFrame, measures: Measures) -> DataFrame:
+    rows = {name: [value.cast("double").alias("value")] for name, value in measures.items()}
+    values = frame.select(F.inline(labelled_rows("measure", rows))).where(F.isnotnull("value"))
+    return values.groupBy("measure", "value").agg(F.count("*").alias("weight"))
+
+
+def _names(frame: DataFrame, measures: Measures) -> DataFrame:
+    return frame.sparkSession.tvf.explode(F.lit(list(measures))).toDF("measure")

@@ -10,10 +10,10 @@ from cartloom.errors import NoFrequentItemsError
 from cartloom.execution import broadcast_if_small, materialize
 from cartloom.functions.ratios import at_least, percent, ratio_sort_key, wide_product
 from cartloom.operators.catalog import name_or_id, with_product_name
-from cartloom.operators.distributions import histogram
+from cartloom.operators.distributions import histograms
 from cartloom.operators.itemsets import frequent_itemsets
 from cartloom.operators.ranking import top_rows
-from cartloom.operators.reshape import row_count, stack, total
+from cartloom.operators.reshape import row_count, total
 
 METRICS = ("support", "confidence", "lift")
 SIDES = ("antecedents", "consequents")
@@ -118,5 +118,5 @@ def rule_summary(rules: DataFrame, products: DataFrame) -> DataFrame:
 
 def metric_histograms(rules: DataFrame, bins: int = 40) -> DataFrame:
     """How support, confidence and lift are spread over the rules."""
-    binned = stack("metric", {metric: histogram(rules, F.col(metric), bins) for metric in METRICS})
-    return binned.drop("density").withColumnRenamed("n", "n_rules")
+    binned = histograms(rules, {metric: F.col(metric) for metric in METRICS}, bins)
+    return binned.drop("density").withColumnsRenamed({"measure": "metric", "n": "n_rules"})

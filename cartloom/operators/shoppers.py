@@ -9,8 +9,8 @@ from cartloom.functions import calendar
 from cartloom.functions.ratios import sum_or_zero
 from cartloom.operators.baskets import basket_lines, user_product_counts
 from cartloom.operators.cleaning import with_time_features
-from cartloom.operators.distributions import capped, describe, histogram, median
-from cartloom.operators.reshape import labelled_rows, stack
+from cartloom.operators.distributions import capped, describe, histograms, median
+from cartloom.operators.reshape import labelled_rows
 
 
 def user_activity(orders: DataFrame) -> DataFrame:
@@ -28,13 +28,8 @@ def activity_stats(activity: DataFrame) -> DataFrame:
 
 def activity_histograms(activity: DataFrame, bins: int = 30, highest: int = 30) -> DataFrame:
     """Histograms of the orders per user and of their mean wait, both counted up to ``highest``."""
-    return stack(
-        "measure",
-        {
-            name: histogram(activity, capped(F.col(name), highest), bins)
-            for name in ("n_orders", "avg_days_between")
-        },
-    )
+    measures = {name: capped(F.col(name), highest) for name in ("n_orders", "avg_days_between")}
+    return histograms(activity, measures, bins)
 
 
 def purchase_frequency(clean_lines: DataFrame) -> DataFrame:
@@ -95,7 +90,7 @@ def orders_by_time(orders: DataFrame) -> DataFrame:
 def gap_histogram(orders: DataFrame, bins: int = 32) -> DataFrame:
     """The distribution of the days between orders, with their median in every row."""
     gap = F.col("days_since_prior_order")
-    return histogram(orders, gap, bins).select(
+    return histograms(orders, {"gap": gap}, bins).select(
         "bin",
         "bin_low",
         "bin_high",

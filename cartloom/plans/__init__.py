@@ -1,6 +1,6 @@
 """Named queries: functions of ``(spark, source_dir)`` that return one DataFrame.
 
-Each stands on its own. One that needs a stored table or model first builds it in a fresh folder
-under ``spark.checkpoint.dir``; the jobs in :mod:`cartloom.jobs` keep such outputs for good.
+Each stands on its own. One that needs a stored table or model builds it first, in a workspace under
+its ``output_dir`` if it is given one, and otherwise in a fresh folder of ``spark.checkpoint.dir``.
 A ``*_sql`` module beside a query module states the same results in plain DuckDB SQL for the tests.
 """

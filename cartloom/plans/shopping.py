@@ -10,8 +10,7 @@ from cartloom.jobs import datasets
 from cartloom.operators import basket_stats, shoppers
 from cartloom.operators.baskets import MIN_PRODUCTS, basket_sizes
 from cartloom.operators.catalog import orders_of, with_history_flag, with_order
-from cartloom.operators.distributions import histogram
-from cartloom.operators.reshape import stack
+from cartloom.operators.distributions import histograms
 from cartloom.sources.tables import SourceTables
 
 BREADTH_BINS = 50
@@ -36,10 +35,9 @@ def basket_size_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def basket_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
     """The distribution of basket sizes before and after cleaning."""
-    source = SourceTables(spark, source_dir)
-    sizes = materialize(datasets.history_sizes(source).select("basket_size"))
-    stages = {"master": sizes, "clean": sizes.where(F.col("basket_size") >= MIN_PRODUCTS)}
-    return stack("stage", {name: basket_stats.size_histogram(s) for name, s in stages.items()})
+    sizes = datasets.history_sizes(SourceTables(spark, source_dir))
+    stages = {"master": F.lit(True), "clean": F.col("basket_size") >= MIN_PRODUCTS}
+    return basket_stats.size_histograms(sizes, stages)
 
 
 def orders_by_time(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,10 +81,7 @@ def interaction_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
     """How orders, waiting time and distinct products are spread over the users."""
     source = SourceTables(spark, source_dir)
-    activity = materialize(shoppers.user_activity(orders_of(source.orders)))
-    breadth = shoppers.products_per_user(datasets.user_product_counts(source))
-    products = stack(
-        "measure", {"n_products": histogram(breadth, F.col("n_products"), BREADTH_BINS)}
-    )
-    histograms = shoppers.activity_histograms(activity).union(products)
-    return histograms.drop("density").withColumnRenamed("n", "n_users")
+    activity = shoppers.activity_histograms(shoppers.user_activity(orders_of(source.orders)))
+    per_user = shoppers.products_per_user(datasets.user_product_counts(source))
+    breadth = histograms(per_user, {"n_products": F.col("n_products")}, BREADTH_BINS)
+    return activity.union(breadth).drop("density").withColumnRenamed("n", "n_users")

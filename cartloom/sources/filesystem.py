@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -32,3 +35,16 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; it is an error if the file exists."""
     system, location = _locate(spark, path)
     system.create(location, False).close()
+
+
+@contextmanager
+def removed_on_failure(spark: SparkSession, new_folder: str) -> Iterator[None]:
+    """Let a block create a folder, and take it back if the block fails. It must not exist yet."""
+    system, location = _locate(spark, new_folder)
+    if system.exists(location):
+        raise FileExistsError(new_folder)
+    try:
+        yield
+    except BaseException:
+        system.delete(location, True)
+        raise

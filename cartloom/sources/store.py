@@ -2,7 +2,7 @@
 
 Spark's overwrite mode empties a folder before it writes, so a job that stops halfway would take
 the last good model with it. Here every write goes to a new numbered folder, and a marker file
-commits it. Readers see only committed folders, and nothing is ever deleted.
+commits it. Readers see only committed folders, and no earlier version is ever deleted.
 """
 
 from __future__ import annotations
@@ -56,7 +56,8 @@ class StoredTable:
         if number is None:
             number = max(self.versions(), default=0) + 1
         folder = f"{self.path}/v{number:09d}-{uuid.uuid4().hex[:8]}"
-        yield folder
+        with filesystem.removed_on_failure(self.spark, folder):
+            yield folder
         filesystem.touch(self.spark, f"{folder}/{COMMIT_MARKER}")
 
     def write(self, frame: DataFrame, number: int | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from cartloom.operators.recommend import cart_offers, rules_for_carts
 from cartloom.sources.tables import SourceTables
 from cartloom.sources.workspace import Workspace
 from cartloom.streaming import feed
-from cartloom.streaming.sink import LiveTable, StreamSettings
+from cartloom.streaming.sink import Changes, LiveTable, StreamSettings
 
 
 @dataclass(frozen=True)
@@ -140,21 +141,44 @@ class CartSuggestions(FeedJob):
         return self.table.read().select("order_id", F.inline("entries"))
 
 
-class DailyQuality(FeedJob):
+class DailyReport(FeedJob):
+    """A job that adds up a few counts per day, and stores a row per day after every micro-batch."""
+
+    NAME: str
+    KEY: tuple[str, ...]
+
+    @property
+    def table(self) -> LiveTable:
+        """The running counts."""
+        path = f"{self.workspace.folders.processed}/{self.NAME}_counts"
+        return LiveTable(self.source.spark, path, lambda rows: _summed(rows, self.KEY))
+
+    def read(self) -> DataFrame:
+        report = self.workspace.report(self.NAME)
+        return report.read() if report.exists() else self._verdicts(self.table.read())
+
+    @abstractmethod
+    def _verdicts(self, counts: DataFrame) -> DataFrame:
+        """The row of each day."""
+
+    def _follow(self, stream: DataFrame, changes_of: Changes) -> StreamingQuery:
+        def store_verdicts() -> None:
+            self.workspace.report(self.NAME).write(self._verdicts(self.table.read()))
+
+        return self.table.follow(stream, changes_of, self.settings, after_batch=store_verdicts)
+
+
+class DailyQuality(DailyReport):
     """Count each day's lines, missing values and range violations."""
 
+    NAME = "daily_quality"
+    KEY = ("order_day",)
     CHECKS = {
         "n_bad_hour": "order_hour_of_day",
         "n_bad_dow": "order_dow",
         "n_bad_reordered": "reordered",
     }
 
-    @property
-    def table(self) -> LiveTable:
-        """The counts per day."""
-        path = f"{self.workspace.folders.reports}/daily_quality"
-        return LiveTable(self.source.spark, path, lambda rows: _summed(rows, ["order_day"]))
-
     def start(self) -> StreamingQuery:
         day = F.coalesce(F.col("ordered_at").cast("date").cast("string"), F.lit("unknown"))
         lines = self._lines().select("line_id", day.alias("order_day"), *self.CHECKS.values())
@@ -167,28 +191,22 @@ class DailyQuality(FeedJob):
                 F.count_if(incomplete).alias("n_incomplete"),
             )
 
-        return self.table.follow(feed.first_deliveries(lines), counts, self.settings)
+        return self._follow(feed.first_deliveries(lines), counts)
 
-    def read(self) -> DataFrame:
+    def _verdicts(self, counts: DataFrame) -> DataFrame:
         any_bad = F.greatest(*self.CHECKS) > 0
-        return self.table.read().withColumn("status", F.when(any_bad, ERROR).otherwise(OK))
+        return counts.withColumn("status", F.when(any_bad, ERROR).otherwise(OK))
 
 
-class DailyDrift(FeedJob):
-    """Test each day's basket sizes against the history, and store a verdict per day."""
+class DailyDrift(DailyReport):
+    """Test each day's basket sizes against those of the history."""
 
+    NAME = "daily_drift"
     KEY = ("order_date", "basket_size")
 
-    @property
-    def table(self) -> LiveTable:
-        """The number of baskets per day and size, which is all that the test needs."""
-        path = f"{self.workspace.folders.processed}/daily_basket_sizes"
-        return LiveTable(self.source.spark, path, lambda rows: _summed(rows, self.KEY))
-
     def start(self) -> StreamingQuery:
         dated = self._lines().withColumn("order_date", F.col("ordered_at").cast("date"))
         stream = feed.basket_events(dated.dropna(subset="order_date"), ["order_date", "order_id"])
-        baseline = materialize(size_counts(datasets.clean_sizes(self.source)))
 
         def moves(events: DataFrame, _: int) -> DataFrame:
             # A growing basket leaves the count of its old size and enters that of its new one.
@@ -197,18 +215,14 @@ class DailyDrift(FeedJob):
             moved = grown.select("order_date", move.alias("basket_size", "n_orders"))
             return _summed(moved.where(F.col("basket_size") >= MIN_PRODUCTS), self.KEY)
 
-        def store_verdicts() -> None:
-            verdicts = size_drift(baseline, self.table.read(), by=["order_date"])
-            self.workspace.report("daily_drift").write(verdicts)
+        return self._follow(stream, moves)
 
-        return self.table.follow(stream, moves, self.settings, after_batch=store_verdicts)
+    def _verdicts(self, counts: DataFrame) -> DataFrame:
+        return size_drift(self._baseline, counts, by=["order_date"])
 
-    def read(self) -> DataFrame:
-        verdicts = self.workspace.report("daily_drift")
-        if verdicts.exists():
-            return verdicts.read()
-        no_baskets = self.table.read().limit(0)
-        return size_drift(no_baskets, no_baskets, by=["order_date"])
+    @cached_property
+    def _baseline(self) -> DataFrame:
+        return materialize(size_counts(datasets.clean_sizes(self.source)))
 
 
 def _summed(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -23,6 +23,8 @@ STATE_STORE_SETTINGS = {
 }
 MIN_STATE_PARTITIONS = 8
 
+Changes = Callable[[DataFrame, int], DataFrame]
+
 _starting = threading.Lock()
 
 
@@ -71,7 +73,7 @@ class LiveTable:
     def follow(
         self,
         stream: DataFrame,
-        changes_of: Callable[[DataFrame, int], DataFrame],
+        changes_of: Changes,
         settings: StreamSettings,
         after_batch: Callable[[], object] | None = None,
     ) -> StreamingQuery:

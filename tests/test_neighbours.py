@@ -41,7 +41,8 @@ def test_exact_neighbours_with_copies_ties_and_a_zero_vector(spark, block_rows):
 
 
 @pytest.mark.parametrize("block_rows", [7, 1_000])
-def test_best_items_leave_out_what_is_excluded_even_if_little_remains(spark, block_rows):
+def test_best_items_leave_out_the_excluded_even_if_little_remains(spark, monkeypatch, block_rows):
+    monkeypatch.setattr("cartloom.operators.neighbours.MAX_COPIES_PER_TASK", 2)
     chance = np.random.default_rng(2)
     queries, items = (chance.integers(-3, 4, (n, 4)).astype(float) for n in (15, 20))
     excluded = {(query, item) for query in range(15) for item in range(20) if item < 2 * query}

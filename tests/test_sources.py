@@ -86,6 +86,9 @@ def test_stored_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
     with pytest.raises(InterruptedError), table.new_version() as folder:
         spark.range(100).write.parquet(folder)
         raise InterruptedError
+    assert not Path(folder).exists()
+    # What a killed job leaves behind: a version that was never committed.
+    spark.range(100).write.parquet(folder)
     assert rows_of(table.read()) == [(5,), (6,)]
 
     table.write(spark.range(0))
