@@ -70,7 +70,7 @@ def best_seller_chart(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """The best sellers with their names, and labels short enough for an axis."""
     label = F.substring("product_name", 1, LABEL_LENGTH).alias("label")
     named = with_product_name(products.best_sellers(sales), catalog)
-    return named.select("pos", "product_id", "product_name", label, "n_lines")
+    return named.select("pos", "product_id", "product_name", label, "n_lines").orderBy("pos")
 
 
 def reorder_rate_chart(sales: DataFrame) -> DataFrame:

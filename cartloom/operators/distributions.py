@@ -105,6 +105,7 @@ def histograms(
             "n",
             (F.col("n") / F.col("total") * bins / extent).alias("density"),
         )
+        .orderBy("measure", "bin")
     )
 
 

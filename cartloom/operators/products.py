@@ -84,7 +84,7 @@ def approximate_reach(lines: DataFrame) -> DataFrame:
 def department_purchases(sales: DataFrame, product_departments: DataFrame) -> DataFrame:
     """``department, n_lines`` over the products with a named department."""
     by_department = sales.join(product_departments, "product_id").groupBy("department")
-    return by_department.agg(F.sum("n_lines").alias("n_lines"))
+    return by_department.agg(F.sum("n_lines").alias("n_lines")).orderBy(F.desc("n_lines"))
 
 
 def department_day_reorder(
@@ -118,4 +118,5 @@ def cart_position_reorder(lines: DataFrame, positions: int = 20) -> DataFrame:
         lines.where(F.col("add_to_cart_order").between(1, positions))
         .groupBy("add_to_cart_order")
         .agg(F.count("reordered").alias("n_lines"), F.avg("reordered").alias("mean_reorder"))
+        .orderBy("add_to_cart_order")
     )

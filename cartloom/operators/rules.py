@@ -89,7 +89,8 @@ def strongest_rules(rules: DataFrame, products: DataFrame, k: int = 20) -> DataF
         F.slice("names", F.col("n_antecedents") + 1, F.col("n_consequents")),
     )
     label = F.concat_ws(SIDE_SEPARATOR, *(F.array_join(side, NAME_SEPARATOR) for side in sides))
-    return top.join(names, "pos").select("pos", *SIDES, label.alias("label"), *METRICS)
+    labelled = top.join(names, "pos").select("pos", *SIDES, label.alias("label"), *METRICS)
+    return labelled.orderBy("pos")
 
 
 def leading_antecedents(rules: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
@@ -97,7 +98,8 @@ def leading_antecedents(rules: DataFrame, products: DataFrame, k: int = 10) -> D
     triggers = rules.select(F.explode("antecedents").alias("product_id"))
     counts = triggers.groupBy("product_id").agg(F.count("*").alias("n_rules"))
     top = with_product_name(top_rows(counts, [F.desc("n_rules"), "product_id"], k), products)
-    return top.select("pos", "product_id", name_or_id().alias("product_name"), "n_rules")
+    named = top.select("pos", "product_id", name_or_id().alias("product_name"), "n_rules")
+    return named.orderBy("pos")
 
 
 def rule_summary(rules: DataFrame, products: DataFrame) -> DataFrame:

@@ -84,6 +84,7 @@ def orders_by_time(orders: DataFrame) -> DataFrame:
         .dropna(subset="slot")
         .groupBy("dimension", "slot")
         .agg(day_name.alias("day_name"), F.count("*").alias("n_orders"))
+        .orderBy("dimension", "slot")
     )
 
 

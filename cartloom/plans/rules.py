@@ -35,7 +35,7 @@ def train_association_rules(
     """Mine the rules of all cleaned baskets, store them as the rule model and read them back."""
     history = datasets.history_baskets(SourceTables(spark, source_dir))
     stored = train.train_rules(history, Workspace.under(spark, output_dir), settings)
-    return stored.select(
+    return stored.orderBy(F.desc("strength"), *SIDES).select(
         *SIDES, *METRICS, "leverage", "conviction", "n_antecedents", "n_consequents"
     )
 
