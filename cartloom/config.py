@@ -12,11 +12,15 @@ LIST_LENGTH = 10
 
 @dataclass(frozen=True)
 class SourceSettings:
-    """Where the source tables lie. ``files`` names those not called ``<table>.<format>``."""
+    """Where the source tables lie. ``files`` names those not called ``<table>.<format>``.
+
+    A large CSV file is read in parallel if its table is listed as ``without_line_breaks`` in text.
+    """
 
     folder: str
     format: str = "parquet"
     files: dict[str, str] = field(default_factory=dict)
+    without_line_breaks: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)

@@ -100,7 +100,7 @@ def cleaning_audit(sizes: DataFrame, min_products: int = MIN_PRODUCTS) -> DataFr
         sum_or_zero(lines) for lines in ("n_lines", size, F.when(is_kept, size))
     )
 
-    def stage(before, after, orders):
+    def stage(before: Column, after: Column, orders: Column) -> list[Column]:
         return [
             after.alias("n_lines"),
             (before - after).alias("lines_removed"),

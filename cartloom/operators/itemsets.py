@@ -28,7 +28,7 @@ def frequent_itemsets(
 ) -> DataFrame:
     """``items, n_baskets, total_baskets, support`` for every set that enough baskets hold.
 
-    The basket table is read three times, so pass it stored or checkpointed.
+    The basket table is read several times, so pass it stored or checkpointed.
     """
     total_baskets = baskets.where("is_head").count()
     enough = F.col("n_baskets") >= math.ceil(exact(min_support) * total_baskets)

@@ -104,7 +104,7 @@ def sparsity(clean_lines: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("products"),
     ).withColumn("orders", clean_lines.agg(F.count_distinct("order_id")).scalar())
 
-    def shape(rows: str, filled: str):
+    def shape(rows: str, filled: str) -> list[Column]:
         n_cells = F.col(rows).cast("double") * F.col("products")
         return [
             F.col(rows).alias("n_rows"),

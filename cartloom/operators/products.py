@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartloom.functions.calendar import DAY_COLUMNS
 from cartloom.functions.ratios import percent, sum_or_zero
 from cartloom.functions.validity import in_range
-from cartloom.operators.ranking import top_rows, with_running_totals
+from cartloom.operators.ranking import Order, top_rows, with_running_totals
 from cartloom.operators.reshape import row_count, total
 
 HABITUAL_REORDER_RATE = 0.8
@@ -16,7 +16,7 @@ HABITUAL_REORDER_RATE = 0.8
 REACH_RELATIVE_ERROR = 0.018
 
 
-def _best_selling_first() -> list:
+def _best_selling_first() -> Order:
     return [F.desc("n_lines"), "product_id"]
 
 

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import percent, sum_or_zero
 from cartloom.functions.validity import VALID_RANGES, in_range
-from cartloom.operators.reshape import aggregate_rows, stack
+from cartloom.operators.baskets import per_order
+from cartloom.operators.reshape import aggregate_rows, stack, total
+from cartloom.sources.schemas import LINE_KEY
 
 
 def null_profile(frame: DataFrame) -> DataFrame:
     """``column_name, n_rows, n_null, null_pct`` for every column, from one pass."""
 
-    def nulls(name: str):
+    def nulls(name: str) -> list[Column]:
         n_rows, n_null = F.count("*"), F.count("*") - F.count(name)
         return [
             n_rows.alias("n_rows"),
@@ -29,7 +31,7 @@ def null_profile(frame: DataFrame) -> DataFrame:
 def content_profile(frame: DataFrame) -> DataFrame:
     """``column_name, n_rows, n_null, n_distinct, n_chars``; the last is for text columns only."""
 
-    def content(name: str, kind: str):
+    def content(name: str, kind: str) -> list[Column]:
         n_chars = sum_or_zero(F.length(name)) if kind == "string" else F.lit(None)
         return [
             F.count("*").alias("n_rows"),
@@ -50,19 +52,37 @@ def null_rate_matrix(tables: Mapping[str, DataFrame]) -> DataFrame:
     return by_column.pivot("heading", list(profiles)).max("null_pct")
 
 
-def duplicate_profile(frame: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """A table's size, and how many rows repeat an earlier row or key; one row per ``by`` group."""
-    rows = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
-    keys = rows.groupBy(*by, *key).agg(
-        F.sum("_copies").alias("_rows"), F.count("*").alias("_variants")
+def key_counts(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For every key its rows, ``n_rows``, and how many of them differ, ``n_variants``."""
+
+    def counted(part: DataFrame) -> DataFrame:
+        rows = part.groupBy(*part.columns).agg(F.count("*").alias("_copies"))
+        counts = (F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"))
+        return rows.groupBy(*key).agg(*counts)
+
+    if tuple(key) == LINE_KEY:
+        # Few lines repeat, so one shuffle by order beats two that each combine next to nothing.
+        return per_order(frame, lambda part: counted(part.repartition("order_id")), hot=counted)
+    return counted(frame)
+
+
+def duplicate_figures(n_columns: int, among: Column | bool = True) -> list[Column]:
+    """Aggregates over :func:`key_counts`: the size, and the rows that repeat a row or a key."""
+    n_rows, n_variants, n_keys = (
+        sum_or_zero(F.when(F.lit(among), count))
+        for count in (F.col("n_rows"), F.col("n_variants"), F.lit(1))
     )
-    n_rows = sum_or_zero("_rows")
-    return keys.groupBy(*by).agg(
+    return [
         n_rows.alias("n_rows"),
-        F.lit(len(frame.columns) - len(by)).alias("n_columns"),
-        (n_rows - sum_or_zero("_variants")).alias("n_repeated_rows"),
-        (n_rows - F.count("*")).alias("n_repeated_keys"),
-    )
+        F.lit(n_columns).alias("n_columns"),
+        (n_rows - n_variants).alias("n_repeated_rows"),
+        (n_rows - n_keys).alias("n_repeated_keys"),
+    ]
+
+
+def duplicate_profile(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: a table's size, and how many rows repeat an earlier row or an earlier key."""
+    return key_counts(frame, key).agg(*duplicate_figures(len(frame.columns)))
 
 
 def range_profile(
@@ -86,11 +106,19 @@ def range_profile(
     return stack("column_name", {name: profile(name) for name in columns})
 
 
-def range_validity(lines: DataFrame) -> DataFrame:
-    """The share of lines within each expected range. Null is never valid."""
+def range_validity(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The share of these orders' lines within each expected range. Null is never valid.
 
-    def validity(name: str):
-        n_lines, n_valid = F.count("*"), F.count_if(in_range(name))
+    Lines are counted per order before the join, and an order's own values count once per line.
+    """
+    own = [name for name in VALID_RANGES if name in lines.columns]
+    counts = lines.groupBy("order_id").agg(
+        F.count("*").alias("n_lines"), *(F.count_if(in_range(name)).alias(name) for name in own)
+    )
+
+    def validity(name: str) -> list[Column]:
+        valid = F.col(name) if name in own else F.when(in_range(name), F.col("n_lines"))
+        n_lines, n_valid = sum_or_zero("n_lines"), sum_or_zero(valid)
         return [
             n_lines.alias("n_lines"),
             n_valid.alias("n_valid"),
@@ -98,8 +126,9 @@ def range_validity(lines: DataFrame) -> DataFrame:
             (n_valid == n_lines).alias("all_valid"),
         ]
 
-    checked = [name for name in VALID_RANGES if name in lines.columns]
-    return aggregate_rows(lines, "column_name", {name: validity(name) for name in checked})
+    joined = counts.join(orders, "order_id")
+    rows = {name: validity(name) for name in VALID_RANGES if name in joined.columns}
+    return aggregate_rows(joined, "column_name", rows)
 
 
 def first_order_gap_check(orders: DataFrame) -> DataFrame:
@@ -128,8 +157,15 @@ def line_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def class_balance(lines: DataFrame, label: str = "reordered") -> DataFrame:
-    """The lines and their share for each non-null value of a label."""
-    counts = lines.dropna(subset=label).groupBy(label).agg(F.count("*").alias("n_lines"))
-    labelled = counts.agg(F.sum("n_lines")).scalar()
+def class_balance(lines: DataFrame, orders: DataFrame, label: str = "reordered") -> DataFrame:
+    """The number and share of these orders' lines for each non-null value of a label."""
+    counts = (
+        lines.where(F.isnotnull(label))
+        .groupBy("order_id", label)
+        .count()
+        .join(orders.select("order_id"), "order_id")
+        .groupBy(label)
+        .agg(F.sum("count").alias("n_lines"))
+    )
+    labelled = total(counts, F.sum("n_lines"))
     return counts.withColumn("share_pct", percent(F.col("n_lines"), labelled))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.functions.ratios import sum_or_zero
 from cartloom.jobs import datasets, explore
 from cartloom.operators import profiling
-from cartloom.operators.catalog import with_history_flag
+from cartloom.operators.catalog import orders_of, with_history_flag
 from cartloom.operators.reshape import aggregate_rows
 from cartloom.sources import schemas
 from cartloom.sources.tables import SourceTables
@@ -45,22 +44,15 @@ def duplicate_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     are those of the history orders' lines, counted in the same pass as those of all lines.
     """
     source = SourceTables(spark, source_dir)
-    lines = with_history_flag(source.prior_lines, source.orders)
-    parts = profiling.duplicate_profile(lines, schemas.LINE_KEY, by=["in_history"])
-
-    def summed(kept: Column, table: DataFrame) -> list[Column]:
-        counts = ("n_rows", "n_repeated_rows", "n_repeated_keys")
-        n_rows, *repeats = (sum_or_zero(F.when(kept, F.col(n))).alias(n) for n in counts)
-        return [n_rows, F.lit(len(table.columns)).alias("n_columns"), *repeats]
-
-    line_tables = {
-        schemas.PRIOR_LINES.name: summed(F.lit(True), source.prior_lines),
-        "master": summed(F.col("in_history"), datasets.master(source)),
+    keys = profiling.key_counts(source.prior_lines, schemas.LINE_KEY)
+    master_width = len(datasets.master(source).columns)
+    figures = {
+        schemas.PRIOR_LINES.name: profiling.duplicate_figures(len(source.prior_lines.columns)),
+        "master": profiling.duplicate_figures(master_width, among=F.col("in_history")),
     }
-    others = [table for table in schemas.HISTORY_TABLES if table.name not in line_tables]
-    return explore.source_duplicates(source, others).union(
-        aggregate_rows(parts, "table_name", line_tables)
-    )
+    of_lines = aggregate_rows(with_history_flag(keys, source.orders), "table_name", figures)
+    others = [table for table in schemas.HISTORY_TABLES if table.name not in figures]
+    return explore.source_duplicates(source, others).union(of_lines)
 
 
 def range_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,7 +67,8 @@ def first_order_gap_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def range_validity(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of the flat history lies within each expected value range."""
-    return profiling.range_validity(datasets.order_lines(SourceTables(spark, source_dir)))
+    source = SourceTables(spark, source_dir)
+    return profiling.range_validity(source.prior_lines, orders_of(source.orders))
 
 
 def master_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,4 +78,5 @@ def master_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reorder_class_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """The balance between first purchases and reorders in the flat history."""
-    return profiling.class_balance(datasets.order_lines(SourceTables(spark, source_dir)))
+    source = SourceTables(spark, source_dir)
+    return profiling.class_balance(source.prior_lines, orders_of(source.orders))

@@ -16,17 +16,17 @@ CSV_OPTIONS = {
 STRICT_READING = {**CSV_OPTIONS, "mode": "FAILFAST", "enforceSchema": "false"}
 
 
-def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, table: Table, line_breaks: bool = True) -> DataFrame:
     """Read a CSV file or folder with the declared types; a value that does not fit fails the job.
 
     Columns are matched by the names in the header, and undeclared ones are read as text. Empty
-    fields are null. Text may hold line breaks, which ties each file of such a table to one task;
-    the line tables, by far the largest, hold only numbers and are split freely.
+    fields are null. If text may hold ``line_breaks``, each file is read by one task. The line
+    tables, by far the largest, hold only numbers, and their files are always split.
     """
     header = spark.read.options(**CSV_OPTIONS).csv(path).columns
     schema = ", ".join(f"`{name}` {table.columns.get(name, 'string')}" for name in header)
-    has_text = "string" in table.columns.values()
-    return spark.read.options(**STRICT_READING, multiLine=has_text).schema(schema).csv(path)
+    multi_line = line_breaks and "string" in table.columns.values()
+    return spark.read.options(**STRICT_READING, multiLine=multi_line).schema(schema).csv(path)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +24,7 @@ class SourceTables:
         folder: str,
         file_format: str = "parquet",
         files: Mapping[str, str] | None = None,
+        without_line_breaks: Collection[str] = (),
     ) -> None:
         if file_format not in FORMATS:
             raise ValueError(f"Unknown source format {file_format!r}; known: {FORMATS}")
@@ -31,12 +32,15 @@ class SourceTables:
         self.folder = str(folder).rstrip("/")
         self.file_format = file_format
         self.files = dict(files or {})
+        self.without_line_breaks = without_line_breaks
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, settings: SourceSettings) -> SourceTables:
         """The source that a configuration names."""
-        return cls(spark, settings.folder, settings.format, settings.files)
+        return cls(
+            spark, settings.folder, settings.format, settings.files, settings.without_line_breaks
+        )
 
     def path(self, table: Table) -> str:
         """The file or folder that holds a table."""
@@ -52,7 +56,7 @@ class SourceTables:
         if not self.has(table):
             raise MissingDataError(f"Source table {table.name} is missing: {path}")
         if self.file_format == "csv":
-            return read_csv(self.spark, path, table)
+            return read_csv(self.spark, path, table, table.name not in self.without_line_breaks)
         return self.spark.read.parquet(path)
 
     def read(self, table: Table) -> DataFrame:

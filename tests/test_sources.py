@@ -46,6 +46,16 @@ def test_csv_columns_are_matched_by_header_and_file_names_can_differ(spark, tmp_
     assert rows_of(source.aisles) == [(7, "bread")]
 
 
+def test_csv_file_without_line_breaks_is_read_by_several_tasks(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "200"})
+    rows = [(number, f"aisle, no. {number}") for number in range(50)]
+    text = "".join(f'{number},"{name}"\n' for number, name in rows)
+    (tmp_path / "aisles.csv").write_text(f"aisle_id,aisle\n{text}")
+    aisles = SourceTables(spark, str(tmp_path), "csv", without_line_breaks=["aisles"]).aisles
+    assert aisles.rdd.getNumPartitions() > 1
+    assert_rows(aisles, rows)
+
+
 @pytest.mark.parametrize("line", ["1,2,x,0", "1,2,3.5,0", "1,2,2147483648,0", "1,2,3"])
 def test_csv_value_that_does_not_fit_fails_the_load(csv_source, line):
     header = ",".join(schemas.PRIOR_LINES.columns)
