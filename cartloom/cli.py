@@ -84,7 +84,7 @@ class Commands:
     def monitor(self) -> DataFrame:
         """Check data quality, stored models, drift and metrics, and store the report."""
         return monitor.monitor_workspace(
-            self.source, self.workspace, self.config.cleaning.min_products
+            self.source, self.workspace, self.config.monitor, self.config.cleaning.min_products
         )
 
     def ingest_orders(self) -> DataFrame:

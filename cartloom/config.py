@@ -85,6 +85,13 @@ class EvaluationSettings:
         object.__setattr__(self, "cutoffs", tuple(self.cutoffs))
 
 
+@dataclass(frozen=True)
+class MonitorSettings:
+    """Whether there is a production feed. Without one, the history is tested against itself."""
+
+    use_feed: bool = True
+
+
 @dataclass(frozen=True)
 class Config:
     """Everything that a refresh needs. Each field is one section of the TOML file."""
@@ -95,6 +102,7 @@ class Config:
     rules: RuleSettings = RuleSettings()
     als: FactorSettings = FactorSettings()
     evaluation: EvaluationSettings = EvaluationSettings()
+    monitor: MonitorSettings = MonitorSettings()
 
 
 def load_config(path: str) -> Config:

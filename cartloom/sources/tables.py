@@ -46,14 +46,10 @@ class SourceTables:
         """The file or folder that holds a table."""
         return f"{self.folder}/{self.files.get(table.name, f'{table.name}.{self.file_format}')}"
 
-    def has(self, table: Table) -> bool:
-        """Whether the table was delivered."""
-        return filesystem.exists(self.spark, self.path(table))
-
     def as_delivered(self, table: Table) -> DataFrame:
         """A table with whatever columns it came with, for the checks that look for missing ones."""
         path = self.path(table)
-        if not self.has(table):
+        if not filesystem.exists(self.spark, path):
             raise MissingDataError(f"Source table {table.name} is missing: {path}")
         if self.file_format == "csv":
             return read_csv(self.spark, path, table, table.name not in self.without_line_breaks)

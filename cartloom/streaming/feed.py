@@ -25,11 +25,13 @@ def read_feed(source: SourceTables, files_per_batch: int) -> DataFrame:
     if not filesystem.is_empty_folder(source.spark, path):
         source.read(LIVE_LINES)
     reader = source.spark.readStream.format(source.file_format).schema(LIVE_LINES.schema)
+    # By default Spark would ignore a file dated a week before the newest one.
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     if source.file_format == "csv":
         reader = reader.options(**STRICT_READING)
     # Written as a pattern, the path may be a single file as well as a folder.
     folder, _, name = path.rpartition("/")
-    return reader.option("maxFilesPerTrigger", files_per_batch).load(f"{folder}/{{{name}}}")
+    return reader.load(f"{folder}/{{{name}}}")
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

@@ -131,6 +131,7 @@ def test_refresh_stops_on_unusable_sources_before_writing(spark, odd_dir, tmp_pa
         (linked_source(tmp_path / "a", odd_dir, ["aisles"]), UnusableSourceError),
         (no_weekday, UnusableSourceError),
         (linked_source(tmp_path / "c", odd_dir, ["order_products_train"]), MissingDataError),
+        (linked_source(tmp_path / "d", odd_dir, ["live_order_lines"]), MissingDataError),
     ]
     for folder, error in cases:
         with pytest.raises(error):

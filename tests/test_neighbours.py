@@ -33,7 +33,9 @@ def cosines(matrix):
 
 
 @pytest.mark.parametrize("block_rows", [25, 1_000])
-def test_exact_neighbours_with_copies_ties_and_a_zero_vector(spark, block_rows):
+def test_exact_neighbours_with_copies_ties_and_a_zero_vector(spark, monkeypatch, block_rows):
+    monkeypatch.setattr("cartloom.operators.vector_math.RUN_LENGTH", 4)
+    monkeypatch.setattr("cartloom.operators.vector_math.SLAB_CELLS", 500)
     matrix = np.random.default_rng(1).integers(-2, 3, (90, 3)).astype(float)
     matrix[::3], matrix[7] = matrix[0], 0
     found = exact_neighbours(as_vectors(spark, matrix), Search(4, True, 9, block_rows))
