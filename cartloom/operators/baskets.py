@@ -5,7 +5,8 @@ once, at a fraction of its size. No set is collected blindly: hot orders are pro
 lines are spread over the cluster by product, and a huge basket is kept as several rows.
 
 A basket table has the columns ``order_id``, ``basket_size``, ``items`` and ``is_head``. The rows
-of one basket share out its items, and exactly one of them is its head.
+of one basket share out its items, and exactly one of them is its head. Most operators read a
+basket table more than once, so pass it through :func:`cartloom.execution.materialize` first.
 """
 
 from __future__ import annotations

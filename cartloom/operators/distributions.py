@@ -75,19 +75,19 @@ def histograms(
     an edge goes up, also when it is a ratio such as 1/3 that rounding has left a hair below it.
     """
     counts = materialize(_value_counts(frame, measures))
-    padding = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     spans = counts.groupBy("measure").agg(
-        (F.min("value") - padding).alias("low"),
-        (F.max("value") + padding).alias("high"),
-        F.sum("weight").alias("total"),
+        F.min("value").alias("least"), F.max("value").alias("most"), F.sum("weight").alias("total")
     )
     if span:
         every_measure = _names(frame, measures).join(spans, "measure", "left")
-        spans = every_measure.withColumns({"low": F.lit(span[0]), "high": F.lit(span[1])})
-
-    low, extent = F.col("low"), F.col("high") - F.col("low")
-    slack = _ROUNDING_SLACK * F.greatest(F.abs("low"), F.abs("high"))
-    place = F.floor((F.col("value") - low + slack) * bins / extent)
+        spans = every_measure.withColumns({"least": F.lit(span[0]), "most": F.lit(span[1])})
+
+    least, most = F.col("least"), F.col("most")
+    padding = F.when(least == most, 0.5).otherwise(0.0)
+    low, extent = least - padding, most - least + 2 * padding
+    slack = _ROUNDING_SLACK * F.greatest(F.abs(least), F.abs(most))
+    above_low = F.when(least == most, padding).otherwise(F.col("value") - least + slack)
+    place = F.floor(above_low * bins / extent)
     binned = (
         counts.join(F.broadcast(spans), "measure")  # one row per measure
         .groupBy("measure", F.greatest(F.least(place, F.lit(bins - 1)), F.lit(0)).alias("bin"))

@@ -63,6 +63,11 @@ def test_histogram_of_one_value_is_widened_and_that_of_none_has_no_bins(spark):
     assert_rows(binned, [("one", 0, 2.5, 3.0, 0, 0.0), ("one", 1, 3.0, 3.5, 4, 2.0)])
 
 
+def test_one_value_too_large_to_widen_still_lands_in_the_middle_bin(spark):
+    binned = histograms(spark.range(4), {"huge": F.lit(1e30)}, 4)
+    assert_rows(binned.select("bin", "n"), [(0, 0), (1, 0), (2, 4), (3, 0)])
+
+
 def test_ratios_of_huge_counts_compare_exactly(spark):
     n = 10**12
     rows = [(1, n, n, n - 1, n + 1), (2, n - 1, n + 1, n, n), (3, 3, 5, 15, 1), (4, n, n, n, n)]

@@ -119,6 +119,13 @@ def test_product_map_is_the_principal_plane(trained):
     assert all(point[6] == (point[5] in largest) for point in points)
 
 
+def test_product_map_of_identical_factors_explains_nothing(spark, odd):
+    same = spark.range(101, 103).selectExpr("id", "array(1F, 2F, 3F) AS factors")
+    model = factors.FactorModel(same, same, same)
+    points = factors.product_map(model, datasets.product_departments(odd))
+    assert_rows(points, [(product, 0.0, 0.0, None, None, "dry", True) for product in (101, 102)])
+
+
 def test_evaluation_scores_both_models_and_stores_one_csv(trained, small_dir):
     evaluate.evaluate_stored_models(
         trained.source, trained.workspace, EvaluationSettings(sample_users=9)
