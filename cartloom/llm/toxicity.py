@@ -7,23 +7,30 @@ group although each is harmless alone, which no sum of weights expresses.
 
 from __future__ import annotations
 
+import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.execution import materialize
 from cartloom.llm.alphabet import Alphabet, unicode_alphabet
-from cartloom.llm.arrays import binary_array, hash_spans, list_array, owners_of
-from cartloom.llm.blocks import TextBlock, map_texts
+from cartloom.llm.arrays import GOLDEN_RATIO, binary_array, owners_of
+from cartloom.llm.blocks import TextBlock, map_texts, text_blocks
 from cartloom.llm.training import labelled_sample, prior_logit, sigmoid
 
-STEM_LETTERS = 5
-TERM_BITS = 40
+STEM_LENGTHS = (3, 4, 5, 6)
+# The levels of use of a word or stem: its least count in a text, and its least share of the words.
+USE_LEVELS = ((1, 0), (1, 1 / 256), (2, 1 / 1024), (2, 1 / 256))
+TERM_BITS, LEVEL_BITS, SIEVE_BITS = 40, 2, 18
+COUNTING_BLOCK_BYTES = 1 << 21
+RIDGE = 0.01
+MAX_STEP = 3.0
+REVISITED_TERMS = 64
 
 
 @dataclass(frozen=True)
@@ -45,8 +52,8 @@ class ToxicitySettings:
     batch_rows: int = 128
     weight_rate: float = 0.5
     factor_rate: float = 0.05
-    weight_penalty: float = 2e-4
-    factor_penalty: float = 2e-3
+    min_weight_evidence: float = 6.0
+    factor_penalty: float = 1e-3
     seed: int = 0
 
 
@@ -78,9 +85,10 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit the model to the documents that ``labels`` (``doc_id``, ``label``) marks 0 or 1.
 
-    Terms are the lower-cased words of whole texts and their five-letter stems. Null ids and labels
-    are left out, repeated rows count once, and other columns are ignored. Without any labelled
-    document every text scores 0.5; with one class only, the smoothed share of toxic ones.
+    Terms are the lower-cased words of whole texts and their first three to six letters, so that
+    inflections share evidence, each at several levels of use. Null ids and labels are left out,
+    repeated rows count once, and other columns are ignored. Without any labelled document every
+    text scores 0.5; with one class only, the smoothed share of toxic ones.
     """
     alphabet = unicode_alphabet()
     sample = materialize(labelled_sample(docs, labels, settings.sample_per_class, settings.seed))
@@ -97,20 +105,48 @@ def train_toxicity_model(
     return _fit(terms, packed, rows["label"].to_numpy().astype(np.float32), settings)
 
 
-def _terms(block: TextBlock, alphabet: Alphabet) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every occurrence of a term in a block."""
+def _terms(
+    block: TextBlock, alphabet: Alphabet, wanted: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of the distinct terms of each text, or of those akin to wanted ones.
+
+    A term is a word or stem together with a level of use that it reaches, kept in its low bits.
+    """
     words = alphabet.words(block.decoded())
-    texts, long = owners_of(words.bounds), np.flatnonzero(words.ends - words.starts > STEM_LETTERS)
-    stems = hash_spans(words.units, words.starts[long], words.starts[long] + STEM_LETTERS)
-    hashes = np.concatenate([words.hashes(), stems]) >> 64 - TERM_BITS
-    return np.concatenate([texts, texts[long]]), hashes.view(np.int64)
+    owners, lengths = owners_of(words.bounds), words.ends - words.starts
+    sieve = np.full(1 << SIEVE_BITS, wanted is None)
+    if wanted is not None:
+        sieve[wanted >> TERM_BITS - SIEVE_BITS] = True
+
+    def occurrences(hashes: np.ndarray, min_length: int) -> np.ndarray:
+        passing = sieve.take((hashes >> 64 - SIEVE_BITS).view(np.int64))
+        found = np.flatnonzero(passing & (lengths >= min_length))
+        terms = (hashes[found] >> 64 - TERM_BITS + LEVEL_BITS << LEVEL_BITS).view(np.int64)
+        return owners[found] << TERM_BITS | terms
+
+    pairs, stems = [occurrences(words.hashes(), 1)], np.zeros(len(lengths), np.uint64)
+    for length in range(1, max(STEM_LENGTHS) + 1):
+        stems += words.units.take(words.starts + length - 1, mode="clip")
+        stems *= GOLDEN_RATIO
+        if length in STEM_LENGTHS:
+            pairs.append(occurrences(stems, length))
+
+    pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    shares = counts / np.diff(words.bounds)[pairs >> TERM_BITS]
+    levels = (
+        pairs[(counts >= min_count) & (shares >= min_share)] | level
+        for level, (min_count, min_share) in enumerate(USE_LEVELS)
+    )
+    pairs = np.sort(np.concatenate(list(levels)))
+    return pairs >> TERM_BITS, pairs & (1 << TERM_BITS) - 1
 
 
 def _presence(block: TextBlock, alphabet: Alphabet, terms: np.ndarray) -> np.ndarray:
-    """Which of the terms each text of a block holds."""
-    texts, hashes = _terms(block, alphabet)
-    places = pd.Index(terms).get_indexer(hashes)
-    present, known = np.zeros((len(block.bounds) - 1, len(terms)), bool), places >= 0
+    """Which of the sorted terms each text of a block holds."""
+    texts, hashes = _terms(block, alphabet, terms)
+    places = np.searchsorted(terms, hashes)
+    known = np.append(terms, -1)[places] == hashes
+    present = np.zeros((len(block.bounds) - 1, len(terms)), bool)
     present[texts[known], places[known]] = True
     return present
 
@@ -120,17 +156,19 @@ def _choose_terms(sample: DataFrame, alphabet: Alphabet, settings: ToxicitySetti
     if not n_toxic or n_toxic == n_rows:
         return np.zeros(0, np.int64)
 
-    def distinct_terms(block: TextBlock) -> pa.Array:
-        texts, hashes = _terms(block, alphabet)
-        pairs = np.sort(pd.unique(texts << TERM_BITS | hashes))
-        bounds = np.searchsorted(pairs >> TERM_BITS, np.arange(len(block.bounds)))
-        return list_array(pairs & (1 << TERM_BITS) - 1, bounds)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, block in text_blocks(batch["text"], COUNTING_BLOCK_BYTES):
+                texts, hashes = _terms(block, alphabet)
+                terms, n = np.unique(hashes, return_counts=True)
+                in_toxic = hashes[batch["label"][rows].to_numpy()[texts] == 1]
+                toxic = np.bincount(np.searchsorted(terms, np.sort(in_toxic)), minlength=len(terms))
+                yield pa.record_batch({"term": terms, "n": n, "toxic": toxic})
 
-    term = F.explode(map_texts(F.col("text"), distinct_terms, "array<long>")).alias("term")
     counts = materialize(
-        sample.select("label", term)
+        sample.mapInArrow(count, "term long, n long, toxic long")
         .groupBy("term")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
+        .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
         .where(F.col("n") > 1)
     )
     n, toxic = F.col("n"), F.col("toxic")
@@ -162,38 +200,76 @@ def _forward(
 def _fit(
     terms: np.ndarray, packed: np.ndarray, labels: np.ndarray, settings: ToxicitySettings
 ) -> ToxicityModel:
-    """Minimize the logistic loss by proximal AdaGrad on mini-batches.
+    """Minimize the logistic loss by AdaGrad on mini-batches, starting from a few strong weights.
 
-    The penalties set idle weights and vectors to exactly zero, so that the many harmless terms of
-    a long text add up to nothing.
+    Other weights stay at zero, and a penalty on their length returns idle vectors there, so the
+    many harmless terms of a long text add up to nothing.
     """
     random = np.random.default_rng(settings.seed)
-    weights, bias = np.zeros((len(terms), 1), np.float32), prior_logit(labels)
     factors = random.normal(0, 0.01, (len(terms), settings.rank)).astype(np.float32)
-    weight_energy, factor_energy = np.full((2, len(terms), 1), 1e-2, np.float32)
+    weights, bias = _strong_weights(packed, len(terms), labels, settings)
+    weighted = weights != 0
+    weight_energy, factor_energy = np.full((2, len(terms)), 1e-2, np.float32)
     for step in range(settings.steps if len(terms) else 0):
         batch = random.integers(len(labels), size=settings.batch_rows)
         present = np.unpackbits(packed[batch], axis=1, count=len(terms)).astype(np.float32)
-        logits, sums = _forward(present, weights[:, 0], factors)
-        errors = (sigmoid(logits + bias) - labels[batch])[:, None] / len(batch)
-        slopes = present.T @ errors
-        factor_slopes = present.T @ (errors * sums) - slopes * factors
-
-        # A vector at zero gets no gradient from its partners, so its penalty comes in gradually.
-        factor_penalty = settings.factor_penalty * min(1, 4 * step / settings.steps) ** 2
-        _descend(weights, slopes, weight_energy, settings.weight_rate, settings.weight_penalty)
-        _descend(factors, factor_slopes, factor_energy, settings.factor_rate, factor_penalty)
-        bias -= 4 * float(errors.sum())
-    used = (weights != 0).any(axis=1) | (factors != 0).any(axis=1)
-    return ToxicityModel(terms[used], weights[used, 0], factors[used], bias)
-
-
-def _descend(
-    rows: np.ndarray, slopes: np.ndarray, energy: np.ndarray, rate: float, penalty: float
-) -> None:
-    """Take an AdaGrad step in place, then shrink the length of each row by the penalty."""
-    energy += (slopes**2).sum(axis=1, keepdims=True)
-    steps = rate / np.sqrt(energy)
-    rows -= steps * slopes
-    lengths = np.sqrt((rows**2).sum(axis=1, keepdims=True))
-    rows *= np.maximum(1 - steps * penalty / np.maximum(lengths, 1e-12), 0)
+        logits, sums = _forward(present, weights, factors)
+        errors = (sigmoid(logits + bias) - labels[batch]) / len(batch)
+        slopes = errors @ present
+        factor_slopes = present.T @ (errors[:, None] * sums) - slopes[:, None] * factors
+
+        weight_energy += slopes**2
+        factor_energy += (factor_slopes**2).sum(axis=1)
+        factor_steps = settings.factor_rate / np.sqrt(factor_energy)[:, None]
+        weights -= settings.weight_rate / np.sqrt(weight_energy) * slopes * weighted
+        factors -= factor_steps * factor_slopes
+        bias -= float(errors.sum())
+
+        # A vector at zero gives its partners no gradient, so the penalty comes in gradually.
+        penalty = settings.factor_penalty * min(1, 4 * step / settings.steps) ** 2
+        lengths = np.maximum(np.linalg.norm(factors, axis=1, keepdims=True), 1e-12)
+        factors *= np.maximum(1 - factor_steps * penalty / lengths, 0)
+    used = weighted | factors.any(axis=1)
+    return ToxicityModel(terms[used], weights[used], factors[used], bias)
+
+
+def _strong_weights(
+    packed: np.ndarray, n_terms: int, labels: np.ndarray, settings: ToxicitySettings
+) -> tuple[np.ndarray, float]:
+    """Weights and bias by greedy coordinate descent.
+
+    The term that lowers the loss most always moves next. What it explains is then no evidence for
+    the rare terms that only happen to stand in the same documents.
+    """
+    weights, bias = np.zeros(n_terms, np.float32), prior_logit(labels)
+    holders = [np.flatnonzero(packed[:, term >> 3] & 128 >> (term & 7)) for term in range(n_terms)]
+    logits = np.full(len(labels), bias)
+
+    def newton_step(rows: np.ndarray | slice, value: float) -> tuple[float, float]:
+        """The step for a value that these rows share, and the evidence for taking it."""
+        before = logits[rows]
+        chances = sigmoid(before)
+        slope = (labels[rows] - chances).sum() - RIDGE * value
+        step = np.clip(slope / (chances @ (1 - chances) + RIDGE), -MAX_STEP, MAX_STEP)
+        lost = (np.logaddexp(0, before + step) - np.logaddexp(0, before)).sum()
+        return float(step), 2 * float(step * labels[rows].sum() - lost)
+
+    # Evidence mostly falls as the fit improves, so only the leader's is brought up to date.
+    waiting, chosen = [(-np.inf, term) for term in range(n_terms)], []
+    while waiting:
+        _, term = heapq.heappop(waiting)
+        _, evidence = newton_step(holders[term], 0)
+        if evidence < settings.min_weight_evidence:
+            continue
+        if waiting and evidence < -waiting[0][0]:
+            heapq.heappush(waiting, (-evidence, term))
+            continue
+        chosen.append(term)
+        for moved in [term] * 3 + chosen[-REVISITED_TERMS:]:
+            step, _ = newton_step(holders[moved], weights[moved])
+            weights[moved] += step
+            logits[holders[moved]] += step
+        step, _ = newton_step(slice(None), bias)
+        bias += step
+        logits += step
+    return weights, bias
