@@ -37,10 +37,10 @@ def cut_into_pieces(
     documents beyond the capacity are cut, into full pieces after a first that may be shorter.
     Every row is cut, whatever its id; other columns are ignored; an empty table gives no rows.
     """
-    definition = read_tokenizer(tokenizer_path)
+    vocabulary = read_tokenizer(tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
+        encoder = Encoder(vocabulary)
         for batch in batches:
             for rows, block in text_blocks(batch["text"], ENCODER_BLOCK_BYTES):
                 ids, bounds = encoder.encode(block)

@@ -62,10 +62,10 @@ def count_section_tokens(
     """
     if rule not in CROSSING_RULES:
         raise ValueError(f"Unknown rule {rule!r}; known: {CROSSING_RULES}")
-    definition = read_tokenizer(tokenizer_path)
+    vocabulary = read_tokenizer(tokenizer_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition)
+        encoder = Encoder(vocabulary)
         for batch in batches:
             for rows, block in text_blocks(batch["text"], ENCODER_BLOCK_BYTES):
                 yield _count_block(batch[rows], block, encoder, rule)

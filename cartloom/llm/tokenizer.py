@@ -1,14 +1,16 @@
-"""Byte-level BPE token ids of whole texts, with each distinct word tokenized only once."""
+"""Byte-level BPE token ids of whole texts, with each distinct word of a block tokenized once."""
 
 from __future__ import annotations
 
 import json
 import os
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from cartloom.llm.arrays import binary_array, bounds_of, concatenated_ranges
@@ -16,95 +18,120 @@ from cartloom.llm.blocks import TextBlock
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ENCODER_BLOCK_BYTES = 1 << 21
-CACHE_BYTES = 1 << 26
-CACHE_ENTRY_BYTES = 160
-WORDS_PER_CALL = 2048
+LONG_WORD_BYTES = 512
+# How a byte-level tokenizer splits text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Bytes that its vocabulary spells as themselves; the others are code points from 256 on, in order.
+VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # First bytes of the UTF-8 forms of the white space characters beyond ASCII.
 WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 STARTS_WORD = (np.arange(256) > ord(" ")) & ~np.isin(np.arange(256), WIDE_SPACE_LEADS)
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """The JSON of a byte-level BPE tokenizer; by default the one in ``$TOKENIZER_DIR``.
+class Vocabulary(NamedTuple):
+    """A tokenizer file, the id of each of its tokens, and the ids of its added tokens."""
 
-    Only the submitting machine reads the file. Other kinds of tokenizer are refused, because
-    their tokens neither tile the text nor are sure to end at white space.
+    definition: str
+    ids: dict[bytes, int]
+    added_ids: dict[str, int]
+
+
+def read_tokenizer(path: str | None = None) -> Vocabulary:
+    """Read a byte-level BPE tokenizer in JSON; by default the one in ``$TOKENIZER_DIR``.
+
+    Only the submitting machine needs the file. Other kinds are refused, because their tokens
+    neither tile the text nor are sure to end at white space.
     """
     file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = file.read_text(encoding="utf-8")
     parts = json.loads(definition)
-    splitter = parts["pre_tokenizer"] or {}
-    if (
-        parts["normalizer"]
-        or splitter.get("type") != "ByteLevel"
-        or splitter["add_prefix_space"]
-        or not splitter.get("use_regex", True)
-        or any(_touches_space(token) for token in parts["added_tokens"])
-    ):
-        raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
-    return definition
-
-
-def _touches_space(token: dict) -> bool:
-    return token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+    if not _is_plain_byte_bpe(parts):
+        raise ValueError(f"{file} is not a plain byte-level BPE tokenizer with ids in merge order")
+
+    hidden = sorted(set(range(256)) - set(VISIBLE_BYTES))
+    spelling = dict(enumerate(hidden, start=256))
+    added_ids = {token["content"]: token["id"] for token in parts["added_tokens"]}
+    ids = {
+        token.translate(spelling).encode("latin-1"): token_id
+        for token, token_id in parts["model"]["vocab"].items()
+        if token not in added_ids
+    }
+    return Vocabulary(definition, ids, added_ids)
+
+
+def _is_plain_byte_bpe(parts: dict) -> bool:
+    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
+    if parts["normalizer"] or splitter.get("type") != "ByteLevel" or model.get("type") != "BPE":
+        return False
+    touch_space = (
+        token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+        for token in parts["added_tokens"]
+    )
+    if splitter["add_prefix_space"] or not splitter.get("use_regex", True) or any(touch_space):
+        return False
+    merged_ids = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    return merged_ids == sorted(merged_ids)
 
 
 class Encoder:
-    """Gives the ids that the tokenizer gives for whole texts, several times faster.
+    """Gives the ids that the tokenizers library gives for whole texts, several times faster.
 
     A byte-level tokenizer always starts a new token at the last space or line break before a
-    word. Texts are cut there, and only the words that a bounded cache lacks are tokenized.
+    word, so texts are cut there and equal words share their ids. With ids in merge order, tiktoken
+    makes the same merges; only very long words, which it handles badly, go to tokenizers.
     """
 
-    def __init__(self, definition: str) -> None:
-        # Spark already runs one task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
-
-        vocabulary = self._tokenizer.get_vocab()
-        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
-            self.token_bytes[token_id] = len(token.content.encode())
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._definition, ids, added_ids = vocabulary
+        self._by_rank = Encoding(
+            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ids, special_tokens=added_ids
+        )
+        tokens = ids | {token.encode(): token_id for token, token_id in added_ids.items()}
+        self.token_bytes = np.zeros(max(tokens.values()) + 1, np.int64)
+        self.token_bytes[list(tokens.values())] = [len(token) for token in tokens]
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block of valid UTF-8 texts end to end, and where those of each start."""
-        units = block.units
-        edges = np.zeros(len(units) + 1, bool)
-        blanks = np.flatnonzero((units[:-1] == ord(" ")) | (units[:-1] == ord("\n")))
-        edges[blanks] = STARTS_WORD[units[blanks + 1]]
-        edges[block.bounds - 1] = False
+        edges = _word_edges(block)
         edges[block.bounds] = True
         cuts = np.flatnonzero(edges)
-
-        words = binary_array(units, cuts).dictionary_encode()
-        known = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        n_ids = np.fromiter(map(len, known), np.int64, len(known)) // 4
-        codes = words.indices.to_numpy()
-        lengths = n_ids[codes]
-        places = concatenated_ranges(bounds_of(n_ids)[codes], lengths)
-        ids = np.frombuffer(b"".join(known), "<u4")[places]
-        return ids, bounds_of(lengths)[np.searchsorted(cuts, block.bounds)]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        missing = [word for word in words if word not in self._cache]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            self._learn(missing[first : first + WORDS_PER_CALL])
-        return [self._cache[word] for word in words]
-
-    def _learn(self, words: list[bytes]) -> None:
-        (encoding,) = self._tokenizer.encode_batch_fast(
-            [[word.decode() for word in words]], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(encoding.ids, "<u4")
-        word_bounds = bounds_of(np.array([len(word) for word in words]))
-        cuts = 4 * np.searchsorted(bounds_of(self.token_bytes[ids]), word_bounds)
-        packed = ids.tobytes()
-        self._cache.update(zip(words, (packed[a:b] for a, b in pairwise(cuts.tolist()))))
-        self._cached_bytes += len(packed) + int(word_bounds[-1]) + CACHE_ENTRY_BYTES * len(words)
+        words = binary_array(block.units, cuts).dictionary_encode()
+        _, offsets, data = words.dictionary.buffers()
+        bounds = np.frombuffer(offsets, np.int32, len(words.dictionary) + 1)
+        ids = self._encode_each(TextBlock(np.frombuffer(data or b"", np.uint8, bounds[-1]), bounds))
+
+        firsts = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds)
+        codes = words.indices.to_numpy().astype(np.intp)
+        lengths = np.diff(firsts)[codes]
+        places = concatenated_ranges(firsts[codes], lengths)
+        return ids[places], bounds_of(lengths)[np.searchsorted(cuts, block.bounds)]
+
+    def _encode_each(self, words: TextBlock) -> np.ndarray:
+        """The ids of words end to end. Those that begin at an edge can follow any other in a call."""
+        is_long = np.diff(words.bounds) > LONG_WORD_BYTES
+        opens_call = ~_word_edges(words)[words.bounds[:-1]] | is_long | np.roll(is_long, 1)
+        opens_call[:1] = True
+        raw, parts = words.units.tobytes(), [np.zeros(0, "<u4")]
+        for first, end in pairwise([*np.flatnonzero(opens_call), len(is_long)]):
+            text = raw[words.bounds[first] : words.bounds[end]].decode()
+            if is_long[first]:
+                parts.append(np.array(self._plain.encode(text, add_special_tokens=False).ids, "<u4"))
+            else:
+                parts.append(self._by_rank.encode_to_numpy(text, allowed_special="all"))
+        return np.concatenate(parts)
+
+    @cached_property
+    def _plain(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+
+def _word_edges(block: TextBlock) -> np.ndarray:
+    """For each place, whether a space or line break stands there right before a word."""
+    units, edges = block.units, np.zeros(len(block.units) + 1, bool)
+    blanks = np.flatnonzero((units[:-1] == ord(" ")) | (units[:-1] == ord("\n")))
+    edges[blanks] = STARTS_WORD[units[blanks + 1]]
+    edges[block.bounds - 1] = False
+    return edges

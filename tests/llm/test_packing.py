@@ -75,7 +75,7 @@ def test_plan_for_trillions_of_pieces_stays_small_and_tight():
 
 @pytest.mark.usefixtures("many_partitions")
 def test_documents_can_be_read_back_from_the_sequences(spark):
-    chance, plain = random.Random(3), Tokenizer.from_str(read_tokenizer())
+    chance, plain = random.Random(3), Tokenizer.from_str(read_tokenizer().definition)
     texts = [prose(chance, chance.randint(1, 60)) for _ in range(80)] + ODD_TEXTS
     texts += [" a" * n for n in (62, 63, 64, 127)] + ["same"] * 40
     packed = pack_pieces(cut_into_pieces(corpus(spark, enumerate(texts)), 64), 64)

@@ -39,7 +39,7 @@ def counted_by_hand(plain, doc_id, text, rule):
 
 @pytest.mark.parametrize("rule", CROSSING_RULES)
 def test_sections_get_the_tokens_that_the_rule_gives_them(spark, rule):
-    chance, plain = random.Random(1), Tokenizer.from_str(read_tokenizer())
+    chance, plain = random.Random(1), Tokenizer.from_str(read_tokenizer().definition)
     texts = [prose(chance, n) for n in range(1, 25)] + ["the international meeting", *ODD_TEXTS]
     rows = [*enumerate(texts), (0, texts[0]), (None, "no id")]
     sections = F.array(
