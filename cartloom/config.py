@@ -40,11 +40,12 @@ class Folders:
 
 @dataclass(frozen=True)
 class CleaningSettings:
-    """The smallest basket worth keeping, and the size and seed of the mining sample."""
+    """The smallest basket worth keeping, the mining sample, and the label of a missing gap."""
 
     min_products: int = 2
     sample_orders: int = 200_000
     seed: int = DEFAULT_SEED
+    null_label: str | None = None
 
 
 @dataclass(frozen=True)
@@ -72,14 +73,28 @@ class FactorSettings:
     seed: int = DEFAULT_SEED
 
 
+@dataclass(frozen=True)
+class SplitSettings:
+    """What a backtest holds out: each user's last order, or a random share of the bought pairs."""
+
+    method: str = "temporal"
+    test_share: float = 0.2
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self) -> None:
+        if self.method not in ("temporal", "random") or not 0 < self.test_share < 1:
+            raise ValueError("A split is 'temporal' or 'random', with a share between 0 and 1")
+
+
 @dataclass(frozen=True)
 class EvaluationSettings:
-    """List lengths to score, the share of offers taken, and how many users to sample (0: all)."""
+    """Cutoffs to score, the share of offers taken, users to sample (0: all) and the list length."""
 
     cutoffs: tuple[int, ...] = (5, 10)
     acceptance_rate: float = 0.10
     sample_users: int = 0
     seed: int = DEFAULT_SEED
+    list_length: int = LIST_LENGTH
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "cutoffs", tuple(self.cutoffs))
@@ -92,6 +107,28 @@ class MonitorSettings:
     use_feed: bool = True
 
 
+@dataclass(frozen=True)
+class StreamSettings:
+    """Without an ``interval``, such as '1 minute', a stream works off what is there and stops.
+
+    ``state_partitions`` is fixed when a stream first starts, so size it for the state to come; 0
+    follows the session. Every ``snapshot_every`` batches their changes are compacted. Unless it is
+    told to ``keep_history``, a running stream then removes what it wrote itself and its previous
+    snapshot had already made obsolete.
+    """
+
+    interval: str | None = None
+    files_per_batch: int = 1_000
+    snapshot_every: int = 100
+    state_partitions: int = 0
+    keep_history: bool = False
+
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        """The arguments of Spark's trigger."""
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
+
+
 @dataclass(frozen=True)
 class Config:
     """Everything that a refresh needs. Each field is one section of the TOML file."""
@@ -101,8 +138,10 @@ class Config:
     cleaning: CleaningSettings = CleaningSettings()
     rules: RuleSettings = RuleSettings()
     als: FactorSettings = FactorSettings()
+    split: SplitSettings = SplitSettings()
     evaluation: EvaluationSettings = EvaluationSettings()
     monitor: MonitorSettings = MonitorSettings()
+    streams: StreamSettings = StreamSettings()
 
 
 def load_config(path: str) -> Config:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ MAX_BROADCAST_ROWS = 1_000_000
 MAX_LISTED_HOT_KEYS = 1_000
 PROBE_HITS = 100
 
+_probed: WeakKeyDictionary[DataFrame, dict[tuple[str, int], Column | None]] = WeakKeyDictionary()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``, which every executor can reach.
@@ -71,13 +74,27 @@ def broadcast_if_small(frame: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(frame) if n_rows <= MAX_BROADCAST_ROWS else frame
 
 
+def counted_lookup(frame: DataFrame) -> DataFrame:
+    """Materialize and count a frame of short rows, so that joins broadcast it if it is small."""
+    frame = materialize(frame)
+    return broadcast_if_small(frame, frame.count())
+
+
 def hot_key_filter(frame: DataFrame, key: str, hot_rows: int) -> Column | None:
     """A predicate for the keys with about ``hot_rows`` rows or more; None if there is no such key.
 
     A thin sample finds them, so the probe reads one column and shuffles next to nothing. A key
     with twice ``hot_rows`` rows escapes it with a chance below 1e-14. If there are too many hot
     keys to list, every key counts as hot. The answer picks a plan and never changes a result.
+    A frame is probed only once, however many steps ask.
     """
+    answers = _probed.setdefault(frame, {})
+    if (key, hot_rows) not in answers:
+        answers[key, hot_rows] = _probe(frame, key, hot_rows)
+    return answers[key, hot_rows]
+
+
+def _probe(frame: DataFrame, key: str, hot_rows: int) -> Column | None:
     rate = min(1.0, PROBE_HITS / hot_rows)
     probe = frame.select(key).dropna().sample(rate, seed=0).groupBy(key).count()
     hot = probe.where(F.col("count") >= hot_rows * rate).take(MAX_LISTED_HOT_KEYS + 1)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.execution import cached
+from cartloom.execution import cached, materialize
 from cartloom.operators.order_files import (
     ACCEPTED,
+    delivered_orders,
+    newer_orders,
     parse_order_lines,
-    upsert_orders,
     with_no_origin,
 )
 from cartloom.sources.workspace import Workspace
@@ -32,21 +33,30 @@ def ingest_lines(file_lines: DataFrame, workspace: Workspace) -> DataFrame:
     return accepted.unionByName(outcomes, allowMissingColumns=True)
 
 
+def latest_deliveries(file_lines: DataFrame) -> DataFrame:
+    """Parse delivered lines into one checkpointed row per accepted order."""
+    # Cached so that the filter on the status is not pushed down, which would parse lines twice.
+    with cached(parse_order_lines(file_lines).drop("line")) as parsed:
+        return materialize(delivered_orders(parsed))
+
+
 def merge_lines(
     file_lines: DataFrame, initial_orders: DataFrame, workspace: Workspace
 ) -> DataFrame:
-    """Parse delivered lines and upsert the accepted ones; see :func:`merge_parsed`."""
-    # Cached so that the filter on the status is not pushed down, which would parse lines twice.
-    with cached(parse_order_lines(file_lines).drop("line")) as parsed:
-        return merge_parsed(parsed, initial_orders, workspace)
+    """Parse delivered lines and upsert the accepted ones; see :func:`merge_orders`."""
+    return merge_orders(latest_deliveries(file_lines), initial_orders, workspace)
 
 
-def merge_parsed(parsed: DataFrame, initial_orders: DataFrame, workspace: Workspace) -> DataFrame:
-    """Upsert the accepted lines into the stored order table, and return that table.
+def merge_orders(
+    delivered: DataFrame, initial_orders: DataFrame, workspace: Workspace
+) -> DataFrame:
+    """Upsert checkpointed delivered orders into the stored order table, and return that table.
 
     The table starts as a copy of ``initial_orders``, which is never written to. Each merge commits
-    a whole new version or nothing, and repeating it changes nothing.
+    only the rows that it changes, all or none, and repeating it writes nothing.
     """
     if not workspace.orders.exists():
         workspace.orders.write(with_no_origin(initial_orders))
-    return workspace.orders.write(upsert_orders(workspace.orders.read(), parsed))
+    changes = materialize(newer_orders(workspace.orders.read(), delivered))
+    workspace.orders.replace(changes, changes)
+    return workspace.orders.read()

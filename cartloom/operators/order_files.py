@@ -13,12 +13,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.execution import broadcast_if_small, materialize
+from cartloom.execution import broadcast_if_small
 from cartloom.operators.ranking import first_per_group
 from cartloom.sources.schemas import ORDERS
 
 ACCEPTED = "ok"
 HEADER_LINE = 1
+ORIGIN = ("source_file", "source_line")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -59,23 +60,26 @@ def with_no_origin(orders: DataFrame) -> DataFrame:
     )
 
 
-def upsert_orders(stored: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Apply the accepted lines to an order table: per order, the latest delivered line wins.
-
-    Each row remembers its line, so applying files again or out of order changes nothing. Only the
-    orders that change are shuffled, as long as their ids are few enough to broadcast.
-    """
-    latest_first = [F.desc_nulls_last("source_file"), F.desc_nulls_last("source_line")]
+def delivered_orders(parsed: DataFrame) -> DataFrame:
+    """Each order of the accepted lines as its latest line has it, and which line that is."""
     accepted = parsed.where(F.col("status") == ACCEPTED).withColumnsRenamed(
         {"file_name": "source_file", "line_no": "source_line"}
     )
-    changes = materialize(
-        first_per_group(accepted.select(stored.columns), ORDERS.key, latest_first)
-    )
-    changed = broadcast_if_small(changes.select("order_id"), changes.count())
-    contested = stored.join(changed, "order_id", "left_semi").unionByName(changes)
-    untouched = stored.join(changed, "order_id", "left_anti")
-    return untouched.unionByName(first_per_group(contested, ORDERS.key, latest_first))
+    latest = first_per_group(accepted, ORDERS.key, [F.desc(name) for name in ORIGIN])
+    return latest.select(*ORDERS.columns, *ORIGIN)
+
+
+def newer_orders(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The checkpointed delivered orders that an order table lacks or has from an earlier line.
+
+    Each row remembers its line, so files that come again or out of order bring nothing. The table
+    is not shuffled, as long as the delivered ids are few enough to broadcast.
+    """
+    ids = broadcast_if_small(delivered.select("order_id"), delivered.count())
+    held = stored.where(F.isnotnull("source_file")).join(ids, "order_id", "left_semi")
+    origins = held.select("order_id", F.struct(*ORIGIN).alias("held"))
+    is_newer = F.isnull("held") | (F.struct(*ORIGIN) > F.col("held"))
+    return delivered.join(origins, "order_id", "left").where(is_newer).select(stored.columns)
 
 
 def _unquoted(field: Column) -> Column:

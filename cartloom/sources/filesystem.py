@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -37,14 +38,28 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-@contextmanager
-def removed_on_failure(spark: SparkSession, new_folder: str) -> Iterator[None]:
-    """Let a block create a folder, and take it back if the block fails. It must not exist yet."""
-    system, location = _locate(spark, new_folder)
-    if system.exists(location):
-        raise FileExistsError(new_folder)
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create or overwrite a file with a short text."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.writeUTF(text)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a note; None if there is none, or if it was not written to its end."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
     try:
-        yield
-    except BaseException:
-        system.delete(location, True)
-        raise
+        with closing(system.open(location)) as stream:
+            return stream.readUTF()
+    except Py4JJavaError:
+        return None
+
+
+def claim(spark: SparkSession, new_path: str) -> Callable[[], object]:
+    """Make sure that a path about to be created is unused, and return the means to remove it."""
+    system, location = _locate(spark, new_path)
+    if system.exists(location):
+        raise FileExistsError(new_path)
+    return lambda: system.delete(location, True)

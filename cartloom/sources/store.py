@@ -1,24 +1,26 @@
 """Stored outputs that are replaced in one step.
 
 Spark's overwrite mode empties a folder before it writes, so a job that stops halfway would take
-the last good model with it. Here every write goes to a new numbered folder, and a marker file
-commits it. Readers see only committed folders, and no earlier version is ever deleted.
+the last good model with it. Here every write goes to a new folder, and an empty file of the same
+name under ``commits/<number>`` commits it. Readers see only committed folders. A pointer names the
+newest, so neither reading nor writing gets slower as versions pile up.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartloom.errors import MissingDataError
+from cartloom.execution import counted_lookup, materialize
 from cartloom.sources import filesystem
 
-COMMIT_MARKER = "_COMMITTED"
 PATTERN_CHARACTERS = "*?[]{}"
+MAX_PATCHES = 20
 
 
 class StoredTable:
@@ -29,36 +31,60 @@ class StoredTable:
             raise ValueError(f"Spark would read {path} as a pattern; avoid {PATTERN_CHARACTERS}")
         self.spark = spark
         self.path = path.rstrip("/")
+        self._removers: dict[int, list[Callable[[], object]]] = {}
 
-    def versions(self, since: int = 0) -> dict[int, str]:
-        """The folders of the committed versions from a number on, oldest first."""
-        committed = {}
-        for folder in filesystem.glob(self.spark, f"{self.path}/v[0-9]*-*"):
-            number = int(basename(folder)[1:].partition("-")[0])
-            if number >= since and filesystem.exists(self.spark, f"{folder}/{COMMIT_MARKER}"):
-                committed[number] = folder
-        return committed
+    def versions(self) -> dict[int, str]:
+        """The folders of all committed versions, oldest first. Only this lists them."""
+        return self._committed("*")
+
+    def version(self, number: int) -> str | None:
+        """The folder of one version; None unless it is committed."""
+        return self._committed(f"{number:09d}").get(number)
+
+    def latest(self) -> int | None:
+        """The number of the newest version; None if there is none.
+
+        The pointer is written just before a commit and also names the version before that one,
+        so it is right wherever a writer stops.
+        """
+        pointer = filesystem.read_note(self.spark, f"{self.path}/latest") or ""
+        for number in map(int, pointer.split()):
+            if self.version(number):
+                return number
+        return max(self.versions(), default=None)
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(self.versions())
+        return self.latest() is not None
 
     def current(self) -> str:
         """The folder of the newest version; fails if there is none."""
-        versions = self.versions()
-        if not versions:
+        number = self.latest()
+        if number is None:
             raise MissingDataError(f"Nothing is stored at {self.path}; run the job that writes it")
-        return versions[max(versions)]
+        return self.version(number)
+
+    def attachment(self, name: str) -> StoredTable:
+        """A table that belongs to the newest version, and so lapses when that is replaced."""
+        return StoredTable(self.spark, f"{self.current()}-{name}")
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """Give a new folder to write to, and commit it if the block ends without an error."""
-        if number is None:
-            number = max(self.versions(), default=0) + 1
-        folder = f"{self.path}/v{number:09d}-{uuid.uuid4().hex[:8]}"
-        with filesystem.removed_on_failure(self.spark, folder):
-            yield folder
-        filesystem.touch(self.spark, f"{folder}/{COMMIT_MARKER}")
+        previous = self.latest() or 0
+        number = previous + 1 if number is None else number
+        name, record = f"v{number:09d}-{uuid.uuid4().hex[:8]}", f"{self.path}/commits/{number:09d}"
+        remove_data = filesystem.claim(self.spark, f"{self.path}/{name}")
+        try:
+            yield f"{self.path}/{name}"
+        except BaseException:
+            remove_data()
+            raise
+        created = f"{record}/{name}" if filesystem.exists(self.spark, record) else record
+        remove_record = filesystem.claim(self.spark, created)
+        filesystem.write_note(self.spark, f"{self.path}/latest", f"{number} {previous}")
+        filesystem.touch(self.spark, f"{record}/{name}")
+        self._removers[number] = [remove_record, remove_data]
 
     def write(self, frame: DataFrame, number: int | None = None) -> DataFrame:
         """Replace the content with a frame, as Parquet, and return it as read back."""
@@ -69,3 +95,51 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The content of a table stored as Parquet."""
         return self.spark.read.parquet(self.current())
+
+    def expire(self, before: int) -> None:
+        """Remove the versions below a number that this very object wrote. All others stay."""
+        for number in [number for number in self._removers if number < before]:
+            for remove in self._removers.pop(number):
+                remove()
+
+    def _committed(self, numbers: str) -> dict[int, str]:
+        records = filesystem.glob(self.spark, f"{self.path}/commits/{numbers}/v*")
+        entries = (record.split("/")[-2:] for record in records)
+        return {int(number): f"{self.path}/{name}" for number, name in entries}
+
+
+class KeyedTable(StoredTable):
+    """A stored table in which the rows of some keys can be replaced without rewriting the rest.
+
+    Such changes are patches beside the newest version, which reading applies. After
+    ``MAX_PATCHES`` of them they are folded into a new version. Keys are never null.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]) -> None:
+        super().__init__(spark, path)
+        self.key = list(key)
+
+    def read(self) -> DataFrame:
+        """The newest version with its patches applied."""
+        base, folders = super().read(), self.attachment("patches").versions().values()
+        if not folders:
+            return base
+        keys, rows = (
+            self.spark.read.parquet(*(f"{folder}/{part}" for folder in folders))
+            for part in ("keys", "rows")
+        )
+        newest = counted_lookup(keys.groupBy(*self.key).agg(F.max("_patch").alias("_patch")))
+        patched = rows.join(newest, [*self.key, "_patch"], "left_semi").select(base.columns)
+        return base.join(newest, self.key, "left_anti").select(base.columns).union(patched)
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """In one step, make ``rows`` all the rows of these keys; a key without any is deleted."""
+        keys, patches = materialize(keys.select(self.key)), self.attachment("patches")
+        if keys.isEmpty():
+            return
+        number = (patches.latest() or 0) + 1
+        with patches.new_version(number) as folder:
+            for part, frame in {"keys": keys, "rows": rows}.items():
+                frame.withColumn("_patch", F.lit(number)).write.parquet(f"{folder}/{part}")
+        if number >= MAX_PATCHES:
+            self.write(self.read())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,6 +69,12 @@ class SourceTables:
             )
         return self._opened[table.name]
 
+    def read_columns(self, table: Table, names: Sequence[str]) -> DataFrame:
+        """Some declared columns of a table, for work that must not require the others."""
+        frame = self.as_delivered(table)
+        require_columns(frame.columns, names, self.path(table))
+        return frame.select([frame[name].cast(table.columns[name]) for name in names])
+
     def lines(self, split: str) -> DataFrame:
         """The order lines of the history ('prior') or of the held-out orders ('train')."""
         if split not in schemas.LINES_OF_SPLIT:

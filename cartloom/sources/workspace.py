@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from cartloom.config import Folders
 from cartloom.execution import scratch_folder
-from cartloom.sources.store import StoredTable
+from cartloom.sources.store import KeyedTable, StoredTable
 
 RULES_ARTIFACT = "fpgrowth_rules"
 FACTORS_ARTIFACT = "als_model"
@@ -20,10 +20,12 @@ class Workspace:
         self.folders = folders
 
         self.master = StoredTable(spark, f"{folders.processed}/master_prior")
-        self.clean_lines = StoredTable(spark, f"{folders.processed}/df_full")
+        self.clean_lines = KeyedTable(spark, f"{folders.processed}/df_full", ["order_id"])
         self.mining_sample = StoredTable(spark, f"{folders.processed}/df_apriori")
-        self.purchase_frequency = StoredTable(spark, f"{folders.processed}/purchase_frequency")
-        self.orders = StoredTable(spark, f"{folders.processed}/orders")
+        self.purchase_frequency = KeyedTable(
+            spark, f"{folders.processed}/purchase_frequency", ["user_id", "product_id"]
+        )
+        self.orders = KeyedTable(spark, f"{folders.processed}/orders", ["order_id"])
         self.accepted_orders = StoredTable(spark, f"{folders.processed}/accepted_orders")
         self.quarantine = StoredTable(spark, f"{folders.processed}/quarantined_order_lines")
 

@@ -1,16 +1,14 @@
 """The production feed as a stream, and the stateful steps that the streaming jobs build on.
 
 Lines can be late without limit, so no watermark can expire state. It therefore lives in RocksDB,
-on disk, where a micro-batch touches only its own keys. The steps are aggregations rather than
-``dropDuplicates``, because Spark folds an aggregation's rows before the shuffle: a line delivered
-a million times reaches its state partition once per task.
+on disk, where a micro-batch touches only its own keys. What is new is decided by that state alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.sources import filesystem
@@ -35,9 +33,8 @@ def read_feed(source: SourceTables, files_per_batch: int) -> DataFrame:
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch that first brings it."""
-    seen = _stamped(stream).groupBy(*stream.columns).agg(_is_new().alias("_new"))
-    return seen.where("_new").drop("_new")
+    """Each line of a stream once, in the micro-batch that first brings its id."""
+    return stream.dropDuplicates(list(LIVE_LINES.key))
 
 
 def touched_baskets(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -51,17 +48,10 @@ def touched_baskets(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 def basket_events(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """The touched baskets, and one more row for each product ``added`` to one for the first time.
 
-    A stream in update mode may aggregate only once, so both levels share one aggregation; on a
-    basket's own row ``added`` is null. :func:`grown_baskets` puts the rows of a batch together.
+    On a basket's own row ``added`` is null. :func:`grown_baskets` puts a batch's rows together.
     """
-    both_levels = F.explode(F.array("product_id", F.lit(None)))
-    return (
-        _stamped(stream.withColumn("added", both_levels))
-        .groupBy(*key, "added")
-        .agg(F.collect_set("product_id").alias("items"), _is_new().alias("_new"))
-        .where(F.isnull("added") | F.col("_new"))
-        .drop("_new")
-    )
+    additions = stream.select(*key, F.col("product_id").alias("added")).dropDuplicates()
+    return touched_baskets(stream, key).unionByName(additions, allowMissingColumns=True)
 
 
 def grown_baskets(events: DataFrame) -> DataFrame:
@@ -73,13 +63,3 @@ def grown_baskets(events: DataFrame) -> DataFrame:
         .agg(F.array_except(after, F.collect_list("added")).alias("before"), after.alias("after"))
         .where(F.size("after") > F.size("before"))
     )
-
-
-def _stamped(stream: DataFrame) -> DataFrame:
-    """Add the start time of the micro-batch. Spark logs it, so a replay gets the same value."""
-    return stream.withColumn("_batch", F.current_timestamp())
-
-
-def _is_new() -> Column:
-    """Whether a group that this micro-batch updates has had rows in no other."""
-    return F.min("_batch") == F.max("_batch")

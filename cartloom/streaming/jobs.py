@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartloom.execution import materialize
+from cartloom.config import StreamSettings
+from cartloom.execution import broadcast_if_small, materialize
 from cartloom.functions.status import ERROR, OK
 from cartloom.functions.validity import in_range
 from cartloom.jobs import datasets
 from cartloom.jobs.train import load_rules
 from cartloom.operators.basket_stats import size_counts
 from cartloom.operators.baskets import MIN_PRODUCTS
+from cartloom.operators.catalog import with_catalog
 from cartloom.operators.cleaning import with_time_features
 from cartloom.operators.drift import size_drift
 from cartloom.operators.matrices import confidence
@@ -26,7 +28,7 @@ from cartloom.operators.recommend import cart_offers, rules_for_carts
 from cartloom.sources.tables import SourceTables
 from cartloom.sources.workspace import Workspace
 from cartloom.streaming import feed
-from cartloom.streaming.sink import Changes, LiveTable, StreamSettings
+from cartloom.streaming.sink import Changes, LiveTable
 
 
 @dataclass(frozen=True)
@@ -63,10 +65,15 @@ class EnrichedLines(FeedJob):
         return LiveTable(self.source.spark, f"{self.workspace.folders.processed}/live_lines")
 
     def start(self) -> StreamingQuery:
+        stream = feed.first_deliveries(self._lines())
+        # No adaptive execution splits a hot product in a micro-batch, so the catalog is counted.
+        tables = (self.source.products, self.source.aisles, self.source.departments)
+        catalog = [broadcast_if_small(table, table.count()) for table in tables]
+
         def enriched(lines: DataFrame, _: int) -> DataFrame:
-            return with_time_features(datasets.with_catalog(lines, self.source))
+            return with_time_features(with_catalog(lines, *catalog))
 
-        return self.table.follow(feed.first_deliveries(self._lines()), enriched, self.settings)
+        return self.table.follow(stream, enriched, self.settings)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -162,8 +169,12 @@ class DailyReport(FeedJob):
         """The row of each day."""
 
     def _follow(self, stream: DataFrame, changes_of: Changes) -> StreamingQuery:
+        report = self.workspace.report(self.NAME)
+
         def store_verdicts() -> None:
-            self.workspace.report(self.NAME).write(self._verdicts(self.table.read()))
+            report.write(self._verdicts(self.table.read()))
+            if not self.settings.keep_history:
+                report.expire(before=report.latest() - self.settings.snapshot_every)
 
         return self.table.follow(stream, changes_of, self.settings, after_batch=store_verdicts)
 

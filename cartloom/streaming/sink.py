@@ -5,11 +5,11 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cartloom.config import StreamSettings
 from cartloom.errors import MissingDataError
 from cartloom.execution import cached
 from cartloom.sources.store import StoredTable
@@ -21,6 +21,7 @@ STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MIN_STATE_PARTITIONS = 8
 
 Changes = Callable[[DataFrame, int], DataFrame]
@@ -28,25 +29,12 @@ Changes = Callable[[DataFrame, int], DataFrame]
 _starting = threading.Lock()
 
 
-@dataclass(frozen=True)
-class StreamSettings:
-    """Without an ``interval``, such as '1 minute', a stream works off what is there and stops."""
-
-    interval: str | None = None
-    files_per_batch: int = 1_000
-    snapshot_every: int = 100
-
-    @property
-    def trigger(self) -> dict[str, str | bool]:
-        """The arguments of Spark's trigger."""
-        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
-
-
 class LiveTable:
     """A snapshot plus the changes of the micro-batches since, which ``merge`` folds into rows.
 
     A micro-batch writes only its own changes, under its own number, so its cost does not grow with
-    the table and a replay cannot double it. Without ``merge`` the changes are simply appended.
+    the table or its age, and a replay cannot double it. Without ``merge`` the changes are simply
+    appended; a snapshot then holds only the rows since the one before, and all snapshots count.
     """
 
     def __init__(
@@ -63,12 +51,35 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The table as of the last committed micro-batch."""
-        snapshots = self.snapshots.versions()
-        if not snapshots:
+        since = self.snapshots.latest()
+        if since is None:
             raise MissingDataError(f"Nothing is stored at {self.path}; start its stream first")
-        later = self.changes.versions(since=max(snapshots) + 1)
-        rows = self.spark.read.parquet(snapshots[max(snapshots)], *later.values())
-        return self.merge(rows) if self.merge and later else rows
+        later = self._changes_after(since)
+        if self.merge:
+            rows = self.spark.read.parquet(self.snapshots.version(since), *later)
+            return self.merge(rows) if later else rows
+        earlier = (folder for n, folder in self.snapshots.versions().items() if n <= since)
+        return self.spark.read.parquet(*earlier, *later)
+
+    def store(
+        self, number: int, changes: Callable[[], DataFrame], settings: StreamSettings
+    ) -> None:
+        """Commit the changes of a micro-batch unless a first try did, and compact when due."""
+        if not self.changes.version(number):
+            self.changes.write(changes(), number)
+        since = self.snapshots.latest()
+        if number - since < settings.snapshot_every:
+            return
+        rows = self.read() if self.merge else self.spark.read.parquet(*self._changes_after(since))
+        self.snapshots.write(rows.hint("rebalance"), number)
+        if not settings.keep_history:
+            self.changes.expire(before=since + 1)
+            if self.merge:
+                self.snapshots.expire(before=since)
+
+    def _changes_after(self, number: int) -> list[str]:
+        last = self.changes.latest() or 0
+        return [self.changes.version(later) for later in range(number + 1, last + 1)]
 
     def follow(
         self,
@@ -86,14 +97,11 @@ class LiveTable:
             with cached(batch):
                 # Reading the batch in full is what commits its state, in a replay too.
                 batch.count()
-                if number not in self.changes.versions(since=number):
-                    self.changes.write(changes_of(batch, number), number)
-            if self.merge and number - max(self.snapshots.versions()) >= settings.snapshot_every:
-                self.snapshots.write(self.read(), number)
+                self.store(number, lambda: changes_of(batch, number), settings)
             if after_batch:
                 after_batch()
 
-        with _stream_defaults(self.spark):
+        with _stream_settings(self.spark, settings.state_partitions):
             return (
                 stream.writeStream.outputMode("update")
                 .foreachBatch(apply)
@@ -104,16 +112,21 @@ class LiveTable:
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession, state_partitions: int) -> Iterator[None]:
     """Fill in the settings that the session leaves open, just while a stream copies them."""
     partitions = max(spark.sparkContext.defaultParallelism, MIN_STATE_PARTITIONS)
-    defaults = {**STATE_STORE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+    defaults = {**STATE_STORE_SETTINGS, SHUFFLE_PARTITIONS: str(partitions)}
     with _starting:
-        unset = [key for key in defaults if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, defaults[key])
+        before = {key: spark.conf.get(key, None) for key in defaults}
+        for key, value in before.items():
+            spark.conf.set(key, value or defaults[key])
+        if state_partitions:
+            spark.conf.set(SHUFFLE_PARTITIONS, str(state_partitions))
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

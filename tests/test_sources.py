@@ -8,7 +8,7 @@ from cartloom.errors import MissingColumnsError, MissingDataError
 from cartloom.jobs import datasets, explore
 from cartloom.sources import schemas
 from cartloom.sources.csv_files import write_csv
-from cartloom.sources.store import StoredTable
+from cartloom.sources.store import KeyedTable, StoredTable
 from cartloom.sources.tables import SourceTables
 from tests import odd_shop
 from tests.support import assert_rows, linked_source, rows_of
@@ -108,3 +108,28 @@ def test_stored_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
 def test_folder_that_could_not_be_read_back_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="as a pattern"):
         StoredTable(spark, str(tmp_path / "copy [1]"))
+
+
+def test_newest_version_is_found_despite_a_broken_pointer(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    for number in (3, 8):
+        table.write(spark.range(1), number)
+    # Made up for the test: a pointer that a killed writer left empty.
+    (tmp_path / "latest").write_text("")
+    assert table.latest() == 8
+
+
+def test_patches_replace_and_delete_keys_until_they_are_folded_in(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cartloom.sources.store.MAX_PATCHES", 3)
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), "value string, id bigint").coalesce(1)
+
+    table.write(rows(("a", 0), ("b", 1), ("c", 1), ("d", 2)))
+    table.replace(spark.range(1, 4), rows(("e", 1), ("f", 3)))
+    table.replace(spark.range(2, 4), rows(("g", 2)))
+    assert rows_of(table.read()) == [("a", 0), ("e", 1), ("g", 2)] and table.latest() == 1
+    table.replace(spark.range(1), rows())
+    assert rows_of(table.read()) == [("e", 1), ("g", 2)]
+    assert table.latest() == 2 and not table.attachment("patches").exists()
