@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cartloom.config import CleaningSettings
 from cartloom.execution import materialize
 from cartloom.operators import baskets, catalog, cleaning, evaluation
 from cartloom.operators.baskets import MIN_PRODUCTS
-from cartloom.sources.schemas import HISTORY
+from cartloom.reporting import announce_when_observed
+from cartloom.sources.schemas import HISTORY, LINE_KEY, LINES_OF_SPLIT, ORDERS
 from cartloom.sources.tables import SourceTables
 
 
@@ -27,9 +31,22 @@ def clean_lines(source: SourceTables, min_products: int = MIN_PRODUCTS) -> DataF
     return cleaning.clean_history(source.orders, source.prior_lines, min_products)
 
 
-def clean_master(source: SourceTables, min_products: int = MIN_PRODUCTS) -> DataFrame:
-    """The cleaned flat history with its time features."""
-    return cleaning.with_time_features(with_catalog(clean_lines(source, min_products), source))
+def clean_master(
+    source: SourceTables, settings: CleaningSettings = CleaningSettings()
+) -> DataFrame:
+    """The cleaned flat history with its time features. Computing it reports what was removed."""
+
+    def removals(counts: Mapping[str, int]) -> str:
+        kept, orders = counts["kept_orders"], counts["orders"]
+        return (
+            f"Cleaning removes {counts['repeated_lines']} repeated lines"
+            f" and keeps {kept} of {orders} orders ({kept / max(orders, 1):.1%})"
+        )
+
+    counts = Observation()
+    lines = cleaning.clean_history(source.orders, source.prior_lines, settings.min_products, counts)
+    announce_when_observed(counts, removals)
+    return cleaning.with_time_features(with_catalog(lines, source), settings.null_label)
 
 
 def history_baskets(source: SourceTables, min_products: int = MIN_PRODUCTS) -> DataFrame:
@@ -38,6 +55,11 @@ def history_baskets(source: SourceTables, min_products: int = MIN_PRODUCTS) -> D
     return materialize(baskets.history_baskets(source.orders, source.prior_lines, min_products))
 
 
+def live_baskets(source: SourceTables) -> DataFrame:
+    """The basket table of the production feed, checkpointed for several passes over it."""
+    return materialize(baskets.build_baskets(source.live_lines))
+
+
 def purchases(source: SourceTables) -> DataFrame:
     """The validated, cleaned history for work that needs only order, user and product of a line."""
     cleaning.validate_columns(source.orders, source.prior_lines)
@@ -66,8 +88,14 @@ def user_product_counts(source: SourceTables) -> DataFrame:
 
 
 def truth(source: SourceTables) -> DataFrame:
-    """What each user bought in their held-out orders."""
-    return evaluation.held_out_purchases(source.orders, source.train_lines)
+    """What each user bought in their held-out orders, checkpointed for several passes over it."""
+    return materialize(evaluation.held_out_purchases(source.orders, source.train_lines))
+
+
+def unlabelled_orders(source: SourceTables) -> tuple[DataFrame, DataFrame]:
+    """All orders and the lines of both line tables, for splits that ignore ``eval_set``."""
+    prior, train = (source.read_columns(table, LINE_KEY) for table in LINES_OF_SPLIT.values())
+    return source.read_columns(ORDERS, ["order_id", "user_id", "order_number"]), prior.union(train)
 
 
 def all_users(source: SourceTables) -> DataFrame:

@@ -14,7 +14,7 @@ from cartloom.jobs import datasets
 from cartloom.operators import basket_stats, products, profiling, shoppers
 from cartloom.operators.baskets import MIN_PRODUCTS, basket_sizes
 from cartloom.operators.catalog import orders_of, with_product_name
-from cartloom.operators.distributions import histograms
+from cartloom.operators.distributions import Ratio, histograms
 from cartloom.operators.reshape import row_count, stack, total
 from cartloom.sources import schemas
 from cartloom.sources.tables import SourceTables
@@ -75,7 +75,8 @@ def best_seller_chart(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def reorder_rate_chart(sales: DataFrame) -> DataFrame:
     """How reorder rates are spread over the products, with their mean in every row."""
-    return histograms(sales, {"rate": F.col("reorder_rate")}, RATE_BINS, span=(0.0, 1.0)).select(
+    rate = Ratio(F.col("reorders"), F.col("total_purchases"))
+    return histograms(sales, {"rate": rate}, RATE_BINS, span=(0.0, 1.0)).select(
         "bin",
         "bin_low",
         "bin_high",
@@ -115,7 +116,7 @@ def explore(source: SourceTables, workspace: Workspace) -> DataFrame:
         "reorder_rates": lambda: reorder_rate_chart(sales),
         "orders_by_time": lambda: shoppers.orders_by_time(history),
         "user_activity_stats": lambda: shoppers.activity_stats(activity),
-        "user_activity": lambda: shoppers.activity_histograms(activity),
+        "user_activity": lambda: shoppers.activity_histograms(history),
         "department_purchases": lambda: products.department_purchases(
             sales, datasets.product_departments(source)
         ),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cartloom.config import CleaningSettings
 from cartloom.errors import require_columns
-from cartloom.execution import broadcast_if_small, hot_key_filter
+from cartloom.execution import broadcast_if_small, counted_lookup, hot_key_filter
 from cartloom.functions.hashing import bucket_of
 from cartloom.operators.catalog import orders_of
 from cartloom.operators.ranking import top_rows
@@ -135,6 +135,22 @@ def user_product_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("user_id", "product_id").agg(F.count("*").alias("frequency"))
 
 
+def live_counts(live_lines: DataFrame) -> DataFrame:
+    """The user-product counts of the feed, where a basket is the lines of an order and a user."""
+    key = ["order_id", "user_id"]
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        baskets = part.groupBy(*key).agg(F.collect_set("product_id").alias("items"))
+        return basket_lines(baskets.where(F.size("items") >= MIN_PRODUCTS))
+
+    def hot(part: DataFrame) -> DataFrame:
+        held = part.select(*key, "product_id").distinct()
+        large = held.groupBy(*key).count().where(F.col("count") >= MIN_PRODUCTS)
+        return held.join(counted_lookup(large), key, "left_semi")
+
+    return user_product_counts(per_order(live_lines, ordinary, hot))
+
+
 def product_basket_counts(lines: DataFrame) -> DataFrame:
     """``product_id, n_baskets``: how many baskets hold a product."""
     return lines.groupBy("product_id").agg(F.count("*").alias("n_baskets"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from cartloom.errors import require_columns
@@ -38,59 +38,95 @@ def drop_repeated_products(lines: DataFrame) -> DataFrame:
 
 
 def tidy_baskets(lines: DataFrame, min_products: int = MIN_PRODUCTS) -> DataFrame:
-    """Drop repeated products, then the orders left with fewer than ``min_products`` lines.
+    """Drop repeated products, then the orders left with fewer than ``min_products`` lines."""
+    return _large_enough(_sized_lines(lines), min_products)
 
-    For ordinary orders both steps share one shuffle and one sort, which a later join reuses.
+
+def _sized_lines(lines: DataFrame) -> DataFrame:
+    """One line per order and product, with the order's ``_size``; one also has its ``_n_lines``.
+
+    For ordinary orders all this takes one shuffle and one sort, which a later join reuses.
     """
 
     def ordinary(part: DataFrame) -> DataFrame:
-        order = Window.partitionBy("order_id")
-        previous = F.lag("product_id").over(order.orderBy(*_kept_line_first(lines)))
-        return (
-            part.withColumn("_repeat", previous.eqNullSafe(F.col("product_id")))
-            .where(~F.col("_repeat"))
-            .withColumn("_size", F.count("*").over(order))
-            .where(F.col("_size") >= min_products)
-            .drop("_repeat", "_size")
-        )
+        order, previous = Window.partitionBy("order_id"), F.col("_previous")
+        is_new = ~previous.eqNullSafe(F.col("product_id"))
+        sizes = {
+            "_size": F.count_if(is_new).over(order),
+            "_n_lines": F.when(previous.isNull(), F.count("*").over(order)),
+        }
+        lagged = F.lag("product_id").over(order.orderBy(*_kept_line_first(lines)))
+        sized = part.withColumn("_previous", lagged).withColumns(sizes)
+        return sized.where(is_new).drop("_previous")
 
     def hot(part: DataFrame) -> DataFrame:
-        unique = drop_repeated_products(part)
-        large = unique.groupBy("order_id").count().where(F.col("count") >= min_products)
-        return unique.join(large, "order_id", "left_semi")
+        sizes = part.groupBy("order_id").agg(
+            F.count_distinct("product_id").alias("_size"),
+            F.count("*").alias("_n_lines"),
+            F.min("product_id").alias("_lowest"),
+        )
+        once = F.when(F.col("product_id") == F.col("_lowest"), F.col("_n_lines"))
+        sized = drop_repeated_products(part).join(sizes, "order_id")
+        return sized.withColumn("_n_lines", once).drop("_lowest")
 
     return per_order(lines, ordinary, hot)
 
 
-def with_time_features(frame: DataFrame) -> DataFrame:
+def _large_enough(sized: DataFrame, min_products: int) -> DataFrame:
+    return sized.where(F.col("_size") >= min_products).drop("_size", "_n_lines")
+
+
+def with_time_features(frame: DataFrame, null_label: str | None = None) -> DataFrame:
     """Add ``is_weekend``, ``time_of_day`` and, if there is a gap column, ``days_bucket``."""
     features = {
         "is_weekend": calendar.is_weekend(F.col("order_dow")),
         "time_of_day": calendar.time_of_day(F.col("order_hour_of_day")),
     }
     if "days_since_prior_order" in frame.columns:
-        features["days_bucket"] = calendar.gap_bucket(F.col("days_since_prior_order"))
+        features["days_bucket"] = calendar.gap_bucket(F.col("days_since_prior_order"), null_label)
     return frame.withColumns(features)
 
 
 def clean_flat_table(
-    flat: DataFrame, min_products: int = MIN_PRODUCTS, time_features: bool = True
+    flat: DataFrame,
+    min_products: int = MIN_PRODUCTS,
+    time_features: bool = True,
+    null_label: str | None = None,
 ) -> DataFrame:
     """Validate and clean lines that already carry their order's columns. Idempotent."""
     validate_columns(flat)
     tidy = tidy_baskets(flat, min_products).select(flat.columns)
-    return with_time_features(tidy) if time_features else tidy
+    return with_time_features(tidy, null_label) if time_features else tidy
 
 
 def clean_history(
-    orders: DataFrame, lines: DataFrame, min_products: int = MIN_PRODUCTS
+    orders: DataFrame,
+    lines: DataFrame,
+    min_products: int = MIN_PRODUCTS,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """The validated and tidied lines of the history orders, with their order's columns.
 
-    The lines are tidied before the join, while they are still four numbers wide.
+    The lines are tidied before the join, while they are still four numbers wide. An observation
+    receives ``repeated_lines``, ``orders`` and ``kept_orders`` from that same pass.
     """
     validate_columns(orders, lines)
-    return with_order(tidy_baskets(lines, min_products), orders)
+    sized = with_order(_sized_lines(lines), orders)
+    if observation is not None:
+        sized = sized.observe(
+            observation,
+            sum_or_zero(F.col("_n_lines") - F.col("_size")).alias("repeated_lines"),
+            F.count("_n_lines").alias("orders"),
+            F.count(F.when(F.col("_size") >= min_products, F.col("_n_lines"))).alias("kept_orders"),
+        )
+    return _large_enough(sized, min_products)
+
+
+def clean_history_with_heads(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The cleaned history with ``is_head`` set on one line of each order, to count orders by."""
+    validate_columns(orders, lines)
+    sized = with_order(_sized_lines(lines), orders).withColumn("is_head", F.isnotnull("_n_lines"))
+    return _large_enough(sized, MIN_PRODUCTS)
 
 
 def cleaning_audit(sizes: DataFrame, min_products: int = MIN_PRODUCTS) -> DataFrame:

@@ -5,9 +5,13 @@ Both take several named measures of one frame and handle them in a single pass.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from fractions import Fraction
+from itertools import pairwise
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +19,27 @@ from cartloom.execution import materialize
 from cartloom.operators.ranking import with_running_totals
 from cartloom.operators.reshape import labelled_rows
 
-# What a few roundings can move a double by, relative to its size.
-_ROUNDING_SLACK = 8 * sys.float_info.epsilon
+_GRID = pa.schema(
+    {"measure": pa.string(), "bin": pa.int32()}
+    | dict.fromkeys(["bin_low", "bin_high", "at_least", "below", "area"], pa.float64())
+)
 
 Measures = Mapping[str, Column]
 
 
+class Ratio(NamedTuple):
+    """A measure that is a quotient. It has no value where the denominator is 0."""
+
+    numerator: Column
+    denominator: Column
+
+    def cells(self) -> list[Column]:
+        """``value, numerator, denominator`` as doubles."""
+        parts = {name: part.cast("double") for name, part in self._asdict().items()}
+        value = F.try_divide(*parts.values())
+        return [value.alias("value"), *(part.alias(name) for name, part in parts.items())]
+
+
 def describe(
     frame: DataFrame, measures: Measures, percentiles: Sequence[int] = (25, 50, 75)
 ) -> DataFrame:
@@ -66,49 +85,67 @@ def median(frame: DataFrame, value: Column) -> Column:
 
 
 def histograms(
-    frame: DataFrame, measures: Measures, bins: int, span: tuple[float, float] | None = None
+    frame: DataFrame,
+    measures: Mapping[str, Column | Ratio],
+    bins: int,
+    span: tuple[float, float] | None = None,
 ) -> DataFrame:
     """Count values in equal bins: ``measure, bin, bin_low, bin_high, n, density``.
 
     The bins cover ``span``, with values outside it in the outer bins, or else a measure's minimum
-    to its maximum, widened by 0.5 each way if these are equal. Empty bins are listed. A value on
-    an edge goes up, also when it is a ratio such as 1/3 that rounding has left a hair below it.
+    to its maximum, widened by 0.5 each way if these are equal. Empty bins are listed. The edges
+    are exact fractions, and a value on one goes up. Pass a quotient such as 1/3 as a
+    :class:`Ratio`, since rounding could leave it a hair below its edge.
     """
-    counts = materialize(_value_counts(frame, measures))
-    spans = counts.groupBy("measure").agg(
-        F.min("value").alias("least"), F.max("value").alias("most"), F.sum("weight").alias("total")
-    )
-    if span:
-        every_measure = _names(frame, measures).join(spans, "measure", "left")
-        spans = every_measure.withColumns({"least": F.lit(span[0]), "most": F.lit(span[1])})
-
-    least, most = F.col("least"), F.col("most")
-    padding = F.when(least == most, 0.5).otherwise(0.0)
-    low, extent = least - padding, most - least + 2 * padding
-    slack = _ROUNDING_SLACK * F.greatest(F.abs(least), F.abs(most))
-    above_low = F.when(least == most, padding).otherwise(F.col("value") - least + slack)
-    place = F.floor(above_low * bins / extent)
-    binned = (
-        counts.join(F.broadcast(spans), "measure")  # one row per measure
-        .groupBy("measure", F.greatest(F.least(place, F.lit(bins - 1)), F.lit(0)).alias("bin"))
-        .agg(F.sum("weight").alias("n"))
+    ratios = {n: m if isinstance(m, Ratio) else Ratio(m, F.lit(1)) for n, m in measures.items()}
+    values = frame.select(
+        F.inline(labelled_rows("measure", {name: r.cells() for name, r in ratios.items()}))
     )
+    counts = materialize(values.dropna().groupBy(*values.columns).agg(F.count("*").alias("weight")))
+    exactly = F.struct("value", "numerator", "denominator")
+    summary = counts.groupBy("measure").agg(F.min(exactly), F.max(exactly), F.sum("weight"))
+
+    spans, totals = dict.fromkeys(measures if span else (), span), {}
+    for name, *extremes, weight in summary.collect():
+        totals[name] = weight
+        spans.setdefault(name, [Fraction(n) / Fraction(d) for _, n, d in extremes])
+    grid = [
+        (name, *row)
+        for name, extremes in spans.items()
+        for row in _bins(*extremes, bins, totals.get(name), isinstance(measures[name], Ratio))
+    ]
+    columns = dict(zip(_GRID.names, zip(*grid))) if grid else _GRID.empty_table().to_pydict()
+    grid = frame.sparkSession.createDataFrame(pa.table(columns, _GRID))
+
+    inside = (F.col("value") >= F.col("at_least")) & (F.col("value") < F.col("below"))
+    binned = counts.join(F.broadcast(grid), "measure").where(inside).groupBy("measure", "bin")
     return (
-        spans.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        .join(binned, ["measure", "bin"], "left")
+        grid.join(binned.agg(F.sum("weight").alias("n")), ["measure", "bin"], "left")
         .fillna({"n": 0})
-        .select(
-            "measure",
-            "bin",
-            (low + extent * F.col("bin") / bins).alias("bin_low"),
-            (low + extent * (F.col("bin") + 1) / bins).alias("bin_high"),
-            "n",
-            (F.col("n") / F.col("total") * bins / extent).alias("density"),
-        )
+        .withColumn("density", F.col("n") / F.col("area"))
+        .select("measure", "bin", "bin_low", "bin_high", "n", "density")
         .orderBy("measure", "bin")
     )
 
 
+def _bins(
+    least: Fraction | float, most: Fraction | float, bins: int, total: int | None, is_ratio: bool
+) -> Iterator[tuple]:
+    """A measure's bins: their edges, and the range of doubles that falls into each."""
+    padding = Fraction(least == most, 2)
+    width = (Fraction(most) - Fraction(least) + 2 * padding) / bins
+    edges = [Fraction(least) - padding + width * place for place in range(bins + 1)]
+
+    def first_double(edge: Fraction) -> float:
+        # Rounding keeps order, so a ratio reaches an edge when its double reaches the edge's.
+        rounded = float(edge)
+        return rounded if is_ratio or rounded >= edge else math.nextafter(rounded, math.inf)
+
+    limits = [-math.inf, *map(first_double, edges[1:-1]), math.inf]
+    for place, (low, high) in enumerate(pairwise(map(float, edges))):
+        yield place, low, high, *limits[place : place + 2], total and float(total * width)
+
+
 def capped(value: Column, highest: float) -> Column:
     """Count values above a limit as the limit, so a long tail does not flatten a chart."""
     return F.when(value > highest, highest).otherwise(value)

@@ -12,14 +12,16 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.config import DEFAULT_SEED, EvaluationSettings
+from cartloom.config import DEFAULT_SEED, LIST_LENGTH, EvaluationSettings
 from cartloom.execution import broadcast_if_small, materialize
-from cartloom.operators.catalog import with_order
+from cartloom.operators.catalog import orders_of, with_order
 from cartloom.operators.reshape import row_count
 from cartloom.operators.sampling import sample_exactly
 from cartloom.sources.schemas import HELD_OUT
 
 CUTOFFS = EvaluationSettings.cutoffs
+# A difference counts beyond this many standard deviations: 5% on both sides together.
+SIGNIFICANT_Z = 1.96
 
 
 def held_out_purchases(orders: DataFrame, held_out_lines: DataFrame) -> DataFrame:
@@ -28,6 +30,22 @@ def held_out_purchases(orders: DataFrame, held_out_lines: DataFrame) -> DataFram
     return lines.groupBy("user_id", "product_id").agg(F.count("*").alias("n_lines"))
 
 
+def held_out_carts(orders: DataFrame, held_out_lines: DataFrame) -> DataFrame:
+    """``order_id, anchor_id, product_id``: each held-out cart's first product, and every other.
+
+    First is the lowest place in the cart, with nulls last and ties to the lower product.
+    """
+    place = F.col("add_to_cart_order")
+    turn = F.struct(place.isNull().alias("unplaced"), place, "product_id")
+    held = held_out_lines.groupBy("order_id", "product_id").agg(F.min(turn).alias("turn"))
+    anchors = held.groupBy("order_id").agg(F.min("turn")["product_id"].alias("anchor_id"))
+    return (
+        held.join(anchors.join(orders_of(orders, HELD_OUT), "order_id", "left_semi"), "order_id")
+        .where(F.col("product_id") != F.col("anchor_id"))
+        .select("order_id", "anchor_id", "product_id")
+    )
+
+
 def truth_lists(truth: DataFrame) -> DataFrame:
     """The truth with one row per user: their distinct products ascending, and both counts."""
     return truth.groupBy("user_id").agg(
@@ -58,15 +76,14 @@ def metrics_by_user(
 ) -> DataFrame:
     """Hits, precision, recall and NDCG per model, user and cutoff k, for users with some truth.
 
-    Precision divides by k even for a shorter list, and a product listed twice hits twice.
+    Precision divides by k even for a shorter list, and a product listed twice hits twice. The
+    truth has one row per user and product and is read twice, so pass it checkpointed.
     """
     pos = F.col("pos")
-    hits = lists.where(pos.between(1, max(cutoffs))).join(
-        truth, ["user_id", "product_id"], "left_semi"
-    )
-    # Every entry comes once without its place, so that a list without hits still gets its row.
-    outcomes = lists.select("model", "user_id").unionByName(
-        hits.select("model", "user_id", "pos"), allowMissingColumns=True
+    bought = truth.select("user_id", "product_id", F.lit(True).alias("is_hit"))
+    # A miss stays without its place, so that a list without hits still gets its row.
+    outcomes = lists.join(bought, ["user_id", "product_id"], "left").select(
+        "model", "user_id", F.when(F.col("is_hit") & (pos >= 1), pos).alias("pos")
     )
 
     def up_to(k: int) -> Column:
@@ -120,5 +137,75 @@ def compare_models(
     return scores.join(catalog_coverage(lists, products), "model")
 
 
+def cart_metrics(
+    pages: DataFrame, models: Sequence[str], carts: DataFrame, cutoffs: Sequence[int] = CUTOFFS
+) -> DataFrame:
+    """Metrics per model and cutoff of lists by ``anchor_id``, averaged over all checkpointed carts.
+
+    A cart whose anchor has no list scores 0. Without carts there are no rows.
+    """
+    truth = carts.withColumnRenamed("order_id", "user_id")
+    visits = truth.select("user_id", "anchor_id").distinct()
+    served = mean_metrics(metrics_by_user(visits.join(pages, "anchor_id"), truth, cutoffs))
+    grid = (
+        visits.agg(F.count("*").alias("n_carts"))
+        .where(F.col("n_carts") > 0)
+        .withColumn("model", F.explode(F.lit(list(models))))
+        .withColumn("k", F.explode(F.lit(list(cutoffs))))
+    )
+    metrics = served.drop("model", "k", "n_users").columns
+    return (
+        grid.join(served, ["model", "k"], "left")
+        .fillna(0)
+        .withColumns({name: F.col(name) * F.col("n_users") / F.col("n_carts") for name in metrics})
+        .withColumnRenamed("n_users", "n_served")
+    )
+
+
+def head_to_head(lists: DataFrame, purchases: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """McNemar's test for each two models: whose first k entries did more shared buyers buy from?
+
+    Users are first counted by their pattern of hits and misses, so only patterns are paired out.
+    """
+    bought = materialize(purchases.select("user_id", "product_id").distinct())
+    is_hit = F.col("pos").between(1, k) & F.isnotnull("bought")
+    patterns = (
+        lists.join(bought.withColumn("bought", F.lit(True)), ["user_id", "product_id"], "left")
+        .groupBy("user_id", "model")
+        .agg(F.bool_or(is_hit).alias("hit"))
+        .groupBy("user_id")
+        .agg(F.sort_array(F.collect_list(F.struct("model", "hit"))).alias("outcomes"))
+        .join(bought.select("user_id").distinct(), "user_id")
+        .groupBy("outcomes")
+        .count()
+    )
+    # One pattern of all models that no user has gives every pair its row.
+    models = lists.select("model").distinct()
+    everyone = models.agg(F.collect_list(F.struct("model", F.lit(False).alias("hit"))), F.lit(0))
+
+    a, b, only_a, only_b = map(F.col, ("a", "b", "only_a", "only_b"))
+
+    def users(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    z = F.try_divide(only_a - only_b, F.sqrt(only_a + only_b))
+    winner = F.when(z > SIGNIFICANT_Z, F.col("model_a")).when(z < -SIGNIFICANT_Z, F.col("model_b"))
+    return (
+        patterns.union(everyone)
+        .withColumn("a", F.explode("outcomes"))
+        .withColumn("b", F.explode("outcomes"))
+        .where(a["model"] < b["model"])
+        .groupBy(a["model"].alias("model_a"), b["model"].alias("model_b"))
+        .agg(
+            F.sum("count").alias("n_users"),
+            F.try_divide(users(a["hit"]), F.sum("count")).alias("hit_rate_a"),
+            F.try_divide(users(b["hit"]), F.sum("count")).alias("hit_rate_b"),
+            users(a["hit"] & ~b["hit"]).alias("only_a"),
+            users(b["hit"] & ~a["hit"]).alias("only_b"),
+        )
+        .withColumns({"z": z, "winner": winner})
+    )
+
+
 def _ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -1,8 +1,9 @@
-"""Frequent itemsets, counted level by level (Apriori; Agrawal and Srikant, 1994).
+"""Frequent itemsets: short ones counted level by level, those of any length by FP-Growth.
 
-Spark's FPGrowth finds the same sets, but it has no length limit and builds one in-memory tree per
-group of items, which grows with the data. Counting needs no more memory than the candidates, sums
-before it shuffles, and is indifferent to a product that sits in most baskets.
+Counting (Apriori; Agrawal and Srikant, 1994) needs no more memory than the candidates, sums before
+it shuffles, and is indifferent to a product that sits in most baskets. But every basket lists all
+its frequent subsets, which a long bundle makes too many. Without a length limit Spark's FPGrowth
+therefore takes over; its trees share what baskets have in common.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from collections.abc import Iterator
 from functools import reduce
 from itertools import count, islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.config import RuleSettings
-from cartloom.execution import broadcast_if_small, materialize, materialize_spread
+from cartloom.execution import broadcast_if_small, counted_lookup, materialize, materialize_spread
 from cartloom.functions.ratios import exact
 from cartloom.operators.baskets import narrow_baskets
 
@@ -31,32 +33,72 @@ def frequent_itemsets(
     The basket table is read several times, so pass it stored or checkpointed.
     """
     total_baskets = baskets.where("is_head").count()
-    enough = F.col("n_baskets") >= math.ceil(exact(min_support) * total_baskets)
-    listed = (
-        level.select(F.array(level.columns[:-1]).alias("items"), "n_baskets")
-        for level in islice(_levels(baskets, enough), max_length or None)
-    )
+    min_baskets = math.ceil(exact(min_support) * total_baskets)
+    singles = materialize(_single_counts(baskets).where(F.col("n_baskets") >= min_baskets))
+    # A basket has no more frequent items than the mean basket size over the minimum support.
+    narrowed = narrow_baskets(baskets, singles.select("item_1"))
+    if max_length:
+        longer = map(_as_sets, islice(_levels(narrowed, min_baskets), max_length - 1))
+    else:
+        longer = _grown_sets(narrowed, min_baskets)
     total = F.lit(total_baskets).cast("bigint")
-    return reduce(DataFrame.union, listed).withColumns(
+    return reduce(DataFrame.union, longer, _as_sets(singles)).withColumns(
         {"total_baskets": total, "support": F.try_divide("n_baskets", total)}
     )
 
 
-def _levels(baskets: DataFrame, enough: Column) -> Iterator[DataFrame]:
-    """The frequent sets of one item, of two, and so on: ``item_1`` to ``item_n``, ``n_baskets``."""
-    singles = baskets.select(F.explode("items").alias("item_1")).groupBy("item_1")
-    level = materialize(singles.agg(F.count("*").alias("n_baskets")).where(enough))
-    yield level
+def count_itemsets(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``items, n_baskets`` for the sorted ``items`` that are wanted, however rare they are.
+
+    Both tables are read several times, so pass them stored or checkpointed.
+    """
+    longest = wanted.agg(F.max(F.size("items"))).first()[0] or 0
+    members = wanted.select(F.explode("items")).distinct()
+    occurrences = _extend(_weighted(narrow_baskets(baskets, members)), "item_1")
+    levels = [_single_counts(baskets)]
+    for length in range(2, longest + 1):
+        items = [f"item_{place + 1}" for place in range(length)]
+        starts = wanted.select(*(F.get("items", place) for place in range(length))).toDF(*items)
+        occurrences = _extend(occurrences, items[-1])
+        occurrences = occurrences.join(counted_lookup(starts.distinct()), items, "left_semi")
+        levels.append(occurrences.groupBy(*items).agg(F.sum("weight").alias("n_baskets")))
+    counts = reduce(DataFrame.union, map(_as_sets, levels))
+    return wanted.join(counts, "items", "left").fillna({"n_baskets": 0})
+
+
+def _single_counts(baskets: DataFrame) -> DataFrame:
+    held = baskets.select(F.explode("items").alias("item_1"))
+    return held.groupBy("item_1").agg(F.count("*").alias("n_baskets"))
+
+
+def _as_sets(level: DataFrame) -> DataFrame:
+    return level.select(F.array(level.columns[:-1]).alias("items"), "n_baskets")
+
+
+def _weighted(narrowed: DataFrame) -> DataFrame:
+    """Equal baskets merged into one row of ``rest`` and ``weight``."""
+    alike = narrowed.groupBy(F.col("items").alias("rest"))
+    return materialize_spread(alike.agg(F.count("*").alias("weight")))
+
+
+def _grown_sets(narrowed: DataFrame, min_baskets: int) -> Iterator[DataFrame]:
+    """The frequent sets of two or more items, if there can be any."""
+    narrowed = materialize_spread(narrowed)
+    n_baskets = narrowed.count()
+    if 0 < min_baskets <= n_baskets:
+        # FPGrowth rounds its share of the baskets up, so half a basket less gives the exact count.
+        grown = FPGrowth(minSupport=(min_baskets - 0.5) / n_baskets).fit(narrowed).freqItemsets
+        longer = grown.where(F.size("items") > 1).select(F.sort_array("items"), "freq")
+        yield materialize(longer.toDF("items", "n_baskets"))
+
 
-    # Baskets shrink to their frequent items, of which there are at most the mean basket size
-    # over the minimum support, and equal ones merge into one weighted row.
-    narrowed = narrow_baskets(baskets, level.select("item_1")).toDF("rest")
-    weighted = materialize_spread(narrowed.groupBy("rest").agg(F.count("*").alias("weight")))
-    occurrences = _extend(_extend(weighted, "item_1"), "item_2")
+def _levels(narrowed: DataFrame, min_baskets: int) -> Iterator[DataFrame]:
+    """The frequent sets of two items, of three, and so on: ``item_1`` to ``item_n, n_baskets``."""
+    occurrences = _extend(_extend(_weighted(narrowed), "item_1"), "item_2")
     for length in count(2):
         *items, next_item = (f"item_{place}" for place in range(1, length + 2))
         counts = occurrences.groupBy(*items).agg(F.sum("weight").alias("n_baskets"))
-        level = materialize(counts.where(enough))
+        level = materialize(counts.where(F.col("n_baskets") >= min_baskets))
         yield level
 
         # A longer set is frequent only if all its length + 1 subsets of this length are.

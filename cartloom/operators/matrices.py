@@ -6,13 +6,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartloom import execution
 from cartloom.config import FactorSettings
 from cartloom.execution import broadcast_if_small, materialize, run_together
 from cartloom.functions.ratios import sum_or_zero
-from cartloom.operators.baskets import basket_lines
+from cartloom.operators import vector_math
+from cartloom.operators.baskets import basket_lines, is_whole
 from cartloom.operators.ranking import with_index
 from cartloom.operators.reshape import labelled_rows
 
@@ -69,18 +72,35 @@ def confidence(frequency: Column, alpha: float = FactorSettings.alpha) -> Column
 
 
 def transactions(baskets: DataFrame) -> DataFrame:
-    """One row per basket: its product ids and the matching columns of the binary matrix."""
-    lines = basket_lines(baskets)
-    columns, index = Axis.of(lines, "product"), F.col("product_index").cast("int")
-    return (
-        lines.join(columns.lookup(), "product_id")
-        .groupBy("order_id")
-        .agg(
-            F.sort_array(F.collect_list("product_id")).alias("product_ids"),
-            F.count("*").cast("int").alias("n_products"),
-            F.sort_array(F.collect_list(index)).alias("column_indexes"),
-            F.lit(columns.length).alias("n_columns"),
-        )
+    """One row per basket: its product ids and the matching columns of the binary matrix.
+
+    While the columns are few enough to broadcast, whole baskets are mapped where they lie.
+    """
+    columns = Axis.of(basket_lines(baskets), "product")
+
+    def joined(part: DataFrame) -> DataFrame:
+        lists = (F.sort_array(F.collect_list(name)) for name in ("product_id", "product_index"))
+        indexed = basket_lines(part).join(columns.lookup(), "product_id")
+        return indexed.groupBy("order_id").agg(*lists).toDF("order_id", "items", "indexes")
+
+    if columns.length > execution.MAX_BROADCAST_ROWS:
+        indexed = joined(baskets)
+    else:
+        in_order = columns.ids.toArrow().sort_by("product_id")["product_id"].to_numpy()
+        ids = baskets.sparkSession.sparkContext.broadcast(in_order)
+
+        @F.arrow_udf("array<bigint>")
+        def indexes(items: pa.Array) -> pa.Array:
+            return vector_math.places_in(items, ids.value)
+
+        mapped = baskets.where(is_whole()).select("order_id", "items", indexes("items"))
+        indexed = joined(baskets.where(~is_whole())).union(mapped)
+    return indexed.select(
+        "order_id",
+        F.col("items").alias("product_ids"),
+        F.size("items").alias("n_products"),
+        F.col("indexes").cast("array<int>").alias("column_indexes"),
+        F.lit(columns.length).alias("n_columns"),
     )
 
 
@@ -92,17 +112,23 @@ def dense_view(
 
 
 def sparsity(clean_lines: DataFrame) -> DataFrame:
-    """Shape and fill of the basket matrix, the purchase matrix and the reorder matrix."""
+    """Shape and fill of the basket matrix, the purchase matrix and the reorder matrix.
+
+    One of the cleaned lines of each order has ``is_head`` set, so a single pass counts everything.
+    """
     pairs = clean_lines.groupBy("user_id", "product_id").agg(
-        F.count("*").alias("n_lines"), F.sum("reordered").alias("reorders")
+        F.count("*").alias("n_lines"),
+        F.count_if("is_head").alias("n_heads"),
+        F.sum("reordered").alias("reorders"),
     )
     counts = pairs.agg(
+        sum_or_zero("n_heads").alias("orders"),
         sum_or_zero("n_lines").alias("lines"),
         F.count("*").alias("pairs"),
         F.count_if(F.col("reorders") > 0).alias("reordered_pairs"),
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("product_id").alias("products"),
-    ).withColumn("orders", clean_lines.agg(F.count_distinct("order_id")).scalar())
+    )
 
     def shape(rows: str, filled: str) -> list[Column]:
         n_cells = F.col(rows).cast("double") * F.col("products")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.functions.calendar import DAY_COLUMNS
@@ -12,8 +12,8 @@ from cartloom.operators.ranking import Order, top_rows, with_running_totals
 from cartloom.operators.reshape import row_count, total
 
 HABITUAL_REORDER_RATE = 0.8
-# 4,096 HyperLogLog registers: 99% of the estimates are within 5% of the truth.
-REACH_RELATIVE_ERROR = 0.018
+# Sketches keep the 4,096 smallest hashes: 99% of the estimates are within 5% of the truth.
+REACH_SKETCH_BITS = 12
 
 
 def _best_selling_first() -> Order:
@@ -73,11 +73,19 @@ def product_features(clean_lines: DataFrame) -> DataFrame:
 
 
 def approximate_reach(lines: DataFrame) -> DataFrame:
-    """Per product: exact lines, and distinct orders and users estimated by fixed-size sketches."""
+    """Per product: exact lines, and distinct orders and users estimated by bounded sketches.
+
+    A theta sketch stays small for a rarely sold product, and unlike a HyperLogLog sketch of the
+    same library it gives the same estimate however the lines are ordered, split or repeated.
+    """
+
+    def reach(ids: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(ids, REACH_SKETCH_BITS))
+
     return lines.groupBy("product_id").agg(
         F.count("*").alias("n_lines"),
-        F.approx_count_distinct("order_id", REACH_RELATIVE_ERROR).alias("approx_orders"),
-        F.approx_count_distinct("user_id", REACH_RELATIVE_ERROR).alias("approx_users"),
+        reach("order_id").alias("approx_orders"),
+        reach("user_id").alias("approx_users"),
     )
 
 

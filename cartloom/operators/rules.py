@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from cartloom.config import RuleSettings
 from cartloom.errors import NoFrequentItemsError
-from cartloom.execution import broadcast_if_small, materialize
+from cartloom.execution import broadcast_if_small, counted_lookup, materialize
 from cartloom.functions.ratios import at_least, percent, ratio_sort_key, wide_product
 from cartloom.operators.catalog import name_or_id, with_product_name
-from cartloom.operators.distributions import histograms
-from cartloom.operators.itemsets import frequent_itemsets
+from cartloom.operators.distributions import Ratio, describe, histograms
+from cartloom.operators.itemsets import count_itemsets, frequent_itemsets
 from cartloom.operators.ranking import top_rows
-from cartloom.operators.reshape import row_count, total
+from cartloom.operators.reshape import row_count, stack, total
 
 METRICS = ("support", "confidence", "lift")
 SIDES = ("antecedents", "consequents")
@@ -78,6 +78,36 @@ def association_rules(itemsets: DataFrame, min_confidence: float, min_lift: floa
     )
 
 
+def rule_drift(
+    stored: DataFrame,
+    baseline: DataFrame,
+    current: DataFrame,
+    settings: RuleSettings = RuleSettings(),
+) -> DataFrame:
+    """Which stored rules the current baskets still give, which have lapsed, and which are new.
+
+    Every rule is measured on both checkpointed basket tables, even below the thresholds.
+    """
+    origins = {"lapsed": stored, "new": mine_rules(current, settings)}
+    found = stack("status", {status: rules.select(*SIDES) for status, rules in origins.items()})
+    status = F.when(F.count("*") > 1, "holds").otherwise(F.max("status"))
+    rules = materialize(found.groupBy(*SIDES).agg(status.alias("status")))
+    rules = rules.withColumn("whole", F.sort_array(F.concat(*SIDES)))
+    sets = {"whole": "n_both", "antecedents": "n_left", "consequents": "n_right"}
+    wanted = materialize(rules.select(F.explode(F.array(*sets)).alias("items")).distinct())
+
+    both, left, right = (F.col(count).cast("double") for count in sets.values())
+    for side, baskets in {"baseline": baseline, "current": current}.items():
+        counts = counted_lookup(count_itemsets(baskets, wanted))
+        for items, count in sets.items():
+            rules = rules.join(counts.toDF(items, count), items)
+        n = F.lit(baskets.where("is_head").count())
+        ratios = zip(METRICS, [(both, n), (both, left), (both * n, left * right)])
+        measured = {f"{side}_{metric}": F.try_divide(*ratio) for metric, ratio in ratios}
+        rules = rules.withColumns(measured).drop(*sets.values())
+    return rules.select(*SIDES, *rules.drop(*sets).columns)
+
+
 def strongest_rules(rules: DataFrame, products: DataFrame, k: int = 20) -> DataFrame:
     """The k strongest rules with their ``pos`` and a ``label`` made of product names."""
     top = materialize(top_rows(rules, [F.desc("strength"), *SIDES], k))
@@ -105,20 +135,27 @@ def leading_antecedents(rules: DataFrame, products: DataFrame, k: int = 10) -> D
 def rule_summary(rules: DataFrame, products: DataFrame) -> DataFrame:
     """One row on how strong the rules are and how much of the catalog they reach."""
     members = rules.select(F.explode(F.concat(*SIDES)).alias("product_id"))
-    return (
-        rules.agg(
-            F.count("*").alias("n_rules"),
-            *(F.avg(metric).alias(f"mean_{metric}") for metric in METRICS),
-            F.max("lift").alias("max_lift"),
-            *(F.median(metric).alias(f"median_{metric}") for metric in METRICS),
-            *(F.count_if(F.col("lift") > mark).alias(f"n_lift_over_{mark}") for mark in (2, 5)),
-        )
-        .withColumn("n_rule_products", total(members, F.count_distinct("product_id")))
-        .withColumn("catalog_pct", percent(F.col("n_rule_products"), row_count(products)))
+    described = materialize(describe(rules, {metric: F.col(metric) for metric in METRICS}, [50]))
+    medians = {m: described.where(F.col("measure") == m).select("p50").scalar() for m in METRICS}
+    strong = {f"n_lift_over_{mark}": F.count_if(F.col("lift") > mark) for mark in (2, 5)}
+    figures = rules.agg(
+        F.count("*").alias("n_rules"),
+        *(F.avg(metric).alias(f"mean_{metric}") for metric in METRICS),
+        F.max("lift").alias("max_lift"),
+        *(count.alias(name) for name, count in strong.items()),
     )
+    return figures.select(
+        *figures.drop(*strong).columns,
+        *(median.alias(f"median_{metric}") for metric, median in medians.items()),
+        *strong,
+        total(members, F.count_distinct("product_id")).alias("n_rule_products"),
+    ).withColumn("catalog_pct", percent(F.col("n_rule_products"), row_count(products)))
 
 
 def metric_histograms(rules: DataFrame, bins: int = 40) -> DataFrame:
     """How support, confidence and lift are spread over the rules."""
-    binned = histograms(rules, {metric: F.col(metric) for metric in METRICS}, bins)
+    n, shares = F.col("total_baskets"), ("support", "antecedent_support", "consequent_support")
+    both, left, right = (F.round(F.col(share) * n) for share in shares)
+    ratios = (Ratio(both, n), Ratio(both, left), Ratio(both * n, left * right))
+    binned = histograms(rules, dict(zip(METRICS, ratios)), bins)
     return binned.drop("density").withColumnsRenamed({"measure": "metric", "n": "n_rules"})

@@ -9,7 +9,7 @@ from cartloom.functions import calendar
 from cartloom.functions.ratios import sum_or_zero
 from cartloom.operators.baskets import basket_lines, user_product_counts
 from cartloom.operators.cleaning import with_time_features
-from cartloom.operators.distributions import capped, describe, histograms, median
+from cartloom.operators.distributions import Ratio, capped, describe, histograms, median
 from cartloom.operators.reshape import labelled_rows
 
 
@@ -26,10 +26,17 @@ def activity_stats(activity: DataFrame) -> DataFrame:
     return describe(activity, measures, (25, 50, 75, 95))
 
 
-def activity_histograms(activity: DataFrame, bins: int = 30, highest: int = 30) -> DataFrame:
+def activity_histograms(orders: DataFrame, bins: int = 30, highest: int = 30) -> DataFrame:
     """Histograms of the orders per user and of their mean wait, both counted up to ``highest``."""
-    measures = {name: capped(F.col(name), highest) for name in ("n_orders", "avg_days_between")}
-    return histograms(activity, measures, bins)
+    gap = F.col("days_since_prior_order")
+    users = orders.groupBy("user_id").agg(
+        F.count("*").alias("n_orders"), F.sum(gap).alias("days"), F.count(gap).alias("n_gaps")
+    )
+    measures = {
+        "n_orders": capped(F.col("n_orders"), highest),
+        "avg_days_between": Ratio(F.least("days", highest * F.col("n_gaps")), F.col("n_gaps")),
+    }
+    return histograms(users, measures, bins)
 
 
 def purchase_frequency(clean_lines: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartloom.execution import materialize
 from cartloom.jobs import datasets
-from cartloom.operators import matrices, shoppers
+from cartloom.operators import cleaning, matrices, shoppers
 from cartloom.operators.reshape import stack
 from cartloom.sources.tables import SourceTables
 
@@ -44,7 +44,8 @@ def matrix_index_maps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def matrix_sparsity(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shape and sparsity of the basket and user-product matrices, which decide the model."""
-    return matrices.sparsity(datasets.clean_lines(SourceTables(spark, source_dir)))
+    source = SourceTables(spark, source_dir)
+    return matrices.sparsity(cleaning.clean_history_with_heads(source.orders, source.prior_lines))
 
 
 def _purchase_matrix(spark: SparkSession, source_dir: str) -> matrices.UserProductMatrix:

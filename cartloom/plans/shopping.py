@@ -81,7 +81,7 @@ def interaction_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 def user_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
     """How orders, waiting time and distinct products are spread over the users."""
     source = SourceTables(spark, source_dir)
-    activity = shoppers.activity_histograms(shoppers.user_activity(orders_of(source.orders)))
+    activity = shoppers.activity_histograms(orders_of(source.orders))
     per_user = shoppers.products_per_user(datasets.user_product_counts(source))
     breadth = histograms(per_user, {"n_products": F.col("n_products")}, BREADTH_BINS)
     return activity.union(breadth).drop("density").withColumnRenamed("n", "n_users")

@@ -1,9 +1,13 @@
 """Validation, de-duplication, the basket filter and the time features."""
 
+import queue
+
 import pytest
 from pyspark.sql import functions as F
 
+from cartloom import reporting
 from cartloom.errors import MissingColumnsError
+from cartloom.functions import calendar
 from cartloom.jobs import datasets
 from cartloom.operators import basket_stats, baskets, cleaning, matrices, shoppers
 from cartloom.plans import preparation
@@ -81,10 +85,26 @@ def test_cleaning_before_or_after_the_join_or_twice_is_the_same(odd):
     assert_rows(cleaning.clean_flat_table(once), expected)
 
 
-def test_cleaning_reports_what_it_removes(spark, odd_dir, caplog):
-    with caplog.at_level("INFO", "cartloom"):
-        preparation.clean_order_lines(spark, odd_dir)
-    assert "removes 5 repeated lines and keeps 9 of 11 orders (81.8%)" in caplog.text
+@pytest.mark.parametrize("hot_order_lines", [3, baskets.HOT_ORDER_LINES])
+def test_plain_cleaning_reports_what_it_removes(spark, odd_dir, monkeypatch, hot_order_lines):
+    messages = queue.Queue()
+    monkeypatch.setattr(reporting, "announce", messages.put)
+    monkeypatch.setattr(baskets, "HOT_ORDER_LINES", hot_order_lines)
+    preparation.clean_order_lines(spark, odd_dir).collect()
+    assert "removes 5 repeated lines and keeps 9 of 11 orders (81.8%)" in messages.get(timeout=60)
+
+
+def test_reports_are_seen_whether_or_not_logging_is_on(caplog, capsys):
+    for level in ("WARNING", "INFO"):
+        with caplog.at_level(level, "cartloom"):
+            reporting.announce(f"told at {level}")
+    assert "told at WARNING" in capsys.readouterr().err and "told at INFO" in caplog.text
+
+
+def test_only_a_missing_gap_gets_the_optional_label(spark):
+    gaps = spark.createDataFrame([(None,), (-5.0,), (7.0,)], "days float")
+    labelled = gaps.select("days", calendar.gap_bucket(F.col("days"), calendar.FIRST_ORDER))
+    assert_rows(labelled, [(None, "primera_orden"), (-5.0, None), (7.0, "semana")])
 
 
 def test_purchase_frequency_by_hand(flat):

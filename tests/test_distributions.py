@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartloom.functions.ratios import at_least, ratio_sort_key, wide_product
-from cartloom.operators.distributions import describe, histograms
+from cartloom.operators.distributions import Ratio, describe, histograms
 from cartloom.operators.ranking import with_index, with_running_totals
 from tests.support import assert_rows
 
@@ -54,10 +54,16 @@ def test_fractions_on_an_edge_go_to_the_upper_bin(spark, bins):
     values = [value for value in values if Fraction(1, 3) <= value <= Fraction(7, 3)]
     frame = spark.createDataFrame([value.as_integer_ratio() for value in values], "n int, d int")
     places = [min(int((value - Fraction(1, 3)) * bins / 2), bins - 1) for value in values]
-    counts = histograms(frame, {"ratio": F.col("n") / F.col("d")}, bins).select("bin", "n")
+    counts = histograms(frame, {"ratio": Ratio(F.col("n"), F.col("d"))}, bins).select("bin", "n")
     assert_rows(counts, [(place, places.count(place)) for place in range(bins)])
 
 
+def test_small_values_between_huge_extremes_stay_on_their_side_of_an_edge(spark):
+    frame = spark.createDataFrame([(x,) for x in (-1e15, -1.0, -1e-30, 0.0, 1e15)], "x double")
+    binned = histograms(frame, {"x": F.col("x")}, 32).where("n > 0")
+    assert_rows(binned.select("bin", "n"), [(0, 1), (15, 2), (16, 1), (31, 1)])
+
+
 def test_histogram_of_one_value_is_widened_and_that_of_none_has_no_bins(spark):
     binned = histograms(spark.range(4), {"one": F.lit(3), "none": F.lit(None)}, 2)
     assert_rows(binned, [("one", 0, 2.5, 3.0, 0, 0.0), ("one", 1, 3.0, 3.5, 4, 2.0)])

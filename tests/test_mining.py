@@ -55,10 +55,17 @@ def test_itemsets_agree_with_fp_growth(spark):
     sets = random_sets(4, n=128)
     lists = spark.createDataFrame([(sorted(held),) for held in sets], "items array<bigint>")
     expected = FPGrowth(minSupport=0.0625).fit(lists).freqItemsets.collect()
-    found = frequent_itemsets(as_baskets(spark, sets), 0.0625, None).select("items", "n_baskets")
+    found = frequent_itemsets(as_baskets(spark, sets), 0.0625, 12).select("items", "n_baskets")
     assert_rows(found, [(sorted(row["items"]), row.freq) for row in expected])
 
 
+def test_twelve_product_bundle_agrees_with_an_independent_count(spark):
+    sets = [held | set(range(20, 32)) if i < 5 else held for i, held in enumerate(random_sets(7))]
+    counts = Counter(part for held in sets for part in subsets(held, len(held)))
+    found = frequent_itemsets(as_baskets(spark, sets), 0.0625, None).select("items", "n_baskets")
+    assert_rows(found, [(list(items), n) for items, n in counts.items() if n >= 5])
+
+
 def test_rule_exactly_on_all_three_thresholds_is_kept(spark):
     # In doubles, 0.07 * 300 is above 21 and 0.3 / 0.25 is not above 1.2.
     sets = [{1, 2}] * 21 + [{1, 3}] * 49 + [{2, 4}] * 54 + [{5, 6}] * 176
