@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+from operator import add, mul
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartloom.config import FactorSettings, RuleSettings
-from cartloom.execution import materialize, run_together
-from cartloom.operators.baskets import basket_lines, build_baskets, user_product_counts
+from cartloom.execution import broadcast_if_small, counted_lookup, materialize, run_together
+from cartloom.operators.baskets import basket_lines, build_baskets, live_counts, user_product_counts
 from cartloom.operators.factors import FactorModel, fit_factors
+from cartloom.operators.fold_in import FACTOR_ROW_WEIGHT, fold_in
 from cartloom.operators.matrices import user_product_matrix
+from cartloom.operators.reshape import stack
 from cartloom.operators.rules import mine_rules
+from cartloom.sources import filesystem
 from cartloom.sources.store import StoredTable
 from cartloom.sources.workspace import Workspace
 
+REFRESHED_USERS = "refreshed"
+
 
 def train_rules(
     baskets: DataFrame,
@@ -39,7 +49,7 @@ def train_factors(
     """Fit the factor model, store it in place of an older one, and return it as stored.
 
     The purchase counts that it learned from are stored with it, so that serving can leave out
-    what a user has bought without going back to the history.
+    what a user has bought without going back to the history. So are its settings.
     """
     with workspace.factors.new_version() as folder:
         user_product_counts(clean_lines).write.parquet(f"{folder}/purchases")
@@ -47,21 +57,77 @@ def train_factors(
         model = fit_factors(user_product_matrix(purchases), settings)
         model.users.write.parquet(f"{folder}/users")
         model.products.write.parquet(f"{folder}/products")
+        filesystem.write_note(workspace.spark, f"{folder}/settings", json.dumps(asdict(settings)))
     return load_factors(workspace)
 
 
-def load_factors(workspace: Workspace) -> FactorModel:
-    """The stored factor model; fails if there is none."""
-    folder = workspace.factors.current()
-    parts = ("users", "products", "purchases")
-    return FactorModel(*(workspace.spark.read.parquet(f"{folder}/{part}") for part in parts))
+def load_factors(workspace: Workspace, as_trained: bool = False) -> FactorModel:
+    """The stored factor model, by default with its refreshed users; fails if there is none."""
+
+    def parts(folder: str, *names: str) -> list[DataFrame]:
+        return [workspace.spark.read.parquet(f"{folder}/{name}") for name in names]
+
+    model = FactorModel(*parts(workspace.factors.current(), "users", "products", "purchases"))
+    refreshed = workspace.factors.attachment(REFRESHED_USERS)
+    if as_trained or not refreshed.exists():
+        return model
+    return model.with_users(*parts(refreshed.current(), "users", "purchases"))
 
 
-def train_both(baskets: DataFrame, workspace: Workspace) -> None:
-    """Train and store both models side by side, with their default settings."""
+def refresh_users(live_lines: DataFrame, workspace: Workspace) -> DataFrame:
+    """Give the feed's shoppers current vectors from the stored product factors, without training.
+
+    The vectors are stored beside the model, together with these users' history and live purchases.
+    They always start from the model as trained, so a second run on the same feed changes nothing.
+    Returns ``user_id, is_new, n_pairs, n_new_pairs, factors, own_score``; the last is the vector's
+    mean score for the user's own products.
+    """
+    spark, model = workspace.spark, load_factors(workspace, as_trained=True)
+    note = filesystem.read_note(spark, f"{workspace.factors.current()}/settings")
+    settings = FactorSettings(**json.loads(note))
+    products = model.products.select(F.col("id").alias("product_id"), F.col("factors").alias("own"))
+    products = broadcast_if_small(products, FACTOR_ROW_WEIGHT * products.count())
+
+    live = materialize(live_counts(live_lines).join(products, "product_id", "left_semi"))
+    shoppers = counted_lookup(live.select("user_id").distinct())
+    origins = {"history": model.purchases.join(shoppers, "user_id", "left_semi"), "live": live}
+    pairs = materialize(
+        stack("origin", origins)
+        .groupBy("user_id", "product_id")
+        .agg(F.sum("frequency").alias("frequency"), F.every(F.col("origin") == "live").alias("new"))
+    )
+    with workspace.factors.attachment(REFRESHED_USERS).new_version() as folder:
+        renamed = pairs.toDF("id", "other_id", "frequency", "new")
+        fold_in(renamed, model.products, settings).write.parquet(f"{folder}/users")
+        pairs.drop("new").write.parquet(f"{folder}/purchases")
+
+    users = spark.read.parquet(f"{folder}/users").withColumnRenamed("id", "user_id")
+    score = F.aggregate(F.zip_with("factors", "own", mul), F.lit(0.0), add)
+    profiles = (
+        pairs.join(users, "user_id")
+        .join(products, "product_id")
+        .groupBy("user_id")
+        .agg(
+            F.every("new").alias("is_new"),
+            F.count_if("new").alias("n_new_pairs"),
+            F.avg(score).alias("own_score"),
+        )
+    )
+    return users.join(profiles, "user_id").select(
+        "user_id", "is_new", "n_pairs", "n_new_pairs", "factors", "own_score"
+    )
+
+
+def train_both(
+    baskets: DataFrame,
+    workspace: Workspace,
+    rules: RuleSettings = RuleSettings(),
+    als: FactorSettings = FactorSettings(),
+) -> None:
+    """Train and store both models side by side."""
     trainings = (
-        lambda: train_factors(basket_lines(baskets), workspace),
-        lambda: train_rules(baskets, workspace, require_itemsets=False),
+        lambda: train_factors(basket_lines(baskets), workspace, als),
+        lambda: train_rules(baskets, workspace, rules, require_itemsets=False),
     )
     run_together(workspace.spark, trainings)
 

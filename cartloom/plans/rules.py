@@ -1,4 +1,7 @@
-"""Association rules, reports on them, and the recommendations that they give."""
+"""Association rules, reports on them, and the recommendations that they give.
+
+A query that is given a ``workspace_dir`` reads the rules stored there instead of mining them.
+"""
 
 from __future__ import annotations
 
@@ -67,21 +70,27 @@ def sampled_association_rules(
 
 
 def rule_recs_by_product(
-    spark: SparkSession, source_dir: str, product_id: int | None = None
+    spark: SparkSession,
+    source_dir: str,
+    product_id: int | None = None,
+    workspace_dir: str | None = None,
 ) -> DataFrame:
     """For every product, or a given one, the ten products that the rules offer with it."""
     source = SourceTables(spark, source_dir)
-    lists = recommend.rules_for_products(_mined(source), product_id=product_id)
+    lists = recommend.rules_for_products(_rules(source, workspace_dir), product_id=product_id)
     return with_product_name(lists, source.products, "recommended_id", "recommended_name").select(
         "product_id", "pos", "recommended_id", "recommended_name", "confidence", "lift", "support"
     )
 
 
-def rule_recs_by_user(spark: SparkSession, source_dir: str) -> DataFrame:
+def rule_recs_by_user(
+    spark: SparkSession, source_dir: str, workspace_dir: str | None = None
+) -> DataFrame:
     """For every user, what the rules suggest with the product that they buy most."""
     history = datasets.history_baskets(SourceTables(spark, source_dir))
     counts = baskets.user_product_counts(baskets.basket_lines(history))
-    return recommend.rules_for_users(rules.mine_rules(history), counts)
+    stored = workspace_dir and train.load_rules(Workspace.under(spark, workspace_dir))
+    return recommend.rules_for_users(stored or rules.mine_rules(history), counts)
 
 
 def popular_baseline_recs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,28 +99,47 @@ def popular_baseline_recs(spark: SparkSession, source_dir: str) -> DataFrame:
     return recommend.popular_for_users(datasets.all_users(source), datasets.history_baskets(source))
 
 
-def strongest_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+def strongest_rules(
+    spark: SparkSession, source_dir: str, workspace_dir: str | None = None
+) -> DataFrame:
     """The twenty rules with the highest lift, under readable labels."""
     source = SourceTables(spark, source_dir)
-    return rules.strongest_rules(_mined(source), source.products)
+    return rules.strongest_rules(_rules(source, workspace_dir), source.products)
 
 
-def rule_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def rule_summary(
+    spark: SparkSession, source_dir: str, workspace_dir: str | None = None
+) -> DataFrame:
     """The strength of the rule model and how much of the catalog it reaches."""
     source = SourceTables(spark, source_dir)
-    return rules.rule_summary(_mined(source), source.products)
+    return rules.rule_summary(_rules(source, workspace_dir), source.products)
 
 
-def rule_metric_histograms(spark: SparkSession, source_dir: str) -> DataFrame:
+def rule_metric_histograms(
+    spark: SparkSession, source_dir: str, workspace_dir: str | None = None
+) -> DataFrame:
     """How support, confidence and lift are spread over the rules."""
-    return rules.metric_histograms(_mined(SourceTables(spark, source_dir)))
+    return rules.metric_histograms(_rules(SourceTables(spark, source_dir), workspace_dir))
 
 
-def leading_antecedents(spark: SparkSession, source_dir: str) -> DataFrame:
+def leading_antecedents(
+    spark: SparkSession, source_dir: str, workspace_dir: str | None = None
+) -> DataFrame:
     """The ten products that trigger most rules."""
     source = SourceTables(spark, source_dir)
-    return rules.leading_antecedents(_mined(source), source.products)
+    return rules.leading_antecedents(_rules(source, workspace_dir), source.products)
+
+
+def rule_drift(spark: SparkSession, source_dir: str, workspace_dir: str | None = None) -> DataFrame:
+    """Which stored rules still hold on production baskets, which have lapsed and which are new."""
+    source, workspace = SourceTables(spark, source_dir), Workspace.under(spark, workspace_dir)
+    history = datasets.history_baskets(source)
+    if workspace_dir is None:
+        train.train_rules(history, workspace, require_itemsets=False)
+    return rules.rule_drift(train.load_rules(workspace), history, datasets.live_baskets(source))
 
 
-def _mined(source: SourceTables) -> DataFrame:
+def _rules(source: SourceTables, workspace_dir: str | None) -> DataFrame:
+    if workspace_dir:
+        return train.load_rules(Workspace.under(source.spark, workspace_dir))
     return rules.mine_rules(datasets.history_baskets(source))

@@ -3,12 +3,8 @@
 import numpy as np
 import pytest
 
-from cartloom.operators.neighbours import (
-    Search,
-    approximate_neighbours,
-    best_items,
-    exact_neighbours,
-)
+from cartloom.operators import cell_search
+from cartloom.operators.neighbours import Search, best_items, exact_neighbours
 from cartloom.plans import factors, factors_sql
 from tests.support import assert_rows, rows_of, run_sql
 
@@ -57,7 +53,12 @@ def test_best_items_leave_out_the_excluded_even_if_little_remains(spark, monkeyp
     assert_rows(found, best_of(queries @ items.T, 5, lambda *pair: pair not in excluded))
 
 
-def test_approximate_neighbours_on_clusters_with_a_hot_group_of_copies(spark):
+@pytest.mark.parametrize("max_fanout", [5, 1_024])
+def test_approximate_neighbours_on_clusters_with_a_hot_group_of_copies(
+    spark, monkeypatch, max_fanout
+):
+    monkeypatch.setattr(cell_search, "MAX_FANOUT", max_fanout)
+    monkeypatch.setattr(cell_search, "MAX_PROBED_SHARE", 0.7)
     chance = np.random.default_rng(3)
     matrix = chance.normal(size=(12, 16))[chance.integers(12, size=900)]
     matrix += chance.normal(scale=0.4, size=matrix.shape)
@@ -65,10 +66,17 @@ def test_approximate_neighbours_on_clusters_with_a_hot_group_of_copies(spark):
     similarity = cosines(matrix)
     np.fill_diagonal(similarity, -2)
     tenth = np.sort(similarity, axis=1)[:, -10]
-    found = rows_of(approximate_neighbours(as_vectors(spark, matrix), Search(block_rows=40)))
+    vectors, search = as_vectors(spark, matrix), Search(block_rows=200)
+    found = rows_of(cell_search.approximate_neighbours(vectors, search, cell_rows=25))
     assert len({row[:2] for row in found}) == len(found)
     assert all(score == pytest.approx(similarity[query, item]) for query, item, score, _ in found)
-    assert sum(score >= tenth[query] - 1e-9 for query, _, score, _ in found) > 0.8 * 9_000
+    assert 0.8 * 9_000 < sum(score >= tenth[query] - 1e-9 for query, _, score, _ in found) < 9_000
+
+
+def test_vectors_without_clusters_are_searched_exactly(spark):
+    matrix = np.random.default_rng(4).normal(size=(300, 64))
+    found = cell_search.approximate_neighbours(as_vectors(spark, matrix), cell_rows=20)
+    assert_rows(found, best_of(cosines(matrix), 10, lambda query, item: query != item))
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "odd_dir", "empty_dir"])
