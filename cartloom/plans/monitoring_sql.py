@@ -2,13 +2,7 @@
 
 from cartloom.plans.evaluation_sql import SERVED_SCORES
 from cartloom.plans.profiles_sql import SOURCE_NULL_PROFILE
-from cartloom.plans.shared_sql import CLEAN_LINES
-
-_LIVE_LINES = """
-live_lines AS (
-    SELECT * FROM (SELECT DISTINCT order_id, product_id FROM live_order_lines)
-    QUALIFY count(*) OVER (PARTITION BY order_id) >= 2
-)"""
+from cartloom.plans.shared_sql import CLEAN_LINES, LIVE_LINES
 
 # Reads periods(period) and current_sizes(period, size), and tests each against clean_sizes.
 SIZE_TESTS = """
@@ -42,20 +36,22 @@ size_tests AS (
 
 DATA_QUALITY_CHECKS = f"""
 WITH nulls AS ({SOURCE_NULL_PROFILE}),
-checks(table_name, check_name, n_bad) AS (
-    SELECT DISTINCT table_name, 'columns', 0 FROM nulls
-    UNION ALL
-    SELECT table_name, 'null_rate', count(*) FILTER (2 * n_null > n_rows) FROM nulls GROUP BY ALL
-    UNION ALL SELECT 'basket_orders', 'hour_range', count(*) FROM basket_orders
-    WHERE order_hour_of_day NOT BETWEEN 0 AND 23
-    UNION ALL SELECT 'basket_orders', 'dow_range', count(*) FROM basket_orders
-    WHERE order_dow NOT BETWEEN 0 AND 6
-    UNION ALL SELECT 'order_products_prior', 'reordered_domain', count(*) FROM order_products_prior
-    WHERE reordered NOT IN (0, 1)
+checks(table_name, check_name, n_bad, names) AS (
+    SELECT DISTINCT table_name, 'columns', 0, [] FROM nulls
+    UNION ALL SELECT table_name, 'null_rate', count(*) FILTER (2 * n_null > n_rows),
+                     list_sort(list(column_name) FILTER (2 * n_null > n_rows))
+    FROM nulls GROUP BY table_name
+    UNION ALL SELECT 'basket_orders', 'hour_range', count(*), ['order_hour_of_day']
+    FROM basket_orders WHERE order_hour_of_day NOT BETWEEN 0 AND 23
+    UNION ALL SELECT 'basket_orders', 'dow_range', count(*), ['order_dow']
+    FROM basket_orders WHERE order_dow NOT BETWEEN 0 AND 6
+    UNION ALL SELECT 'order_products_prior', 'reordered_domain', count(*), ['reordered']
+    FROM order_products_prior WHERE reordered NOT IN (0, 1)
 )
-SELECT *, n_bad = 0 AS passed,
+SELECT * EXCLUDE (names), n_bad = 0 AS passed,
        if(max(n_bad) OVER (PARTITION BY table_name) > 0, 'error', 'ok') AS table_status,
-       if(max(n_bad) OVER () > 0, 'warning', 'ok') AS section_status
+       if(max(n_bad) OVER () > 0, 'warning', 'ok') AS section_status,
+       if(passed, [], names) AS bad_columns
 FROM checks
 """
 
@@ -73,7 +69,7 @@ GROUP BY deployment, artifact, min_kb
 """
 
 DRIFT_BASKET_SIZE = f"""
-WITH {CLEAN_LINES}, {_LIVE_LINES},
+WITH {CLEAN_LINES}, {LIVE_LINES},
 periods AS (SELECT 0 AS period),
 current_sizes AS (SELECT 0 AS period, count(*) AS size FROM live_lines GROUP BY order_id),
 {SIZE_TESTS}
@@ -81,7 +77,7 @@ SELECT * EXCLUDE (period) FROM size_tests
 """
 
 DRIFT_PRODUCT_FREQUENCY = f"""
-WITH {CLEAN_LINES}, {_LIVE_LINES},
+WITH {CLEAN_LINES}, {LIVE_LINES},
 shares AS (
     SELECT side, product_id, count(*) / sum(count(*)) OVER (PARTITION BY side) AS share
     FROM (SELECT 1 AS side, product_id FROM clean_lines
@@ -103,15 +99,50 @@ FROM walk
 """
 
 DRIFT_SIZE_HISTOGRAM = f"""
-WITH {CLEAN_LINES}, {_LIVE_LINES},
-sizes(side, size, n) AS (
-    SELECT 'baseline', size, 1 FROM clean_sizes
-    UNION ALL SELECT 'current', count(*), 1 FROM live_lines GROUP BY order_id
-    UNION ALL SELECT unnest(['baseline', 'current']), size, 0 FROM range(1, 41) sizes(size)
+WITH {CLEAN_LINES}, {LIVE_LINES},
+sizes(side, size) AS (
+    SELECT 'baseline', size FROM clean_sizes
+    UNION ALL SELECT 'current', count(*) FROM live_lines GROUP BY order_id
+)
+SELECT side, basket_size, count(*) FILTER (size = basket_size) AS n_orders,
+       n_orders / nullif(count(size), 0) AS share, avg(size) AS mean_size,
+       median(size) AS median_size
+FROM (SELECT DISTINCT unnest(['baseline', 'current']) AS side, size AS basket_size FROM sizes)
+LEFT JOIN sizes USING (side) GROUP BY side, basket_size
+"""
+
+DRIFT_STABILITY_INDEX = f"""
+WITH {CLEAN_LINES}, {LIVE_LINES},
+observations(measure, old, value) AS (
+    SELECT 'basket_size', true, size FROM clean_sizes
+    UNION ALL SELECT 'basket_size', false, count(*) FROM live_lines GROUP BY order_id
+    UNION ALL SELECT 'product', true, product_id FROM clean_lines
+    UNION ALL SELECT 'product', false, product_id FROM live_lines
+),
+smoothed AS (
+    SELECT measure, value, count(*) FILTER (old) + 0.5e0 AS b,
+           count(*) FILTER (NOT old) + 0.5e0 AS c
+    FROM observations GROUP BY ALL
+),
+terms AS (
+    SELECT measure, value, b / sum(b) OVER own AS p, c / sum(c) OVER own AS q,
+           (q - p) * (ln(q) - ln(p)) AS term
+    FROM smoothed WINDOW own AS (PARTITION BY measure)
+),
+indexes AS (
+    SELECT measure, fsum(term) AS psi, list(value ORDER BY term DESC, value)[:10] AS leaders
+    FROM terms GROUP BY measure
 )
-SELECT *, n_orders / nullif(sum(n_orders) OVER (PARTITION BY side), 0) AS share
-FROM (SELECT side, least(size, 40)::INT AS basket_size, sum(n)::BIGINT AS n_orders
-      FROM sizes GROUP BY ALL)
+SELECT measure, count(*) FILTER (old) AS n_baseline, count(*) FILTER (NOT old) AS n_current,
+       count(DISTINCT value) AS n_values,
+       if(n_baseline * n_current > 0, any_value(psi), NULL) AS psi,
+       if(n_baseline * n_current > 0, any_value(leaders), NULL) AS leading_values,
+       avg(value) FILTER (sized AND old) AS baseline_mean,
+       median(value) FILTER (sized AND old) AS baseline_median,
+       avg(value) FILTER (sized AND NOT old) AS current_mean,
+       median(value) FILTER (sized AND NOT old) AS current_median
+FROM (VALUES ('basket_size', true), ('product', false)) measures(measure, sized)
+LEFT JOIN observations USING (measure) LEFT JOIN indexes USING (measure) GROUP BY measure
 """
 
 _METRIC_CHECK = f"""

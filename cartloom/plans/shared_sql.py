@@ -20,6 +20,12 @@ master_sizes AS (SELECT order_id, count(*) AS size FROM unique_lines GROUP BY AL
 clean_sizes AS (SELECT * FROM master_sizes WHERE size >= 2),
 pairs AS (SELECT user_id, product_id, count(*) AS frequency FROM clean_lines GROUP BY ALL)"""
 
+LIVE_LINES = """
+live_lines AS (
+    SELECT * FROM (SELECT DISTINCT order_id, product_id FROM live_order_lines)
+    QUALIFY count(*) OVER (PARTITION BY order_id) >= 2
+)"""
+
 CATALOG = """
 catalog AS (
     SELECT product_id, product_name, aisle_id, aisle, department_id, department
