@@ -9,22 +9,34 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from datetime import UTC, datetime
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartloom import plans
-from cartloom.config import LIST_LENGTH, Config, load_config
-from cartloom.jobs import evaluate, explore, ingest, monitor, prepare, publish, refresh, train
+from cartloom.config import Config, load_config
+from cartloom.execution import materialize
+from cartloom.jobs import (
+    backtest,
+    evaluate,
+    explore,
+    ingest,
+    monitor,
+    prepare,
+    product_pages,
+    publish,
+    refresh,
+    train,
+    update,
+)
 from cartloom.operators import factors, recommend, rules
 from cartloom.operators.catalog import with_product_name
+from cartloom.operators.order_files import delivered_orders
 from cartloom.session import build_session
 from cartloom.sources import schemas
 from cartloom.sources.tables import SourceTables
 from cartloom.sources.workspace import Workspace
 from cartloom.streaming import jobs as streams
-from cartloom.streaming.sink import StreamSettings
 
 STREAMS = {
     "lines": streams.EnrichedLines,
@@ -46,7 +58,7 @@ class Commands:
 
     def refresh(self) -> DataFrame:
         """Prepare, train both models, evaluate and monitor; resumes a stopped run."""
-        return refresh.refresh(self.source.spark, self.config, self.options.run_id)
+        return refresh.refresh(self.source.spark, self.config, self.options.again)
 
     def load(self) -> DataFrame:
         """Read the six source tables in full and report what each column holds."""
@@ -76,9 +88,24 @@ class Commands:
         """Score the stored models on the held-out orders."""
         return evaluate.evaluate_stored_models(self.source, self.workspace, self.config.evaluation)
 
+    def backtest(self) -> DataFrame:
+        """Split the orders as configured, then train, store and score both models."""
+        return backtest.backtest(self.source.spark, self.config)
+
+    def evaluate_pages(self) -> DataFrame:
+        """Score the lists of product pages on the held-out carts."""
+        baskets, settings = train.stored_baskets(self.workspace.clean_lines), self.config.evaluation
+        return product_pages.evaluate_product_pages(self.source, self.workspace, baskets, settings)
+
+    def refresh_users(self) -> DataFrame:
+        """Give the feed's shoppers current vectors in the stored factor model."""
+        return train.refresh_users(self.source.live_lines, self.workspace).groupBy("is_new").count()
+
     def publish(self) -> DataFrame:
         """Store a list for every product page and home page."""
-        lists = publish.publish_lists(self.source, self.workspace)
+        lists = publish.publish_lists(
+            self.source, self.workspace, self.config.evaluation.list_length
+        )
         return lists.groupBy("surface", "source").count()
 
     def monitor(self) -> DataFrame:
@@ -91,12 +118,19 @@ class Commands:
         """Parse the delivered order files, quarantine bad lines and upsert the rest."""
         lines = self.source.read(schemas.ORDER_FILE_LINES)
         outcomes = ingest.ingest_lines(lines, self.workspace)
-        ingest.merge_parsed(outcomes, self.source.orders, self.workspace)
+        delivered = materialize(delivered_orders(outcomes))
+        ingest.merge_orders(delivered, self.source.orders, self.workspace)
         return outcomes.groupBy("status").count()
 
+    def update_tables(self) -> DataFrame:
+        """Carry the delivered order files through to the cleaned history and purchase counts."""
+        lines, settings = self.source.read(schemas.ORDER_FILE_LINES), self.config.cleaning
+        update.apply_deliveries(lines, self.source, self.workspace, settings)
+        return update.order_changes(self.source, self.workspace, settings).groupBy("change").count()
+
     def recommend(self) -> DataFrame:
         """Show one list from the stored models."""
-        options, k = self.options, self.options.top
+        options, k = self.options, self.options.top or self.config.evaluation.list_length
         if options.user is not None:
             model = train.load_factors(self.workspace)
             key, listed = "product_id", factors.factors_for_users(model, k, options.user)
@@ -110,7 +144,9 @@ class Commands:
 
     def stream(self) -> DataFrame:
         """Run a streaming job over the production feed."""
-        settings = StreamSettings(interval=self.options.every)
+        settings = self.config.streams
+        if self.options.every:
+            settings = replace(settings, interval=self.options.every)
         return STREAMS[self.options.job](self.source, self.workspace, settings).catch_up()
 
 
@@ -137,14 +173,13 @@ def build_parser() -> argparse.ArgumentParser:
             jobs[name] = commands.add_parser(name.replace("_", "-"), help=method.__doc__)
             jobs[name].add_argument("--config", required=True, help="the TOML configuration")
             jobs[name].set_defaults(run=method)
-    today = datetime.now(UTC).date().isoformat()
-    jobs["refresh"].add_argument("--run-id", default=today, help="default: today's date in UTC")
+    jobs["refresh"].add_argument("--again", action="store_true", help="redo finished stages too")
     jobs["train_rules"].add_argument("--sample", action="store_true", help="mine only the sample")
     subject = jobs["recommend"].add_mutually_exclusive_group(required=True)
     subject.add_argument("--product", type=int, help="what the rules offer with this product")
     subject.add_argument("--similar-to", type=int, help="the products most like this one")
     subject.add_argument("--user", type=int, help="new products for this user")
-    jobs["recommend"].add_argument("--top", type=int, default=LIST_LENGTH, help="list length")
+    jobs["recommend"].add_argument("--top", type=int, help="default: the configured list length")
     jobs["stream"].add_argument("job", choices=STREAMS)
     jobs["stream"].add_argument("--every", help="keep running at this interval, such as '1 minute'")
 

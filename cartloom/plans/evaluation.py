@@ -5,9 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.config import LIST_LENGTH, FactorSettings
+from cartloom.config import (
+    LIST_LENGTH,
+    Config,
+    EvaluationSettings,
+    FactorSettings,
+    SourceSettings,
+    SplitSettings,
+)
 from cartloom.execution import materialize
-from cartloom.jobs import datasets, evaluate, train
+from cartloom.jobs import backtest, datasets, evaluate, product_pages, train
 from cartloom.operators import evaluation, impact, sampling
 from cartloom.operators.matrices import user_product_matrix
 from cartloom.sources import schemas
@@ -51,6 +58,39 @@ def evaluate_models(
     return evaluate.evaluate_stored_models(source, workspace)
 
 
+def backtest_models(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    split: SplitSettings = SplitSettings(),
+    settings: EvaluationSettings = EvaluationSettings(),
+) -> DataFrame:
+    """Split the orders without their labels, train both models, and score them and popularity."""
+    folders = Workspace.under(spark, output_dir).folders
+    config = Config(SourceSettings(source_dir), folders, split=split, evaluation=settings)
+    return backtest.backtest(spark, config)
+
+
+def evaluate_product_pages(
+    spark: SparkSession, source_dir: str, workspace_dir: str | None = None
+) -> DataFrame:
+    """How well each kind of product page foresees the rest of a cart from its first product.
+
+    Given a ``workspace_dir``, it scores the models stored there instead of training them.
+    """
+    source, workspace = SourceTables(spark, source_dir), Workspace.under(spark, workspace_dir)
+    baskets = datasets.history_baskets(source)
+    if workspace_dir is None:
+        train.train_both(baskets, workspace)
+    return product_pages.evaluate_product_pages(source, workspace, baskets)
+
+
+def live_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each two outside recommenders, whether production bought more from one's lists."""
+    source = SourceTables(spark, source_dir)
+    return evaluation.head_to_head(source.served_lists, source.live_lines)
+
+
 def als_random_split_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """How well the factor model finds a random fifth of the pairs that is hidden from training."""
     counts = datasets.user_product_counts(SourceTables(spark, source_dir))

@@ -73,3 +73,53 @@ SELECT *, aov_baseline + 0.1 * avg_price AS aov_projected,
        100 * (aov_projected / nullif(aov_baseline, 0) - 1) AS lift_pct
 FROM models
 """
+
+LIVE_MODEL_COMPARISON = """
+WITH bought AS (SELECT DISTINCT user_id, product_id, true AS bought FROM live_order_lines),
+outcomes AS (
+    SELECT model, user_id, bool_or(pos BETWEEN 1 AND 10 AND bought IS NOT NULL) AS hit
+    FROM served_lists LEFT JOIN bought USING (user_id, product_id)
+    WHERE user_id IN (SELECT user_id FROM bought) GROUP BY ALL
+),
+duels AS (
+    SELECT a.model AS model_a, b.model AS model_b, a.hit AS hit_a, b.hit AS hit_b
+    FROM outcomes a JOIN outcomes b USING (user_id)
+),
+models AS (SELECT DISTINCT model FROM served_lists)
+SELECT model_a, model_b, count(hit_a) AS n_users, avg(hit_a::INT) AS hit_rate_a,
+       avg(hit_b::INT) AS hit_rate_b, count(*) FILTER (hit_a AND NOT hit_b) AS only_a,
+       count(*) FILTER (hit_b AND NOT hit_a) AS only_b,
+       (only_a - only_b) / sqrt(nullif(only_a + only_b, 0)) AS z,
+       CASE WHEN z > 1.96 THEN model_a WHEN z < -1.96 THEN model_b END AS winner
+FROM models a(model_a) JOIN models b(model_b) ON model_a < model_b
+LEFT JOIN duels USING (model_a, model_b) GROUP BY model_a, model_b
+"""
+
+# The rows of evaluate_product_pages that do not depend on trained factors.
+COUNTED_PRODUCT_PAGE_SCORES = f"""
+WITH RECURSIVE {RULE_LISTS}, {POPULAR_LISTS},
+carts AS (
+    SELECT order_id AS user_id, list(DISTINCT product_id) AS held,
+           first(product_id ORDER BY add_to_cart_order NULLS LAST, product_id) AS anchor
+    FROM order_products_train JOIN basket_orders USING (order_id)
+    WHERE eval_set = 'train' GROUP BY order_id HAVING len(held) > 1
+),
+truth AS (
+    SELECT user_id, product_id FROM carts, unnest(held) h(product_id) WHERE product_id <> anchor
+),
+truth_sizes AS (SELECT user_id, len(held) - 1 AS n_truth FROM carts),
+pages(model, anchor, pos, product_id) AS (
+    SELECT 'rules', product_id, pos, recommended_id FROM product_lists
+    UNION ALL
+    SELECT 'together', a.product_id, row_number() OVER (
+        PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id) AS place, b.product_id
+    FROM clean_lines a JOIN clean_lines b USING (order_id)
+    WHERE a.product_id <> b.product_id GROUP BY a.product_id, b.product_id QUALIFY place <= 10
+    UNION ALL
+    SELECT 'popular', anchor, row_number() OVER (PARTITION BY anchor ORDER BY pos), product_id
+    FROM (SELECT DISTINCT anchor FROM carts), popular WHERE product_id <> anchor
+),
+lists AS (SELECT model, user_id, pos, product_id FROM carts JOIN pages USING (anchor)), {_SCORES}
+SELECT model, k, n_carts, n_users AS n_served, columns('_at_k') * n_users / n_carts
+FROM model_scores, (SELECT count(*) AS n_carts FROM carts)
+"""

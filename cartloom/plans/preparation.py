@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.config import DEFAULT_SEED, CleaningSettings
-from cartloom.execution import materialize
+from cartloom.functions.calendar import FIRST_ORDER
 from cartloom.functions.ratios import exact
-from cartloom.jobs import datasets, ingest, prepare
+from cartloom.jobs import datasets, ingest, prepare, update
 from cartloom.operators import baskets, cleaning, sampling
 from cartloom.sources import schemas
 from cartloom.sources.tables import SourceTables
@@ -30,11 +30,11 @@ def master_train(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The flat history without repeated products or one-product orders, with time features."""
-    source = SourceTables(spark, source_dir)
-    clean = datasets.clean_master(source)
-    prepare.log_cleaning(source)
-    return clean
+    """The flat history without repeated products or one-product orders, with time features.
+
+    When the result is computed, that same pass reports the repeats removed and the orders kept.
+    """
+    return datasets.clean_master(SourceTables(spark, source_dir))
 
 
 def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,29 +71,38 @@ def merge_order_files(
     return merged.drop("source_line")
 
 
-def sample_whole_orders(
-    spark: SparkSession, source_dir: str, n_orders: int | None = None, seed: int = DEFAULT_SEED
+def update_model_tables(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A repeatable random sample of whole baskets: by default 6% of them, at most 200,000.
+    """Carry delivered orders through to the cleaned history and purchase counts; list each change.
 
-    The orders are drawn first, so only their lines are ever cleaned.
+    The tables are prepared first unless ``output_dir`` holds them. A missing gap gets a label.
     """
-    source = SourceTables(spark, source_dir)
-    population = materialize(datasets.clean_sizes(source).select("order_id"))
+    source, workspace = SourceTables(spark, source_dir), Workspace.under(spark, output_dir)
+    settings = CleaningSettings(null_label=FIRST_ORDER)
+    if not workspace.purchase_frequency.exists():
+        prepare.prepare_tables(source, workspace, settings)
+    update.apply_deliveries(source.read(schemas.ORDER_FILE_LINES), source, workspace, settings)
+    return update.order_changes(source, workspace, settings)
+
+
+def sample_whole_orders(
+    spark: SparkSession, source_dir: str, n_orders: int | None = None, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """A repeatable random sample of whole baskets: by default 6% of them, at most 200,000."""
+    history = datasets.history_baskets(SourceTables(spark, source_dir))
+    population = history.where("is_head").select("order_id")
     if n_orders is None:
         share = math.ceil(exact(SAMPLE_SHARE) * population.count())
         n_orders = min(share, CleaningSettings.sample_orders)
-    lines = sampling.keep_sampled(source.prior_lines, population, n_orders, seed)
-    return baskets.basket_lines(baskets.history_baskets(source.orders, materialize(lines))).select(
+    return baskets.basket_lines(sampling.keep_sampled(history, population, n_orders, seed)).select(
         "order_id", "product_id", "user_id", F.col("basket_size").cast("int")
     )
 
 
 def temporal_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split orders into history and each user's last order, for data without usable labels."""
-    source = SourceTables(spark, source_dir)
-    lines = source.prior_lines.unionByName(source.train_lines, allowMissingColumns=True)
-    return sampling.temporal_split(source.orders, lines)
+    return sampling.temporal_split(*datasets.unlabelled_orders(SourceTables(spark, source_dir)))
 
 
 def random_split(spark: SparkSession, source_dir: str) -> DataFrame:

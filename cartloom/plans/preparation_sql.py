@@ -74,6 +74,30 @@ SELECT * FROM winners
 UNION ALL SELECT *, NULL FROM basket_orders ANTI JOIN winners USING (order_id)
 """
 
+UPDATE_MODEL_TABLES = f"""
+WITH merged AS MATERIALIZED (SELECT * EXCLUDE (source_file) FROM ({MERGE_ORDER_FILES})),
+held AS (WITH {CLEAN_LINES} SELECT order_id, true AS was_held FROM clean_sizes),
+lines AS (
+    WITH basket_orders AS (FROM merged), {CLEAN_LINES} SELECT *, {TIME_FEATURES} FROM clean_lines
+),
+orders AS (
+    SELECT order_id, user_id, time_of_day,
+           if(days_since_prior_order IS NULL, 'primera_orden', days_bucket) AS days_bucket,
+           count(*) AS n_products
+    FROM lines GROUP BY ALL
+),
+users AS (
+    SELECT user_id, count(DISTINCT product_id) AS user_products, count(reordered) AS user_purchases
+    FROM lines GROUP BY ALL
+)
+SELECT order_id,
+       CASE WHEN n_products IS NULL THEN 'removed' WHEN was_held IS NULL THEN 'added'
+            WHEN order_id IN (SELECT order_id FROM (FROM merged EXCEPT FROM basket_orders))
+            THEN 'corrected' ELSE 'kept' END AS change,
+       user_id, time_of_day, days_bucket, n_products, user_products, user_purchases
+FROM orders JOIN users USING (user_id) FULL JOIN held USING (order_id)
+"""
+
 TEMPORAL_SPLIT = """
 WITH sizes AS (
     SELECT order_id, count(DISTINCT product_id) AS n_products

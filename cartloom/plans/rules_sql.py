@@ -1,6 +1,6 @@
 """The results of :mod:`cartloom.plans.rules` in DuckDB SQL."""
 
-from cartloom.plans.shared_sql import CLEAN_LINES, HISTOGRAM
+from cartloom.plans.shared_sql import CLEAN_LINES, HISTOGRAM, LIVE_LINES
 
 # Reads held(order_id, item). Each frequent set carries the list of the baskets that hold it.
 _MINING = """
@@ -154,3 +154,31 @@ SELECT row_number() OVER (ORDER BY count(*) DESC, product_id)::INT AS pos, produ
 FROM (SELECT unnest(antecedents) AS product_id FROM rules) JOIN names USING (product_id)
 GROUP BY product_id, name QUALIFY pos <= 10
 """
+
+_MEASURED = """(
+    SELECT count(*) FILTER (has_left AND has_right) / nullif(count(*), 0) AS {side}_support,
+           count(*) FILTER (has_left AND has_right) / nullif(count(*) FILTER (has_left), 0)
+               AS {side}_confidence,
+           {side}_confidence * count(*) / nullif(count(*) FILTER (has_right), 0) AS {side}_lift
+    FROM (SELECT list_has_all(items, antecedents) AS has_left,
+                 list_has_all(items, consequents) AS has_right
+          FROM (SELECT list(product_id) AS items FROM {lines} GROUP BY order_id))
+)"""
+
+RULE_DRIFT = f"""
+WITH {CLEAN_LINES}, {LIVE_LINES},
+origins AS (
+    (WITH RECURSIVE {_RULES} SELECT antecedents, consequents, 'lapsed' AS origin FROM rules)
+    UNION ALL
+    (WITH RECURSIVE held AS (SELECT order_id, product_id AS item FROM live_lines),
+     clean_sizes AS (SELECT DISTINCT order_id FROM live_lines), {_MINING.format(max_length=3)}
+     SELECT antecedents, consequents, 'new' FROM rules)
+),
+compared AS MATERIALIZED (
+    SELECT antecedents, consequents, if(count(*) = 2, 'holds', max(origin)) AS status
+    FROM origins GROUP BY ALL
+)
+SELECT * FROM compared,
+    LATERAL {_MEASURED.format(side="baseline", lines="clean_lines")},
+    LATERAL {_MEASURED.format(side="current", lines="live_lines")}
+"""

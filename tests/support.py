@@ -5,13 +5,16 @@ from __future__ import annotations
 import importlib
 import math
 import os
+import tomllib
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from cartloom.cli import named_queries
 from cartloom.sources import schemas
@@ -22,6 +25,7 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (sql := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
+SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
 TABLES = [table for table in vars(schemas).values() if isinstance(table, schemas.Table)]
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -36,6 +40,8 @@ ARROW_TYPES = {
 
 def data_folder(scale: str) -> str:
     """One of the folders of generated tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -66,6 +72,19 @@ def linked_source(folder: Path, original: str, without: Sequence[str] = ()) -> s
     return str(folder)
 
 
+def derived_source(folder: Path, original: str, **statements: str) -> str:
+    """A source folder in which some tables are DuckDB statements over those of another one."""
+    linked_source(folder, original, list(statements))
+    for name, sql in statements.items():
+        run_sql(original, f"COPY ({sql}) TO '{folder}/{name}.parquet'")
+    return str(folder)
+
+
+def stop(*_arguments, **_options):
+    """Stands in for a step that must not run, or at which a job is to stop."""
+    raise InterruptedError
+
+
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over the tables of a source folder."""
     with duckdb.connect() as connection:
@@ -97,6 +116,15 @@ def assert_matches_sql(frame: DataFrame, folder: str, sql: str) -> None:
     assert_rows(frame, rows)
 
 
+def rows_in_shape(spark: SparkSession, name: str, folder: str) -> list[Row]:
+    """The rows of a named query, which must have its declared columns, types and key."""
+    result, shape = QUERIES[name](spark, folder), SHAPES[name]
+    assert result.schema.simpleString() == StructType.fromDDL(shape["columns"]).simpleString()
+    rows = result.collect()
+    assert len({repr([row[column] for column in shape["key"]]) for row in rows}) == len(rows)
+    return rows
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, float) and wanted is not None:
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -1,24 +1,27 @@
 """The factor model and everything served from the two stored models."""
 
 import csv
+import shutil
 from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from cartloom.config import EvaluationSettings, FactorSettings
+from cartloom.config import EvaluationSettings, FactorSettings, RuleSettings
 from cartloom.errors import MissingDataError
 from cartloom.jobs import datasets, evaluate, publish, train
-from cartloom.operators import factors, recommend
+from cartloom.operators import factors, fold_in, recommend
+from cartloom.operators.matrices import user_product_matrix
 from cartloom.plans import evaluation as evaluation_plans
-from cartloom.plans import evaluation_sql
+from cartloom.plans import evaluation_sql, live_sql
 from cartloom.plans import factors as factor_plans
+from cartloom.plans import rules as rule_plans
 from cartloom.plans.shared_sql import CLEAN_LINES, TRUTH
 from cartloom.sources.tables import SourceTables
 from cartloom.sources.workspace import Workspace
 from tests import odd_shop
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_rows, rows_of, run_sql, stop
 
 
 class Trained:
@@ -26,6 +29,7 @@ class Trained:
 
     def __init__(self, spark, folder, root):
         self.source, self.workspace = SourceTables(spark, folder), Workspace.under(spark, root)
+        self.root = root
         train.train_both(datasets.history_baskets(self.source), self.workspace)
         self.model = train.load_factors(self.workspace)
         users, products = rows_of(self.model.users), rows_of(self.model.products)
@@ -51,6 +55,14 @@ def trained(spark, small_dir, tmp_path_factory) -> Trained:
     return Trained(spark, small_dir, str(tmp_path_factory.mktemp("trained")))
 
 
+def best_fit(fixed, frequencies):
+    """The vector that minimizes the training objective, straight from its definition."""
+    weights, bought = np.sqrt(1 + 40 * frequencies), frequencies > 0
+    penalty = np.sqrt(0.01 * bought.sum()) * np.eye(fixed.shape[1])
+    targets = np.r_[weights * bought, np.zeros(fixed.shape[1])]
+    return np.linalg.lstsq(np.r_[weights[:, None] * fixed, penalty], targets)[0]
+
+
 def lists_of(rows):
     lists = defaultdict(list)
     for subject, pos, *entry in sorted(rows):
@@ -183,6 +195,85 @@ def test_every_page_gets_one_list_from_the_first_model_that_has_one(trained):
     assert_rows(publish.publish_lists(trained.source, trained.workspace), expected)
 
 
+def test_popular_product_is_left_off_its_own_fallback_page(odd, workspace, monkeypatch):
+    no_rules = RuleSettings(min_support=1)
+    train.train_both(datasets.history_baskets(odd), workspace, no_rules, FactorSettings(2, 1))
+    similar = publish.similar_products
+    monkeypatch.setattr(publish, "similar_products", lambda *given: similar(*given).limit(0))
+    best, *rest = rows_of(recommend.popular_products(train.load_factors(workspace).purchases, 3))
+    page = publish.publish_lists(odd, workspace, 3).where(f"subject_id = {best[1]}")
+    expected = [("product_page", best[1], pos - 1, "popular", other) for pos, other, _ in rest]
+    assert_rows(page, expected)
+
+
+def test_one_user_and_one_product_are_served_without_training(
+    spark, trained, small_dir, monkeypatch
+):
+    for step in ("jobs.train.fit_factors", "jobs.train.mine_rules", "operators.rules.mine_rules"):
+        monkeypatch.setattr(f"cartloom.{step}", stop)
+    user, product = trained.user_ids[0], train.load_rules(trained.workspace).first().antecedents[0]
+    assert factor_plans.als_user_recs(spark, small_dir, user, trained.root).count() == 10
+    assert factor_plans.als_similar_products(spark, small_dir, product, trained.root).count() == 10
+    assert rule_plans.rule_recs_by_product(spark, small_dir, product, trained.root).count() > 0
+
+
+def test_product_that_everyone_buys_is_shared_out_and_solved_in_parts(spark, trained, monkeypatch):
+    monkeypatch.setattr(factors, "BUYERS_PER_ITEM", len(trained.user_ids) // 2)
+    monkeypatch.setattr(fold_in, "PAIRS_PER_PART", 16)
+    fit, most_buyers = factors.ALS.fit, []
+
+    def watched_fit(als, cells):
+        most_buyers.append(max(n for _, n in cells.groupBy("product_index").count().collect()))
+        return fit(als, cells)
+
+    monkeypatch.setattr(factors.ALS, "fit", watched_fit)
+    bag = trained.model.users.selectExpr("id", f"{odd_shop.HIGHEST_ID}L", "3L")
+    model = factors.fit_factors(user_product_matrix(trained.model.purchases.union(bag)))
+    users, products = (np.array([r[2] for r in rows_of(s)]) for s in (model.users, model.products))
+    bought, scores = np.c_[trained.bought, np.ones(len(users), bool)], users @ products.T
+    assert most_buyers[0] < 0.7 * len(users)
+    assert scores[bought].mean() > 0.8 and scores[~bought].mean() < 0.3
+    np.testing.assert_allclose(products[-1], best_fit(users, np.full(len(users), 3)), atol=1e-4)
+
+
+def test_refreshed_users_get_the_best_fit_and_new_lists(
+    spark, trained, small_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(train, "fit_factors", stop)
+    root = str(shutil.copytree(trained.root, tmp_path / "copy"))
+    _, counts = run_sql(small_dir, live_sql.STREAM_USER_ITEM_COUNTS)
+    by_user = defaultdict(list)
+    for user, product, history, live, frequency, _ in counts:
+        if product in trained.product_ids:
+            by_user[user].append((trained.product_ids.index(product), history, live, frequency))
+
+    runs = [rows_of(factor_plans.refresh_live_users(spark, small_dir, root)) for _ in range(2)]
+    shoppers = sorted(user for user, pairs in by_user.items() if any(pair[2] for pair in pairs))
+    assert [row[0] for row in runs[0]] == shoppers and any(row[1] for row in runs[0])
+    for user, is_new, n_pairs, n_new_pairs, vector, own_score in runs[0] + runs[1]:
+        columns, history, _, frequency = np.array(by_user[user]).T
+        assert (is_new, n_pairs) == (user not in trained.user_ids, len(columns))
+        assert n_new_pairs == (history == 0).sum()
+        frequencies = np.bincount(columns, frequency, len(trained.products))
+        expected = best_fit(trained.products, frequencies)
+        np.testing.assert_allclose(vector, expected, atol=1e-4)
+        assert own_score == pytest.approx((trained.products[columns] @ expected).mean(), abs=1e-4)
+
+    served = rows_of(factor_plans.als_user_recs(spark, small_dir, workspace_dir=root))
+    assert {row[0] for row in served} == {*trained.user_ids, *shoppers}
+    assert not {(row[0], row[2]) for row in served} & {row[:2] for row in counts}
+    stored = rows_of(train.load_factors(Workspace.under(spark, root)).users)
+    others = [row for row in rows_of(trained.model.users) if row[0] not in shoppers]
+    assert [row for row in stored if row[0] not in shoppers] == others
+
+
+def test_product_pages_are_scored_over_all_carts(spark, trained, small_dir):
+    scores = evaluation_plans.evaluate_product_pages(spark, small_dir, trained.root)
+    _, expected = run_sql(small_dir, evaluation_sql.COUNTED_PRODUCT_PAGE_SCORES)
+    assert_rows(scores.where("model <> 'als'"), expected)
+    assert scores.where("model = 'als' AND k = 10").first().hit_rate_at_k > 0.05
+
+
 def test_lists_hit_held_out_orders_far_more_often_than_chance(spark, medium_dir):
     unbought = "FROM truth ANTI JOIN pairs USING (user_id, product_id)"
     _, truth = run_sql(medium_dir, f"WITH {CLEAN_LINES}, {TRUTH} {unbought}")
@@ -224,7 +315,10 @@ def test_extreme_ids_survive_training_and_short_catalogs_give_short_lists(odd, w
         factor_plans.als_product_map,
         factor_plans.als_parameter_search,
         factor_plans.publish_recommendations,
+        factor_plans.refresh_live_users,
         evaluation_plans.evaluate_models,
+        evaluation_plans.backtest_models,
+        evaluation_plans.evaluate_product_pages,
     ],
 )
 def test_empty_history_gives_no_rows(spark, empty_dir, query):

@@ -22,14 +22,22 @@ from cartloom.errors import (
     NoFrequentItemsError,
     UnusableSourceError,
 )
-from cartloom.jobs import datasets, evaluate, explore, ingest, prepare, train
+from cartloom.jobs import datasets, evaluate, explore, ingest, prepare, train, update
 from cartloom.jobs.refresh import refresh
 from cartloom.plans import assortment_sql, features_sql, preparation_sql, rules_sql
 from cartloom.sources import schemas
 from cartloom.sources.csv_files import write_csv
 from cartloom.sources.tables import SourceTables
 from cartloom.sources.workspace import Workspace
-from tests.support import assert_matches_sql, assert_rows, linked_source, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    derived_source,
+    linked_source,
+    rows_of,
+    run_sql,
+    stop,
+)
 
 
 def quick_config(source_dir, root) -> Config:
@@ -43,10 +51,6 @@ def without_column(folder, original, table, column) -> str:
     return str(folder)
 
 
-def stop(*_arguments, **_options):
-    raise InterruptedError
-
-
 def test_preparation_stores_four_tables_and_a_rerun_replaces_them(odd, odd_dir, workspace):
     prepare.prepare_tables(odd, workspace, CleaningSettings(min_products=1))
     prepare.prepare_tables(odd, workspace, CleaningSettings(sample_orders=4))
@@ -95,6 +99,42 @@ def test_merging_files_one_by_one_out_of_order_and_twice_changes_nothing(odd, od
     assert_matches_sql(merged.drop("source_line"), odd_dir, preparation_sql.MERGE_ORDER_FILES)
 
 
+def test_a_delivery_writes_only_its_changes_and_a_repeat_nothing(spark, odd, workspace):
+    line = spark.sql("SELECT 'a.csv' AS file_name, 2L AS line_no, '77,1,test,1,1,1,' AS line")
+    for _ in range(2):
+        assert ingest.merge_lines(line, odd.orders, workspace).count() == odd.orders.count() + 1
+    [patch] = workspace.orders.attachment("patches").versions().values()
+    assert len(pq.read_table(f"{patch}/rows")) == len(workspace.orders.versions()) == 1
+
+
+def test_updated_tables_equal_a_fresh_preparation_despite_a_stop(
+    spark, small_dir, tmp_path, workspace, monkeypatch
+):
+    source = SourceTables(spark, small_dir)
+    prepare.prepare_tables(source, workspace)
+    lines = source.read(schemas.ORDER_FILE_LINES)
+    order_id = workspace.clean_lines.read().first().order_id
+    # The same order is given to one user and then to another, and the first update stops halfway.
+    moves = [
+        f"SELECT 'z{user}' AS file_name, 2 AS line_no, '{order_id},{user},prior,,,,' AS line"
+        for user in (1, 2)
+    ]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(update, "purchase_frequency", stop)
+        update.apply_deliveries(lines.union(spark.sql(moves[0])), source, workspace)
+    update.apply_deliveries(spark.sql(moves[1]), source, workspace)
+
+    everything = " UNION ALL ".join(["FROM order_file_lines", *moves])
+    delivered = derived_source(tmp_path / "a", small_dir, order_file_lines=everything)
+    orders = f"SELECT * EXCLUDE (source_file) FROM ({preparation_sql.MERGE_ORDER_FILES})"
+    merged = derived_source(tmp_path / "b", delivered, basket_orders=orders)
+    assert_matches_sql(workspace.clean_lines.read(), merged, preparation_sql.CLEAN_ORDER_LINES)
+    assert_matches_sql(workspace.purchase_frequency.read(), merged, features_sql.PURCHASE_FREQUENCY)
+    update.apply_deliveries(lines, source, workspace)
+    assert workspace.clean_lines.attachment("patches").latest() == 2
+    assert workspace.purchase_frequency.attachment("patches").latest() == 1
+
+
 def test_exploration_stores_its_chart_data(odd, odd_dir, workspace):
     explore.explore(odd, workspace)
     assert len(list(Path(workspace.folders.reports, "exploration").iterdir())) == 16
@@ -120,22 +160,46 @@ def test_stopped_refresh_resumes_without_redoing_stages(spark, odd_dir, tmp_path
 
     monkeypatch.setattr(prepare, "prepare_tables", stop)
     with pytest.raises(InterruptedError):
-        refresh(spark, config, run_id="next day")
+        refresh(spark, config, again=True)
     with pytest.raises(InterruptedError):
         refresh(spark, replace(config, rules=RuleSettings(min_lift=2.0)))
 
 
+def test_refresh_starts_anew_when_the_history_changes(spark, odd_dir, tmp_path, monkeypatch):
+    ran = []
+
+    def stage(name):
+        return lambda: ran.append(name) or spark.range(1)
+
+    stages = {name: stage(name) for name in ("a", "monitor")}
+    monkeypatch.setattr("cartloom.jobs.refresh._stages", lambda *_: stages)
+    copied = {name: f"FROM {name}" for name in ("basket_orders", "live_order_lines")}
+    config = quick_config(derived_source(tmp_path / "in", odd_dir, **copied), tmp_path)
+
+    def stages_run_after_changing(*tables):
+        for table in tables:
+            run_sql(odd_dir, f"COPY (FROM {table} LIMIT 3) TO '{tmp_path}/in/{table}.parquet'")
+        ran.clear()
+        refresh(spark, config)
+        return ran
+
+    assert stages_run_after_changing() == ["a", "monitor"]
+    assert stages_run_after_changing("live_order_lines") == ["monitor"]
+    assert stages_run_after_changing("basket_orders") == ["a", "monitor"]
+
+
 def test_refresh_stops_on_unusable_sources_before_writing(spark, odd_dir, tmp_path):
     no_weekday = without_column(tmp_path / "b", odd_dir, "basket_orders", "order_dow")
     cases = [
         (linked_source(tmp_path / "a", odd_dir, ["aisles"]), UnusableSourceError),
-        (no_weekday, UnusableSourceError),
         (linked_source(tmp_path / "c", odd_dir, ["order_products_train"]), MissingDataError),
         (linked_source(tmp_path / "d", odd_dir, ["live_order_lines"]), MissingDataError),
     ]
     for folder, error in cases:
         with pytest.raises(error):
             refresh(spark, quick_config(folder, tmp_path / "out"))
+    with pytest.raises(UnusableSourceError, match="basket_orders: lacks order_dow"):
+        refresh(spark, quick_config(no_weekday, tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 
 

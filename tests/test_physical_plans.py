@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from cartloom import execution
-from tests.support import QUERIES
+from tests.support import QUERIES, stop
 
 
 @pytest.fixture
@@ -70,6 +70,41 @@ def test_no_cross_join_row_udf_or_window_over_a_whole_table(plan_of, name):
     assert not re.search(r"windowspecdefinition\([^,]* (ASC|DESC)", plan)
 
 
+@pytest.mark.parametrize(
+    "name, table, n_scans",
+    [
+        ("matrix_sparsity", "order_products_prior", 1),
+        ("sample_whole_orders", "order_products_prior", 1),
+        ("clean_order_lines", "order_products_prior", 1),
+        ("ranking_metrics_by_model", "order_products_train", 1),
+        ("ranking_metrics_by_model", "served_lists", 2),
+        ("basket_size_uplift", "order_products_train", 1),
+    ],
+)
+def test_tables_are_not_scanned_again(plan_of, name, table, n_scans):
+    assert plan_of(name).count(f"{table}.parquet") == n_scans
+
+
+def test_size_statistics_sort_nothing_across_tasks(plan_of):
+    assert "rangepartitioning" not in plan_of("basket_size_stats")
+
+
+def test_one_block_of_items_needs_no_shuffle_after_scoring(plan_of):
+    assert "query_id" not in shuffle_keys(plan_of("vector_neighbours"))
+
+
+def test_whole_baskets_get_their_columns_without_a_shuffle(plan_of):
+    _, _, below_mapping = plan_of("basket_transactions").partition("ArrowEvalPython")
+    assert below_mapping and "Exchange" not in below_mapping
+
+
+def test_a_table_is_probed_for_hot_keys_once(spark, monkeypatch):
+    lines = spark.range(10)
+    execution.hot_key_filter(lines, "id", 5)
+    monkeypatch.setattr(execution, "_probe", stop)
+    assert execution.hot_key_filter(lines, "id", 5) is None
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,25 +1,47 @@
-"""Every named query that SQL can state gives the same rows as that statement does in DuckDB."""
+"""Every named query has its declared shape, and the rows of its DuckDB statement if it has one."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from cartloom.execution import run_together
-from tests.support import QUERIES, STATEMENTS, assert_matches_sql
+from cartloom.execution import checkpoint_root
+from tests.support import QUERIES, STATEMENTS, assert_rows, rows_in_shape, run_sql
+
+QUERIES_AT_ONCE = 6
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, small_dir, odd_dir, empty_dir):
+    """The selected queries under way side by side, since each alone leaves most cores idle."""
+
+    def folders(name):
+        if name not in STATEMENTS:
+            return [small_dir]
+        # Training refuses to store a model without itemsets, which the tests of the jobs cover.
+        return [small_dir, odd_dir] + ([] if name == "train_association_rules" else [empty_dir])
+
+    checkpoint_root(spark)
+    selected = (item for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {
+        name: {folder: pool.submit(rows_in_shape, spark, name, folder) for folder in folders(name)}
+        for name in (item.callspec.params["name"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
+def test_query_without_sql_gives_rows_on_generated_tables(runs, name, small_dir):
+    assert runs[name][small_dir].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_sql_on_generated_odd_and_empty_tables(
-    spark, name, small_dir, odd_dir, empty_dir
-):
-    def comparison(folder):
-        def compare():
-            try:
-                assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
-            except Exception as error:
-                error.add_note(f"on the tables in {folder}")
-                raise
-
-        return compare
-
-    # Training refuses to store a model without itemsets, which the tests of the jobs cover.
-    folders = [small_dir, odd_dir] + ([] if name == "train_association_rules" else [empty_dir])
-    run_together(spark, map(comparison, folders))
+def test_query_matches_sql_on_generated_odd_and_empty_tables(runs, name):
+    for folder, run in runs[name].items():
+        try:
+            rows, (columns, expected) = run.result(), run_sql(folder, STATEMENTS[name])
+            assert all(list(row.asDict()) == columns for row in rows[:1])
+            assert_rows(rows, expected)
+        except Exception as error:
+            error.add_note(f"on the tables in {folder}")
+            raise
