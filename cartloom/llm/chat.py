@@ -74,7 +74,7 @@ def format_windows(
 
 
 def read_back(windows: DataFrame) -> DataFrame:
-    """Per window, from its text and mask alone: its new ``turns`` and its ``targets``, unescaped."""
+    """Per window, from its text and mask alone: its new ``turns`` and ``targets``, unescaped."""
     text = F.col("text")
 
     def target(span: Column) -> Column:
@@ -155,8 +155,10 @@ def _cut_into_segments(rows: DataFrame, budget: WindowBudget) -> DataFrame:
 
 
 def _prefix_sums(values: Column) -> Column:
-    start = F.array(F.lit(0).cast("long"))
-    return F.aggregate(values, start, lambda s, value: F.array_append(s, F.element_at(s, -1) + value))
+    def extend(sums: Column, value: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + value)
+
+    return F.aggregate(values, F.array(F.lit(0).cast("long")), extend)
 
 
 def _windows(segments: DataFrame, budget: WindowBudget) -> DataFrame:

@@ -30,7 +30,7 @@ _SPELLED_ROLE = rf"(?s)^{re.escape(OTHER_ROLE)}(.*?){re.escape(OTHER_TEXT)}"
 
 
 def escape(text: Column) -> Column:
-    """Put one more backslash after the bracket of each control string. Other text stays as it is."""
+    """Put one more backslash after the bracket of each control string. Other text is unchanged."""
     return F.regexp_replace(text, rf"([<\[]){_CONTROL_TAIL}", r"$1\\")
 
 

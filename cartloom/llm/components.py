@@ -44,7 +44,8 @@ def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
     inner = connected_components(contracted.distinct(), depth + 1).toDF("target", "component")
     targets = merges.groupBy("target").agg(F.count("*").alias("group_size")).join(inner, "target")
     labelled = join_groups(merges.drop("group_size"), materialize(targets), "target", "left")
-    return materialize(labelled.select("node", F.coalesce("component", "target").alias("component")))
+    component = F.coalesce("component", "target").alias("component")
+    return materialize(labelled.select("node", component))
 
 
 def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

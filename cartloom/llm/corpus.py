@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.execution import broadcast_if_small, materialize
-from cartloom.llm.joins import lookup_side
+from cartloom.execution import broadcast_if_small, counted_lookup, materialize
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,7 +29,7 @@ def row_key(docs: DataFrame) -> Column:
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, but for those whose ``row_key`` is listed."""
-    keys = lookup_side(unwanted.select("row_key"))
+    keys = counted_lookup(unwanted.select("row_key"))
     return docs.join(keys, row_key(docs) == keys["row_key"], "left_anti")
 
 
@@ -39,7 +38,9 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     Of rows that repeat both id and text, one stays. Only the exceptions are joined to the corpus.
     """
-    tally = verdicts.groupBy("row_key").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    tally = verdicts.groupBy("row_key").agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("n")
+    )
     exceptions = materialize(tally.where(~F.col("kept") | (F.col("n") > 1)))
     n_exceptions, n_repeated = exceptions.agg(F.count("*"), F.count_if("kept")).first()
 

@@ -84,7 +84,9 @@ def winnow(grams: np.ndarray, owners: np.ndarray, window: int, gram: int) -> np.
     return np.flatnonzero(chosen)
 
 
-def _overlap(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
+def _overlap(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int
+) -> DataFrame:
     if min(window_words, gram_words) < 1:
         raise ValueError("Windows and grams need at least one word")
     item_seeds = materialize(_item_seeds(benchmark, window_words, gram_words))

@@ -34,9 +34,8 @@ BACKGROUND_SHARE = 0.01
 SWITCH_PENALTY = 12.0
 MAX_WORD_EVIDENCE = 6.0
 POINTS_PER_NAT = 64
-RESULT_TYPE = (
-    "struct<lang: string, score: double, spans: array<struct<start: long, end: long, lang: string>>>"
-)
+SPAN_TYPE = "struct<start: long, end: long, lang: string>"
+RESULT_TYPE = f"struct<lang: string, score: double, spans: array<{SPAN_TYPE}>>"
 
 
 class LanguageModel(NamedTuple):

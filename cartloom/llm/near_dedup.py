@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.execution import materialize
+from cartloom.execution import counted_lookup, materialize
 from cartloom.llm.components import connected_components
 from cartloom.llm.corpus import kept_once, row_key
-from cartloom.llm.joins import counted, join_groups, lookup_side
+from cartloom.llm.joins import counted, join_groups
 from cartloom.llm.sketches import Similarity, profile, signature
 from cartloom.llm.verification import verified_links
 
@@ -49,7 +49,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = materialize(_distinct_sets(signed))
     members = materialize(_bucket_members(nodes))
 
-    wanted = lookup_side(members.select("node", "row_key").distinct())
+    wanted = counted_lookup(members.select("node", "row_key").distinct())
     candidates = texts.join(wanted, "row_key").dropDuplicates(["node"])
     profiles = candidates.select("node", profile(F.col("text"), similarity).alias("profile"))
     profiles = materialize(profiles.select("node", "profile.*"))

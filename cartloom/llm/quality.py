@@ -68,7 +68,8 @@ class QualityModel(NamedTuple):
             def per_text(per_word: np.ndarray) -> np.ndarray:
                 return list_sums(per_word.astype(np.float64)[subwords.codes], bounds)
 
-            sums = [list_sums(row.take(subwords.features), subwords.bounds) for row in feature_logits]
+            per_feature = (row.take(subwords.features) for row in feature_logits)
+            sums = [list_sums(row, subwords.bounds) for row in per_feature]
             n_features = np.maximum(per_text(np.diff(subwords.bounds)), 1)
             logits = np.column_stack([per_text(row) / n_features for row in sums]) + bias
             return pa.array(_softmax(logits)[:, 1])

@@ -107,7 +107,7 @@ class Encoder:
         return ids[places], bounds_of(lengths)[np.searchsorted(cuts, block.bounds)]
 
     def _encode_each(self, words: TextBlock) -> np.ndarray:
-        """The ids of words end to end. Those that begin at an edge can follow any other in a call."""
+        """The ids of words end to end. One that begins at an edge can follow any other."""
         is_long = np.diff(words.bounds) > LONG_WORD_BYTES
         opens_call = ~_word_edges(words)[words.bounds[:-1]] | is_long | np.roll(is_long, 1)
         opens_call[:1] = True
@@ -115,7 +115,8 @@ class Encoder:
         for first, end in pairwise([*np.flatnonzero(opens_call), len(is_long)]):
             text = raw[words.bounds[first] : words.bounds[end]].decode()
             if is_long[first]:
-                parts.append(np.array(self._plain.encode(text, add_special_tokens=False).ids, "<u4"))
+                encoding = self._plain.encode(text, add_special_tokens=False)
+                parts.append(np.array(encoding.ids, "<u4"))
             else:
                 parts.append(self._by_rank.encode_to_numpy(text, allowed_special="all"))
         return np.concatenate(parts)

@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.execution import counted_lookup
 from cartloom.llm.corpus import text_or_empty
-from cartloom.llm.joins import lookup_side
 
 
 def in_fold(n_folds: int, fold: int) -> Column:
@@ -24,9 +24,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int, seed: in
     """
     known = labels.select("doc_id", F.col("label").cast("int")).dropna().distinct()
     drawn = known.withColumn("draw", F.xxhash64(F.col("doc_id").cast("long"), "label", F.lit(seed)))
-    zeros, ones = (drawn.where(F.col("label") == c).orderBy("draw").limit(per_class) for c in (0, 1))
+    classes = (drawn.where(F.col("label") == label) for label in (0, 1))
+    zeros, ones = (rows.orderBy("draw").limit(per_class) for rows in classes)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    chosen = texts.join(lookup_side(zeros.union(ones)), "doc_id")
+    chosen = texts.join(counted_lookup(zeros.union(ones)), "doc_id")
     return chosen.groupBy("draw", "label").agg(F.min("text").alias("text"))
 
 

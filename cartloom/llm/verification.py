@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from cartloom.execution import counted_lookup
 from cartloom.llm.arrays import bounds_of, concatenated_ranges
-from cartloom.llm.joins import lookup_side
 from cartloom.llm.sketches import Similarity, odd_bits
 
 ROWS_PER_BATCH = 1024
@@ -50,9 +50,9 @@ def verified_links(seats: DataFrame, profiles: DataFrame, similarity: Similarity
     def confirm(tile: list[Seat]) -> Iterable[tuple]:
         return _spanning_links(tile, similarity)
 
-    sketched = profiles.join(lookup_side(seats), "node").select(*Seat._fields[:-1])
+    sketched = profiles.join(counted_lookup(seats), "node").select(*Seat._fields[:-1])
     needed = _map_tiles(sketched, screen, "tile long, node long, side long, probe boolean")
-    complete = profiles.join(lookup_side(needed), "node").select(*Seat._fields)
+    complete = profiles.join(counted_lookup(needed), "node").select(*Seat._fields)
     return _map_tiles(complete, confirm, "left long, right long")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartloom.llm import chat_template as template
 from cartloom.llm.chat import WindowBudget, audit_windows, format_windows
 from tests.llm.support import ODD_TEXTS, prose, with_clashing_columns
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows
 
 FRAGMENTS = [*template.CONTROL_STRINGS, "[", "<", "\\", "/", "INST]", "s>", "$1", " ", "\n", "🙂"]
 
@@ -72,7 +72,8 @@ def test_short_conversation_is_one_window_with_the_answer_under_the_mask(spark):
 
 @pytest.mark.parametrize("segment_turns", [7, 256])
 def test_windows_are_those_of_a_greedy_cut(spark, segment_turns):
-    chance, budget, rows, expected = random.Random(2), WindowBudget(60, 2, 25, segment_turns), [], []
+    chance, budget = random.Random(2), WindowBudget(60, 2, 25, segment_turns)
+    rows, expected = [], []
     for conv_id in range(30):
         has_system = conv_id % 2
         sizes = [chance.choice([3, 5, 9, 14, 20, 70]) for _ in range(chance.randint(2, 40))]

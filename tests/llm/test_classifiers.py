@@ -97,7 +97,8 @@ def test_without_two_classes_every_text_scores_the_prior(spark, train):
 def test_sample_is_bounded_for_each_class(spark):
     docs = corpus(spark, [(i, "text") for i in range(100)] * 2)
     labels = as_labels(spark, [(i, int(i < 3)) for i in range(100)])
-    assert rows_of(labelled_sample(docs, labels, 10, 0).groupBy("label").count()) == [(0, 10), (1, 3)]
+    sample = labelled_sample(docs, labels, 10, 0)
+    assert rows_of(sample.groupBy("label").count()) == [(0, 10), (1, 3)]
 
 
 def test_filter_keeps_whole_rows_of_good_texts(spark):

@@ -41,7 +41,8 @@ def test_every_shared_window_is_found_and_nothing_else(
     passages = [prose(chance, 30) for _ in range(8)] + [prose(chance, 60, ["x", "y"])]
     items = [*enumerate(passages + ["la " * 12, "Short ITEM!", "漢字かな", "?!", None])]
     items += [items[0], (1, "second text of item one"), (None, "nameless item"), (99, passages[2])]
-    texts = [prose(chance, 80, ["x", "y"]) for _ in range(10)] + ["la " * 9, "la " * 500, *ODD_TEXTS]
+    texts = [prose(chance, 80, ["x", "y"]) for _ in range(10)]
+    texts += ["la " * 9, "la " * 500, *ODD_TEXTS]
     for length in list(range(7, 14)) * 10:
         start, words = chance.randrange(31 - length), chance.choice(passages[:8]).split()
         planted = ", ".join(words[start : start + length]).upper()
