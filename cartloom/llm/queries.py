@@ -14,7 +14,7 @@ from cartloom.llm.packing import cut_into_pieces, pack_pieces
 from cartloom.llm.quality import QualityModel, train_quality_model
 from cartloom.llm.sharding import assign_shards
 from cartloom.llm.sketches import Similarity
-from cartloom.llm.token_counts import count_section_tokens, line_sections
+from cartloom.llm.token_counts import count_section_tokens, prose_sections
 from cartloom.llm.toxicity import train_toxicity_model
 from cartloom.llm.training import in_fold
 
@@ -39,9 +39,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _predictions(docs, model.score(F.col("text")), TOXICITY_FOLD, MIN_TOXIC_SCORE)
 
 
-def line_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The tokens that each line contributes when its document is encoded whole."""
-    return count_section_tokens(read_table(spark, sf_dir, "documents"), line_sections())
+def section_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tokens that the lead and each paragraph contribute when a document is encoded whole."""
+    return count_section_tokens(read_table(spark, sf_dir, "documents"), prose_sections())
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -20,19 +20,21 @@ from cartloom.llm.corpus import text_or_empty
 from cartloom.llm.tokenizer import ENCODER_BLOCK_BYTES, Encoder, read_tokenizer
 
 CROSSING_RULES = ("largest_overlap", "first", "last")
+# Both include the white space that follows them.
+FIRST_SENTENCE = r"\A[^.!?\n]*+[.!?]*+\s*+"
+REST_OF_LINE = r"[^\n]++\s*+"
 COUNT_SCHEMA = (
     "doc_id long, section int, name string, start long, end long,"
     " n_tokens long, n_crossing long, doc_tokens long"
 )
 
 
-def line_sections() -> Column:
-    """The lines of ``text``, each with its line break: a 'title' and then 'body' lines."""
+def prose_sections() -> Column:
+    """The first sentence of ``text`` as its 'lead', then each further line as a 'paragraph'."""
+    parts = F.regexp_extract_all(text_or_empty(), F.lit(f"{FIRST_SENTENCE}|{REST_OF_LINE}"), 0)
     return F.transform(
-        F.split(text_or_empty(), "\n"),
-        lambda line, number: _section(
-            F.when(number == 0, "title").otherwise("body"), F.length(line) + 1
-        ),
+        parts,
+        lambda part, n: _section(F.when(n == 0, "lead").otherwise("paragraph"), F.length(part)),
     )
 
 

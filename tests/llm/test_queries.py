@@ -63,10 +63,10 @@ def test_held_out_labels_are_predicted_but_never_learned(
     assert rows_of(query(spark, spoilt)) == rows
 
 
-def test_packing_and_line_counts_agree_on_the_tokens_of_every_document(spark, small_dir):
+def test_packing_and_section_counts_agree_on_the_tokens_of_every_document(spark, small_dir):
     pieces = queries.packed_pieces(spark, small_dir).toPandas()
-    lines = queries.line_token_counts(spark, small_dir).toPandas()
-    n_tokens = lines.groupby("doc_id").n_tokens.sum()
+    sections = queries.section_token_counts(spark, small_dir).toPandas()
+    n_tokens = sections.groupby("doc_id").n_tokens.sum()
     assert pieces.groupby("doc_id").length.sum().equals(n_tokens + 1)
     loads = pieces.groupby("sequence_id").length.sum()
     assert loads.max() <= 2048 and len(loads) <= loads.sum() / 2048 + 2

@@ -12,7 +12,7 @@ from cartloom.llm.token_counts import (
     CROSSING_RULES,
     count_section_tokens,
     joined_fields,
-    line_sections,
+    prose_sections,
 )
 from cartloom.llm.tokenizer import read_tokenizer
 from tests.llm.support import ODD_TEXTS, corpus, prose
@@ -50,16 +50,15 @@ def test_sections_get_the_tokens_that_the_rule_gives_them(spark, rule):
     assert_rows(count_section_tokens(corpus(spark, rows), sections, rule), expected)
 
 
-def test_lines_keep_their_breaks_and_share_a_token_of_two(spark):
-    counts = count_section_tokens(corpus(spark, [(1, "Hi\n\n\nyou"), (2, None)]), line_sections())
+def test_word_that_takes_the_space_after_the_lead_counts_for_its_paragraph(spark):
+    docs = corpus(spark, [(1, "Hi. Two words\n\n\nyou"), (2, None)])
     assert_rows(
-        counts.drop("doc_tokens"),
+        count_section_tokens(docs, prose_sections()),
         [
-            (1, 0, "title", 0, 3, 2, 1),
-            (1, 1, "body", 3, 4, 0, 0),
-            (1, 2, "body", 4, 5, 1, 0),
-            (1, 3, "body", 5, 8, 1, 0),
-            (2, 0, "title", 0, 0, 0, 0),
+            (1, 0, "lead", 0, 4, 2, 0, 7),
+            (1, 1, "paragraph", 4, 16, 4, 1, 7),
+            (1, 2, "paragraph", 16, 19, 1, 0, 7),
+            (2, 0, "lead", 0, 0, 0, 0, 0),
         ],
     )
 
@@ -77,6 +76,6 @@ def test_missing_sections_unknown_rules_and_empty_tables(spark):
     assert_rows(
         count_section_tokens(docs, none), [(1, 0, None, 0, 3, 2, 0, 2), (2, 0, None, 0, 0, 0, 0, 0)]
     )
-    assert count_section_tokens(corpus(spark, []), line_sections()).collect() == []
+    assert count_section_tokens(corpus(spark, []), prose_sections()).collect() == []
     with pytest.raises(ValueError, match="Unknown rule"):
         count_section_tokens(docs, none, "middle")
