@@ -18,7 +18,7 @@ from cartloom.sources.tables import SourceTables
 
 def order_lines(source: SourceTables, split: str = HISTORY) -> DataFrame:
     """The lines of a split with their order's columns. The split also picks the line table."""
-    return catalog.with_order(source.lines(split), source.orders, split)
+    return baskets.join_orders(source.lines(split), catalog.orders_of(source.orders, split))
 
 
 def master(source: SourceTables, split: str = HISTORY) -> DataFrame:

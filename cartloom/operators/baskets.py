@@ -40,6 +40,16 @@ def per_order(lines: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
     return ordinary(lines.where(~is_hot)).unionByName(hot(lines.where(is_hot)))
 
 
+def join_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Raw lines led by their order's columns. Those of a hot order meet it where they lie."""
+
+    def hot(part: DataFrame) -> DataFrame:
+        own = orders.join(part.select("order_id").distinct(), "order_id")
+        return counted_lookup(own).join(part, "order_id")
+
+    return per_order(lines, lambda part: orders.join(part, "order_id"), hot)
+
+
 def basket_sizes(lines: DataFrame) -> DataFrame:
     """``order_id, basket_size, n_lines``: every order's distinct products and its lines."""
 

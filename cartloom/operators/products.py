@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartloom.functions.calendar import DAY_COLUMNS
 from cartloom.functions.ratios import percent, sum_or_zero
 from cartloom.functions.validity import in_range
+from cartloom.operators.baskets import join_orders
 from cartloom.operators.ranking import Order, top_rows, with_running_totals
 from cartloom.operators.reshape import row_count, total
 
@@ -101,7 +102,7 @@ def department_day_reorder(
     """``department, order_dow, n_flagged, mean_reorder`` over the orders with a valid day."""
     days = orders.where(in_range("order_dow")).select("order_id", "order_dow")
     return (
-        lines.join(days, "order_id")
+        join_orders(lines, days)
         .groupBy("product_id", "order_dow")
         .agg(F.count("reordered").alias("n_flagged"), F.sum("reordered").alias("reorders"))
         .join(product_departments, "product_id")

@@ -19,6 +19,9 @@ def test_probe_finds_a_key_with_a_third_of_the_rows_and_no_other(spark):
 @pytest.mark.parametrize(
     "name",
     [
+        "master_prior",
+        "department_weekday_reorder",
+        "matrix_sparsity",
         "clean_order_lines",
         "cleaning_audit",
         "user_purchase_profile",
@@ -34,6 +37,12 @@ def test_split_orders_give_the_same_rows(spark, odd_dir, monkeypatch, name):
     assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, STATEMENTS[name])
 
 
+def test_split_live_orders_give_the_same_counts(odd, monkeypatch):
+    expected = rows_of(baskets.live_counts(odd.live_lines))
+    monkeypatch.setattr(baskets, "HOT_ORDER_LINES", 3)
+    assert rows_of(baskets.live_counts(odd.live_lines)) == expected
+
+
 def test_huge_basket_is_kept_in_several_rows_with_one_head(spark):
     lines = spark.range(350_000).selectExpr("7L AS order_id", "id AS product_id")
     shares = baskets.build_baskets(lines).withColumn("items", F.size("items")).collect()
@@ -43,7 +52,13 @@ def test_huge_basket_is_kept_in_several_rows_with_one_head(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["clean_order_lines", "user_item_matrix", "rule_recs_by_user", "merge_order_files"],
+    [
+        "clean_order_lines",
+        "user_item_matrix",
+        "rule_recs_by_user",
+        "merge_order_files",
+        "basket_transactions",
+    ],
 )
 def test_same_rows_when_nothing_is_small_enough_to_list_or_broadcast(
     spark, odd_dir, monkeypatch, settings, name
