@@ -134,9 +134,14 @@ class _Division:
     def _with_centres(
         self, rows: DataFrame, route: Callable[[pa.Table, np.ndarray], pa.Table], shape: DataFrame
     ) -> DataFrame:
-        """Apply a function to bounded blocks of each cell's rows, together with its centres."""
+        """Apply a function to bounded blocks of each cell's rows, together with its centres.
+
+        Queries that probed a cell without items end here.
+        """
 
         def apply(block: pa.Table, own: pa.Table) -> pa.Table:
+            if not len(block) or not len(own):
+                return pa.table({})
             centres = np.frombuffer(own["centres"][0].as_py()).reshape(-1, len(block["vector"][0]))
             return route(block.drop_columns("block"), centres)
 

@@ -13,7 +13,7 @@ from cartloom.operators.ranking import Order, top_rows, with_running_totals
 from cartloom.operators.reshape import row_count, total
 
 HABITUAL_REORDER_RATE = 0.8
-# Sketches keep the 4,096 smallest hashes: 99% of the estimates are within 5% of the truth.
+# 4,096 HyperLogLog registers: 99% of the estimates are within 5% of the truth.
 REACH_SKETCH_BITS = 12
 
 
@@ -74,14 +74,13 @@ def product_features(clean_lines: DataFrame) -> DataFrame:
 
 
 def approximate_reach(lines: DataFrame) -> DataFrame:
-    """Per product: exact lines, and distinct orders and users estimated by bounded sketches.
-
-    A theta sketch stays small for a rarely sold product, and unlike a HyperLogLog sketch of the
-    same library it gives the same estimate however the lines are ordered, split or repeated.
-    """
+    """Per product: exact lines, and distinct orders and users estimated by bounded sketches."""
 
     def reach(ids: str) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(ids, REACH_SKETCH_BITS))
+        sketch = F.hll_sketch_agg(ids, REACH_SKETCH_BITS)
+        # United with itself, a sketch forgets the order of its input and estimates from its
+        # registers alone. Repeating or moving lines then changes nothing.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return lines.groupBy("product_id").agg(
         F.count("*").alias("n_lines"),

@@ -146,9 +146,10 @@ def test_estimated_reach_ignores_repeats_and_layout(spark):
         F.col("id").alias("order_id"),
         F.floor(F.col("id") / 60).alias("user_id"),
     )
-    once, repeated = (
+    repeats = lines.union(lines.where("order_id % 7 = 0")).repartition(3)
+    once, repeated, unsplit = (
         rows_of(products.approximate_reach(frame).drop("n_lines"))
-        for frame in (lines, lines.union(lines.where("order_id % 7 = 0")).repartition(3))
+        for frame in (lines, repeats, lines.coalesce(1))
     )
-    assert once == repeated
+    assert once == repeated == unsplit
     assert all(abs(orders / 20_000 - 1) < 0.05 for _, orders, _ in once)
