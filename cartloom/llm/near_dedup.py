@@ -128,8 +128,7 @@ def _unsettled_seats(members: DataFrame, components: DataFrame) -> DataFrame:
     unsettled = materialize(buckets.where(F.col("probe_cells") > 0))
 
     node, n_probe, n_member = F.col("node"), F.col("probe_cells"), F.col("member_cells")
-    outside = F.col("component") != F.col("heaviest")
-    side = F.when(outside, F.col("component")).otherwise(HIGHEST_SIDE)
+    side = F.when(_is_outside(), F.col("component")).otherwise(HIGHEST_SIDE)
     as_member = F.transform(
         F.sequence(F.lit(0), n_probe - 1),
         lambda cell: _seat(F.xxhash64("bucket", cell, _cell(n_member)), node, side, False),
@@ -138,8 +137,40 @@ def _unsettled_seats(members: DataFrame, components: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), n_member - 1),
         lambda cell: _seat(F.xxhash64("bucket", _cell(n_probe), cell), node, side, True),
     )
-    seats = F.when(outside, F.concat(as_member, as_probe)).otherwise(as_member)
-    return join_groups(labelled, unsettled, "bucket").select(F.inline(seats))
+    seats = F.when(_is_outside(), F.concat(as_member, as_probe)).otherwise(as_member)
+    return _pooled_members(labelled, unsettled).select(F.inline(seats))
+
+
+def _pooled_members(labelled: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The members of the buckets, with the buckets of one heaviest component pooled where it pays.
+
+    A family of near copies fills a bucket in most bands, and would be compared anew in each. One
+    pool compares it once. But the many small buckets along a chain of texts hardly overlap, so a
+    pool is formed only if it needs no more seats than its buckets do.
+    """
+    n_probe, n_member = F.col("probe_cells"), F.col("member_cells")
+    distinct = materialize(
+        join_groups(labelled, buckets, "bucket")
+        .groupBy("heaviest", "node", "weight", "component")
+        .agg(F.sum(n_probe + F.when(_is_outside(), n_member).otherwise(0)).alias("n_seats"))
+    )
+    pools = distinct.groupBy("heaviest").agg(
+        F.count("*").alias("group_size"),
+        F.count_if(_is_outside()).alias("n_outside"),
+        F.sum("n_seats").alias("unpooled_seats"),
+        _n_cells(F.sum(F.when(_is_outside(), F.col("weight")))).alias("probe_cells"),
+        _n_cells(F.sum("weight")).alias("member_cells"),
+    )
+    pooled_seats = F.col("group_size") * n_probe + F.col("n_outside") * n_member
+    pools = materialize(pools.where(pooled_seats <= F.col("unpooled_seats")))
+
+    marks = pools.select("heaviest", "group_size", F.lit(True).alias("is_pooled"))
+    marked = join_groups(buckets.withColumnRenamed("group_size", "size"), marks, "heaviest", "left")
+    unpooled = marked.where(F.isnull("is_pooled")).withColumn("group_size", F.col("size"))
+    columns = [*labelled.columns, "heaviest", "probe_cells", "member_cells"]
+    in_pools = join_groups(distinct, pools, "heaviest").withColumn("bucket", F.col("heaviest"))
+    in_buckets = join_groups(labelled, materialize(unpooled), "bucket")
+    return in_pools.select(columns).union(in_buckets.select(columns))
 
 
 def _keepers(nodes: DataFrame, linked: DataFrame) -> DataFrame:
@@ -155,6 +186,10 @@ def _keepers(nodes: DataFrame, linked: DataFrame) -> DataFrame:
     )
 
 
+def _is_outside() -> Column:
+    return F.col("component") != F.col("heaviest")
+
+
 def _n_cells(weight: Column) -> Column:
     return F.ceil(weight / CELL_WEIGHT)
 
