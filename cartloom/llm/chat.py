@@ -51,8 +51,9 @@ def format_windows(
 
     The result has ``conv_id``; ``first_turn``, the place from 0 of the first turn that is new in
     the window; ``n_repeated``, the turns before that one; the formatted ``text``; ``loss_spans``,
-    character ranges of it; ``n_tokens`` and ``over_budget``. ``text_tokens`` gives the token count
-    of a row's text; where it is absent or null, the count is estimated.
+    character ranges of it; ``n_tokens``; ``over_budget``; and ``is_whole``, if the conversation
+    has no other window. ``text_tokens`` gives the token count of a row's text; where it is absent
+    or null, the count is estimated.
 
     Turns are ordered by number, nulls last, and ties by role and text. A null role or text is
     empty, rows without ``conv_id`` form one conversation, and repeated rows all stay. A turn too
@@ -84,6 +85,7 @@ def read_back(windows: DataFrame) -> DataFrame:
     return windows.select(
         "conv_id",
         "first_turn",
+        "is_whole",
         new_turns.alias("turns"),
         F.transform("loss_spans", target).alias("targets"),
         F.length(text).alias("formatted_chars"),
@@ -93,42 +95,43 @@ def read_back(windows: DataFrame) -> DataFrame:
 def audit_windows(windows: DataFrame) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of the turns and targets in its windows.
 
-    SHA-256 cannot be computed in parts, so unlike formatting, this holds a conversation in one row.
+    A conversation of one window is digested where it lies. SHA-256 cannot be computed in parts,
+    so unlike formatting, this has to gather the windows of a longer one in one row.
     """
+
+    def digested(turns: Column, targets: Column) -> Column:
+        return F.struct(
+            F.sha2(turns, 256).alias("turns_sha256"),
+            F.length(targets).cast("long").alias("loss_chars"),
+            F.sha2(targets, 256).alias("loss_sha256"),
+        )
+
     lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    part = F.struct(
-        "first_turn",
-        F.array_join(lines, "").alias("turns"),
-        F.array_join("targets", "").alias("targets"),
-    )
+    texts = {"turns": F.array_join(lines, ""), "targets": F.array_join("targets", "")}
+    part = F.struct("first_turn", *(text.alias(name) for name, text in texts.items()))
     conversations = (
         read_back(windows)
         .groupBy("conv_id")
         .agg(
-            F.sort_array(F.collect_list(part)).alias("parts"),
+            F.max(F.when(F.col("is_whole"), digested(*texts.values()))).alias("digests"),
+            F.sort_array(F.collect_list(F.when(~F.col("is_whole"), part))).alias("parts"),
             F.sum(F.size("turns")).alias("n_turns"),
             F.sum("formatted_chars").alias("formatted_chars"),
             F.count("*").alias("n_windows"),
         )
     )
-    targets = F.array_join("parts.targets", "")
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(targets).cast("long").alias("loss_chars"),
-        F.sha2(targets, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_windows",
+    gathered = digested(*(F.array_join(f"parts.{name}", "") for name in texts))
+    return conversations.withColumn("digests", F.coalesce("digests", gathered)).select(
+        "conv_id", "n_turns", "digests.*", "formatted_chars", "n_windows"
     )
 
 
 def _segmented(rows: DataFrame, budget: WindowBudget) -> DataFrame:
-    """The rows with their ``segment`` and ``kind``. Most conversations are one segment."""
+    """The rows with their ``kind`` and ``segment``, which is null in an uncut conversation."""
     sizes = rows.groupBy("conversation").count()
     long = materialize(sizes.where(F.col("count") > budget.segment_turns))
     n_long = long.count()
-    whole = rows.withColumns({"segment": F.lit(0).cast("long"), "kind": F.lit(OWN)})
+    whole = rows.withColumns({"segment": F.lit(None).cast("long"), "kind": F.lit(OWN)})
     if not n_long:
         return whole
     long = broadcast_if_small(long, n_long)
@@ -183,13 +186,15 @@ def _windows(segments: DataFrame, budget: WindowBudget) -> DataFrame:
     def window(start: Column, number: Column) -> Column:
         history, new = start["history"], start["new"]
         end = F.coalesce(F.get(starts, number + 1)["new"], F.size(turns))
-        opens = (F.col("segment") == 0) & (number == 0)
-        place = F.col("segment") * budget.segment_turns + new - n_carried
+        segment = F.coalesce("segment", F.lit(0))
+        opens = (segment == 0) & (number == 0)
+        place = segment * budget.segment_turns + new - n_carried
         shown = F.concat(F.slice(turns, 1, n_system), F.slice(turns, history + 1, end - history))
         return F.struct(
             F.when(opens, 0).otherwise(place).alias("first_turn"),
             F.when(opens, 0).otherwise(n_system + new - history).alias("n_repeated"),
             (budget.max_tokens - room + before[end] - before[history]).alias("n_tokens"),
+            (F.isnull("segment") & (F.size(starts) == 1)).alias("is_whole"),
             shown.alias("turns"),
         )
 
@@ -234,5 +239,6 @@ def _rendered(windows: DataFrame, budget: WindowBudget) -> DataFrame:
             F.array_compact(F.transform("turns", loss_span)).alias("loss_spans"),
             "n_tokens",
             (F.col("n_tokens") > budget.max_tokens).alias("over_budget"),
+            "is_whole",
         )
     )
