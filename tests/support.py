@@ -121,7 +121,8 @@ def rows_in_shape(spark: SparkSession, name: str, folder: str) -> list[Row]:
     result, shape = QUERIES[name](spark, folder), SHAPES[name]
     assert result.schema.simpleString() == StructType.fromDDL(shape["columns"]).simpleString()
     rows = result.collect()
-    assert len({repr([row[column] for column in shape["key"]]) for row in rows}) == len(rows)
+    if shape["key"]:
+        assert len({repr([row[column] for column in shape["key"]]) for row in rows}) == len(rows)
     return rows
 
 
