@@ -40,7 +40,9 @@ class ToxicitySettings:
     It learns from at most ``sample_per_class`` toxic and as many clean documents, so scores follow
     the class mix of that sample. Its terms are the ``max_terms`` most telling ones whose G
     statistic against the label reaches ``min_evidence``, and the ``frequent_terms`` most common
-    ones, which may matter only in pairs. A training row is one bit for each of those terms.
+    ones, which may matter only in pairs. A training row is one bit for each of those terms. A term
+    gets a weight of its own if it adds ``min_weight_evidence`` to the fit, and keeps its vector of
+    ``rank`` numbers if its pull on the loss exceeds ``factor_penalty``.
     """
 
     sample_per_class: int = 15_000
