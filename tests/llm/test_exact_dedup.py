@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cartloom.llm import joins
+from cartloom.llm import exact_dedup, joins
 from cartloom.llm.exact_dedup import (
     chunked,
     drop_exact_duplicates,
@@ -52,6 +52,24 @@ def test_short_identifiers_are_found_out(spark):
     assert verified_width(chunk_lists, 1) > 1 and verified_width(chunk_lists, 8) == 8
 
 
+def test_a_crowded_bitmap_changes_no_group(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BITMAP_CELLS", 1)
+    rows = list(enumerate(SENTENCES + SENTENCES[:100]))
+    assert_rows(exact_duplicate_groups(corpus(spark, rows), 1, 1), grouped_by_hand(rows))
+
+
+def test_only_copied_texts_move_their_chunks(spark, monkeypatch):
+    verified = []
+
+    def watched(chunk_lists, width):
+        verified.extend(row.doc_id for row in chunk_lists.collect())
+        return verified_width(chunk_lists, width)
+
+    monkeypatch.setattr(exact_dedup, "verified_width", watched)
+    exact_duplicate_groups(corpus(spark, enumerate([*SENTENCES, SENTENCES[7]])))
+    assert sorted(verified) == [7, len(SENTENCES)]
+
+
 def test_invalid_bytes_are_compared_as_they_are(spark):
     # Made up for the test: texts that are not valid UTF-8.
     docs = spark.range(3).selectExpr("id AS doc_id", "string(if(id = 0, X'61FF', X'61FE')) AS text")
