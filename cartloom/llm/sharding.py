@@ -41,22 +41,9 @@ def assign_shards(
     order of id, nulls first, and repeated rows each get one. Ties in weight are broken by the
     groups' digests. Other columns are ignored, and an empty table gives no rows.
     """
-    if n_shards < 1:
-        raise ValueError("There must be at least one shard")
-    label = F.coalesce((F.col("text") if group is None else group).cast("string"), F.lit(""))
-    rows = materialize(
-        docs.select(
-            "doc_id",
-            (F.octet_length(text_or_empty()).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
-            *(column.alias(name) for name, column in carried.items()),
-            F.unhex(F.md5(label)).alias("digest"),
-        )
-    )
-    groups = rows.groupBy("digest").agg(
-        F.sum("size").alias("weight"), F.count("*").alias("group_size")
-    )
-    block_groups = max(block_groups, MIN_GROUPS_PER_SHARD * n_shards)
-    placed, shard_rows = _place_groups(materialize(groups), n_shards, block_groups)
+    named = (column.alias(name) for name, column in carried.items())
+    rows = materialize(docs.select("doc_id", _size(), *named, _digest(group)))
+    placed, shard_rows = _place_groups(rows, n_shards, block_groups)
 
     sharded = join_groups(rows, placed, "digest").drop("weight", "group_size")
     ranked = with_index(sharded, ["shard", "doc_id", "digest"], "slot")
@@ -66,6 +53,24 @@ def assign_shards(
     )
 
 
+def write_shards(
+    docs: DataFrame, folder: str, n_shards: int, group: Column | None = None
+) -> DataFrame:
+    """Write the shards of ``assign_shards`` as Parquet; return their ``n_rows`` and ``n_bytes``.
+
+    Shard N is the folder ``shard=N``, whose files, in order of their names, hold its whole rows in
+    order of their slots. Many tasks share a large shard. A column named ``shard`` is replaced, an
+    empty shard has neither a folder nor a row in the result, and an existing folder is refused.
+    """
+    placed, _ = _place_groups(docs.select(_size(), _digest(group)), n_shards, BLOCK_GROUPS)
+    wrapped = docs.select(_digest(group), F.struct("*").dropFields("shard").alias("row"))
+    in_order = join_groups(wrapped, placed, "digest").orderBy("shard", "row.doc_id", "digest")
+    in_order.select("row.*", "shard").write.partitionBy("shard").parquet(folder)
+    return placed.groupBy("shard").agg(
+        F.sum("group_size").alias("n_rows"), F.sum("weight").alias("n_bytes")
+    )
+
+
 def difference(weights: np.ndarray, head_start: np.ndarray) -> np.ndarray:
     """The part of each weight by largest differencing, for parts that start with given loads.
 
@@ -99,10 +104,25 @@ def difference(weights: np.ndarray, head_start: np.ndarray) -> np.ndarray:
     return (roots_of(parents)[1 : 1 + n_items] - 1 - n_items).astype(np.int32)
 
 
+def _size() -> Column:
+    return (F.octet_length(text_or_empty()).cast("long") + ROW_OVERHEAD_BYTES).alias("size")
+
+
+def _digest(group: Column | None) -> Column:
+    label = F.coalesce((F.col("text") if group is None else group).cast("string"), F.lit(""))
+    return F.unhex(F.md5(label)).alias("digest")
+
+
 def _place_groups(
-    groups: DataFrame, n_shards: int, block_groups: int
+    rows: DataFrame, n_shards: int, block_groups: int
 ) -> tuple[DataFrame, np.ndarray]:
-    """The groups with their shard, and the number of rows in each shard."""
+    """The groups of the rows with their shard, and the number of rows in each shard."""
+    if n_shards < 1:
+        raise ValueError("There must be at least one shard")
+    groups = materialize(
+        rows.groupBy("digest").agg(F.sum("size").alias("weight"), F.count("*").alias("group_size"))
+    )
+    block_groups = max(block_groups, MIN_GROUPS_PER_SHARD * n_shards)
     loads, shard_rows = np.zeros((2, n_shards), np.int64)
     placed = groups.limit(0).withColumn("shard", F.lit(0))
     for wave in _waves(groups, n_shards, block_groups):

@@ -4,10 +4,12 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from cartloom.llm.sharding import assign_shards, difference
+from cartloom.llm.sharding import assign_shards, difference, write_shards
 from tests.llm.support import ODD_TEXTS, corpus
 from tests.support import assert_rows, rows_of
 
@@ -59,6 +61,26 @@ def test_blocks_level_out_heavy_groups(spark, n_hot, n_overfull):
     assert_rows(again, found)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_files_hold_whole_rows_in_order_of_their_slots(spark, tmp_path):
+    texts = [f"{i}" * (i % 50) for i in range(300)] + ODD_TEXTS
+    docs = corpus(spark, [*enumerate(texts), (1, texts[1]), (1, "same id"), (None, "anonymous")])
+    folder = tmp_path / "shards"
+    totals = write_shards(docs, str(folder), 3).collect()
+    assigned = assign_shards(docs, 3, text=F.col("text")).orderBy("slot").collect()
+    assert len(totals) == 3
+    for shard, n_rows, n_bytes in totals:
+        files = sorted(folder.glob(f"shard={shard}/*.parquet"))
+        stored = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+        own = [row for row in assigned if row.shard == shard]
+        assert [(r["doc_id"], r["text"]) for r in stored] == [(r.doc_id, r.text) for r in own]
+        assert list(stored[0]) == docs.drop("shard").columns
+        assert (n_rows, n_bytes) == (len(own), sum(row.size for row in own))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(docs, str(folder), 3)
+    assert write_shards(corpus(spark, []), str(tmp_path / "empty"), 3).collect() == []
+
+
 def test_any_column_can_group_and_shards_may_stay_empty(spark):
     docs = corpus(spark, [(i, "x" * i) for i in range(10)])
     by_parity = assign_shards(docs, 4, F.col("doc_id") % 2).groupBy("shard").sum("doc_id")
