@@ -1,28 +1,29 @@
 """Near-duplicate groups from MinHash bands, verified by odd sketches and confirmed on full sets.
 
 Documents with equal shingle sets become one node, and nodes that agree on a band share a bucket.
-Each member of a bucket is first compared with its pivot only, which connects a group of copies in
-linear work. Where a bucket still spans several components, those outside its largest are compared
-with all its members. No candidate is skipped unless it is connected anyway, and large buckets are
-cut into cells, so no task holds more than a tile of them.
+Each member of a bucket is first compared with its most central one only, which connects a group of
+copies in linear work. Where a bucket still spans several components, those outside its largest are
+compared with all its members. No candidate is skipped unless it is connected anyway or provably too
+different, and large buckets are cut into cells, so no task holds more than a tile of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartloom.execution import counted_lookup, materialize
 from cartloom.llm.components import connected_components
 from cartloom.llm.corpus import kept_once, row_key
 from cartloom.llm.joins import counted, join_groups
+from cartloom.llm.pruning import linkable_members
 from cartloom.llm.sketches import Similarity, profile, signature
 from cartloom.llm.verification import verified_links
 
 # A cell holds about this many shingles, with each member counting as at least MIN_WEIGHT.
 CELL_WEIGHT = 1 << 20
 MIN_WEIGHT = 1 << 12
-HIGHEST_SIDE = 2**63 - 1
+LOWEST_SIDE, HIGHEST_SIDE = -(2**63), 2**63 - 1
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -55,8 +56,8 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     profiles = materialize(profiles.select("node", "profile.*"))
 
     stars = connected_components(verified_links(_pivot_seats(members), profiles, similarity))
-    links = verified_links(_unsettled_seats(members, stars), profiles, similarity)
-    components = connected_components(links.union(stars))
+    seats = _unsettled_seats(*_open_buckets(members, stars, profiles, similarity))
+    components = connected_components(verified_links(seats, profiles, similarity).union(stars))
 
     keepers = materialize(_keepers(nodes, components.join(wanted, "node")))
     keeper = F.coalesce("keeper", "row_key")
@@ -89,33 +90,65 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     placed = nodes.select("node", "row_key", "weight", F.explode("buckets").alias("bucket"))
     buckets = placed.groupBy("bucket").agg(
         F.count("*").alias("group_size"),
-        F.min("node").alias("pivot"),
-        F.sum("weight").alias("bucket_weight"),
+        F.min("node").alias("first_node"),
         F.bit_xor(F.xxhash64("node")).alias("roster"),
     )
     shared = (
         buckets.where(F.col("group_size") > 1)
-        .groupBy("group_size", "pivot", "bucket_weight", "roster")
+        .groupBy("group_size", "first_node", "roster")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return join_groups(placed, materialize(shared.drop("roster")), "bucket").drop("group_size")
+    members = join_groups(placed, materialize(shared.select("bucket", "group_size")), "bucket")
+    return members.withColumnRenamed("group_size", "bucket_size")
 
 
 def _pivot_seats(members: DataFrame) -> DataFrame:
-    """Tiles in which a pivot probes a cell of the nodes that share a bucket with it."""
+    """Tiles in which a pivot probes a cell of the nodes that share a bucket with it.
+
+    A bucket's pivot is the member with the most company over all bands. Among edited copies that is
+    the original, to which they link even if they are too far from each other.
+    """
+    company = F.sum("bucket_size").over(Window.partitionBy("node"))
+    pivots = (
+        members.select("bucket", "node", "weight", company.alias("company"))
+        .groupBy("bucket")
+        .agg(
+            F.max(F.struct("company", "node"))["node"].alias("pivot"),
+            F.sum("weight").alias("bucket_weight"),
+            F.count("*").alias("group_size"),
+        )
+    )
     # Powers of two let buckets of about one size agree on the tile of a pair.
     n_cells = F.pow(2, F.ceil(F.log2(_n_cells(F.col("bucket_weight"))))).cast("long")
     tile = F.xxhash64("pivot", _cell(n_cells))
     pivot, node = F.col("pivot"), F.col("node")
-    pair = F.array(_seat(tile, pivot, pivot, True), _seat(tile, node, node, False))
-    return members.where(node != pivot).select(F.inline(pair)).distinct()
+    pair = F.array(_seat(tile, pivot, F.lit(LOWEST_SIDE), True), _seat(tile, node, node, False))
+    led = join_groups(members, materialize(pivots), "bucket")
+    return led.where(node != pivot).select(F.inline(pair)).distinct()
 
 
-def _unsettled_seats(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Tiles in which the members outside a bucket's heaviest component probe all its members."""
+def _open_buckets(
+    members: DataFrame, components: DataFrame, profiles: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The members with their component, and the buckets in which components may still link.
+
+    With one cell of probes, a bucket costs linear work. Those with more are pruned first.
+    """
     labelled = members.join(counted(components), "node", "left").select(
         "bucket", "node", "weight", F.coalesce("component", "node").alias("component")
     )
+    buckets = _mixed_buckets(labelled)
+    is_crowded = F.col("probe_cells") > 1
+    if buckets.where(is_crowded).isEmpty():
+        return labelled, buckets
+    mixed = join_groups(labelled, buckets, "bucket")
+    crowded, others = (mixed.where(c).select(labelled.columns) for c in (is_crowded, ~is_crowded))
+    left = materialize(others.union(linkable_members(crowded, profiles, similarity.min_percent)))
+    return left, _mixed_buckets(left)
+
+
+def _mixed_buckets(labelled: DataFrame) -> DataFrame:
+    """The buckets that span several components, with the heaviest and their numbers of cells."""
     parts = labelled.groupBy("bucket", "component").agg(
         F.sum("weight").alias("weight"), F.count("*").alias("n_nodes")
     )
@@ -125,8 +158,11 @@ def _unsettled_seats(members: DataFrame, components: DataFrame) -> DataFrame:
         _n_cells(F.sum("weight") - F.max("weight")).alias("probe_cells"),
         _n_cells(F.sum("weight")).alias("member_cells"),
     )
-    unsettled = materialize(buckets.where(F.col("probe_cells") > 0))
+    return materialize(buckets.where(F.col("probe_cells") > 0))
 
+
+def _unsettled_seats(labelled: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Tiles in which the members outside a bucket's heaviest component probe all its members."""
     node, n_probe, n_member = F.col("node"), F.col("probe_cells"), F.col("member_cells")
     side = F.when(_is_outside(), F.col("component")).otherwise(HIGHEST_SIDE)
     as_member = F.transform(
@@ -138,7 +174,7 @@ def _unsettled_seats(members: DataFrame, components: DataFrame) -> DataFrame:
         lambda cell: _seat(F.xxhash64("bucket", _cell(n_probe), cell), node, side, True),
     )
     seats = F.when(_is_outside(), F.concat(as_member, as_probe)).otherwise(as_member)
-    return _pooled_members(labelled, unsettled).select(F.inline(seats))
+    return _pooled_members(labelled, buckets).select(F.inline(seats))
 
 
 def _pooled_members(labelled: DataFrame, buckets: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ import pytest
 
 from cartloom import execution
 from cartloom.llm import components, joins, near_dedup, sketches
+from cartloom.llm.pruning import linkable_members
 from cartloom.llm.sketches import Similarity
+from cartloom.llm.verification import verified_links
 from tests.llm.support import ODD_TEXTS, corpus, one_block, prose
 from tests.support import assert_rows
 
@@ -74,6 +76,44 @@ def test_same_components_when_buckets_are_split_and_nothing_is_broadcast(spark,
     assert_rows(found, grouped_by_hand(texts, 4))
 
 
+def test_templates_and_stars_of_copies_cost_linear_work(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "CELL_WEIGHT", 8 * near_dedup.MIN_WEIGHT)
+    chance, n_seats = random.Random(2), []
+    template, original = prose(chance, 100), prose(chance, 100)
+    pages = [f"{template} {prose(chance, 20)}" for _ in range(150)]
+    # Each of these links to the original, and to none of the others.
+    star = [f"{original} {prose(chance, 18)}" for _ in range(150)]
+    texts = [*pages, *(f"{page} more" for page in pages[:40]), *star, original]
+
+    def counting(seats, *others):
+        n_seats.append(seats.count())
+        return verified_links(seats, *others)
+
+    monkeypatch.setattr(near_dedup, "verified_links", counting)
+    found = near_dedup.near_duplicate_groups(corpus(spark, enumerate(texts)))
+    assert_rows(found, grouped_by_hand(texts, 5))
+    assert n_seats[-1] < 10 * len(texts)
+
+
+def test_pruning_keeps_both_ends_of_every_link_between_components(spark):
+    chance, sets = random.Random(3), []
+    for node in range(600):
+        shared = [f"{node // 6}-{i}" for i in range(chance.randint(12, 20))]
+        sets.append({*shared, *(f"own{node}-{i}" for i in range(chance.randint(0, 5)))})
+    members = spark.range(len(sets)).selectExpr("id div 6 bucket", "id node", "id div 2 component")
+    docs = corpus(spark, enumerate(map(" ".join, sets)))
+    shingles = sketches.profile(docs["text"], Similarity(1))["shingles"]
+    profiles = docs.select(docs["doc_id"].alias("node"), shingles.alias("shingles"))
+    margins = {
+        (i, j): 100 * len(a & b) - 80 * len(a | b)
+        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        if i // 2 != j // 2
+    }
+    ends = {node for pair, margin in margins.items() if margin >= 0 for node in pair}
+    kept = {row.node for row in linkable_members(members, profiles, 80).collect()}
+    assert 0 in margins.values() and ends <= kept and len(kept) < len(sets) / 2
+
+
 def test_filter_links_exactly_at_the_threshold_and_keeps_one_row(spark):
     def counting(prefix, n_shingles):
         return " ".join(f"{prefix}{i}" for i in range(n_shingles + 4))
