@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.execution import broadcast_if_small, counted_lookup, materialize
+from cartloom.execution import materialize
+from cartloom.llm.joins import split_by_keys
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,8 +30,9 @@ def row_key(docs: DataFrame) -> Column:
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, but for those whose ``row_key`` is listed."""
-    keys = counted_lookup(unwanted.select("row_key"))
-    return docs.join(keys, row_key(docs) == keys["row_key"], "left_anti")
+    keys = materialize(unwanted.select("row_key"))
+    _, others = split_by_keys(docs, row_key(docs), keys, keys.count())
+    return others
 
 
 def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -44,13 +46,11 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     exceptions = materialize(tally.where(~F.col("kept") | (F.col("n") > 1)))
     n_exceptions, n_repeated = exceptions.agg(F.count("*"), F.count_if("kept")).first()
 
-    def match(keys: DataFrame, n_keys: int, how: str) -> DataFrame:
-        return docs.join(broadcast_if_small(keys, n_keys), row_key(docs) == keys["row_key"], how)
-
-    single = match(exceptions, n_exceptions, "left_anti")
+    _, single = split_by_keys(docs, row_key(docs), exceptions.select("row_key"), n_exceptions)
     if not n_repeated:
         return single
-    repeated = match(exceptions.where("kept"), n_repeated, "left_semi")
+    repeated_keys = exceptions.where("kept").select("row_key")
+    repeated, _ = split_by_keys(docs, row_key(docs), repeated_keys, n_repeated)
     rows = repeated.select(row_key(repeated).alias("key"), F.struct("*").alias("row"))
     chosen = rows.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return single.union(chosen.select("row.*"))

@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 
 from cartloom.execution import materialize
 from cartloom.llm.corpus import kept_once, row_key, text_or_empty
-from cartloom.llm.joins import join_groups
+from cartloom.llm.joins import join_groups, sift
 
 CHUNK_BYTES = 2048
 IDENTIFIER_BYTES = 12
 SHA256_BYTES = 32
-# The bitmap that marks copied texts has at most this many rows of 64 bits.
-BITMAP_CELLS = 1 << 20
 # Text up to the end of a sentence or line, or 8192 characters where there is none.
 SEGMENT = r"(?s)(?=.)[^\n.]{0,8191}+.?"
 
@@ -78,18 +76,20 @@ def exact_duplicate_groups(
     one verdict. Long texts just have longer recipes, other columns are ignored, and an empty table
     gives no rows. The two sizes affect cost, never the result.
     """
-    chunk_lists = chunked(docs, chunk_bytes, bitmap_place=_bitmap_place(), **carried)
+    text_hash = F.xxhash64(text_or_empty())
+    chunk_lists = chunked(docs, chunk_bytes, text_hash=text_hash, **carried)
     identifiers = F.transform("chunks", lambda chunk: _identifier(chunk, identifier_bytes))
     recipe = F.unhex(F.array_join(identifiers, ""))
     recipes = materialize(chunk_lists.withColumn("recipe", recipe).drop("chunks"))
 
-    # If a recipe has more than two places, any two of them already expose the shared identifier.
-    places = F.array(F.min("bitmap_place"), F.max("bitmap_place"))
+    # If a recipe has more than two hashes, any two of them already expose the shared identifier.
+    hashes = F.array(F.min("text_hash"), F.max("text_hash"))
     groups = recipes.groupBy("recipe").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), places.alias("places")
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), hashes.alias("hashes")
     )
     copied = materialize(groups.where(F.col("group_size") > 1))
-    width = verified_width(chunked(_possible_copies(docs, copied), chunk_bytes), identifier_bytes)
+    possible_copies, _ = sift(docs, text_hash, copied.select(F.explode("hashes")))
+    width = verified_width(chunked(possible_copies, chunk_bytes), identifier_bytes)
     if width > identifier_bytes:
         return exact_duplicate_groups(docs, chunk_bytes, width, **carried)
 
@@ -108,21 +108,5 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return kept_once(docs, exact_duplicate_groups(docs, row_key=row_key(docs)))
 
 
-def _possible_copies(docs: DataFrame, copied: DataFrame) -> DataFrame:
-    """The texts at the bitmap places of copied recipes. A crowded bitmap only lets more through."""
-    marks = copied.select(F.explode("places").alias("place"))
-    cell = F.shiftright("place", 6)
-    bitmap = marks.groupBy(cell.alias("cell")).agg(
-        F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("bits")
-    )
-    texts = docs.select("doc_id", "text", _bitmap_place().alias("place"))
-    is_marked = (cell == F.col("cell")) & (F.bit_get("bits", F.expr("int(place % 64)")) == 1)
-    return texts.join(F.broadcast(bitmap), is_marked, "left_semi")
-
-
-def _bitmap_place() -> Column:
-    return F.pmod(F.xxhash64(text_or_empty()), F.lit(64 * BITMAP_CELLS))
-
-
 def _identifier(chunk: Column, width: int) -> Column:
     return F.substring(F.sha2(chunk, 256), 1, 2 * width)

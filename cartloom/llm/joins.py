@@ -1,13 +1,21 @@
-"""Joins that broadcast only what was counted and never send a large group to one task."""
+"""Joins that broadcast only what was counted, spread large groups and leave long rows in place.
+
+Texts meet a list of keys in one of three ways, with the same result. A short list is broadcast. A
+longer one is folded into a bitmap of fixed size, and only the rows that the bitmap marks are
+shuffled. Only a list that would fill the bitmap makes all rows move.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.execution import broadcast_if_small
+from cartloom import execution
+from cartloom.execution import broadcast_if_small, materialize
 
 MAX_BROADCAST_GROUPS = 100_000
+# A bitmap has at most this many rows of 64 bits.
+BITMAP_CELLS = 1 << 20
 
 
 def counted(frame: DataFrame) -> DataFrame:
@@ -28,3 +36,45 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner"
     large = F.broadcast(groups.where(F.col("group_size") > n_rows / MAX_BROADCAST_GROUPS))
     others = rows.join(large, key, "left_anti").join(groups, key, how)
     return rows.join(large, key).unionByName(others)
+
+
+def fetch(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The inner join of long rows with short ones that ask for a part of them."""
+    wanted = materialize(wanted)
+    n_wanted = wanted.count()
+    if _bitmap_pays(n_wanted):
+        rows, _ = sift(rows, F.xxhash64(key), wanted.select(F.xxhash64(key)))
+    return rows.join(broadcast_if_small(wanted, n_wanted), key)
+
+
+def split_by_keys(
+    rows: DataFrame, key: Column, keys: DataFrame, n_keys: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is in a materialized and counted table of one column, and the others."""
+    lookup, is_listed = broadcast_if_small(keys, n_keys), key == keys[0]
+    if not _bitmap_pays(n_keys):
+        return rows.join(lookup, is_listed, "left_semi"), rows.join(lookup, is_listed, "left_anti")
+    marked, unmarked = sift(rows, F.xxhash64(key), keys.select(F.xxhash64(keys[0])))
+    others = unmarked.union(marked.join(lookup, is_listed, "left_anti"))
+    return marked.join(lookup, is_listed, "left_semi"), others
+
+
+def sift(rows: DataFrame, row_hash: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose 64-bit hash may be in a table of one column, and those whose hash is not.
+
+    No row is shuffled. A crowded bitmap only puts more rows into the first part.
+    """
+    cell, bit = _bitmap_place(hashes[0])
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = F.broadcast(hashes.groupBy(cell.alias("cell")).agg(F.bit_or(mark).alias("bits")))
+    cell, bit = _bitmap_place(row_hash)
+    is_marked = (cell == bitmap["cell"]) & (F.bit_get(bitmap["bits"], bit) == 1)
+    return rows.join(bitmap, is_marked, "left_semi"), rows.join(bitmap, is_marked, "left_anti")
+
+
+def _bitmap_place(hashed: Column) -> tuple[Column, Column]:
+    return F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_CELLS)), hashed.bitwiseAND(63).cast("int")
+
+
+def _bitmap_pays(n_keys: int) -> bool:
+    return execution.MAX_BROADCAST_ROWS < n_keys <= 64 * BITMAP_CELLS

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartloom.execution import counted_lookup, materialize
+from cartloom.execution import materialize
 from cartloom.llm.components import connected_components
 from cartloom.llm.corpus import kept_once, row_key
-from cartloom.llm.joins import counted, join_groups
+from cartloom.llm.joins import counted, fetch, join_groups
 from cartloom.llm.pruning import linkable_members
 from cartloom.llm.sketches import Similarity, profile, signature
 from cartloom.llm.verification import verified_links
@@ -50,8 +50,9 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = materialize(_distinct_sets(signed))
     members = materialize(_bucket_members(nodes))
 
-    wanted = counted_lookup(members.select("node", "row_key").distinct())
-    candidates = texts.join(wanted, "row_key").dropDuplicates(["node"])
+    wanted = members.select("node", "row_key").distinct()
+    # Repeats are dropped on the key of the join, so a candidate's text is shuffled only once.
+    candidates = fetch(texts, wanted, "row_key").dropDuplicates(["row_key"])
     profiles = candidates.select("node", profile(F.col("text"), similarity).alias("profile"))
     profiles = materialize(profiles.select("node", "profile.*"))
 
@@ -59,7 +60,7 @@ def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     seats = _unsettled_seats(*_open_buckets(members, stars, profiles, similarity))
     components = connected_components(verified_links(seats, profiles, similarity).union(stars))
 
-    keepers = materialize(_keepers(nodes, components.join(wanted, "node")))
+    keepers = materialize(_keepers(nodes, components))
     keeper = F.coalesce("keeper", "row_key")
     return join_groups(signed.drop("buckets"), keepers, "set_digest", "left").select(
         "row_key",
@@ -209,8 +210,9 @@ def _pooled_members(labelled: DataFrame, buckets: DataFrame) -> DataFrame:
     return in_pools.select(columns).union(in_buckets.select(columns))
 
 
-def _keepers(nodes: DataFrame, linked: DataFrame) -> DataFrame:
+def _keepers(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """The row that stays for each shingle set that is linked or occurs more than once."""
+    linked = nodes.select("node", "row_key").join(counted(components), "node")
     firsts = linked.groupBy("component").agg(
         F.min("row_key").alias("keeper"), F.count("*").alias("group_size")
     )

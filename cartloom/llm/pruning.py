@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cartloom.execution import counted_lookup, materialize
 from cartloom.llm.arrays import owners_of
 from cartloom.llm.blocks import text_blocks
-from cartloom.llm.joins import join_groups
+from cartloom.llm.joins import fetch, join_groups
 
 
 def linkable_members(members: DataFrame, profiles: DataFrame, min_percent: int) -> DataFrame:
@@ -51,8 +51,8 @@ def linkable_members(members: DataFrame, profiles: DataFrame, min_percent: int)
 
 def _common_counts(members: DataFrame, profiles: DataFrame) -> DataFrame:
     """``node``, ``size`` and ``n_common``: its shingles that another component holds too."""
-    nodes = counted_lookup(members.select("node", "component").distinct())
-    sets = profiles.join(nodes, "node").select("node", "component", "shingles")
+    nodes = members.select("node", "component").distinct()
+    sets = fetch(profiles, nodes, "node").select("node", "component", "shingles")
     held = sets.mapInArrow(_each_shingle, "node long, component long, size long, shingle long")
     holders = held.groupBy("shingle").agg(
         F.count("*").alias("group_size"),

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from cartloom.execution import counted_lookup
 from cartloom.llm.arrays import bounds_of, concatenated_ranges
+from cartloom.llm.joins import fetch
 from cartloom.llm.sketches import Similarity, odd_bits
 
 ROWS_PER_BATCH = 1024
@@ -52,7 +53,7 @@ def verified_links(seats: DataFrame, profiles: DataFrame, similarity: Similarity
 
     sketched = profiles.join(counted_lookup(seats), "node").select(*Seat._fields[:-1])
     needed = _map_tiles(sketched, screen, "tile long, node long, side long, probe boolean")
-    complete = profiles.join(counted_lookup(needed), "node").select(*Seat._fields)
+    complete = fetch(profiles, needed, "node").select(*Seat._fields)
     return _map_tiles(complete, confirm, "left long, right long")
 
 

@@ -26,6 +26,7 @@ CLASHING_NAMES = [
     *("row_key", "row", "key", "kept", "n", "score", "label", "draw", "node", "bucket", "recipe"),
     *("chunks", "segments", "ends", "size", "length", "shard", "slot", "start", "window", "seeds"),
     *("sections", "tokens", "kind", "segment", "rank", "count", "group_size", "odd.name"),
+    *("cell", "bits", "col", "text_hash", "hashes"),
 ]
 
 

@@ -53,7 +53,7 @@ def test_short_identifiers_are_found_out(spark):
 
 
 def test_a_crowded_bitmap_changes_no_group(spark, monkeypatch):
-    monkeypatch.setattr(exact_dedup, "BITMAP_CELLS", 1)
+    monkeypatch.setattr(joins, "BITMAP_CELLS", 1)
     rows = list(enumerate(SENTENCES + SENTENCES[:100]))
     assert_rows(exact_duplicate_groups(corpus(spark, rows), 1, 1), grouped_by_hand(rows))
 
