@@ -16,6 +16,7 @@ from cartloom.llm.exact_dedup import drop_exact_duplicates
 from cartloom.llm.near_dedup import drop_near_duplicates
 from cartloom.llm.quality import drop_low_quality
 from cartloom.llm.queries import MIN_QUALITY_SCORE, packing_layout, quality_model
+from cartloom.sources.filesystem import exists, is_empty_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,15 +53,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
     """Apply the stages to a folder's documents, and return what the last one wrote.
 
-    Each stage writes Parquet into a new folder of its name, under ``output_dir`` or else in the
-    session's shared scratch space, and the next stage reads it from there.
+    Each stage writes Parquet into a folder of its name, under ``output_dir`` or else in the
+    session's shared scratch space, and the next stage reads it from there. With ``resume``, a run
+    on unchanged sources continues at its first unfinished stage. No output is ever replaced: a
+    stage whose folder already holds files is refused before it does any work.
     """
     folder = output_dir or scratch_folder(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = f"{folder}/{name}"
+        resume = resume and exists(spark, f"{path}/_SUCCESS")
+        if not resume:
+            if exists(spark, path) and not is_empty_folder(spark, path):
+                raise FileExistsError(f"{path} holds the files of an earlier run")
+            stage(spark, docs, sf_dir).write.mode("append").parquet(path)
+        docs = spark.read.parquet(path)
     return docs

@@ -10,7 +10,7 @@ import pytest
 import corpus_pipeline
 from cartloom.llm import queries, queries_sql
 from tests.llm.support import prose
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, rows_of, stop
 
 TABLES = ("documents", "labels", "benchmark")
 
@@ -106,3 +106,19 @@ def test_pipeline_runs_on_empty_tables(spark, small_dir, tmp_path):
     emptied = dict.fromkeys(TABLES, lambda rows: [])
     source = altered_source(tmp_path / "source", small_dir, **emptied)
     assert corpus_pipeline.run(spark, source).collect() == []
+
+
+def test_pipeline_resumes_at_the_stage_that_stopped(spark, small_dir, tmp_path, monkeypatch):
+    def run(first, second, **options):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run(spark, small_dir, str(tmp_path), **options)
+
+    def keeping(condition):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    with pytest.raises(Exception, match="stopped halfway"):
+        run(keeping("doc_id < 5"), keeping("if(doc_id = 3, raise_error('stopped halfway'), true)"))
+    with pytest.raises(FileExistsError, match="first"):
+        run(stop, stop)
+    assert rows_of(run(stop, keeping("doc_id > 2"), resume=True).select("doc_id")) == [(3,), (4,)]
+    assert run(stop, stop, resume=True).count() == 2
