@@ -2,8 +2,9 @@
 
 Counting (Apriori; Agrawal and Srikant, 1994) needs no more memory than the candidates, sums before
 it shuffles, and is indifferent to a product that sits in most baskets. But every basket lists all
-its frequent subsets, which a long bundle makes too many. Without a length limit Spark's FPGrowth
-therefore takes over; its trees share what baskets have in common.
+its frequent subsets, which a long bundle makes too many. Without a length limit pattern growth
+(Han, Pei and Yin, 2000) therefore takes over. Its conditional bases are grouped rows, not trees, so
+they are spread over all tasks and none has to fit in memory.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from collections.abc import Iterator
 from functools import reduce
 from itertools import count, islice
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,14 +82,31 @@ def _weighted(narrowed: DataFrame) -> DataFrame:
 
 
 def _grown_sets(narrowed: DataFrame, min_baskets: int) -> Iterator[DataFrame]:
-    """The frequent sets of two or more items, if there can be any."""
-    narrowed = materialize_spread(narrowed)
-    n_baskets = narrowed.count()
-    if 0 < min_baskets <= n_baskets:
-        # FPGrowth rounds its share of the baskets up, so half a basket less gives the exact count.
-        grown = FPGrowth(minSupport=(min_baskets - 0.5) / n_baskets).fit(narrowed).freqItemsets
-        longer = grown.where(F.size("items") > 1).select(F.sort_array("items"), "freq")
-        yield materialize(longer.toDF("items", "n_baskets"))
+    """The frequent sets of two items, of three, and so on, from conditional pattern bases.
+
+    A set's base is the ``rest`` of its baskets, cut down to the items that are frequent with it.
+    Rests that are then equal merge, so a bundle costs the same however many baskets hold it.
+    """
+    bases = _weighted(narrowed)
+    for length in count(2):
+        *items, last = (f"item_{place}" for place in range(1, length + 1))
+        bases = _extend(bases, items[-1])
+        followed = bases.withColumn(last, F.explode("rest")).groupBy(*items, last)
+        counts = followed.agg(F.sum("weight").alias("n_baskets"))
+        level = materialize(counts.where(F.col("n_baskets") >= min_baskets))
+        yield _as_sets(level)
+
+        found = level.count()
+        if found <= length:
+            return
+        followers = level.groupBy(*items).agg(F.collect_list(last).alias("followers"))
+        kept = (
+            bases.where(F.size("rest") > 1)
+            .join(broadcast_if_small(followers.where(F.size("followers") > 1), found), items)
+            .groupBy(*items, F.array_intersect("rest", "followers").alias("rest"))
+            .agg(F.sum("weight").alias("weight"))
+        )
+        bases = materialize(kept).where(F.size("rest") > 1)
 
 
 def _levels(narrowed: DataFrame, min_baskets: int) -> Iterator[DataFrame]:

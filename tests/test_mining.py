@@ -15,7 +15,7 @@ from cartloom.operators import cooccurrence, recommend
 from cartloom.operators.baskets import build_baskets
 from cartloom.operators.itemsets import frequent_itemsets
 from cartloom.operators.rules import METRICS, SIDES, mine_rules
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, stop
 
 
 def as_baskets(spark, sets):
@@ -118,3 +118,22 @@ def test_basket_of_a_hundred_thousand_products_is_not_paired_out(spark):
         [(0, 1, 1, 1), (0, 2, 1, 2), (500, 77_777, 2, 1), (500, 0, 1, 2)],
     )
     partners.unpersist()
+
+
+def test_baskets_that_share_a_bundle_merge_instead_of_filling_a_tree(spark, monkeypatch):
+    n_stored = []
+
+    def watched(frame):
+        frame = materialize(frame)
+        n_stored.append(frame.count())
+        return frame
+
+    monkeypatch.setattr("cartloom.operators.itemsets.materialize", watched)
+    monkeypatch.setattr(FPGrowth, "fit", stop)
+    bundle = set(range(5))
+    sets = [bundle | {100 + n % 20, 200 + n // 20} for n in range(400)]
+    sets += [{100 + n % 20, 200 + n // 20} for n in range(400)]
+    found = frequent_itemsets(as_baskets(spark, sets), 0.05, None).where("size(items) > 1")
+    expected = [(list(part), 400) for part in subsets(bundle, 5) if len(part) > 1]
+    assert_rows(found.select("items", "n_baskets"), expected)
+    assert max(n_stored) < 100
