@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -21,6 +22,7 @@ Result = TypeVar("Result")
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_LISTED_HOT_KEYS = 1_000
 PROBE_HITS = 100
+ROWS_PER_TASK = 1_000_000
 
 _probed: WeakKeyDictionary[DataFrame, dict[tuple[str, int], Column | None]] = WeakKeyDictionary()
 
@@ -62,6 +64,16 @@ def materialize_spread(frame: DataFrame) -> DataFrame:
     return frame if frame.rdd.getNumPartitions() >= cores else materialize(frame.repartition(cores))
 
 
+def dealt_by(frame: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Shuffle at most ``n_rows`` rows by key, in tasks of a size that does not grow with them.
+
+    Spark sizes tasks by compressed bytes, and makes no more than a fixed number. Rows of a few
+    numbers take many times those bytes once they are grouped.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(max(cores, math.ceil(n_rows / ROWS_PER_TASK)), *keys)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the length of a block. Lost blocks are recomputed from its lineage."""

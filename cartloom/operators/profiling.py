@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartloom.execution import dealt_by, hot_key_filter
 from cartloom.functions.ratios import percent, sum_or_zero
 from cartloom.functions.validity import VALID_RANGES, in_range
-from cartloom.operators.baskets import per_order
+from cartloom.operators import baskets
 from cartloom.operators.reshape import aggregate_rows, stack, total
-from cartloom.sources.schemas import LINE_KEY
 
 
 def null_profile(frame: DataFrame) -> DataFrame:
@@ -60,10 +60,12 @@ def key_counts(frame: DataFrame, key: Sequence[str]) -> DataFrame:
         counts = (F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"))
         return rows.groupBy(*key).agg(*counts)
 
-    if tuple(key) == LINE_KEY:
-        # Few lines repeat, so one shuffle by order beats two that each combine next to nothing.
-        return per_order(frame, lambda part: counted(part.repartition("order_id")), hot=counted)
-    return counted(frame)
+    # Few rows repeat, so one shuffle by key beats two that each combine next to nothing.
+    n_rows, is_hot = frame.count(), hot_key_filter(frame, key[0], baskets.HOT_ORDER_LINES)
+    if is_hot is None:
+        return counted(dealt_by(frame, n_rows, key[0]))
+    ordinary = dealt_by(frame.where(~is_hot), n_rows, key[0])
+    return counted(ordinary).union(counted(frame.where(is_hot)))
 
 
 def duplicate_figures(n_columns: int, among: Column | bool = True) -> list[Column]:
