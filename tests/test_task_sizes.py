@@ -3,13 +3,14 @@
 import pytest
 
 from cartloom import execution
-from tests.support import QUERIES, STATEMENTS, assert_matches_sql
+from tests.support import QUERIES, STATEMENTS, assert_matches_sql, rows_in_shape
 
 
 @pytest.mark.parametrize(
     "name, key",
     [
         ("duplicate_profile", "order_id"),
+        ("random_split", "user_id"),
     ],
 )
 def test_tasks_follow_the_number_of_lines(spark, small_dir, monkeypatch, name, key):
@@ -22,6 +23,9 @@ def test_tasks_follow_the_number_of_lines(spark, small_dir, monkeypatch, name, k
         return repartition(frame, *layout)
 
     monkeypatch.setattr(frames, "repartition", watched)
-    assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, STATEMENTS[name])
+    if name in STATEMENTS:
+        assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, STATEMENTS[name])
+    else:
+        assert rows_in_shape(spark, name, small_dir)
     n_lines = spark.read.parquet(f"{small_dir}/order_products_prior.parquet").count()
     assert any(keys == [key] and n_lines / n_tasks <= 1_000 for n_tasks, *keys in shuffles)
