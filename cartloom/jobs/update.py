@@ -10,6 +10,7 @@ from cartloom.execution import counted_lookup, materialize
 from cartloom.jobs import datasets, ingest
 from cartloom.operators import cleaning
 from cartloom.operators.baskets import history_sizes
+from cartloom.operators.key_sets import KeySet
 from cartloom.operators.shoppers import purchase_frequency
 from cartloom.sources.store import KeyedTable
 from cartloom.sources.tables import SourceTables
@@ -31,9 +32,9 @@ def apply_deliveries(
     stored = workspace.clean_lines.read()
     delivered = ingest.latest_deliveries(file_lines)
     merged = ingest.merge_orders(delivered, source.orders, workspace)
-    ids = counted_lookup(delivered.select("order_id"))
+    ids = KeySet.of(delivered.select("order_id"))
     orders, lines, before = (
-        materialize(table.join(ids, "order_id", "left_semi"))
+        materialize(ids.pick(table))
         for table in (merged.select(source.orders.columns), source.prior_lines, stored)
     )
     clean = cleaning.clean_history(orders, lines, settings.min_products)
@@ -41,18 +42,20 @@ def apply_deliveries(
         cleaning.with_time_features(datasets.with_catalog(clean, source), settings.null_label)
     )
 
+    differing = _differing(before, after, ["order_id", "user_id", "product_id"])
+
     # The pairs are noted first: once the lines are replaced, nothing else recalls their old users.
     counts = workspace.purchase_frequency
-    pairs, unsettled = before.union(after).select(counts.key), counts.attachment("unsettled")
+    pairs, unsettled = differing.select(counts.key), counts.attachment("unsettled")
     if unsettled.exists():
         pairs = pairs.union(unsettled.read())
-    pairs = counted_lookup(unsettled.write(pairs.distinct()))
-    _replace_differing(workspace.clean_lines, before, after)
+    pairs = KeySet.of(unsettled.write(pairs.distinct()))
+    _replace_keys(workspace.clean_lines, differing, after)
 
-    old_counts = materialize(counts.read().join(pairs, counts.key, "left_semi"))
-    own_lines = workspace.clean_lines.read().join(pairs, counts.key, "left_semi")
-    _replace_differing(counts, old_counts, materialize(purchase_frequency(own_lines)))
-    unsettled.write(pairs.limit(0))
+    old_counts = materialize(pairs.pick(counts.read()))
+    new_counts = materialize(purchase_frequency(pairs.pick(workspace.clean_lines.read())))
+    _replace_keys(counts, _differing(old_counts, new_counts, counts.key), new_counts)
+    unsettled.write(pairs.keys.limit(0))
 
 
 def order_changes(
@@ -66,8 +69,9 @@ def order_changes(
     fields = F.struct(*source.orders.columns)
     merged = workspace.orders.read().where(F.isnotnull("source_file"))
     delivered = counted_lookup(merged.select("order_id", fields.alias("now")))
-    originals = materialize(source.orders.join(delivered, "order_id", "left_semi"))
-    sizes = history_sizes(originals, source.prior_lines.join(delivered, "order_id", "left_semi"))
+    ids = KeySet.of(merged.select("order_id"))
+    originals = materialize(ids.pick(source.orders))
+    sizes = history_sizes(originals, ids.pick(source.prior_lines))
     held = originals.join(sizes.where(F.col("basket_size") >= settings.min_products), "order_id")
     states = delivered.join(held.select("order_id", fields.alias("then")), "order_id", "left")
 
@@ -92,8 +96,14 @@ def order_changes(
     )
 
 
-def _replace_differing(table: KeyedTable, before: DataFrame, after: DataFrame) -> None:
-    """Given all rows of some keys as they are and as they should be, patch the keys that differ."""
-    differing = before.subtract(after).union(after.subtract(before))
-    keys = materialize(differing.select(table.key).distinct())
-    table.replace(keys, after.join(keys, table.key, "left_semi"))
+def _differing(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
+    """Some columns of the rows that only one of two frames has, checkpointed."""
+    both = before.withColumn("_side", F.lit(1)).union(after.withColumn("_side", F.lit(2)))
+    sides = both.groupBy(before.columns).agg(F.bit_or("_side").alias("_sides"))
+    return materialize(sides.where(F.col("_sides") != 3).select(columns))
+
+
+def _replace_keys(table: KeyedTable, differing: DataFrame, after: DataFrame) -> None:
+    """Patch the keys of the rows that differ with all their rows as they should be."""
+    changed = KeySet.of(differing.select(table.key).distinct())
+    table.replace(changed.keys, changed.pick(after))
