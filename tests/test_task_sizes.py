@@ -10,6 +10,7 @@ from tests.support import QUERIES, STATEMENTS, assert_matches_sql, rows_in_shape
     "name, key",
     [
         ("duplicate_profile", "order_id"),
+        ("explore_dataset", "order_id"),
         ("random_split", "user_id"),
     ],
 )
