@@ -11,6 +11,7 @@ from tests.support import QUERIES, STATEMENTS, assert_matches_sql, rows_in_shape
     [
         ("duplicate_profile", "order_id"),
         ("explore_dataset", "order_id"),
+        ("user_item_matrix", "user_id"),
         ("random_split", "user_id"),
     ],
 )
