@@ -13,6 +13,7 @@ from tests.support import QUERIES, STATEMENTS, assert_matches_sql, rows_in_shape
         ("explore_dataset", "order_id"),
         ("user_item_matrix", "user_id"),
         ("random_split", "user_id"),
+        ("matrix_index_maps", "user_id"),
     ],
 )
 def test_tasks_follow_the_number_of_lines(spark, small_dir, monkeypatch, name, key):
