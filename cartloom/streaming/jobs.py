@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartloom.config import StreamSettings
-from cartloom.execution import broadcast_if_small, materialize
+from cartloom.execution import broadcast_if_small, dealt_by, materialize
 from cartloom.functions.status import ERROR, OK
 from cartloom.functions.validity import in_range
 from cartloom.jobs import datasets
@@ -88,7 +88,11 @@ class UserProductCounts(FeedJob):
     def table(self) -> LiveTable:
         """History and live count per user and product."""
         path = f"{self.workspace.folders.processed}/user_product_counts"
-        return LiveTable(self.source.spark, path, lambda rows: _summed(rows, self.KEY))
+
+        def merged(rows: DataFrame) -> DataFrame:
+            return _summed(dealt_by(rows, rows.count(), *self.KEY), self.KEY)
+
+        return LiveTable(self.source.spark, path, merged)
 
     def start(self) -> StreamingQuery:
         stream = feed.basket_events(self._lines(), ["order_id", "user_id"])

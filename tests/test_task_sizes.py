@@ -1,5 +1,7 @@
 """Groupings that merge few rows get more tasks as the rows grow, not larger ones."""
 
+import re
+
 import pytest
 
 from cartloom import execution
@@ -32,3 +34,11 @@ def test_tasks_follow_the_number_of_lines(spark, small_dir, monkeypatch, name, k
         assert rows_in_shape(spark, name, small_dir)
     n_lines = spark.read.parquet(f"{small_dir}/order_products_prior.parquet").count()
     assert any(keys == [key] and n_lines / n_tasks <= 1_000 for n_tasks, *keys in shuffles)
+
+
+def test_live_counts_are_merged_in_bounded_tasks(spark, small_dir, monkeypatch, capsys):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 300)
+    counts = QUERIES["stream_user_item_counts"](spark, small_dir)
+    counts.explain()
+    [n_tasks] = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
+    assert counts.count() / 300 <= int(n_tasks) == counts.rdd.getNumPartitions()
