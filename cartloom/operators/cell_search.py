@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -116,7 +116,9 @@ class _Division:
             cells = copies["cell"].to_numpy() * fanout + parts.ravel()
             return copies.drop_columns("cell").append_column("cell", [cells])
 
-        return materialize(self._with_centres(rows, route, rows))
+        # A block leaves its task n_parts times as large as it came.
+        smaller = replace(self, block_rows=math.ceil(self.block_rows / n_parts))
+        return materialize(smaller._with_centres(rows, route, rows))
 
     def follow(self, pairs: DataFrame) -> DataFrame:
         """Move each pair into its neighbour's part, and add that part's ``rank`` for its query."""

@@ -89,3 +89,18 @@ def test_approximate_neighbours_find_most_exact_ones(spark, request, folder):
     for before, after in zip(found, found[1:]):
         if before[0] == after[0]:
             assert after[1] == before[1] + 1 and (-before[3], before[2]) < (-after[3], after[2])
+
+
+def test_block_stays_bounded_when_its_rows_are_copied_to_many_cells(spark, monkeypatch):
+    matrix = np.random.default_rng(5).normal(size=(400, 4))
+    vectors = as_vectors(spark, matrix).selectExpr("*", "0L AS cell")
+    division = cell_search._Division.of(vectors, fanout=10, block_rows=400, seed=1)
+    nearest = cell_search.vector_math.nearest_centres
+
+    def bounded(block, centres, n):
+        if len(block) * n > 800:
+            raise MemoryError
+        return nearest(block, centres, n)
+
+    monkeypatch.setattr(cell_search.vector_math, "nearest_centres", bounded)
+    assert division.descend(vectors, 8).distinct().count() == 8 * 400
