@@ -1,13 +1,23 @@
 """What the steps over a long history shuffle, and what they leave on the executors' disks."""
 
+from pathlib import Path
+
+import pytest
 from pyspark.sql import functions as F
 
 from cartloom.config import FactorSettings
 from cartloom.jobs import train
-from cartloom.operators import baskets
+from cartloom.operators import baskets, matrices, user_blocks
 from tests.support import rows_of
 
 
+@pytest.fixture
+def shuffle_files(spark):
+    """List the shuffle outputs in the local session's folders."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().getLocalDiskDirs()
+    return lambda: {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+
 def tasks_per_user(pairs, place):
     placed = pairs.select("user_id", place.alias("place"))
     return dict(rows_of(placed.groupBy("user_id").agg(F.count_distinct("place"))))
@@ -28,3 +38,13 @@ def test_only_a_hot_user_is_counted_in_several_tasks(spark, monkeypatch):
     assert rows_of(counts) == rows_of(baskets.user_product_counts(lines))
     tasks = tasks_per_user(counts, F.spark_partition_id())
     assert tasks.pop(7) > 1 and tasks == {None: 1, 1: 1, 2: 1}
+
+
+def test_packing_user_blocks_leaves_no_shuffle_behind(spark, shuffle_files):
+    pairs = spark.range(290).selectExpr("id % 29 user_id", "id % 10 product_id", "1L frequency")
+    matrix = matrices.user_product_matrix(pairs)
+    before = shuffle_files()
+    blocks = user_blocks._blocks(matrix, 4, 2)
+    assert shuffle_files() <= before
+    assert blocks.rdd.glom().map(len).collect() == [2, 2]
+    assert sum(sum(block.n) for block in blocks.collect()) == 290
