@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartloom.config import FactorSettings
 from cartloom.jobs import train
-from cartloom.operators import baskets, matrices, user_blocks
+from cartloom.operators import baskets, matrices, neighbours, user_blocks
 from tests.support import rows_of
 
 
@@ -18,6 +18,19 @@ def shuffle_files(spark):
     return lambda: {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
 
 
+@pytest.fixture
+def plan(settings, capsys):
+    """A frame's physical plan, as if no table were small."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def explain(frame) -> str:
+        capsys.readouterr()
+        frame.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 def tasks_per_user(pairs, place):
     placed = pairs.select("user_id", place.alias("place"))
     return dict(rows_of(placed.groupBy("user_id").agg(F.count_distinct("place"))))
@@ -48,3 +61,13 @@ def test_packing_user_blocks_leaves_no_shuffle_behind(spark, shuffle_files):
     assert shuffle_files() <= before
     assert blocks.rdd.glom().map(len).collect() == [2, 2]
     assert sum(sum(block.n) for block in blocks.collect()) == 290
+
+
+def test_exclusions_reach_their_tiles_without_a_join(spark, plan):
+    queries = spark.range(3).selectExpr("id", "array(1F) AS vector")
+    items = spark.range(5).selectExpr("id", "array(float(id)) AS vector")
+    excluded = spark.createDataFrame([(0, 4), (0, 3), (2, 4), (9, 4)], "id bigint, item_id bigint")
+    search = neighbours.Search(k=1, cosine=False, block_rows=2)
+    best = neighbours.best_items(queries, items, excluded, search)
+    assert "Join" not in plan(best)
+    assert rows_of(best) == [(0, 2, 2.0, 1), (1, 4, 4.0, 1), (2, 3, 3.0, 1)]
