@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartloom.config import Config, SplitSettings
-from cartloom.execution import materialize
+from cartloom.execution import materialize_lean
 from cartloom.jobs import datasets, evaluate, train
 from cartloom.operators import evaluation, sampling
 from cartloom.operators.baskets import basket_lines, build_baskets
@@ -45,15 +45,19 @@ def split_baskets(
     The temporal split holds out each user's last order with lines. The random split hides a pair
     from every basket of its user, and drops the baskets that this leaves too small.
     """
-    every = materialize(build_baskets(lines, min_products=1).join(orders, "order_id"))
+    every, is_large = build_baskets(lines, min_products=1), F.col("basket_size") >= min_products
     if split.method == "temporal":
-        last = materialize(sampling.last_orders(every.where("is_head")))
-        held_out = basket_lines(every.join(last, "order_id", "left_semi"))
-        kept = every.join(last, "order_id", "left_anti").where(F.col("basket_size") >= min_products)
+        # The orders are labelled first, so that the baskets are shuffled and kept only once.
+        placed = orders.join(lines.select("order_id").distinct(), "order_id")
+        last = materialize_lean(sampling.last_orders(placed)).distinct()
+        labelled = orders.join(last.withColumn("is_last", F.lit(True)), "order_id", "left")
+        every = materialize_lean(every.join(labelled, "order_id"))
+        held_out = basket_lines(every.where("is_last"))
+        kept = every.where(F.isnull("is_last") & is_large).drop("is_last")
     else:
-        clean = basket_lines(every.where(F.col("basket_size") >= min_products))
+        clean = basket_lines(materialize_lean(every.where(is_large).join(orders, "order_id")))
         labelled = sampling.random_split(clean, PAIR, split.test_share, split.seed)
         held_out = labelled.where(F.col("split") == "test")
         seen = labelled.where(F.col("split") == "train")
-        kept = build_baskets(seen, min_products).join(orders, "order_id")
-    return materialize(kept), materialize(held_out.select(PAIR).distinct())
+        kept = materialize_lean(build_baskets(seen, min_products).join(orders, "order_id"))
+    return kept, materialize_lean(held_out.select(PAIR).distinct())

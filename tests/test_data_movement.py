@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from cartloom.config import FactorSettings
-from cartloom.jobs import train
+from cartloom.config import FactorSettings, SplitSettings
+from cartloom.jobs import backtest, train
 from cartloom.operators import baskets, matrices, neighbours, user_blocks
 from tests.support import rows_of
 
@@ -71,3 +71,20 @@ def test_exclusions_reach_their_tiles_without_a_join(spark, plan):
     best = neighbours.best_items(queries, items, excluded, search)
     assert "Join" not in plan(best)
     assert rows_of(best) == [(0, 2, 2.0, 1), (1, 4, 4.0, 1), (2, 3, 3.0, 1)]
+
+
+def test_temporal_split_keeps_one_copy_of_the_baskets(spark, monkeypatch):
+    frames, kept_columns = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def watched(frame):
+        kept_columns.extend(frame.columns)
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frames, "checkpoint", watched)
+    orders = spark.range(4).selectExpr("id AS order_id", "7L AS user_id", "id AS order_number")
+    lines = spark.range(6).selectExpr("id DIV 2 AS order_id", "id AS product_id")
+    history, truth = backtest.split_baskets(orders, lines, SplitSettings(), 2)
+    assert kept_columns.count("items") == 1
+    assert rows_of(history.select("order_id", "items")) == [(0, [0, 1]), (1, [2, 3])]
+    assert rows_of(truth) == [(7, 4), (7, 5)]
