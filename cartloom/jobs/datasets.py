@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cartloom.config import CleaningSettings
-from cartloom.execution import materialize
+from cartloom.execution import materialize, materialize_lean
 from cartloom.operators import baskets, catalog, cleaning, evaluation
 from cartloom.operators.baskets import MIN_PRODUCTS
 from cartloom.reporting import announce_when_observed
@@ -52,7 +52,8 @@ def clean_master(
 def history_baskets(source: SourceTables, min_products: int = MIN_PRODUCTS) -> DataFrame:
     """The basket table of the validated history, checkpointed for several passes over it."""
     cleaning.validate_columns(source.orders, source.prior_lines)
-    return materialize(baskets.history_baskets(source.orders, source.prior_lines, min_products))
+    history = baskets.history_baskets(source.orders, source.prior_lines, min_products)
+    return materialize_lean(history)
 
 
 def live_baskets(source: SourceTables) -> DataFrame:

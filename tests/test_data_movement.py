@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartloom.config import FactorSettings, SplitSettings
-from cartloom.jobs import backtest, train
+from cartloom.jobs import backtest, datasets, train
 from cartloom.operators import baskets, matrices, neighbours, user_blocks
 from tests.support import rows_of
 
@@ -88,3 +88,11 @@ def test_temporal_split_keeps_one_copy_of_the_baskets(spark, monkeypatch):
     assert kept_columns.count("items") == 1
     assert rows_of(history.select("order_id", "items")) == [(0, [0, 1]), (1, [2, 3])]
     assert rows_of(truth) == [(7, 4), (7, 5)]
+
+
+def test_checkpointed_baskets_leave_no_shuffle_behind(odd, shuffle_files):
+    expected = rows_of(baskets.history_baskets(odd.orders, odd.prior_lines))
+    before = shuffle_files()
+    history = datasets.history_baskets(odd)
+    assert shuffle_files() <= before
+    assert rows_of(history) == expected
