@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartloom.config import LIST_LENGTH
-from cartloom.execution import materialize
+from cartloom.execution import materialize_lean
 from cartloom.jobs import datasets
 from cartloom.jobs.train import load_factors, load_rules
 from cartloom.operators.factors import factors_for_users, similar_products
@@ -27,7 +27,7 @@ def publish_lists(source: SourceTables, workspace: Workspace, k: int = LIST_LENG
     popular = popular_products(factors.purchases, k)
 
     def entries(lists: DataFrame, subject: str, product: str) -> DataFrame:
-        return materialize(
+        return materialize_lean(
             lists.select(subject, "pos", product).toDF("subject_id", "pos", "product_id")
         )
 

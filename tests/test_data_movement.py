@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartloom.config import FactorSettings, SplitSettings
 from cartloom.jobs import backtest, datasets, train
-from cartloom.operators import baskets, matrices, neighbours, user_blocks
+from cartloom.operators import baskets, matrices, neighbours, recommend, user_blocks
 from tests.support import rows_of
 
 
@@ -96,3 +96,13 @@ def test_checkpointed_baskets_leave_no_shuffle_behind(odd, shuffle_files):
     history = datasets.history_baskets(odd)
     assert shuffle_files() <= before
     assert rows_of(history) == expected
+
+
+def test_lists_are_handed_out_without_shuffling_their_entries(spark, plan):
+    subjects = spark.range(1, 4).toDF("subject_id")
+    lists = spark.range(6).selectExpr("id DIV 2 subject_id", "int(id % 2 + 1) pos", "id product_id")
+    popular = spark.range(1).selectExpr("1 AS pos", "99L AS product_id")
+    pages = recommend.first_available(subjects, {"own": lists}, popular)
+    assert "hashpartitioning" not in plan(pages.where("source = 'own'"))
+    expected = [(1, 1, 2), (1, 2, 3), (2, 1, 4), (2, 2, 5), (3, 1, 99)]
+    assert rows_of(pages.drop("source")) == expected
