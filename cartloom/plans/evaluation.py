@@ -13,7 +13,7 @@ from cartloom.config import (
     SourceSettings,
     SplitSettings,
 )
-from cartloom.execution import materialize
+from cartloom.execution import materialize_lean
 from cartloom.jobs import backtest, datasets, evaluate, product_pages, train
 from cartloom.operators import evaluation, impact, sampling
 from cartloom.operators.matrices import user_product_matrix
@@ -94,7 +94,7 @@ def live_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
 def als_random_split_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """How well the factor model finds a random fifth of the pairs that is hidden from training."""
     counts = datasets.user_product_counts(SourceTables(spark, source_dir))
-    pairs = materialize(sampling.random_split(counts, ["user_id", "product_id"]))
+    pairs = materialize_lean(sampling.random_split(counts, ["user_id", "product_id"]))
     seen, hidden = (pairs.where(F.col("split") == split) for split in ("train", "test"))
     matrix = user_product_matrix(seen)
     return evaluate.score_factor_settings(matrix, hidden, FactorSettings(), evaluation.CUTOFFS)

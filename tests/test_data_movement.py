@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from cartloom import execution
 from cartloom.config import FactorSettings, SplitSettings
 from cartloom.jobs import backtest, datasets, train
-from cartloom.operators import baskets, matrices, neighbours, recommend, user_blocks
+from cartloom.operators import baskets, factors, matrices, neighbours, recommend, user_blocks
 from tests.support import rows_of
 
 
@@ -106,3 +107,13 @@ def test_lists_are_handed_out_without_shuffling_their_entries(spark, plan):
     assert "hashpartitioning" not in plan(pages.where("source = 'own'"))
     expected = [(1, 1, 2), (1, 2, 3), (2, 1, 4), (2, 2, 5), (3, 1, 99)]
     assert rows_of(pages.drop("source")) == expected
+
+
+def test_lists_for_many_given_users_need_no_shuffle_join(spark, plan, monkeypatch):
+    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 1)
+    vectors = spark.range(4).selectExpr("id", "1L AS n_pairs", "array(float(id + 1)) AS factors")
+    purchases = spark.range(4).selectExpr("id AS user_id", "id AS product_id", "1L AS frequency")
+    users = spark.createDataFrame([(1,), (3,), (3,), (9,), (None,)], "user_id bigint")
+    lists = factors.factors_for_users(factors.FactorModel(vectors, vectors, purchases), 1, users)
+    assert "SortMergeJoin" not in plan(lists)
+    assert rows_of(lists) == [(1, 1, 3, 8.0), (3, 1, 2, 12.0)]
