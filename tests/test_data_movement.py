@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartloom import execution
-from cartloom.config import FactorSettings, SplitSettings
-from cartloom.jobs import backtest, datasets, train
+from cartloom.config import EvaluationSettings, FactorSettings, SplitSettings
+from cartloom.jobs import backtest, datasets, evaluate, train
 from cartloom.operators import baskets, factors, matrices, neighbours, recommend, user_blocks
 from tests.support import rows_of
 
@@ -117,3 +117,19 @@ def test_lists_for_many_given_users_need_no_shuffle_join(spark, plan, monkeypatc
     lists = factors.factors_for_users(factors.FactorModel(vectors, vectors, purchases), 1, users)
     assert "SortMergeJoin" not in plan(lists)
     assert rows_of(lists) == [(1, 1, 3, 8.0), (3, 1, 2, 12.0)]
+
+
+def test_favourites_are_found_before_the_purchases_are_shuffled(odd, workspace, plan, monkeypatch):
+    train.train_both(datasets.history_baskets(odd), workspace, als=FactorSettings(2, 1))
+    truth = datasets.truth(odd)
+
+    def rule_lists():
+        lists = evaluate.stored_model_lists(workspace, truth, EvaluationSettings())
+        return lists[evaluate.RULE_MODEL]
+
+    expected = rows_of(rule_lists())
+    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 1)
+    lists = rule_lists()
+    above_scan = plan(lists).partition("partial_min")[2].partition("FileScan")[0]
+    assert above_scan and "Exchange" not in above_scan
+    assert expected and rows_of(lists) == expected
