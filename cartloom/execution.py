@@ -80,8 +80,12 @@ def dealt_by(frame: DataFrame, n_rows: int, *keys: str) -> DataFrame:
     Spark sizes tasks by compressed bytes, and makes no more than a fixed number. Rows of a few
     numbers take many times those bytes once they are grouped.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(max(cores, math.ceil(n_rows / ROWS_PER_TASK)), *keys)
+    return frame.repartition(tasks_for(frame.sparkSession, n_rows), *keys)
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to bound the rows of each, and to keep every core busy."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartloom.execution import materialize, run_together
+from cartloom.execution import materialize, run_together, tasks_for
 from cartloom.functions.ratios import percent, sum_or_zero
 from cartloom.jobs import datasets
 from cartloom.operators import basket_stats, products, profiling, shoppers
@@ -87,8 +87,9 @@ def reorder_rate_chart(sales: DataFrame) -> DataFrame:
 
 def weekday_reorder_chart(source: SourceTables) -> DataFrame:
     """The mean reorder rate by department and day of the week."""
-    departments = datasets.product_departments(source)
-    cells = products.department_day_reorder(source.prior_lines, source.orders, departments)
+    lines, departments = source.prior_lines, datasets.product_departments(source)
+    n_tasks = tasks_for(source.spark, lines.count())
+    cells = products.department_day_reorder(lines, source.orders, departments, n_tasks)
     return products.weekday_table(cells)
 
 

@@ -41,14 +41,26 @@ def per_order(lines: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
     return ordinary(lines.where(~is_hot)).unionByName(hot(lines.where(is_hot)))
 
 
-def join_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Raw lines led by their order's columns. Those of a hot order meet it where they lie."""
+def join_orders(lines: DataFrame, orders: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """Raw lines led by their order's columns. Those of a hot order meet it where they lie.
+
+    The others meet it in ``n_tasks`` tasks, or in as many as Spark chooses.
+    """
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        if n_tasks is None:
+            return orders.join(part, "order_id")
+        own, part = (side.repartition(n_tasks, "order_id") for side in (orders, part))
+        # Renaming keeps this number of tasks; between two bare shuffles Spark would take its own.
+        part, is_own = part.withColumnRenamed("order_id", "_of"), F.col("order_id") == F.col("_of")
+        joined = own.hint("merge").join(part, is_own)
+        return joined.select("order_id", *joined.drop("order_id", "_of").columns)
 
     def hot(part: DataFrame) -> DataFrame:
         own = orders.join(part.select("order_id").distinct(), "order_id")
         return counted_lookup(own).join(part, "order_id")
 
-    return per_order(lines, lambda part: orders.join(part, "order_id"), hot)
+    return per_order(lines, ordinary, hot)
 
 
 def basket_sizes(lines: DataFrame) -> DataFrame:

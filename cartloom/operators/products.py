@@ -96,12 +96,12 @@ def department_purchases(sales: DataFrame, product_departments: DataFrame) -> Da
 
 
 def department_day_reorder(
-    lines: DataFrame, orders: DataFrame, product_departments: DataFrame
+    lines: DataFrame, orders: DataFrame, product_departments: DataFrame, n_tasks: int | None = None
 ) -> DataFrame:
     """``department, order_dow, n_flagged, mean_reorder`` over the orders with a valid day."""
     days = orders.where(in_range("order_dow")).select("order_id", "order_dow")
     return (
-        join_orders(lines, days)
+        join_orders(lines, days, n_tasks)
         .groupBy("product_id", "order_dow")
         .agg(F.count("reordered").alias("n_flagged"), F.sum("reordered").alias("reorders"))
         .join(product_departments, "product_id")

@@ -42,3 +42,11 @@ def test_live_counts_are_merged_in_bounded_tasks(spark, small_dir, monkeypatch,
     counts.explain()
     [n_tasks] = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
     assert counts.count() / 300 <= int(n_tasks) == counts.rdd.getNumPartitions()
+
+
+def test_weekday_chart_joins_its_lines_in_bounded_tasks(spark, odd_dir, monkeypatch, capsys):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 1)
+    QUERIES["department_weekday_reorder"](spark, odd_dir).explain()
+    n_tasks = re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\)", capsys.readouterr().out)
+    n_lines = spark.read.parquet(f"{odd_dir}/order_products_prior.parquet").count()
+    assert len(n_tasks) == 2 and min(map(int, n_tasks)) >= n_lines
