@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartloom import execution
 from cartloom.config import EvaluationSettings, FactorSettings, SplitSettings
-from cartloom.jobs import backtest, datasets, evaluate, train
+from cartloom.jobs import backtest, datasets, evaluate, prepare, train
 from cartloom.operators import baskets, factors, matrices, neighbours, recommend, user_blocks
 from tests.support import rows_of
 
@@ -133,3 +133,20 @@ def test_favourites_are_found_before_the_purchases_are_shuffled(odd, workspace,
     above_scan = plan(lists).partition("partial_min")[2].partition("FileScan")[0]
     assert above_scan and "Exchange" not in above_scan
     assert expected and rows_of(lists) == expected
+
+
+def test_stored_history_is_cleaned_and_audited_without_a_shuffle(spark, odd, workspace, plan):
+    prepare.prepare_tables(odd, workspace)
+    master = workspace.master.read_buckets()
+    assert "hashpartitioning(order_id" not in plan(datasets.clean_master(odd, flat=master))
+    assert "Exchange" not in plan(baskets.basket_sizes(master))
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_history_with_hot_orders_is_prepared_without_buckets(odd, workspace, plan, monkeypatch):
+    master, clean = rows_of(datasets.master(odd)), rows_of(datasets.clean_master(odd))
+    monkeypatch.setattr(baskets, "HOT_ORDER_LINES", 3)
+    prepare.prepare_tables(odd, workspace)
+    assert "Exchange" in plan(workspace.master.read_buckets().groupBy("order_id").count())
+    assert rows_of(workspace.master.read()) == master
+    assert rows_of(workspace.clean_lines.read()) == clean
