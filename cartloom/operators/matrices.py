@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cartloom import execution
 from cartloom.config import FactorSettings
-from cartloom.execution import broadcast_if_small, materialize, run_together
+from cartloom.execution import broadcast_if_small, dealt_by, materialize, run_together
 from cartloom.functions.ratios import sum_or_zero
 from cartloom.operators import vector_math
 from cartloom.operators.baskets import basket_lines, is_whole
@@ -51,6 +51,8 @@ class UserProductMatrix:
     def cells(self) -> DataFrame:
         """The pairs with their ``user_index`` and ``product_index``."""
         indexed = self.pairs.join(self.products.lookup(), "product_id")
+        if self.users.length > execution.MAX_BROADCAST_ROWS:
+            indexed = dealt_by(indexed, self.pairs.count(), "user_id")
         return indexed.join(self.users.lookup(), "user_id")
 
 

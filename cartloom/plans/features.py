@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartloom.execution import materialize
+from cartloom.execution import materialize_lean
 from cartloom.jobs import datasets
 from cartloom.operators import cleaning, matrices, shoppers
 from cartloom.operators.reshape import stack
@@ -50,4 +50,4 @@ def matrix_sparsity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _purchase_matrix(spark: SparkSession, source_dir: str) -> matrices.UserProductMatrix:
     counts = datasets.user_product_counts(SourceTables(spark, source_dir))
-    return matrices.user_product_matrix(materialize(counts))
+    return matrices.user_product_matrix(materialize_lean(counts))

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from cartloom import execution
-from tests.support import QUERIES, STATEMENTS, assert_matches_sql, rows_in_shape
+from cartloom.operators import matrices
+from tests.support import QUERIES, STATEMENTS, assert_matches_sql, rows_in_shape, rows_of
 
 
 @pytest.mark.parametrize(
@@ -50,3 +51,13 @@ def test_weekday_chart_joins_its_lines_in_bounded_tasks(spark, odd_dir, monkeypa
     n_tasks = re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\)", capsys.readouterr().out)
     n_lines = spark.read.parquet(f"{odd_dir}/order_products_prior.parquet").count()
     assert len(n_tasks) == 2 and min(map(int, n_tasks)) >= n_lines
+
+
+def test_cells_meet_a_long_axis_in_bounded_tasks(spark, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 10)
+    pairs = spark.range(290).selectExpr("id % 29 * 2 AS user_id", "id % 10 * 3 AS product_id")
+    cells = matrices.user_product_matrix(pairs).cells.select("user_index", "product_index")
+    assert cells.rdd.getNumPartitions() >= 29
+    assert rows_of(cells) == [(user, product) for user in range(29) for product in range(10)]
