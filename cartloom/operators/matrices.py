@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -30,9 +31,11 @@ class Axis:
     @classmethod
     def of(cls, cells: DataFrame, side: str) -> Axis:
         """The axis ``<side>_id, n_pairs, <side>_index`` of a table of cells."""
-        counts = cells.groupBy(f"{side}_id").agg(F.count("*").alias("n_pairs"))
-        ids = materialize(with_index(counts, [f"{side}_id"], f"{side}_index"))
-        return cls(ids, ids.count())
+        counts = materialize(cells.groupBy(f"{side}_id").agg(F.count("*").alias("n_pairs")))
+        length = counts.count()
+        n_ranges = max(1, math.ceil(length / execution.ROWS_PER_TASK))
+        ids = with_index(counts, [f"{side}_id"], f"{side}_index", n_ranges)
+        return cls(materialize(ids), length)
 
     def lookup(self) -> DataFrame:
         """Id and index, ready to join; broadcast if the axis is short."""

@@ -34,15 +34,19 @@ def top_rows(frame: DataFrame, order: Order, k: int) -> DataFrame:
     return frame.orderBy(*order).limit(k).withColumn("pos", pos)
 
 
-def with_running_totals(frame: DataFrame, order: Order, **weights: Column) -> DataFrame:
+def with_running_totals(
+    frame: DataFrame, order: Order, n_ranges: int | None = None, /, **weights: Column
+) -> DataFrame:
     """Add, under each keyword, the running total of a whole-number weight in a total order.
 
     The rows are cut into sorted ranges and checkpointed, which pins every row to its range even
     if tasks are retried. Each range is then summed on its own, starting from the total of the
-    ranges before it; one row per range is all that is collected.
+    ranges before it; one row per range is all that is collected. Spark chooses the number of
+    ranges unless it is given.
     """
+    layout = order if n_ranges is None else [n_ranges, *order]
     ranges = materialize(
-        frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+        frame.repartitionByRange(*layout).withColumn("_range", F.spark_partition_id())
     )
     sums = ranges.groupBy("_range").agg(*(F.sum(w).alias(name) for name, w in weights.items()))
     totals = {row["_range"]: row for row in sums.collect()}
@@ -54,10 +58,12 @@ def with_running_totals(frame: DataFrame, order: Order, **weights: Column) -> Da
         return F.expr(f"array({offsets})[_range]")
 
     running = {name: carried(name) + F.sum(w).over(so_far) for name, w in weights.items()}
+    if n_ranges is not None:
+        ranges = ranges.repartitionById(n_ranges, "_range")
     return ranges.withColumns(running).drop("_range")
 
 
-def with_index(frame: DataFrame, order: Order, name: str) -> DataFrame:
+def with_index(frame: DataFrame, order: Order, name: str, n_ranges: int | None = None) -> DataFrame:
     """Number the rows from 0 without gaps, in a total order."""
-    numbered = with_running_totals(frame, order, **{name: F.lit(1)})
+    numbered = with_running_totals(frame, order, n_ranges, **{name: F.lit(1)})
     return numbered.withColumn(name, F.col(name) - 1)

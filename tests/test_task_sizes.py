@@ -61,3 +61,10 @@ def test_cells_meet_a_long_axis_in_bounded_tasks(spark, monkeypatch, settings):
     cells = matrices.user_product_matrix(pairs).cells.select("user_index", "product_index")
     assert cells.rdd.getNumPartitions() >= 29
     assert rows_of(cells) == [(user, product) for user in range(29) for product in range(10)]
+
+
+def test_long_axis_is_numbered_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 50)
+    axis = matrices.Axis.of(spark.range(2_000).selectExpr("id % 1000 * 7 AS user_id"), "user")
+    assert max(axis.ids.rdd.glom().map(len).collect()) <= 100
+    assert rows_of(axis.ids) == [(7 * index, 2, index) for index in range(1_000)]
